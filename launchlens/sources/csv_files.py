@@ -1,5 +1,7 @@
 """CSV that gives back what was written: line breaks, quotes, outer spaces and leading zeros included."""
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType
@@ -23,12 +25,11 @@ def _is_nested(field: StructField) -> bool:
 def write_csv(frame: DataFrame, path: str) -> None:
     """Replace the CSV folder at ``path``. Lists and maps are written as JSON text."""
     flat = frame.withColumns({field.name: F.to_json(field.name) for field in frame.schema if _is_nested(field)})
-    writer = flat.write.options(**_DIALECT, quoteAll=True, maxRecordsPerFile=ROWS_PER_FILE)
-    writer.csv(path, mode="overwrite")
+    flat.write.options(**_DIALECT, maxRecordsPerFile=ROWS_PER_FILE).csv(path, mode="overwrite")
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read what ``write_csv`` wrote from a frame of this schema. Empty texts come back as null.
+    """Read what ``write_csv`` wrote from a frame of this schema.
 
     A damaged record or a header that differs from the schema stops the job instead of turning into nulls.
     """
@@ -37,4 +38,6 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     }
     flat = StructType([StructField(f.name, StringType() if f.name in nested else f.dataType) for f in schema])
     reader = spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST")
-    return reader.schema(flat).csv(path).withColumns(nested)
+    # Null is written as nothing and empty text as "". The reader tells them apart only if its own marker for
+    # null is something else, which must not occur in the data.
+    return reader.schema(flat).csv(path, nullValue=uuid.uuid4().hex).withColumns(nested)

@@ -13,8 +13,10 @@ STAR_PHRASES = {1: "one star", 2: "two star", 3: "three star", 4: "four star", 5
 
 # Every character with Unicode's White_Space property.
 WHITE_SPACE = (
-    "\t\n\v\f\r \x85\xa0            "
-    "    　"
+    "\t\n\v\f\r \x85\xa0\N{OGHAM SPACE MARK}"
+    + "".join(map(chr, range(0x2000, 0x200B)))
+    + "\N{LINE SEPARATOR}\N{PARAGRAPH SEPARATOR}\N{NARROW NO-BREAK SPACE}"
+    + "\N{MEDIUM MATHEMATICAL SPACE}\N{IDEOGRAPHIC SPACE}"
 )
 _WORD = r"\p{L}\p{N}_"
 
@@ -27,12 +29,19 @@ def strip(text: Column | str) -> Column:
     return F.btrim(or_empty(text), F.lit(WHITE_SPACE))
 
 
+def may_exceed(text: Column | str, chars: int) -> Column:
+    """False for most texts of up to ``chars`` characters. It goes by their bytes, which need no counting."""
+    return F.octet_length(text) > chars
+
+
 def head(text: Column | str, chars: int) -> Column:
-    return F.left(text, F.lit(chars))
+    """The first ``chars`` characters."""
+    return F.when(may_exceed(text, chars), F.left(text, F.lit(chars))).otherwise(as_column(text))
 
 
 def tail(text: Column | str, chars: int = TAIL_CHARS) -> Column:
-    return F.right(text, F.lit(chars))
+    """The last ``chars`` characters."""
+    return F.when(may_exceed(text, chars), F.right(text, F.lit(chars))).otherwise(as_column(text))
 
 
 def sentences(*parts: Column | str) -> Column:
@@ -60,10 +69,6 @@ def review_length() -> Column:
     return F.length(or_empty("title")) + F.length(or_empty("text")) + 1
 
 
-def word_count(text: Column | str) -> Column:
-    return F.regexp_count(or_empty(text), F.lit(r"\P{IsWhite_Space}+"))
-
-
 def _phrase_pattern(phrase: str) -> str:
     return r"[\p{IsWhite_Space}-]*+".join(phrase.split())
 

@@ -38,13 +38,24 @@ IDIOMS = {
 HEDGES = ("just enough", "kind of", "sort of")
 
 
+def _split(texts: pa.Array) -> pa.ListArray:
+    # Arrow would also split at these four control characters, which aren't white space in Unicode.
+    return pc.utf8_split_whitespace(pc.replace_substring_regex(texts, "[\x1c-\x1f]", "\x01"))
+
+
+def word_counts(texts: pa.Array) -> pa.Array:
+    """The number of runs without white space in each text."""
+    pieces = _split(texts.fill_null(""))
+    filled = pc.binary_length(pieces.flatten()).to_numpy() > 0
+    return pa.array(np.bincount(pc.list_parent_indices(pieces).to_numpy()[filled], minlength=len(texts)))
+
+
 class Tokens:
     """The tokens of a batch. Each distinct spelling is cleaned once, and tokens point at their spelling."""
 
     def __init__(self, texts: pa.Array):
         self.texts = texts.fill_null("")
-        # Arrow would also split at these four control characters, which aren't white space in Unicode.
-        pieces = pc.utf8_split_whitespace(pc.replace_substring_regex(self.texts, "[\x1c-\x1f]", "\x01"))
+        pieces = _split(self.texts)
         encoded = pc.dictionary_encode(pieces.flatten())
         self.spellings = encoded.dictionary
         self.unstripped = pc.utf8_lower(self.spellings)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from launchlens.config import PRODUCT, LaunchRules
 from launchlens.operators import curation
-from launchlens.runtime import concurrently, report
+from launchlens.runtime import checkpoint, concurrently, report
 from launchlens.sources import files
 from launchlens.sources.parquet import read_parquet, read_review_files, write_table
 from launchlens.sources.tables import table_path
@@ -18,13 +18,19 @@ PAGE_TABLE = "meta_clean_filtered"
 
 @dataclass(frozen=True)
 class CuratedTables:
-    """The curated tables as read from their files. ``pages`` is None if the job was given none."""
+    """The product index and the kept products' reviews and pages. ``pages`` is None if none were given."""
 
     index: DataFrame
     reviews: DataFrame
     pages: DataFrame | None = None
 
 
+def curate_reviews(reviews: DataFrame, rules: LaunchRules = LaunchRules()) -> CuratedTables:
+    """The index and the curated reviews for a job that reads the reviews once, so that they needn't be copied."""
+    index = checkpoint(curation.product_index(reviews, rules))
+    return CuratedTables(index, curation.kept_reviews(reviews, index))
+
+
 def write_curated(
     reviews: DataFrame, pages: DataFrame | None, out_dir: str, rules: LaunchRules = LaunchRules()
 ) -> CuratedTables:
@@ -57,6 +63,6 @@ def read_curated(spark: SparkSession, out_dir: str) -> CuratedTables:
     pages = table_path(out_dir, PAGE_TABLE)
     return CuratedTables(
         read_parquet(spark, table_path(out_dir, INDEX_TABLE), curation.INDEX_COLUMNS),
-        read_parquet(spark, table_path(out_dir, REVIEW_TABLE), [PRODUCT, "day_from_launch"]),
+        read_parquet(spark, table_path(out_dir, REVIEW_TABLE), [PRODUCT, "launch_date", "day_from_launch"]),
         read_parquet(spark, pages, [PRODUCT]) if files.exists(spark, pages) else None,
     )

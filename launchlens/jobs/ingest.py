@@ -22,6 +22,13 @@ from launchlens.sources.dumps import PAGE_DUMPS, REVIEW_DUMPS, DumpKind
 FILES_PER_WRITE = 16
 KINDS = (REVIEW_DUMPS, PAGE_DUMPS)
 
+_INGEST_SETTINGS = {
+    # A key given twice in one object takes its last value, instead of costing the whole line.
+    "spark.sql.variant.allowDuplicateKeys": "true",
+    # A task writes its usable and its unusable lines side by side, instead of sorting them apart first.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
+}
+
 
 def raw_table_path(out_dir: str, kind: DumpKind) -> str:
     """Where the raw table lies, for jobs that take a path."""
@@ -38,9 +45,8 @@ def ingest_dumps(spark: SparkSession, raw_dir: str, out_dir: str, kind: DumpKind
 
     for start in range(0, len(pending), FILES_PER_WRITE):
         names = pending[start : start + FILES_PER_WRITE]
-        # A key given twice in one object takes its last value, instead of costing the whole line.
-        with session_settings(spark, {"spark.sql.variant.allowDuplicateKeys": "true"}):
-            parsed = dumps.parse_lines(dumps.read_lines(spark, [downloads[name] for name in names]), kind)
+        with session_settings(spark, _INGEST_SETTINGS):
+            parsed = dumps.parse_lines(dumps.read_lines(spark, {name: downloads[name] for name in names}), kind)
             writer = parsed.write.option("partitionOverwriteMode", "dynamic").partitionBy("usable", "file_name")
             writer.parquet(table, mode="overwrite")
         for name in names:

@@ -9,7 +9,7 @@ from launchlens.jobs.curate import run_curation
 from launchlens.jobs.datasets import MODEL_TABLE, write_model_table
 from launchlens.models.feature_sets import NO_HELPFUL
 from launchlens.models.logistic import LogisticModel, train_logistic
-from launchlens.operators import launch_features, timeline
+from launchlens.operators import launch_features
 from launchlens.operators.ordering import with_position
 from launchlens.operators.sentiment import SentimentScorer
 from launchlens.runtime import concurrently
@@ -26,9 +26,8 @@ def write_recent_features(reviews: DataFrame, index: DataFrame, scorer: Sentimen
     """Describe the products that are eligible but too young for a label, by the early reviews they have."""
     recent = index.where("eligible AND NOT observable_55d").select(PRODUCT, "launch_date")
     # No review is older than its product, so this bound lets the scan skip all older files and row groups.
-    first_launch = recent.agg(F.unix_millis(F.min("launch_date"))).collect()[0][0]
-    anchored = timeline.anchor_reviews(reviews.where(F.col("timestamp") >= F.lit(first_launch)), recent)
-    features = launch_features.window_features(anchored.where(timeline.IS_EARLY), scorer)
+    first_launch = F.lit(recent.agg(F.unix_millis(F.min("launch_date"))).first()[0])
+    features = launch_features.features_since_launch(reviews.where(F.col("timestamp") >= first_launch), recent, scorer)
     return write_table(features.drop(*launch_features.OUTCOMES), table_path(out_dir, RECENT_TABLE))
 
 

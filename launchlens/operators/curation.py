@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from launchlens.config import LAST_OUTCOME_DAY, PRODUCT, LaunchRules
 from launchlens.functions.epoch import MILLIS_PER_DAY, calendar_days, epoch_day, utc_year
-from launchlens.functions.numeric import named, nan_to_null
+from launchlens.functions.numeric import named
 from launchlens.operators import timeline
-from launchlens.operators.joins import Lookup
-from launchlens.sources.parquet import select_available
+from launchlens.operators.joins import Measure
+from launchlens.sources.parquet import select_available, without_nan_ratings
 
 INDEX_COLUMNS = (
     "parent_asin",
@@ -48,19 +48,27 @@ UNUSED_PAGE_COLUMNS = ("images", "videos", "bought_together", "categories")
 _PERCENTILE_ACCURACY = 20_000
 
 
-def apply_keep_rules(launches: DataFrame, dataset_end: Column, rules: LaunchRules = LaunchRules()) -> DataFrame:
-    """Add the index's verdicts to rows having launch_date, reviews_28d and future_reviews_28d."""
+def is_eligible(rules: LaunchRules = LaunchRules()) -> Column:
+    """Whether a product's reviews_28d are enough to describe it."""
+    return F.col("reviews_28d") >= rules.min_early_reviews
+
+
+def is_observable(dataset_end: Column | str, rules: LaunchRules = LaunchRules()) -> Column:
+    """Whether the data lasts to the end of the outcome window that follows a product's launch_date."""
     launch = F.unix_millis("launch_date")
-    cutoff_day = epoch_day(F.unix_millis("dataset_end")) - LAST_OUTCOME_DAY
+    cutoff_day = epoch_day(F.unix_millis(dataset_end)) - LAST_OUTCOME_DAY
     if rules.observe_whole_cutoff_day:
-        observable = epoch_day(launch) <= cutoff_day
-    else:
-        observable = launch <= cutoff_day.cast("long") * MILLIS_PER_DAY
-    eligible = F.col("reviews_28d") >= rules.min_early_reviews
-    traction = F.when(observable, (F.col("future_reviews_28d") > 0).cast("int"))
+        return epoch_day(launch) <= cutoff_day
+    return launch <= cutoff_day.cast("long") * MILLIS_PER_DAY
+
+
+def apply_keep_rules(launches: DataFrame, dataset_end: Column, rules: LaunchRules = LaunchRules()) -> DataFrame:
+    """Add the index's verdicts to rows having launch_date, reviews_28d and future_reviews_28d."""
+    eligible, observable = is_eligible(rules), is_observable("dataset_end", rules)
+    traction = F.when(observable, F.expr("int(future_reviews_28d > 0)"))
     return launches.withColumn("dataset_end", dataset_end).withColumns(
         {
-            "launch_year": utc_year(launch),
+            "launch_year": utc_year(F.unix_millis("launch_date")),
             "observable_55d": observable,
             "eligible": eligible,
             "keep_product": eligible & observable,
@@ -76,23 +84,37 @@ def product_index(reviews: DataFrame, rules: LaunchRules = LaunchRules()) -> Dat
     return apply_keep_rules(launches, timeline.dataset_end(reviews), rules).select(*INDEX_COLUMNS)
 
 
+def candidate_launches(reviews: DataFrame, rules: LaunchRules = LaunchRules()) -> DataFrame:
+    """The launches of the observable products that have enough reviews, early or not, to be eligible.
+
+    Work that counts the early reviews anyway can start here and apply ``is_eligible`` at its end, which
+    saves it the shuffles of the full index.
+    """
+    enough = F.col("total_reviews") >= rules.min_early_reviews
+    observable = is_observable(timeline.dataset_end(reviews), rules)
+    return timeline.launch_dates(reviews).where(enough & observable).select(PRODUCT, "launch_date")
+
+
+def kept_launches(index: DataFrame) -> DataFrame:
+    """The kept products with their launch_date."""
+    return index.where("keep_product").select(PRODUCT, "launch_date")
+
+
 def kept_reviews(reviews: DataFrame, index: DataFrame) -> DataFrame:
     """Every review of the kept products, with its day from launch. Columns the input lacks are left out."""
-    anchored = timeline.anchor_reviews(reviews, index.where("keep_product").select(PRODUCT, "launch_date"))
-    if "rating" in reviews.columns:
-        anchored = anchored.withColumn("rating", nan_to_null("rating"))
+    anchored = timeline.anchor_reviews(without_nan_ratings(reviews), kept_launches(index))
     return select_available(anchored, REVIEW_COLUMNS)
 
 
-def early_reviews(reviews: DataFrame, rules: LaunchRules = LaunchRules()) -> DataFrame:
-    """The kept products' reviews of days 0 to 27, from raw reviews."""
-    return kept_reviews(reviews, product_index(reviews, rules)).where(timeline.IS_EARLY)
+def early_reviews(reviews: DataFrame, measure: Measure | None = None, rules: LaunchRules = LaunchRules()) -> DataFrame:
+    """The kept products' reviews of days 0 to 27, from raw reviews, with whatever ``measure`` adds."""
+    launches = kept_launches(product_index(reviews, rules))
+    return timeline.anchor_reviews(without_nan_ratings(reviews), launches, measure).where(timeline.IS_EARLY)
 
 
 def kept_pages(pages: DataFrame, index: DataFrame) -> DataFrame:
-    """The pages of the kept products, without the unused fields."""
-    kept = Lookup(index.where("keep_product").select(PRODUCT), PRODUCT)
-    return kept.join(pages.drop(*UNUSED_PAGE_COLUMNS), "semi")
+    """The pages of the kept products, without the unused fields. Neither side repeats a key, so none is hot."""
+    return pages.drop(*UNUSED_PAGE_COLUMNS).join(kept_launches(index), PRODUCT, "semi")
 
 
 def awaiting_outcome(index: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from launchlens.operators.joins import Lookup
 from launchlens.sources import schemas
 
 UNTOUCHED, UPDATED, INSERTED = "untouched", "updated", "inserted"
+_COUNTS = (PRODUCT, "launch_date", "reviews_28d", "future_reviews_28d")
 
 
 def as_stored(reviews: DataFrame) -> DataFrame:
@@ -45,27 +46,31 @@ def merge_deliveries(stored: DataFrame, delivered: DataFrame) -> DataFrame:
     return contested.join(crawled, "anti").unionByName(winners).select(*stored.columns)
 
 
+def _recount(reviews: DataFrame, winners: Lookup) -> DataFrame:
+    """Launches and window counts once the winning deliveries have replaced their reviews or joined them."""
+    merged = winners.join(reviews, "anti").unionByName(winners.table.withColumnRenamed("delivered_product", PRODUCT))
+    return timeline.product_launches(merged).select(*_COUNTS)
+
+
 def refresh_index(
     index: DataFrame, reviews: DataFrame, deliveries: DataFrame, rules: LaunchRules = LaunchRules()
 ) -> DataFrame:
-    """The index of ``reviews`` merged with ``deliveries``, recounting only the products they touch.
+    """The index of ``reviews`` merged with ``deliveries``, given that of the reviews and any of the deliveries.
 
-    ``index`` may be that of the reviews alone or with some of the deliveries. The other products keep their
-    counts and are judged again, since a later end of the data can make them observable.
+    If the deliveries can be broadcast, only the products they touch are recounted, and no other review is
+    shuffled. Otherwise finding those products would cost as much as recounting all. Every product is judged
+    again either way, since a later end of the data can make it observable.
     """
-    needed = [PRODUCT, *REVIEW_KEY]
+    reviews = reviews.select(PRODUCT, *REVIEW_KEY)
     newest = deliveries.groupBy(*REVIEW_KEY).agg(F.max_by(PRODUCT, "delivery_id").alias("delivered_product"))
     winners = Lookup(newest, REVIEW_KEY)
-    # A delivery can move a review to another product, which changes the product it leaves as well.
-    left_behind = winners.join(reviews.select(*needed), "semi").select(PRODUCT)
-    touched = Lookup(deliveries.select(PRODUCT).union(left_behind).distinct(), PRODUCT)
-
-    surviving = winners.join(touched.join(reviews.select(*needed), "semi"), "anti")
-    recounted = timeline.product_launches(
-        surviving.unionByName(winners.table.withColumnRenamed("delivered_product", PRODUCT))
-    )
-    counts = [PRODUCT, "launch_date", "reviews_28d", "future_reviews_28d"]
-    launches = touched.join(index, "anti").select(*counts).union(recounted.select(*counts))
+    if winners.fits_broadcast:
+        # A delivery can move a review to another product, which changes the product it leaves as well.
+        left_behind = winners.join(reviews, "semi").select(PRODUCT)
+        touched = Lookup(deliveries.select(PRODUCT).union(left_behind).distinct(), PRODUCT)
+        launches = touched.join(index, "anti").select(*_COUNTS).union(_recount(touched.join(reviews, "semi"), winners))
+    else:
+        launches = _recount(reviews, winners)
     # A replaced review keeps its time, so the end of the data never moves back.
     end = F.greatest(index.agg(F.max("dataset_end")).scalar(), timeline.dataset_end(deliveries))
     return curation.apply_keep_rules(launches, end, rules).select(*curation.INDEX_COLUMNS)

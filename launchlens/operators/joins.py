@@ -1,7 +1,7 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +10,9 @@ from pyspark.sql.types import ArrayType, MapType, StringType, StructField, Struc
 from launchlens.functions.numeric import named
 from launchlens.runtime import checkpoint
 
+# Adds numbers that are computed from a row's texts, such as its sentiment.
+Measure = Callable[[DataFrame], DataFrame]
+
 # A key with more rows than this is spread over several tasks.
 SLICE_ROWS = 200_000
 # Only the largest keys are spread. Any other holds under 1/10,000 of the rows and is joined as it is.
@@ -70,6 +73,16 @@ class Lookup:
         joined = sliced.drop("_slices").join(copies.drop("_slices").hint("merge"), [*self.keys, "_slice"], how)
         return joined.drop("_slice")
 
+    def join_measured(self, rows: DataFrame, measure: Measure | None) -> DataFrame:
+        """An inner join of rows whose texts are needed only for ``measure``, without shuffling the texts.
+
+        After a broadcast join, only the rows that pass it and any later filter are measured. Ahead of a
+        shuffle all rows are, so that it carries a few numbers per row.
+        """
+        if measure is None:
+            return self.join(rows)
+        return measure(self.join(rows)) if self.fits_broadcast else self.join(measure(rows))
+
     def _hot_keys(self, rows: DataFrame) -> DataFrame:
         fraction = min(1.0, _PROBES_PER_SLICE / self.slice_rows)
         sizes = rows.select(*self.keys).sample(fraction, seed=0).groupBy(*self.keys).count()

@@ -5,15 +5,18 @@ reviews or over daily roll-ups alike, they combine before the shuffle, and they
 bit in any row order, which keeps models repeatable.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from launchlens.config import EARLY_DAYS, PRODUCT, STARS, TOLERANCE, LaunchRules
-from launchlens.functions.numeric import flag, named, nan_to_null, slope_from_sums, std_from_sums
+from launchlens.functions.numeric import flag, named, slope_from_sums, std_from_sums
 from launchlens.functions.text import POLARITY_CUT, scored_text
 from launchlens.operators import curation, timeline
 from launchlens.operators.sentiment import SentimentScorer
 from launchlens.operators.timeline import IS_EARLY, IS_OUTCOME
+from launchlens.sources.parquet import without_nan_ratings
 
 GATES = ("keep_product", "eligible", "observable_55d")
 ACTIVITY = (
@@ -189,7 +192,7 @@ def rating_features(reviews: DataFrame, rules: LaunchRules = LaunchRules()) -> D
     The daily roll-up carries the totals along, so nothing is joined and no text is read.
     """
     daily_totals = named(**{name: f"sum({measure})" for name, measure in _MEASURES.items()})
-    days = timeline.product_days(reviews.withColumn("rating", nan_to_null("rating")), *daily_totals)
+    days = timeline.product_days(without_nan_ratings(reviews), *daily_totals)
     totals = timeline.launch_counts(timeline.with_day_from_launch(days), *_rating_totals())
     kept = curation.apply_keep_rules(totals, timeline.dataset_end(reviews), rules).where("keep_product")
     features = kept.select("*", *_rating_features(), *_outcomes(rules))
@@ -202,21 +205,29 @@ def all_features(scored: DataFrame, rules: LaunchRules = LaunchRules()) -> DataF
     ``scored`` holds reviews with their day_from_launch and, on the early days, their sentiment.
     """
     measures = named(reviews="1", first_millis="timestamp", ticks=f"rint(sentiment * {TICKS})", **_MEASURES)
-    measured = scored.withColumn("rating", nan_to_null("rating")).select("*", *measures)
+    measured = without_nan_ratings(scored).where(timeline.IN_EITHER_WINDOW).select("*", *measures)
     totals = timeline.launch_counts(measured, *_rating_totals(), *_sentiment_totals())
     features = totals.select("*", *_rating_features(), *_sentiment_features(), *_outcomes(rules))
     return features.select(PRODUCT, "launch_date", *FEATURES, *OUTCOMES)
 
 
-def window_features(anchored: DataFrame, scorer: SentimentScorer, rules: LaunchRules = LaunchRules()) -> DataFrame:
-    """``all_features`` for reviews that have a day_from_launch. Only the early ones are scored."""
-    early_text = F.when(F.expr(IS_EARLY), scored_text())
-    return all_features(scorer.score(anchored.where(timeline.IN_EITHER_WINDOW), sentiment=early_text), rules)
+def _with_early_sentiment(scorer: SentimentScorer, reviews: DataFrame) -> DataFrame:
+    """Score the reviews. If their launch is known already, those after the early window are skipped."""
+    needed = timeline.day_from_launch() < EARLY_DAYS if "launch_date" in reviews.columns else F.lit(True)
+    return scorer.score(reviews, sentiment=F.when(needed, scored_text()))
+
+
+def features_since_launch(
+    reviews: DataFrame, launches: DataFrame, scorer: SentimentScorer, rules: LaunchRules = LaunchRules()
+) -> DataFrame:
+    """``all_features`` of the products in ``launches``, from raw reviews. No text is shuffled."""
+    return all_features(timeline.anchor_reviews(reviews, launches, partial(_with_early_sentiment, scorer)), rules)
 
 
 def labelled_products(reviews: DataFrame, scorer: SentimentScorer, rules: LaunchRules = LaunchRules()) -> DataFrame:
     """``all_features`` of the kept products, from raw reviews and without storing the curated tables."""
-    return window_features(curation.kept_reviews(reviews, curation.product_index(reviews, rules)), scorer, rules)
+    candidates = curation.candidate_launches(reviews, rules)
+    return features_since_launch(reviews, candidates, scorer, rules).where(curation.is_eligible(rules))
 
 
 def model_table(
@@ -224,4 +235,4 @@ def model_table(
 ) -> DataFrame:
     """The 48-column modelling table: key, three gates, 37 features and seven outcomes per kept product."""
     gates = index.where("keep_product").select(PRODUCT, *GATES)
-    return gates.join(window_features(curated, scorer, rules), PRODUCT).select(*MODEL_COLUMNS)
+    return gates.join(all_features(_with_early_sentiment(scorer, curated), rules), PRODUCT).select(*MODEL_COLUMNS)

@@ -63,6 +63,18 @@ def with_position(
     return counted.select(*frame.columns, (F.col("_row_before") + 1).alias(name))
 
 
+def largest(frame: DataFrame, value: str, key: str, count: int, rank: str) -> DataFrame:
+    """The ``count`` rows with the largest value, numbered from 1 in ``rank``. Ties go to the smaller key.
+
+    Each partition passes on only its own leaders, so no task holds more than ``count`` rows. Nulls come last.
+    """
+    order = named(missing=F.col(value).isNull(), negated=-F.col(value), key=F.col(key))
+    entries = frame.select(F.struct(*order, F.struct(*frame.columns).alias("row")).alias("entry"))
+    in_order = entries.orderBy("entry").limit(count).agg(F.sort_array(F.collect_list("entry")).alias("entries"))
+    numbered = in_order.select(F.posexplode("entries").alias("place", "entry"))
+    return numbered.select("entry.row.*", (F.col("place") + 1).alias(rank))
+
+
 def distribution(
     frame: DataFrame, value: Column | str, by: Sequence[str] = (), weight: str | None = None
 ) -> DataFrame:

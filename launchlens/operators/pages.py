@@ -14,6 +14,8 @@ from launchlens.operators.joins import Lookup
 # Upper edges of the price buckets, in dollars.
 PRICE_EDGES = (5, 10, 20, 50, 100)
 TOP_STORES = 25
+TOP_DETAIL_KEYS = 5
+MIN_VALUE_PAGES = 10
 UNKNOWN, OTHER = "Unknown", "Other"
 # Every row carries one indicator per value, so a wider encoding is refused as a mistake.
 MAX_INDICATORS = 50_000
@@ -104,7 +106,13 @@ def detail_coverage(pages: DataFrame) -> DataFrame:
     )
 
 
-def grouped_details(pages: DataFrame, keys: Sequence[str], min_value_pages: int) -> DataFrame:
+def widest_detail_keys(pages: DataFrame, top: int = TOP_DETAIL_KEYS) -> list[str]:
+    """The attribute keys that the most pages have."""
+    keys = detail_entries(pages).groupBy("detail_key").count()
+    return [row.detail_key for row in keys.orderBy(F.desc("count"), "detail_key").head(top)]
+
+
+def grouped_details(pages: DataFrame, keys: Sequence[str], min_value_pages: int = MIN_VALUE_PAGES) -> DataFrame:
     """One row per page and attribute key, with a ``value_group`` that is stable enough to be a feature.
 
     A value found on fewer than ``min_value_pages`` pages becomes 'Other', and a missing or empty one 'Unknown'.

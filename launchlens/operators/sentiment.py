@@ -1,7 +1,5 @@
 """Score texts with a word list that is itself a table."""
 
-from urllib.parse import unquote
-
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
@@ -10,24 +8,18 @@ from pyspark.sql import functions as F
 from launchlens.functions import tone
 from launchlens.functions.text import or_empty, polarity, scored_text
 from launchlens.operators.joins import Lookup
-from launchlens.sources import files, schemas
+from launchlens.runtime import spread_over_cores
+from launchlens.sources import schemas
 
 # Executors then need numpy and pyarrow, but not this package.
 cloudpickle.register_pickle_by_value(tone)
 
 MAX_BROADCAST_WORDS = 500_000
-# The usual size of a Parquet row group, the smallest piece of a file that a task can read.
-_ROW_GROUP_BYTES = 128 * 1024**2
 
 
-def _spread(frame: DataFrame) -> DataFrame:
-    """Share the rows among all cores if the input files are too few and small to occupy them."""
-    spark, inputs = frame.sparkSession, frame.inputFiles()
-    cores = spark.sparkContext.defaultParallelism
-    if not inputs or len(inputs) >= cores:
-        return frame
-    size = len(inputs) * files.file_bytes(spark, unquote(inputs[0]))
-    return frame.repartition(cores) if 1024**2 < size < cores * _ROW_GROUP_BYTES // 2 else frame
+def word_count(text: Column) -> Column:
+    """The number of words. Arrow counts them several times faster than a regular expression does."""
+    return F.arrow_udf(tone.word_counts, "bigint")(text)
 
 
 class SentimentScorer:
@@ -55,7 +47,7 @@ class SentimentScorer:
 
     def score(self, frame: DataFrame, **texts: Column) -> DataFrame:
         """Add a score column for each text, named by its keyword."""
-        frame = _spread(frame)
+        frame = spread_over_cores(frame)
         if self._word_table is None:
             return frame.withColumns({name: self._score(text) for name, text in texts.items()})
         for name, text in texts.items():

@@ -1,6 +1,7 @@
 """Building blocks of the profiling reports: segments, value counts, null counts and histograms."""
 
 from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -78,6 +79,12 @@ def null_profile(frame: DataFrame) -> DataFrame:
     )
 
 
+def null_profiles(**tables: DataFrame) -> DataFrame:
+    """The ``null_profile`` of each table, with its keyword as table_name."""
+    profiles = (null_profile(table).select(F.lit(name).alias("table_name"), "*") for name, table in tables.items())
+    return reduce(DataFrame.union, profiles)
+
+
 def histograms(frame: DataFrame, column: str, segments: Mapping[str, tuple[Column, int]]) -> DataFrame:
     """Equal-width histograms of a whole-number column: segment, bin, bin_low, bin_high and rows.
 

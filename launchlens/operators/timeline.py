@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from launchlens.config import EARLY_DAYS, LAST_OUTCOME_DAY, PRODUCT
 from launchlens.functions.epoch import calendar_days, epoch_day, utc_date, whole_second
 from launchlens.functions.numeric import named
-from launchlens.operators.joins import Lookup
+from launchlens.operators.joins import Lookup, Measure
 
 # SQL conditions on a row's day from launch.
 IS_EARLY = f"day_from_launch < {EARLY_DAYS}"
@@ -53,18 +53,23 @@ def dataset_end(reviews: DataFrame) -> Column:
     return reviews.agg(whole_second(F.max("timestamp"))).scalar()
 
 
-def anchor_reviews(reviews: DataFrame, launches: DataFrame) -> DataFrame:
-    """The reviews of the products in ``launches``, with its columns, review_date and day_from_launch."""
-    return (
-        Lookup(launches, PRODUCT)
-        .join(reviews)
-        .withColumns(
-            {
-                "review_date": whole_second("timestamp"),
-                "day_from_launch": calendar_days(F.unix_millis("launch_date"), "timestamp"),
-            }
-        )
-    )
+def launch_dates(reviews: DataFrame) -> DataFrame:
+    """Each product's launch_date and total_reviews, which take one aggregation and no daily roll-up."""
+    return reviews.groupBy(PRODUCT).agg(*named(launch_date=whole_second(F.min("timestamp")), total_reviews="count(*)"))
+
+
+def day_from_launch() -> Column:
+    """The calendar days from a review's launch_date to its own date."""
+    return calendar_days(F.unix_millis("launch_date"), "timestamp")
+
+
+def anchor_reviews(reviews: DataFrame, launches: DataFrame, measure: Measure | None = None) -> DataFrame:
+    """The reviews of the products in ``launches``, with its columns, review_date and day_from_launch.
+
+    Pass work on the texts as ``measure``, to keep them out of any shuffle.
+    """
+    joined = Lookup(launches, PRODUCT).join_measured(reviews, measure)
+    return joined.withColumns({"review_date": whole_second("timestamp"), "day_from_launch": day_from_launch()})
 
 
 def coverage_stats(reviews: DataFrame) -> DataFrame:

@@ -13,11 +13,12 @@ from launchlens.config import LAST_VARIANT_DAY, PRODUCT, STARS, TOLERANCE, VARIA
 from launchlens.functions import text
 from launchlens.functions.epoch import elapsed_days
 from launchlens.functions.numeric import flag, named, nan_to_null, quotient_half_even, range_members
-from launchlens.operators.joins import Lookup
+from launchlens.operators.joins import Lookup, Measure
 from launchlens.operators.ordering import describe, medians
 from launchlens.operators.pages import Vocabulary
-from launchlens.operators.sentiment import SentimentScorer
+from launchlens.operators.sentiment import SentimentScorer, word_count
 from launchlens.runtime import checkpoint
+from launchlens.sources.parquet import without_nan_ratings
 
 PERIODS = {
     "week1_reviews": (0, 7),
@@ -47,10 +48,11 @@ def lifetime_stats(reviews: DataFrame) -> DataFrame:
         verified_count="count_if(verified_purchase)",
         verified_mean="count_if(verified_purchase) / count(*)",
     )
-    return reviews.withColumn("rating", nan_to_null("rating")).groupBy(VARIANT).agg(*stats)
+    return without_nan_ratings(reviews).groupBy(VARIANT).agg(*stats)
 
 
 def variant_launches(reviews: DataFrame) -> DataFrame:
+    """The time of each variant's first review."""
     return reviews.groupBy(VARIANT).agg(F.min("timestamp").alias("launch_millis"))
 
 
@@ -59,16 +61,17 @@ def is_established(rules: VariantRules = VariantRules()) -> Column:
     return F.col("launch_millis") >= calendar.timegm((rules.first_launch_year, 1, 1, 0, 0, 0)) * 1_000
 
 
-def with_variant_day(reviews: DataFrame, launches: Lookup) -> DataFrame:
-    """The reviews of the variants in ``launches``, with launch_millis and ``day``."""
-    return launches.join(reviews).withColumn("day", elapsed_days("launch_millis", "timestamp"))
+def with_variant_day(reviews: DataFrame, launches: Lookup, measure: Measure | None = None) -> DataFrame:
+    """The reviews of the variants in ``launches``, with launch_millis, ``day`` and whatever ``measure`` adds."""
+    return launches.join_measured(reviews, measure).withColumn("day", elapsed_days("launch_millis", "timestamp"))
 
 
-def window_reviews(reviews: DataFrame, rules: VariantRules = VariantRules()) -> DataFrame:
+def window_reviews(
+    reviews: DataFrame, rules: VariantRules = VariantRules(), measure: Measure | None = None
+) -> DataFrame:
     """The study's population: the established variants' reviews of days 0 to 90."""
     launches = Lookup(variant_launches(reviews).where(is_established(rules)), VARIANT)
-    window = with_variant_day(reviews, launches).where(F.col("day") <= LAST_VARIANT_DAY)
-    return window.withColumn("rating", nan_to_null("rating"))
+    return with_variant_day(without_nan_ratings(reviews), launches, measure).where(F.col("day") <= LAST_VARIANT_DAY)
 
 
 def first_product() -> Column:
@@ -110,15 +113,19 @@ def rating_features() -> list[Column]:
     )
 
 
-def with_text_measures(window: DataFrame, scorer: SentimentScorer) -> DataFrame:
-    """Add the sentiment, length and word count of each whole review."""
-    return scorer.score(window, sentiment=text.whole_review()).withColumns(
-        {"chars": text.review_length(), "words": text.word_count(text.whole_review())}
-    )
+def measured_window(reviews: DataFrame, scorer: SentimentScorer, rules: VariantRules = VariantRules()) -> DataFrame:
+    """``window_reviews`` with the sentiment, length and word count of each whole review."""
+
+    def measure(rows: DataFrame) -> DataFrame:
+        whole = text.whole_review()
+        sizes = {"chars": text.review_length(), "words": word_count(whole)}
+        return scorer.score(rows, sentiment=whole).withColumns(sizes)
+
+    return window_reviews(reviews, rules, measure)
 
 
 def text_features() -> list[Column]:
-    """Aggregates over ``with_text_measures``: how long the reviews are and how they sound."""
+    """Aggregates over ``measured_window``: how long the reviews are and how they sound."""
     return named(
         avg_review_length="avg(chars)",
         std_review_length="stddev_samp(chars)",
@@ -167,7 +174,7 @@ def window_ratings(reviews: DataFrame, rules: VariantRules = VariantRules()) ->
 def variant_dataset(reviews: DataFrame, scorer: SentimentScorer, rules: VariantRules = VariantRules()) -> DataFrame:
     """One labelled row per variant with all the study's features, from a single aggregation."""
     features = (
-        with_text_measures(window_reviews(reviews, rules), scorer)
+        measured_window(reviews, scorer, rules)
         .groupBy(VARIANT)
         .agg(first_product(), *velocity_features(), *rating_features(), *text_features())
     )

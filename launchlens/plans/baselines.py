@@ -1,88 +1,54 @@
 """Queries on how well single early signals predict success. A trained model has to beat these."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from launchlens.config import LABEL, PRODUCT
-from launchlens.functions import text
-from launchlens.functions.numeric import named
-from launchlens.operators import evaluation, ordering, statistics, summaries, timeline
-from launchlens.operators.launch_features import TICKS
+from pyspark.sql import DataFrame, SparkSession
+
+from launchlens.functions.numeric import flag
+from launchlens.operators import evaluation, statistics
 from launchlens.plans import inputs
-from launchlens.runtime import checkpoint
+from launchlens.reports import labels
 from launchlens.sources.tables import load_reviews
 
-SIGNALS = {"rating": "avg_rating_28d", "volume": "reviews_28d"}
-STOCKING_KS = (20, 50, 70, 100, 150, 250, 500)
 RULE_THRESHOLDS = (0.4, 0.5, 0.6, 0.7, 0.8)
 CHOSEN_THRESHOLD = 0.6
-# Means are rounded to this many decimals before they are compared, so that equal ones tie.
-TIE_DECIMALS = 9
-
-
-def _mean_sentiment() -> Column:
-    return F.round("sentiment_mean_28d", TIE_DECIMALS)
 
 
 def sentiment_by_success(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five-number summary of early sentiment among successes and among the other products."""
-    points = {"min": 0.0, "q1": 0.25, "median": 0.5, "q3": 0.75, "max": 1.0}
-    quantiles = {f"sentiment_{name}": point for name, point in points.items()}
-    summary = ordering.describe(inputs.labelled_products(spark, data_dir), "sentiment_mean_28d", quantiles, [LABEL])
-    return summary.select(LABEL, F.col("rows").alias("products"), *quantiles)
+    return labels.sentiment_by_success(inputs.labelled_products(spark, data_dir))
 
 
 def sentiment_rank_sum_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether successes differ from the other products in early sentiment by more than chance."""
-    return statistics.rank_sum_test(inputs.labelled_products(spark, data_dir), _mean_sentiment())
+    return statistics.rank_sum_test(inputs.labelled_products(spark, data_dir), labels.mean_sentiment())
 
 
 def rating_sentiment_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products by half star of early rating and by early tone, to show where text adds to the stars."""
-    cells = named(rating_from="floor(avg_rating_28d * 2) / 2", polarity=text.polarity(_mean_sentiment()))
-    figures = named(products="count(*)", mean_sentiment="avg(sentiment_mean_28d)", success_rate=F.avg(LABEL))
-    return inputs.labelled_products(spark, data_dir).groupBy(*cells).agg(*figures)
+    return labels.rating_sentiment_grid(inputs.labelled_products(spark, data_dir))
 
 
 def sentiment_rule_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """The precision and recall of 'high early sentiment means success' at five thresholds."""
-    return evaluation.threshold_sweep(inputs.labelled_products(spark, data_dir), _mean_sentiment(), RULE_THRESHOLDS)
+    products = inputs.labelled_products(spark, data_dir)
+    return evaluation.threshold_sweep(products, labels.mean_sentiment(), RULE_THRESHOLDS)
 
 
 def rule_classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full classification report of the sentiment rule at its chosen threshold."""
-    prediction = (_mean_sentiment() > CHOSEN_THRESHOLD).cast("int")
+    prediction = flag(labels.mean_sentiment() > CHOSEN_THRESHOLD)
     return evaluation.classification_report(inputs.labelled_products(spark, data_dir), prediction)
 
 
-def _as_rankings(products: DataFrame, scores: list[str], name: str) -> tuple[DataFrame, DataFrame]:
-    """One row per product and score column, and the list of those columns, as ``evaluation`` takes them."""
-    scored = ordering.stacked(products, scores, name, [PRODUCT, LABEL]).withColumnRenamed("value", "score")
-    return scored, summaries.label_rows(products.sparkSession, **{name: scores})
-
-
-def _signals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return inputs.rated_products(spark, data_dir).select(PRODUCT, LABEL, *named(**SIGNALS))
-
-
 def ranking_metrics_at_k(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precision, recall and lift when the top k by early rating, or by early volume, are stocked."""
-    scored, rankings = _as_rankings(checkpoint(_signals(spark, data_dir)), list(SIGNALS), "signal")
-    return evaluation.metrics_at_k(scored, rankings, STOCKING_KS)
+    return labels.signal_metrics_at_k(inputs.rated_products(spark, data_dir))
 
 
 def ranking_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """The average precision and the ROC-AUC of ranking by early rating and by early volume."""
-    scored, rankings = _as_rankings(_signals(spark, data_dir), list(SIGNALS), "signal")
-    return evaluation.areas_under_curves(scored, rankings).drop("base_rate")
+    return labels.signal_areas(inputs.rated_products(spark, data_dir))
 
 
 def title_sentiment_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether early sentiment predicts success better with the title than from the body alone."""
-    labelled = inputs.rated_products(spark, data_dir).select(PRODUCT, "launch_date", LABEL)
-    early = timeline.anchor_reviews(load_reviews(spark, data_dir), labelled).where(timeline.IS_EARLY)
-    sources = {"title_and_body": text.scored_text(), "body_only": text.tail("text")}
-    means = {name: f"round(sum(rint({name} * {TICKS})) / (count(*) * {TICKS}), {TIE_DECIMALS})" for name in sources}
-    products = inputs.scorer(spark, data_dir).score(early, **sources).groupBy(PRODUCT, LABEL).agg(*named(**means))
-    summary = evaluation.ranking_summary(*_as_rankings(products, list(sources), "text_source"), ks=[100])
-    return summary.select("text_source", "products", "pr_auc", "roc_auc", "precision_at_100")
+    return labels.title_comparison(load_reviews(spark, data_dir), inputs.scorer(spark, data_dir))

@@ -1,90 +1,33 @@
 """Queries on product pages: how well they match the reviews, and which of their fields can be features."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from launchlens.config import PRODUCT, VARIANT
-from launchlens.functions.numeric import named, nan_to_null, percent
-from launchlens.operators import curation, ordering, pages, summaries
-from launchlens.operators.joins import key_presence
+from launchlens.config import PRODUCT
+from launchlens.functions.numeric import named
+from launchlens.operators import curation, pages
 from launchlens.plans import inputs
+from launchlens.reports import catalog
 from launchlens.sources.tables import load_pages, load_reviews
 
-TOP_DETAIL_KEYS = 5
-MIN_DETAIL_VALUE_PAGES = 10
-
 
 def catalog_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well reviews and pages join, and how many products have several variants."""
-    reviews = load_reviews(spark, data_dir)
-    variants = reviews.select(PRODUCT, VARIANT).distinct()
-    reviewed, matched = F.expr("count_if(left_rows > 0)"), F.expr("count_if(left_rows > 0 AND right_rows > 0)")
-    several = F.expr("count_if(left_rows > 1)")
-    figures = named(
-        reviewed_products=reviewed,
-        reviewed_variants=reviews.agg(F.count_distinct(VARIANT)).scalar(),
-        reviewers=reviews.agg(F.count_distinct("user_id")).scalar(),
-        meta_products="count_if(right_rows > 0)",
-        matched_products=matched,
-        without_meta="count_if(right_rows = 0)",
-        without_reviews="count_if(left_rows = 0)",
-        multi_variant_products=several,
-        match_pct=percent(matched, reviewed),
-        multi_variant_pct=percent(several, reviewed),
-    )
-    return key_presence(variants, load_pages(spark, data_dir), PRODUCT).agg(*figures)
+    return catalog.coverage(load_reviews(spark, data_dir), load_pages(spark, data_dir))
 
 
 def unmatched_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products that have reviews but no page, or a page but no reviews."""
-    presence = key_presence(load_reviews(spark, data_dir), load_pages(spark, data_dir), PRODUCT)
-    gaps = named(missing_from="if(left_rows = 0, 'reviews', 'product_meta')", review_count="left_rows")
-    return presence.where("left_rows = 0 OR right_rows = 0").select(PRODUCT, *gaps)
+    return catalog.unmatched(load_reviews(spark, data_dir), load_pages(spark, data_dir))
 
 
 def category_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The categories of all, reviewed and kept products, and how often price and store are missing."""
-    categorised = load_pages(spark, data_dir).where("main_category IS NOT NULL")
-    indexed = categorised.join(inputs.product_index(spark, data_dir), PRODUCT, "left")
-    populations = {"all": F.lit(True), "reviewed": F.col("keep_product").isNotNull(), "kept": F.col("keep_product")}
-    figures = named(
-        products="count(*)",
-        pct_price_missing=percent(F.count_if(nan_to_null("price").isNull()), F.count("*")),
-        pct_store_missing="100 * count_if(store IS NULL) / count(*)",
-    )
-    mix = summaries.in_segments(indexed, "population", populations).groupBy("population", "main_category").agg(*figures)
-    return ordering.running_totals(mix, ["main_category"], ["products"], ["population"]).select(
-        "population",
-        "main_category",
-        "products",
-        percent("products", "products_total").alias("pct_of_population"),
-        "pct_price_missing",
-        "pct_store_missing",
-    )
+    return catalog.category_mix(load_pages(spark, data_dir), inputs.product_index(spark, data_dir))
 
 
 def meta_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the rating and the count that a page shows are from the reviews that were crawled."""
-    observed = load_reviews(spark, data_dir).groupBy(PRODUCT).agg(*named(stars="avg(rating)", reviews="count(*)"))
-    shown = nan_to_null("average_rating")
-    measures = observed.join(load_pages(spark, data_dir), PRODUCT, "left").select(
-        *named(
-            avg_rating_reviews="stars",
-            rating_counts="reviews",
-            average_rating=shown,
-            rating_number="rating_number",
-            rating_gap=F.col("stars") - shown,
-            rating_count_gap="double(rating_number) - reviews",
-        )
-    )
-    quantiles = {f"p{point}": point / 100 for point in (50, 75, 90, 95, 99)}
-    summary = ordering.describe(ordering.stacked(measures, measures.columns, "measure"), "value", quantiles, ["measure"])
-    return summaries.with_all_labels(summary, "measure", measures.columns, ["rows", "filled"]).select(
-        "measure",
-        *named(products="filled", missing_count="rows - filled", mean_value="mean", std_value="std", min_value="min"),
-        *quantiles,
-        *named(max_value="max"),
-    )
+    return catalog.reconciliation(load_reviews(spark, data_dir), load_pages(spark, data_dir))
 
 
 def meta_completeness_signals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,32 +40,39 @@ def details_key_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return pages.detail_coverage(load_pages(spark, data_dir))
 
 
-def detail_value_groups(spark: SparkSession, data_dir: str, top: int = TOP_DETAIL_KEYS) -> DataFrame:
-    """Each page's value for the most widely filled attributes, with rare and missing values pooled."""
-    catalog = load_pages(spark, data_dir)
-    widest = pages.detail_entries(catalog).groupBy("detail_key").count().orderBy(F.desc("count"), "detail_key")
-    return pages.grouped_details(catalog, [row.detail_key for row in widest.head(top)], MIN_DETAIL_VALUE_PAGES)
+def detail_value_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's value for the five most widely filled attributes, with rare and missing values pooled."""
+    all_pages = load_pages(spark, data_dir)
+    return pages.grouped_details(all_pages, pages.widest_detail_keys(all_pages))
 
 
 def meta_one_hot_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each page's store and category as lists of indicators, with all but the 25 largest stores pooled."""
-    catalog = load_pages(spark, data_dir)
-    stores, categories = pages.store_vocabulary(catalog), pages.category_vocabulary(catalog)
+    all_pages = load_pages(spark, data_dir)
+    stores, categories = pages.store_vocabulary(all_pages), pages.category_vocabulary(all_pages)
     encoded = named(store_group=stores.group(), store_flags=stores.flags(), category_flags=categories.flags())
-    return catalog.select(PRODUCT, *encoded)
+    return all_pages.select(PRODUCT, *encoded)
+
+
+def largest_stores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 25 largest stores and their share of the pages, which shows how much the store indicators cover."""
+    return catalog.largest_stores(load_pages(spark, data_dir))
 
 
-def _store_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
-    kept = curation.kept_pages(load_pages(spark, data_dir), inputs.product_index(spark, data_dir))
-    return kept.where("store IS NOT NULL").groupBy("store").agg(F.count("*").alias("products_per_store"))
+def _kept_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return curation.kept_pages(load_pages(spark, data_dir), inputs.product_index(spark, data_dir))
 
 
 def store_size_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many stores have one, two or more kept products. Stores seen once can't teach a model anything."""
-    return _store_sizes(spark, data_dir).groupBy("products_per_store").agg(F.count("*").alias("stores"))
+    return catalog.stores_by_size(_kept_pages(spark, data_dir))
 
 
 def store_size_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stores in 50 equally wide bins of their number of kept products."""
-    bins = summaries.histograms(_store_sizes(spark, data_dir), "products_per_store", {"all": (F.lit(True), 50)})
-    return bins.drop("segment").withColumnRenamed("rows", "stores")
+    return catalog.store_size_histogram(_kept_pages(spark, data_dir))
+
+
+def success_by_price_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether a kept product's price, or its lack of one, goes with success."""
+    return catalog.success_by_price(inputs.rated_products(spark, data_dir), load_pages(spark, data_dir))

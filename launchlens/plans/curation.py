@@ -3,14 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from launchlens.config import PRODUCT
-from launchlens.functions.numeric import nan_to_null
 from launchlens.jobs import curate, feed_merge
 from launchlens.operators import curation
 from launchlens.plans import inputs
 from launchlens.runtime import work_folder
 from launchlens.sources import dumps
-from launchlens.sources.parquet import write_table
+from launchlens.sources.parquet import without_nan_ratings, write_table
 from launchlens.sources.tables import load_dump_lines, load_feed, load_pages, load_reviews, table_path
 
 FEED_BATCHES = 3
@@ -21,6 +19,11 @@ def pair_category_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return dumps.pair_files(load_dump_lines(spark, data_dir))
 
 
+def dump_line_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many lines of each download are usable, and why the others would be set aside."""
+    return dumps.line_quality(load_dump_lines(spark, data_dir))
+
+
 def curate_launch_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the curation job and return the product index that it wrote."""
     paths = table_path(data_dir, "reviews"), table_path(data_dir, "product_meta")
@@ -41,10 +44,8 @@ def curated_meta(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def curation_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many products curation keeps and whether its keys are sound, measured on the written tables."""
-    # The report looks only at keys and days, so the other review columns needn't be copied.
-    reviews = load_reviews(spark, data_dir).select(PRODUCT, "timestamp")
-    tables = curate.write_curated(reviews, None, work_folder(spark, "curated"))
+    """How many products curation keeps and whether its keys are sound, measured on the curated tables."""
+    tables = curate.curate_reviews(load_reviews(spark, data_dir))
     return curation.quality_report(tables.index, tables.reviews)
 
 
@@ -67,7 +68,7 @@ def merge_review_feed(spark: SparkSession, data_dir: str, batches: int = FEED_BA
     for batch in feed_merge.delivery_batches(deliveries, batches):
         feed_merge.apply_deliveries(store, batch)
     store.compact()
-    return store.read().withColumn("rating", nan_to_null("rating")).drop("text", "images", "delivery_id")
+    return without_nan_ratings(store.read()).drop("text", "images", "delivery_id")
 
 
 def refresh_product_index(spark: SparkSession, data_dir: str) -> DataFrame:

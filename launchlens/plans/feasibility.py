@@ -1,15 +1,12 @@
 """Queries on whether the data can support labels: how long products last, and how many have early reviews."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from launchlens.functions.numeric import named, percent, range_label
-from launchlens.operators import summaries, timeline
+from launchlens.operators import timeline
+from launchlens.plans import inputs
+from launchlens.reports import feasibility
 from launchlens.sources.tables import load_reviews
 
-MIN_REVIEW_CHOICES = (1, 2, 3, 5, 7, 10)
-ERAS = {"sparse": (0, 2013), "stable": (2014, 2020), "short_follow_up": (2021, 2022), "partial": (2023, None)}
-
 
 def product_coverage_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long each product keeps receiving reviews, and whether that covers its outcome window."""
@@ -18,47 +15,19 @@ def product_coverage_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def label_feasibility(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many products have an outcome to label, and how many early reviews they have to go on."""
-    points = (50, 75, 90, 95, 99)
-    # The aggregate holds one entry per distinct count, and n different counts take n * n / 2 reviews.
-    percentiles = F.percentile("reviews_28d", [point / 100 for point in points])
-    figures = named(
-        products="count(*)",
-        with_early="count_if(reviews_28d > 0)",
-        with_future="count_if(label_window_presence)",
-        labelable_products="count_if(labelable)",
-        early_mean="avg(reviews_28d)",
-        early_std="stddev_samp(reviews_28d)",
-        early_min="min(reviews_28d)",
-        early_max="max(reviews_28d)",
-        **{f"early_p{point}": percentiles[place] for place, point in enumerate(points)},
-    )
-    return product_coverage_stats(spark, data_dir).agg(*figures)
+    return feasibility.overview(product_coverage_stats(spark, data_dir))
 
 
 def eligibility_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many products remain under each minimum number of early reviews."""
-
-    def measures(enough: Column) -> list[Column]:
-        eligible, labelable = F.count_if(enough), F.count_if(enough & F.col("labelable"))
-        return named(
-            eligible_products=eligible,
-            labelable_products=labelable,
-            pct_eligible=percent(eligible, F.count("*")),
-            pct_labelable=percent(labelable, F.count("*")),
-        )
-
-    choices = {minimum: F.col("reviews_28d") >= minimum for minimum in MIN_REVIEW_CHOICES}
-    return summaries.segment_report(product_coverage_stats(spark, data_dir), "min_reviews", choices, measures)
+    return feasibility.threshold_sweep(product_coverage_stats(spark, data_dir))
 
 
 def launch_year_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each launch year's size, early traction and share of products that can be labelled."""
-    figures = named(
-        products="count(*)",
-        pct_ge3_early="100 * count_if(reviews_28d >= 3) / count(*)",
-        pct_labelable="100 * count_if(labelable) / count(*)",
-        median_early_reviews="median(reviews_28d)",
-        median_early_reviews_gt3="median(reviews_28d) FILTER (WHERE reviews_28d > 3)",
-    )
-    cohorts = product_coverage_stats(spark, data_dir).groupBy(F.year("launch_date").alias("launch_year"))
-    return cohorts.agg(*figures).withColumn("era", range_label("launch_year", ERAS))
+    return feasibility.cohorts(product_coverage_stats(spark, data_dir))
+
+
+def curation_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many products pass each part of the keep rule, and how many of those later fall silent."""
+    return feasibility.funnel(inputs.product_index(spark, data_dir))

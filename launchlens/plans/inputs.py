@@ -8,18 +8,16 @@ from launchlens.runtime import checkpoint
 from launchlens.sources.tables import load_lexicon, load_reviews
 
 
-def scorer(spark: SparkSession, data_dir: str) -> SentimentScorer:
-    return SentimentScorer(load_lexicon(spark, data_dir))
+def scorer(spark: SparkSession, data_dir: str, full_rules: bool = False) -> SentimentScorer:
+    """A sentiment scorer with the folder's word list."""
+    return SentimentScorer(load_lexicon(spark, data_dir), full_rules)
 
 
 def product_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every reviewed product with its launch, its window counts and whether it is kept."""
     return curation.product_index(load_reviews(spark, data_dir))
 
 
-def early_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    return curation.early_reviews(load_reviews(spark, data_dir))
-
-
 def rated_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The kept products with their labels and the features that need no text."""
     return launch_features.rating_features(load_reviews(spark, data_dir))

@@ -1,48 +1,46 @@
 """Queries on the kept products' first 28 days, and on their labels from the next 28."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from launchlens.config import LABEL, PRODUCT, SEED
-from launchlens.functions.numeric import named
 from launchlens.jobs import curate, datasets
 from launchlens.models import preparation
 from launchlens.operators import evaluation, sampling, summaries
 from launchlens.operators.launch_features import ACTIVITY, FEATURES, OUTCOMES, SENTIMENT, STAR_MIX, TRENDS
 from launchlens.plans import inputs
+from launchlens.reports import labels
 from launchlens.runtime import checkpoint, report, work_folder
 from launchlens.sources.tables import load_reviews
 
 
 def build_model_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Curate the reviews, then write, check and return the 48-column table that models train on."""
-    folder = work_folder(spark, "model-table")
-    curated = curate.write_curated(load_reviews(spark, data_dir), None, folder)
-    return datasets.write_model_table(curated, inputs.scorer(spark, data_dir), folder)
+    """From the curated reviews and the index, write, check and return the 48-column table that models train on."""
+    curated = curate.curate_reviews(load_reviews(spark, data_dir))
+    return datasets.write_model_table(curated, inputs.scorer(spark, data_dir), work_folder(spark, "model-table"))
 
 
 def early_activity_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Review velocity, rating level, helpful votes and verified share."""
+    """Each kept product's early review velocity, rating level, helpful votes and verified share."""
     return inputs.rated_products(spark, data_dir).select(PRODUCT, *ACTIVITY)
 
 
 def early_star_shares(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The mix of stars, and how polarised or divided the buyers are."""
+    """Each kept product's early mix of stars, and how polarised or divided its buyers are."""
     return inputs.rated_products(spark, data_dir).select(PRODUCT, *STAR_MIX)
 
 
 def early_trend_slopes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much rating and sentiment rise or fall per day."""
+    """How much each kept product's rating and sentiment rise or fall per day in its first 28."""
     return inputs.labelled_products(spark, data_dir).select(PRODUCT, *TRENDS)
 
 
 def early_sentiment_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The level, spread and tails of the reviews' tone."""
+    """The level, spread and tails of the tone of each kept product's early reviews."""
     return inputs.labelled_products(spark, data_dir).select(PRODUCT, *SENTIMENT)
 
 
 def success_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A success keeps getting reviews, rated above 3.5 and within half a star of its early rating."""
+    """Each kept product's outcome. A success keeps getting reviews, above 3.5 stars and close to its early rating."""
     return inputs.rated_products(spark, data_dir).select(PRODUCT, *OUTCOMES)
 
 
@@ -54,22 +52,12 @@ def model_table_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def label_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The class balance of the success, traction and stability labels."""
-    labels = {name: F.col(name) == 1 for name in (LABEL, "traction_label", "rating_stability")}
-    return summaries.segment_report(
-        inputs.rated_products(spark, data_dir),
-        "label_name",
-        labels,
-        lambda positive: named(
-            positives=F.count_if(positive), negatives=F.count_if(~positive), positive_rate=F.avg(positive.cast("int"))
-        ),
-    )
+    return labels.balance(inputs.rated_products(spark, data_dir))
 
 
 def future_traction_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Kept products by their number of reviews in the outcome window, overall and at the low end."""
-    kept = inputs.product_index(spark, data_dir).where("keep_product")
-    segments = {"all": (F.lit(True), 50), "below_20": (F.col("future_reviews_28d") < 20, 20)}
-    return summaries.histograms(kept, "future_reviews_28d", segments).withColumnRenamed("rows", "products")
+    return labels.traction_histograms(inputs.product_index(spark, data_dir).where("keep_product"))
 
 
 def stratified_split(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:

@@ -1,268 +1,112 @@
 """Queries that profile the raw reviews: ratings, titles, authors, helpful votes and activity over time."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from launchlens.config import PRODUCT, STARS, VARIANT
-from launchlens.functions import text
-from launchlens.functions.epoch import elapsed_days, utc_date, utc_year
-from launchlens.functions.numeric import named, percent, range_label, range_members
-from launchlens.operators import curation, ordering, statistics, summaries, timeline
-from launchlens.runtime import checkpoint
+
+from launchlens.operators import summaries, timeline
+from launchlens.reports import activity, helpfulness, ratings
 from launchlens.sources.tables import load_pages, load_reviews
 
-TOP_USERS = 25
-ACTIVITY_BUCKETS = {
-    "1": (1, 1),
-    "2": (2, 2),
-    "3-5": (3, 5),
-    "6-10": (6, 10),
-    "11-20": (11, 20),
-    "21-50": (21, 50),
-    "51-100": (51, 100),
-    "101+": (101, None),
-}
-AGE_BUCKETS = {
-    "1-10": (1, 10),
-    "11-30": (11, 30),
-    "31-90": (31, 90),
-    "91-180": (91, 180),
-    "181-365": (181, 365),
-    "366-730": (366, 730),
-    "731-20000": (731, 20_000),
-}
-# The long tail of helpful votes starts above this many.
-TAIL_VOTES = 13
-# Distinct-count sketches have 2**15 registers, for a standard error of 0.6%.
-SKETCH_BITS = 15
-ESTIMATED_PERCENTILES = (25, 50, 75, 90, 95, 99)
+HISTORY_COLUMNS = (
+    "parent_asin",
+    "asin",
+    "user_id",
+    "review_time",
+    "day_from_launch",
+    "rating",
+    "title",
+    "text",
+    "helpful_vote",
+    "verified_purchase",
+)
 
 
 def column_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The missing and the empty values in every column of the reviews and the pages."""
-    reviews, pages = (
-        summaries.null_profile(table).select(F.lit(name).alias("table_name"), "*")
-        for name, table in (("reviews", load_reviews(spark, data_dir)), ("product_meta", load_pages(spark, data_dir)))
-    )
-    return reviews.union(pages)
+    return summaries.null_profiles(reviews=load_reviews(spark, data_dir), product_meta=load_pages(spark, data_dir))
 
 
 def rating_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """The plain and cumulative share of each rating, with values outside the five stars marked."""
-    counts = summaries.value_counts(load_reviews(spark, data_dir), "rating")
-    return counts.withColumnRenamed("rows", "review_count").withColumn("is_valid_star", F.col("rating").isin(*STARS))
+    return ratings.distribution(load_reviews(spark, data_dir))
 
 
 def rating_by_verified(spark: SparkSession, data_dir: str) -> DataFrame:
     """The volume and the ratings of verified and unverified purchases."""
-    summary = ordering.describe(load_reviews(spark, data_dir), "rating", {"median": 0.5}, ["verified_purchase"])
-    figures = named(
-        review_count="rows",
-        pct_of_reviews=percent("rows", summary.agg(F.sum("rows")).scalar()),
-        rated_count="filled",
-        **{f"rating_{name}": name for name in ("mean", "median", "std", "min", "max")},
-    )
-    return summary.select("verified_purchase", *figures)
-
-
-def yearly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reviews, product launches and variant launches per year, with the dates that the data covers."""
-    dated = load_reviews(spark, data_dir).withColumn("year", utc_year("timestamp"))
-    # One scan serves three groupings, and each group belongs to the year of its first review.
-    groups = dated.groupingSets([["year"], [PRODUCT], [VARIANT]], "year", PRODUCT, VARIANT).agg(
-        *named(rows="count(*)", first="min(timestamp)", last="max(timestamp)")
-    )
-    return groups.groupBy(utc_year("first").alias("review_year")).agg(
-        *named(
-            review_count="sum(rows) FILTER (WHERE year IS NOT NULL)",
-            first_date=utc_date(F.min("first")),
-            last_date=utc_date(F.expr("max(last) FILTER (WHERE year IS NOT NULL)")),
-            products_launched=F.count(PRODUCT),
-            variants_launched=F.count(VARIANT),
-        )
-    )
-
-
-def approx_yearly_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct users, products and variants per year and overall. Only sketches are shuffled."""
-    ids = {"reviewers": "user_id", "products": PRODUCT, "variants": VARIANT}
-    sketches = {name: F.hll_sketch_agg(column, SKETCH_BITS) for name, column in ids.items()}
-    years = load_reviews(spark, data_dir).groupBy(utc_year("timestamp").cast("string").alias("period"))
-    yearly = years.agg(*named(review_count="count(*)", **sketches))
-    overall = yearly.agg(F.lit("all"), F.expr("coalesce(sum(review_count), 0)"), *map(F.hll_union_agg, ids))
-    return yearly.union(overall).withColumns({name: F.hll_sketch_estimate(name) for name in ids})
+    return ratings.by_verified(load_reviews(spark, data_dir))
 
 
-def approx_review_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Percentiles of helpful votes, review length and days since launch, each a value that occurs.
-
-    All three are whole numbers, for which counts per value cost less than a sketch and leave no error.
-    """
-    reviews = load_reviews(spark, data_dir).withColumn("review_length", text.review_length())
-    days = timeline.with_day_from_launch(timeline.product_days(reviews))
-    values = ordering.stacked(days, ["day_from_launch"], "measure", ["reviews"]).unionByName(
-        ordering.stacked(reviews, ["helpful_vote", "review_length"], "measure", ["1L AS reviews"])
-    )
-    percentile = F.explode(F.lit(list(ESTIMATED_PERCENTILES)))
-    estimates = (
-        ordering.distribution(values, "value", ["measure"], weight="reviews")
-        .withColumn("percentile", percentile)
-        .where("100 * (filled_before + filled) >= percentile * filled_total")
-        .groupBy("measure", "percentile")
-        .agg(*named(review_count="max(filled_total)", estimate="bigint(min(value))"))
-    )
-    wanted = summaries.label_rows(spark, measure=["helpful_vote", "review_length", "day_from_launch"])
-    complete = wanted.withColumn("percentile", percentile).join(estimates, ["measure", "percentile"], "left")
-    return complete.fillna(0, ["review_count"])
-
-
-def _reviews_per_user(reviews: DataFrame) -> DataFrame:
-    return reviews.groupBy("user_id").agg(F.count("*").alias("review_count"))
+def title_star_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many titles are exactly a number of stars, and how often the rating says otherwise."""
+    return ratings.title_mismatches(load_reviews(spark, data_dir))
 
 
-def reviewer_activity_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How concentrated reviewing is: users by the number of reviews they wrote."""
-    # n different counts take n * n / 2 reviews, so this table stays short.
-    levels = _reviews_per_user(load_reviews(spark, data_dir)).groupBy("review_count").agg(F.count("*").alias("users"))
+def one_star_title_contradictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reviews whose title says 'one star', alone or in passing, while the rating doesn't."""
+    return ratings.title_contradictions(load_reviews(spark, data_dir), stars=1)
 
-    def measures(member):
-        users = F.coalesce(F.sum(F.when(member, F.col("users"))), F.lit(0))
-        return named(
-            reviewers=users,
-            pct_of_reviewers=percent(users, F.sum("users")),
-            p95_reviews=F.percentile("review_count", 0.95, F.col("users")),
-        )
 
-    return summaries.segment_report(levels, "bucket", range_members("review_count", ACTIVITY_BUCKETS), measures)
+def one_star_title_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ratings given under 'one star' titles, to judge whether titles can be trusted."""
+    return ratings.under_star_titles(load_reviews(spark, data_dir), stars=1)
 
 
-def top_reviewer_profiles(spark: SparkSession, data_dir: str, top: int = TOP_USERS) -> DataFrame:
-    """The reach and the rating habits of the most active users, to judge the risk of spam or bias."""
-    reviews = load_reviews(spark, data_dir)
-    order = [F.desc("review_count"), "user_id"]
-    leaders = ordering.with_position(checkpoint(_reviews_per_user(reviews).orderBy(*order).limit(top)), order, "rank")
-    points = (5, 25, 50, 75, 85, 95, 99)
-    # leaders has at most `top` rows.
-    profiles = (
-        reviews.join(F.broadcast(leaders), "user_id")
-        .groupBy("user_id", F.col("rank").cast("int").alias("reviewer_rank"), "review_count")
-        .agg(
-            *named(
-                variants=F.count_distinct(VARIANT),
-                products=F.count_distinct(PRODUCT),
-                ratings=F.percentile("rating", [point / 100 for point in points]),
-            )
-        )
-    )
-    percentiles = {f"rating_p{point:02}": F.col("ratings")[place] for place, point in enumerate(points)}
-    return profiles.withColumns(percentiles).drop("ratings")
+def yearly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reviews, product launches and variant launches per year, with the dates that the data covers."""
+    return activity.by_year(load_reviews(spark, data_dir))
 
 
-def title_star_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many titles are exactly a number of stars, and how often the rating says otherwise."""
-    phrases = F.lit([text.STAR_PHRASES[star] for star in STARS])
-    titled = load_reviews(spark, data_dir).withColumn("stars", F.array_position(phrases, F.lower("title")).cast("int"))
-    counts = titled.groupBy("stars").agg(*named(titled_count="count(*)", mismatch_count="count_if(NOT rating <=> stars)"))
-    complete = summaries.with_all_labels(counts, "stars", STARS, ["titled_count", "mismatch_count"])
-    return complete.select("stars", phrases[F.col("stars") - 1].alias("phrase"), "titled_count", "mismatch_count")
+def approx_yearly_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct users, products and variants per year and overall, where exact counts cost too much."""
+    return activity.distinct_estimates(load_reviews(spark, data_dir))
 
 
-def _one_star_titles(spark: SparkSession, data_dir: str) -> DataFrame:
-    titled = load_reviews(spark, data_dir).where(text.mentions_stars("title", 1))
-    return titled.withColumn("is_strict", text.only_says_stars("title", 1))
+def approx_review_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Percentiles of helpful votes, review length and days since launch over all reviews."""
+    return activity.review_quantiles(load_reviews(spark, data_dir))
 
 
-def one_star_title_contradictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The reviews whose title says 'one star' while the rating doesn't; ``is_strict`` if it says nothing else."""
-    contradicting = _one_star_titles(spark, data_dir).where("NOT rating <=> 1")
-    return contradicting.select(PRODUCT, "user_id", "timestamp", "rating", "title", "text", "is_strict")
+def reviewer_activity_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How concentrated reviewing is: users by the number of reviews they wrote."""
+    return activity.user_buckets(load_reviews(spark, data_dir))
 
 
-def one_star_title_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ratings given under 'one star' titles, bare or in passing, to judge whether titles can be trusted."""
-    groups = _one_star_titles(spark, data_dir).groupBy("is_strict", "rating")
-    return groups.agg(*named(review_count="count(*)", distinct_titles="count(DISTINCT title)"))
+def top_reviewer_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reach and the rating habits of the 25 most active users, to judge the risk of spam or bias."""
+    return activity.top_users(load_reviews(spark, data_dir))
 
 
 def product_review_lookup(spark: SparkSession, data_dir: str, product: str | None = None) -> DataFrame:
     """The whole review history of a product, by default the most reviewed one."""
     reviews = load_reviews(spark, data_dir)
-    if product is None:
-        best_seller = reviews.groupBy(PRODUCT).count().orderBy(F.desc("count"), PRODUCT).first()
-        product = best_seller[PRODUCT] if best_seller else None
-    return timeline.product_history(reviews, product).select(
-        PRODUCT, VARIANT, "user_id", "review_time", "day_from_launch", "rating", "title", "text", "helpful_vote", "verified_purchase"
-    )
+    chosen = activity.best_seller(reviews) if product is None else product
+    return timeline.product_history(reviews, chosen).select(*HISTORY_COLUMNS)
 
 
 def helpful_by_rating(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether helpful votes depend on a review's rating."""
-    figures = named(
-        review_count="count(*)",
-        helpful_mean="avg(helpful_vote)",
-        pct_with_votes="100 * count_if(helpful_vote > 0) / count(*)",
-    )
-    return load_reviews(spark, data_dir).where("rating IS NOT NULL").groupBy("rating").agg(*figures)
+    return helpfulness.by_rating(load_reviews(spark, data_dir))
 
 
 def helpful_vote_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The plain and cumulative share of reviews with each number of helpful votes."""
-    counts = summaries.value_counts(load_reviews(spark, data_dir), "helpful_vote")
-    return counts.withColumnRenamed("rows", "review_count")
+    return helpfulness.vote_counts(load_reviews(spark, data_dir))
 
 
 def helpful_vote_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sparse, heavy-tailed distribution of helpful votes, with exact percentiles."""
-    quantiles = {f"p{point}": point / 100 for point in (25, 50, 75, 95, 99)}
-    reviews = load_reviews(spark, data_dir)
-    summary = ordering.describe(reviews, "helpful_vote", quantiles, zeros=ordering.rows_where("value = 0"))
-    return summary.select(
-        *named(review_count="rows", distinct_values="distinct_values", pct_zero=percent("zeros", "rows")),
-        *named(**{f"votes_{name}": name for name in ("min", "max", "mean", "std", *quantiles)}),
-    )
+    return helpfulness.vote_summary(load_reviews(spark, data_dir))
 
 
 def helpful_vote_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Helpful votes binned separately for the bulk of the reviews and for the long tail."""
-    votes = F.col("helpful_vote")
-    segments = {"bulk": (votes < TAIL_VOTES, TAIL_VOTES), "tail": (votes > TAIL_VOTES, 100)}
-    bins = summaries.histograms(load_reviews(spark, data_dir), "helpful_vote", segments)
-    return bins.withColumnRenamed("rows", "review_count")
-
-
-def _votes_by_age(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The kept products' reviews as their helpful votes and their age in days at the end of the data."""
-    reviews = load_reviews(spark, data_dir)
-    kept = curation.kept_reviews(reviews, curation.product_index(reviews))
-    age = elapsed_days(F.unix_millis("review_date"), F.unix_millis(timeline.dataset_end(reviews)))
-    return kept.select(age.alias("age"), "helpful_vote")
+    return helpfulness.vote_histograms(load_reviews(spark, data_dir))
 
 
 def helpful_age_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether helpful votes grow with a review's age, which would leak the future into early features."""
-    cells = _votes_by_age(spark, data_dir).groupBy("age", "helpful_vote").agg(F.count("*").alias("reviews"))
-    return statistics.with_average_ranks(cells, ["age", "helpful_vote"], "reviews").agg(
-        *named(
-            review_count="coalesce(sum(reviews), 0)",
-            pearson=statistics.pearson("age", "helpful_vote", "reviews"),
-            spearman=statistics.pearson("age_rank", "helpful_vote_rank", "reviews"),
-        )
-    )
+    return helpfulness.age_correlation(load_reviews(spark, data_dir))
 
 
 def helpful_by_review_age(spark: SparkSession, data_dir: str) -> DataFrame:
     """How helpful votes accumulate as reviews get older."""
-    summary = ordering.describe(
-        _votes_by_age(spark, data_dir).withColumn("age_bucket", range_label("age", AGE_BUCKETS)),
-        "helpful_vote",
-        {"helpful_median": 0.5, "helpful_p95": 0.95},
-        ["age_bucket"],
-        voted=ordering.rows_where("value > 0"),
-    )
-    return summaries.with_all_labels(summary, "age_bucket", AGE_BUCKETS, ["rows"]).select(
-        "age_bucket",
-        *named(review_count="rows", helpful_mean="mean"),
-        "helpful_median",
-        "helpful_p95",
-        percent("voted", "rows").alias("pct_helpful_pos"),
-    )
+    return helpfulness.by_age(load_reviews(spark, data_dir))

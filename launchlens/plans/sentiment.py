@@ -1,29 +1,20 @@
 """Queries on the tone of single reviews, and on which part of a review is worth scoring."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from launchlens.config import PRODUCT, SEED, VARIANT
-from launchlens.functions import text
-from launchlens.functions.numeric import named, percent
-from launchlens.operators import sampling, statistics, summaries
-from launchlens.operators.sentiment import SentimentScorer, contradictions
+from pyspark.sql import DataFrame, SparkSession
+
+from launchlens.config import PRODUCT
+from launchlens.operators import curation
 from launchlens.plans import inputs
-from launchlens.sources.tables import load_lexicon, load_reviews
+from launchlens.reports import review_text
+from launchlens.sources.tables import load_reviews
 
-SAMPLE_SIZE = 5_000
 _REVIEW = (PRODUCT, "user_id", "timestamp")
 
 
 def sentiment_input_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each review's title joined with the start of its body, with its end, and with some of both."""
-    both_ends = text.trimmed_sentences(text.head("text", 250), text.tail("text", 300))
-    texts = named(
-        head_text=text.trimmed_sentences("title", text.head("text", 300)),
-        tail_text=text.trimmed_sentences("title", text.tail("text")),
-        mixed_text=text.trimmed_sentences("title", both_ends),
-    )
-    return load_reviews(spark, data_dir).select(*_REVIEW, *texts)
+    texts = review_text.with_input_texts(load_reviews(spark, data_dir))
+    return texts.select(*_REVIEW, "head_text", "tail_text", "mixed_text")
 
 
 def review_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,71 +23,38 @@ def review_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select(*_REVIEW, "sentiment", "polarity")
 
 
-def _if_cut(chars: int, shortened: Column) -> Column:
-    """The title and a shortened body; null if the body is no longer than that and needn't be scored again."""
-    return F.when(F.length("text") > chars, text.sentences("title", shortened))
-
-
-def _or_whole(chars: int, shortened: str, whole: str) -> Column:
-    return F.when(F.length("text") > chars, F.col(shortened)).otherwise(F.col(whole)).alias(shortened)
-
-
 def review_sentiment_full_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every review's tone with capitals, question marks, idioms, emoticons and special negations as well.
 
     ``sentiment`` is that of the standard input and compares with ``review_sentiment``; ``whole_text_sentiment``
     is that of the title and the whole body.
     """
-    scored = SentimentScorer(load_lexicon(spark, data_dir), full_rules=True).score(
-        load_reviews(spark, data_dir),
-        whole_text_sentiment=text.sentences("title", "text"),
-        sentiment=_if_cut(text.TAIL_CHARS, text.tail("text")),
-    )
-    sentiment = _or_whole(text.TAIL_CHARS, "sentiment", "whole_text_sentiment")
-    return scored.select(*_REVIEW, sentiment, text.polarity(sentiment).alias("polarity"), "whole_text_sentiment")
+    scorer = inputs.scorer(spark, data_dir, full_rules=True)
+    scored = review_text.with_standard_and_whole_scores(load_reviews(spark, data_dir), scorer)
+    return scored.select(*_REVIEW, "sentiment", "polarity", "whole_text_sentiment")
 
 
 def sentiment_truncation_study(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Spearman's correlation between the scores of seven cuts of the same early reviews."""
-    cuts = {f"first_{chars}": (chars, text.head("text", chars)) for chars in (300, 500, 800)}
-    cuts["last_500"] = (500, text.tail("text", 500))
-    always = {
-        "title_only": F.col("title"),
-        "mixed": text.sentences("title", text.head("text", 250), text.tail("text", 300)),
-        "full": text.sentences("title", "text"),
-    }
-    scored = inputs.scorer(spark, data_dir).score(
-        inputs.early_reviews(spark, data_dir), **always, **{name: _if_cut(*cut) for name, cut in cuts.items()}
-    )
-    scores = scored.select(*always, *(_or_whole(chars, name, "full") for name, (chars, _) in cuts.items()))
-    return statistics.spearman_matrix(scores, scores.columns).toDF("input_a", "input_b", "review_count", "spearman")
+    """How well the scores of shortened early reviews keep the ranking that the full texts give."""
+    # Seven scores cost more than a shuffle of the text, so here the early reviews are found first.
+    early = curation.early_reviews(load_reviews(spark, data_dir))
+    return review_text.truncation_study(early, inputs.scorer(spark, data_dir))
 
 
 def _scored_early_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    return inputs.scorer(spark, data_dir).score_reviews(inputs.early_reviews(spark, data_dir))
+    return curation.early_reviews(load_reviews(spark, data_dir), inputs.scorer(spark, data_dir).score_reviews)
 
 
 def sentiment_rating_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many early reviews sound the opposite of their stars."""
-    return summaries.segment_report(
-        _scored_early_reviews(spark, data_dir),
-        "mismatch",
-        contradictions(),
-        lambda clash: named(review_count=F.count_if(clash), pct_of_early=percent(F.count_if(clash), F.count("*"))),
-    )
+    return review_text.rating_mismatches(_scored_early_reviews(spark, data_dir))
 
 
 def sentiment_by_rating(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often early reviews of each rating read as positive, neutral or negative."""
-    shares = {
-        f"pct_{polarity}": f"100 * count_if(polarity = '{polarity}') / count(*)"
-        for polarity in ("positive", "neutral", "negative")
-    }
-    rated = _scored_early_reviews(spark, data_dir).where("rating IS NOT NULL")
-    return rated.groupBy("rating").agg(*named(review_count="count(*)", **shares))
-
-
-def early_review_sample(spark: SparkSession, data_dir: str, size: int = SAMPLE_SIZE, seed: int = SEED) -> DataFrame:
-    """A repeatable random sample of the early reviews, for reading and for text studies."""
-    columns = [PRODUCT, VARIANT, "user_id", "timestamp", "title", "text", "day_from_launch"]
-    return sampling.sample_rows(inputs.early_reviews(spark, data_dir).select(*columns), size, seed)
+    return review_text.polarity_by_rating(_scored_early_reviews(spark, data_dir))
+
+
+def early_review_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A repeatable random sample of 5,000 early reviews, for reading and for text studies."""
+    return review_text.early_sample(load_reviews(spark, data_dir))

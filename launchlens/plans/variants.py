@@ -1,37 +1,15 @@
 """Queries of the 90-day variant study, and the analyses that chose its window and its tiers."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from launchlens.config import LAST_VARIANT_DAY, VARIANT
-from launchlens.functions.numeric import named, percent, range_label, range_members
-from launchlens.functions.text import review_length
+from launchlens.config import VARIANT
 from launchlens.jobs import datasets
-from launchlens.operators import ordering, statistics, summaries, variants
-from launchlens.operators.joins import Lookup
+from launchlens.operators import variants
 from launchlens.plans import inputs
+from launchlens.reports import variant_study
 from launchlens.runtime import work_folder
 from launchlens.sources.tables import load_pages, load_reviews
 
-ENGAGEMENT_TIERS = {"high": (7, None), "low": (2, 6), "least": (1, 1)}
-COUNT_BRACKETS = {
-    "3-5": (3, 5),
-    "6-9": (6, 9),
-    "10-14": (10, 14),
-    "15-19": (15, 19),
-    "20-29": (20, 29),
-    "30+": (30, None),
-}
-LIFE_PERIODS = {
-    "Week 1": (0, 7),
-    "Days 8-30": (8, 30),
-    "Days 31-60": (31, 60),
-    "Days 61-90": (61, 90),
-    "Days 91-180": (91, 180),
-    "Days 181-365": (181, 365),
-    "Year 2+": (366, None),
-}
-CORRELATED_STATS = ("rating_mean", "rating_std", "review_count", "helpful_avg", "helpful_total", "verified_mean")
 MERGED_COLUMNS = (
     "asin",
     "label",
@@ -50,10 +28,6 @@ MERGED_COLUMNS = (
 )
 
 
-def _window(spark: SparkSession, data_dir: str) -> DataFrame:
-    return variants.window_reviews(load_reviews(spark, data_dir))
-
-
 def build_variant_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write, check and return one labelled row of velocity, rating, trust and text features per variant."""
     reviews, scorer = load_reviews(spark, data_dir), inputs.scorer(spark, data_dir)
@@ -68,107 +42,55 @@ def build_merged_variant_dataset(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def variant_velocity_90d(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How fast each variant gathers reviews, and whether it gains momentum."""
-    return _window(spark, data_dir).groupBy(VARIANT).agg(*variants.velocity_features())
+    """How fast each variant gathers reviews in its first 90 days, and whether it gains momentum."""
+    window = variants.window_reviews(load_reviews(spark, data_dir))
+    return window.groupBy(VARIANT).agg(*variants.velocity_features())
 
 
 def variant_rating_profile_90d(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each variant's rating level, star mix and verified purchases."""
-    return _window(spark, data_dir).groupBy(VARIANT).agg(*variants.rating_features())
+    """Each variant's rating level, star mix and verified purchases in its first 90 days."""
+    window = variants.window_reviews(load_reviews(spark, data_dir))
+    return window.groupBy(VARIANT).agg(*variants.rating_features())
 
 
 def variant_text_features_90d(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The length and tone of each variant's reviews."""
-    measured = variants.with_text_measures(_window(spark, data_dir), inputs.scorer(spark, data_dir))
-    return measured.groupBy(VARIANT).agg(*variants.text_features())
+    """The length and tone of each variant's reviews in its first 90 days."""
+    window = variants.measured_window(load_reviews(spark, data_dir), inputs.scorer(spark, data_dir))
+    return window.groupBy(VARIANT).agg(*variants.text_features())
+
+
+def _window_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return variants.window_ratings(load_reviews(spark, data_dir))
 
 
 def variant_success_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each variant as a mass-market success, a niche success or unsuccessful."""
-    return variants.with_success_tiers(variants.window_ratings(load_reviews(spark, data_dir)), "review_count_90d")
+    return variants.with_success_tiers(_window_ratings(spark, data_dir), "review_count_90d")
 
 
 def success_tier_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many variants succeed, within each tier and overall."""
-
-    def measures(member: Column) -> list[Column]:
-        members, successes = F.count_if(member), F.count_if(member & (F.col("is_successful") == 1))
-        return named(
-            variants=members,
-            successes=successes,
-            pct_of_variants=percent(members, F.count("*")),
-            success_pct_of_tier=percent(successes, members),
-            success_pct_of_all=percent(successes, F.count("*")),
-        )
-
-    tiers = variants.tier_members("review_count_90d") | {"all": F.lit(True)}
-    return summaries.segment_report(variant_success_tiers(spark, data_dir), "tier", tiers, measures)
+    return variant_study.tier_breakdown(_window_ratings(spark, data_dir))
 
 
 def engagement_tier_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The upper percentiles of the mean rating among much, little and once reviewed variants."""
-    ratings = variants.window_ratings(load_reviews(spark, data_dir))
-    quantiles = {f"rating_p{point}": point / 100 for point in (38, 75, 80, 85, 90)}
-    tiered = ratings.withColumn("tier", range_label("review_count_90d", ENGAGEMENT_TIERS))
-    summary = ordering.describe(tiered, "avg_rating", quantiles, ["tier"]).withColumnRenamed("rows", "variants")
-    return summaries.with_all_labels(summary.select("tier", "variants", *quantiles), "tier", ENGAGEMENT_TIERS, ["variants"])
+    return variant_study.tier_percentiles(_window_ratings(spark, data_dir))
 
 
 def rating_stabilisation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean ratings by number of reviews, to find where perfect scores stop being common."""
-    ratings = variants.window_ratings(load_reviews(spark, data_dir))
-    summary = ordering.describe(
-        ratings.withColumn("bracket", range_label("review_count_90d", COUNT_BRACKETS)),
-        "avg_rating",
-        {"median_rating": 0.5, "p75_rating": 0.75},
-        ["bracket"],
-        perfect=ordering.rows_where("value = 5"),
-    )
-    # The variants below the first bracket form a group without a label, so the groups add up to all variants.
-    all_variants = summary.agg(F.sum("rows")).scalar()
-    return summaries.with_all_labels(summary, "bracket", COUNT_BRACKETS, ["rows"]).select(
-        "bracket",
-        *named(variants="rows", pct_of_variants=percent("rows", all_variants), mean_rating="mean"),
-        "median_rating",
-        "p75_rating",
-        percent("perfect", "rows").alias("pct_perfect"),
-    )
+    return variant_study.stabilisation(_window_ratings(spark, data_dir))
 
 
 def launch_window_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """How all reviews spread over the time since their variant's launch."""
-    reviews = load_reviews(spark, data_dir)
-    dated = variants.with_variant_day(reviews, Lookup(variants.variant_launches(reviews), VARIANT))
-    counts = summaries.segment_report(
-        dated,
-        "period",
-        range_members("day", LIFE_PERIODS),
-        lambda member: named(review_count=F.count_if(member), pct=percent(F.count_if(member), F.count("*"))),
-    )
-    first_day = F.coalesce(*(F.when(F.col("period") == name, first) for name, (first, _) in LIFE_PERIODS.items()))
-    return counts.select("period", first_day.alias("first_day"), "review_count", "pct")
+    return variant_study.reviews_by_period(load_reviews(spark, data_dir))
 
 
 def established_market_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The study population's share of all reviews, its ranges, and the length of a detailed review."""
-    reviews = load_reviews(spark, data_dir)
-    launches = Lookup(variants.variant_launches(reviews), VARIANT)
-    in_window = variants.is_established() & (F.col("day") <= LAST_VARIANT_DAY)
-    launch = F.when(in_window, F.timestamp_millis("launch_millis"))
-    figures = named(
-        total_reviews="count(*)",
-        total_variants=launches.table.agg(F.count("*")).scalar(),
-        negative_days="count_if(day < 0)",
-        window_reviews=F.count_if(in_window),
-        window_variants=launches.table.agg(F.count_if(variants.is_established())).scalar(),
-        pct_window=percent(F.count_if(in_window), F.count("*")),
-        first_launch=F.min(launch),
-        last_launch=F.max(launch),
-        max_day=F.max(F.when(in_window, F.col("day"))),
-        # The aggregate holds one count per distinct length, and n lengths take n * n / 2 characters of text.
-        length_p75=F.percentile(F.when(in_window, review_length()), 0.75),
-    )
-    return variants.with_variant_day(reviews, launches).agg(*figures)
+    return variant_study.population_summary(load_reviews(spark, data_dir))
 
 
 def variant_review_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -178,20 +100,9 @@ def variant_review_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def helpful_engagement_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ratings of variants with more than one helpful vote per rating, and of those with fewer."""
-    return summaries.segment_report(
-        variant_review_stats(spark, data_dir),
-        "engagement",
-        {"high": F.col("helpful_ratio") > 1, "low": F.col("helpful_ratio") < 1},
-        lambda member: named(
-            variants=F.count_if(member),
-            avg_rating=F.avg(F.when(member, F.col("rating_mean"))),
-            avg_rating_std=F.avg(F.when(member, F.col("rating_std"))),
-            avg_review_count=F.avg(F.when(member, F.col("review_count"))),
-        ),
-    )
+    return variant_study.engagement_split(variant_review_stats(spark, data_dir))
 
 
 def variant_stat_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether a variant's helpful votes go with its quality or only with its number of reviews."""
-    matrix = statistics.correlation_matrix(variant_review_stats(spark, data_dir), CORRELATED_STATS)
-    return matrix.toDF("measure_a", "measure_b", "variants", "pearson")
+    return variant_study.stat_correlations(variant_review_stats(spark, data_dir))

@@ -7,10 +7,13 @@ from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
+from urllib.parse import unquote
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
 
+from launchlens.sources import files
+
 log = logging.getLogger("launchlens")
 
 Result = TypeVar("Result")
@@ -23,6 +26,9 @@ SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
 }
 CONCURRENT_JOBS = 8
+# A modest Parquet row group, which is the smallest piece of a file that a task can read.
+_ROW_GROUP_BYTES = 64 * 1024**2
+_NEGLIGIBLE_BYTES = 1024**2
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -55,6 +61,19 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def spread_over_cores(frame: DataFrame) -> DataFrame:
+    """Share the rows among all cores before costly work, if the input files are too few and small to occupy them.
+
+    A large input is left where it lies.
+    """
+    spark, inputs = frame.sparkSession, frame.inputFiles()
+    cores = spark.sparkContext.defaultParallelism
+    if not inputs or len(inputs) >= cores:
+        return frame
+    size = len(inputs) * files.file_bytes(spark, unquote(inputs[0]))
+    return frame.repartition(cores) if _NEGLIGIBLE_BYTES < size < cores * _ROW_GROUP_BYTES else frame
+
+
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
     """Run independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:

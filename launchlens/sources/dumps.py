@@ -5,8 +5,9 @@ for large gzipped ones, as a single gzip file can only be read by one task.
 """
 
 import re
-from collections.abc import Iterable
+from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,12 +52,13 @@ def find_dumps(spark: SparkSession, raw_dir: str, kind: DumpKind) -> dict[str, s
     return found
 
 
-def read_lines(spark: SparkSession, paths: Iterable[str]) -> DataFrame:
-    """Every ``line`` of the downloads, blank ones included, with its ``file_name``."""
-    lines = spark.read.text([files.literal_path(path) for path in paths], lineSep="\n")
-    encoded = F.regexp_extract("_metadata.file_path", r"([^/]*\.jsonl)(?:\.gz)?(?:/[^/]*)?$", 1)
-    name = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
-    return lines.select(*named(file_name=name, line="value"))
+def read_lines(spark: SparkSession, downloads: Mapping[str, str]) -> DataFrame:
+    """Every ``line`` of the downloads, blank ones included, with the ``file_name`` that its path is listed under."""
+    lines = (
+        spark.read.text(files.literal_path(path), lineSep="\n").select(*named(file_name=F.lit(name), line="value"))
+        for name, path in downloads.items()
+    )
+    return reduce(DataFrame.union, lines)
 
 
 def parse_lines(lines: DataFrame, kind: DumpKind) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DataType, LongType, StructField, StructType
 
 from launchlens.functions.epoch import to_millis
+from launchlens.functions.numeric import nan_to_null
 
 
 class UnreadableInput(Exception):
@@ -40,6 +41,11 @@ def _first_line(error: Exception) -> str:
     return str(message).partition("\n")[0]
 
 
+def without_nan_ratings(reviews: DataFrame) -> DataFrame:
+    """The reviews with NaN ratings as null, which is how the library spells a missing rating."""
+    return reviews.withColumn("rating", nan_to_null("rating")) if "rating" in reviews.columns else reviews
+
+
 def read_review_files(spark: SparkSession, units: Mapping[str, str]) -> DataFrame:
     """Read sets of raw review files as one table, with ``timestamp`` in epoch milliseconds.
 
@@ -52,7 +58,7 @@ def read_review_files(spark: SparkSession, units: Mapping[str, str]) -> DataFram
         )
         for path, unit in units.items()
     ]
-    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), sets)
+    return without_nan_ratings(reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), sets))
 
 
 def select_available(frame: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from launchlens.functions.numeric import nan_to_null
 from launchlens.sources import schemas
+from launchlens.sources.parquet import without_nan_ratings
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -12,8 +12,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 def load_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per crawled review, with NaN ratings as null."""
-    reviews = spark.read.schema(schemas.REVIEWS).parquet(table_path(data_dir, "reviews"))
-    return reviews.withColumn("rating", nan_to_null("rating"))
+    return without_nan_ratings(spark.read.schema(schemas.REVIEWS).parquet(table_path(data_dir, "reviews")))
 
 
 def load_pages(spark: SparkSession, data_dir: str) -> DataFrame:

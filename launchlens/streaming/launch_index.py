@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from launchlens.config import LAST_OUTCOME_DAY, PRODUCT, LaunchRules
 from launchlens.functions.numeric import named
-from launchlens.operators import timeline
+from launchlens.operators import curation, timeline
 from launchlens.operators.joins import Lookup
 from launchlens.sources.upsert_table import UpsertTable, replace_by_key
 from launchlens.streaming.batches import start_batches
@@ -39,7 +39,7 @@ def _updated_rows(batch: DataFrame, table: UpsertTable, rules: LaunchRules) -> D
         .agg(*named(epoch_day="min(epoch_day)", reviews="sum(reviews)", first_millis="min(first_millis)"))
     )
     counts = timeline.launch_counts(folded, *named(days="collect_list(struct(epoch_day, reviews, first_millis))"))
-    return counts.withColumn("eligible", F.col("reviews_28d") >= rules.min_early_reviews).select(*COLUMNS, "days")
+    return counts.withColumn("eligible", curation.is_eligible(rules)).select(*COLUMNS, "days")
 
 
 def start_launch_index(

@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from launchlens.config import PRODUCT, REVIEW_KEY, LaunchRules
-from launchlens.functions.epoch import whole_second
 from launchlens.models.logistic import LogisticModel
-from launchlens.operators import launch_features, timeline
+from launchlens.operators import curation, launch_features, timeline
 from launchlens.operators.joins import Lookup, latest_per_key
 from launchlens.operators.sentiment import SentimentScorer
 from launchlens.runtime import checkpoint
@@ -53,9 +52,8 @@ def _review_changes(batch: DataFrame, stored: UpsertTable, scorer: SentimentScor
 def _score_changes(touched: Lookup, stored: UpsertTable, model: LogisticModel, rules: LaunchRules) -> DataFrame:
     """A row for each touched product; one that isn't eligible (any more) gets nulls, which withdraw its score."""
     reviews = checkpoint(stored.read(only=touched).where("current"))
-    launches = reviews.groupBy(PRODUCT).agg(whole_second(F.min("timestamp")).alias("launch_date"))
-    features = launch_features.all_features(timeline.anchor_reviews(reviews, launches).where(timeline.IS_EARLY))
-    scored = model.score(features.where(F.col("reviews_28d") >= rules.min_early_reviews))
+    features = launch_features.all_features(timeline.anchor_reviews(reviews, timeline.launch_dates(reviews)))
+    scored = model.score(features.where(curation.is_eligible(rules)))
     return touched.table.join(scored.select(*COLUMNS), PRODUCT, "left")
 
 

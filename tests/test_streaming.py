@@ -105,7 +105,7 @@ def test_success_scores(spark, odd_folder, out, run_with_a_crash, saved_model):
     )
     reviews = latest_per_key(load_feed(spark, odd_folder), REVIEW_KEY, "delivery_id").join(known, "parent_asin", "anti")
     launches = timeline.product_launches(reviews).where("reviews_28d >= 3").select("parent_asin", "launch_date")
-    expected = model.score(launch_features.window_features(timeline.anchor_reviews(reviews, launches), scorer))
+    expected = model.score(launch_features.features_since_launch(reviews, launches, scorer))
     assert expected.count() > 5
     assert_same_rows(success_scoring.read_success_scores(spark, out), expected.select(*success_scoring.COLUMNS))
 

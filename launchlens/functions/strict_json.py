@@ -23,10 +23,15 @@ def whole_value(parsed: Column | str, line: Column | str) -> Column:
     return F.when(complete, F.try_variant_get(parsed, "$[0]", "variant"))
 
 
+def is_object(value: Column) -> Column:
+    """Whether a VARIANT is a JSON object."""
+    return value.try_cast(StructType()).isNotNull()
+
+
 def typed(value: Column, data_type: DataType) -> Column:
     """A VARIANT as the declared type. A part that is absent or of another JSON type becomes null."""
     if isinstance(data_type, StructType):
-        return F.when(value.try_cast(StructType()).isNotNull(), F.struct(*typed_fields(value, data_type)))
+        return F.when(is_object(value), F.struct(*typed_fields(value, data_type)))
     if isinstance(data_type, ArrayType):
         return F.transform(value.try_cast("array<variant>"), lambda entry: typed(entry, data_type.elementType))
     if isinstance(data_type, MapType):

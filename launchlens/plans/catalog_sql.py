@@ -1,6 +1,7 @@
 """The catalog queries in DuckDB SQL."""
 
 from launchlens.plans.inputs_sql import KEPT, REVIEWS, STORE_GROUPS, histogram, number, quantiles
+from launchlens.plans.launch_features_sql import SUCCESS_LABELS
 
 CATALOG_COVERAGE = """
 WITH products AS (
@@ -94,3 +95,16 @@ _STORE_SIZES = f"SELECT count(*) AS v FROM product_meta WHERE store IS NOT NULL
 STORE_SIZE_DISTRIBUTION = f"SELECT v AS products_per_store, count(*) AS stores FROM ({_STORE_SIZES}) GROUP BY v"
 
 STORE_SIZE_HISTOGRAM = f"SELECT * EXCLUDE (segment) FROM {histogram('all', _STORE_SIZES, 50, 'stores')}"
+
+LARGEST_STORES = """
+SELECT store, count(*) AS products, (row_number() OVER (ORDER BY products DESC, store))::INT AS store_rank,
+    100 * products / (SELECT count(*) FROM product_meta) AS pct_of_products
+FROM product_meta WHERE store IS NOT NULL GROUP BY store QUALIFY store_rank <= 25
+"""
+
+SUCCESS_BY_PRICE_BUCKET = f"""
+SELECT price_bucket, count(*) AS products, min({number("price")}) AS min_price, max({number("price")}) AS max_price,
+    avg(success_label) AS success_rate
+FROM ({SUCCESS_LABELS}) LEFT JOIN product_meta USING (parent_asin)
+LEFT JOIN ({META_COMPLETENESS_SIGNALS}) USING (parent_asin) GROUP BY price_bucket
+"""

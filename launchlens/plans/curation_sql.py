@@ -1,6 +1,6 @@
 """The curation queries in DuckDB SQL."""
 
-from launchlens.plans.inputs_sql import INDEX, KEPT, KEPT_REVIEWS, indexed, number
+from launchlens.plans.inputs_sql import INDEX, KEPT, KEPT_REVIEWS, SPACE, indexed, number
 
 PAIR_CATEGORY_FILES = """
 WITH review_files AS (
@@ -15,6 +15,24 @@ SELECT category, review_file, meta_file, coalesce(review_files.lines, 0) AS revi
 FROM review_files FULL JOIN meta_files USING (category)
 """
 
+DUMP_LINE_QUALITY = f"""
+WITH documents AS (
+    SELECT file_name, CASE WHEN starts_with(file_name, 'meta_') THEN 'meta' ELSE 'reviews' END AS kind,
+        regexp_full_match(line, '[{SPACE}]*') AS blank, CASE WHEN json_valid(line) THEN line END AS doc
+    FROM dump_lines WHERE ends_with(file_name, '.jsonl') AND (kind = 'meta' OR NOT contains(file_name, 'meta'))
+), verdicts AS (
+    SELECT file_name, kind, CASE WHEN blank THEN 'blank' WHEN json_type(doc) IS DISTINCT FROM 'OBJECT' THEN 'malformed'
+        WHEN json_type(doc, '$.parent_asin') = 'VARCHAR' AND (kind = 'meta' OR (
+            json_type(doc, '$.timestamp') LIKE '%BIGINT' AND TRY_CAST(doc ->> '$.timestamp' AS BIGINT) IS NOT NULL
+        )) THEN 'usable' ELSE 'incomplete' END AS verdict
+    FROM documents
+)
+SELECT file_name, kind, count(*) AS lines, count(*) FILTER (verdict = 'usable') AS usable,
+    count(*) FILTER (verdict = 'blank') AS blank, count(*) FILTER (verdict = 'malformed') AS malformed,
+    count(*) FILTER (verdict = 'incomplete') AS incomplete
+FROM verdicts GROUP BY file_name, kind
+"""
+
 CURATE_LAUNCH_DATASET = f"SELECT * FROM {INDEX}"
 
 CURATED_REVIEWS = f"""

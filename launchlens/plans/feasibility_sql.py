@@ -1,6 +1,6 @@
 """The feasibility queries in DuckDB SQL."""
 
-from launchlens.plans.inputs_sql import dated, quantiles
+from launchlens.plans.inputs_sql import INDEX, dated, quantiles
 
 PRODUCT_COVERAGE_STATS = f"""
 SELECT parent_asin, min(review_date)::DATE AS launch_date, max(review_date)::DATE AS last_review_date,
@@ -37,3 +37,16 @@ SELECT year(launch_date)::INT AS launch_year, count(*) AS products, 100 * avg((r
         WHEN launch_year <= 2022 THEN 'short_follow_up' ELSE 'partial' END AS era
 FROM ({PRODUCT_COVERAGE_STATS}) GROUP BY launch_year
 """
+
+CURATION_FUNNEL = " UNION ALL ".join(
+    f"""SELECT '{stage}' AS stage, count(*) FILTER ({rule}) AS products,
+        100 * products / nullif(count(*), 0) AS pct_of_products,
+        100 * avg(low_traction_flag) FILTER ({rule}) AS pct_low_traction
+    FROM {INDEX}"""
+    for stage, rule in (
+        ("reviewed", "true"),
+        ("observable", "observable_55d"),
+        ("eligible", "eligible"),
+        ("kept", "eligible AND observable_55d"),
+    )
+)

@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 
 from launchlens.functions import strict_json
 from launchlens.functions.numeric import named
+from launchlens.functions.text import strip
 from launchlens.sources import files, schemas
 
 
@@ -35,6 +36,10 @@ class DumpKind:
         """The category that the ``file_name`` column gives; null for a file of another kind."""
         return F.when(F.col("file_name").rlike(self.pattern), F.regexp_extract("file_name", self.pattern, 1))
 
+    def usable(self) -> Column:
+        """Whether a parsed line has the required fields."""
+        return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in self.required))
+
 
 REVIEW_DUMPS = DumpKind("reviews", r"(?s)\A(?!.*meta)(.*)\.jsonl(?!.)", schemas.REVIEWS, ("parent_asin", "timestamp"))
 PAGE_DUMPS = DumpKind("meta", r"(?s)\Ameta_(.*)\.jsonl(?!.)", schemas.PAGES, ("parent_asin",))
@@ -61,20 +66,23 @@ def read_lines(spark: SparkSession, downloads: Mapping[str, str]) -> DataFrame:
     return reduce(DataFrame.union, lines)
 
 
+def _with_record(lines: DataFrame) -> DataFrame:
+    parsed = lines.withColumn("parsed", strict_json.parse_line("line"))
+    return parsed.withColumn("record", strict_json.whole_value("parsed", "line"))
+
+
 def parse_lines(lines: DataFrame, kind: DumpKind) -> DataFrame:
     """One row per line: file_name, category, the schema's fields, ``usable`` and, if not, the ``line``.
 
     A line is usable if it is one complete JSON object that has the kind's required fields.
     """
-    parsed = lines.withColumn("parsed", strict_json.parse_line("line"))
-    records = parsed.withColumn("record", strict_json.whole_value("parsed", "line")).select(
+    records = _with_record(lines).select(
         "file_name",
         kind.category().alias("category"),
         *strict_json.typed_fields(F.col("record"), kind.schema),
         "line",
     )
-    usable = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in kind.required))
-    return records.withColumns({"usable": usable, "line": F.when(~usable, F.col("line"))})
+    return records.withColumns({"usable": kind.usable(), "line": F.when(~kind.usable(), F.col("line"))})
 
 
 def pair_files(lines: DataFrame) -> DataFrame:
@@ -96,3 +104,22 @@ def pair_files(lines: DataFrame) -> DataFrame:
             paired="count(*) = 2",
         )
     )
+
+
+def line_quality(lines: DataFrame) -> DataFrame:
+    """One row per download, counting its usable lines and, by reason, those that ingestion would set aside."""
+    counts = named(
+        lines="count(*)",
+        usable="count_if(usable)",
+        blank="count_if(blank)",
+        malformed="count_if(NOT is_object AND NOT blank)",
+        incomplete="count_if(is_object AND NOT usable)",
+    )
+
+    def verdicts(kind: DumpKind) -> DataFrame:
+        records = _with_record(lines.where(kind.category().isNotNull()))
+        shape = named(blank=strip("line") == "", is_object=strict_json.is_object(F.col("record")))
+        fields = records.select("file_name", *strict_json.typed_fields(F.col("record"), kind.schema), *shape)
+        return fields.select("file_name", *named(kind=F.lit(kind.name), usable=kind.usable()), "blank", "is_object")
+
+    return verdicts(REVIEW_DUMPS).union(verdicts(PAGE_DUMPS)).groupBy("file_name", "kind").agg(*counts)

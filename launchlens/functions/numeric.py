@@ -53,20 +53,18 @@ def quotient_half_even(dividend: Column, divisor: Column, decimals: int) -> Colu
     return (whole + flag(goes_up)) / 10**decimals
 
 
-def std_from_sums(count: Column | str, total: Column | str, squares: Column | str) -> Column:
-    """Sample deviation from additive totals; null with fewer than two values."""
-    count, total = as_column(count).cast("double"), as_column(total)
-    magnitude = count * as_column(squares)
-    spread = magnitude - total * total
+def std_from_sums(count: str, total: str, squares: str) -> Column:
+    """Sample deviation from the columns holding the number of values, their sum and their sum of squares."""
+    magnitude = f"double({count}) * {squares}"
+    spread = f"({magnitude} - {total} * {total})"
     # Equal values can leave a rounding residue, which the square root would inflate.
-    spread = F.when(spread > magnitude * 1e-14, spread).otherwise(0.0)
-    return F.sqrt(F.try_divide(spread, count * (count - 1)))
+    return F.expr(f"sqrt(try_divide(if({spread} > {magnitude} * 1e-14, {spread}, 0), {count} * ({count} - 1D)))")
 
 
 def slope_from_sums(count: str, x: str, y: str, xx: str, xy: str) -> Column:
     """Least-squares slope from the columns holding the number of points and the sums of x, y, xx and xy."""
-    count, x, y, xx, xy = (F.col(name).cast("double") for name in (count, x, y, xx, xy))
-    return F.try_divide(count * xy - x * y, count * xx - x * x)
+    count, x = f"double({count})", f"double({x})"
+    return F.expr(f"try_divide({count} * {xy} - {x} * {y}, {count} * {xx} - {x} * {x})")
 
 
 def range_members(value: Column | str, ranges: Ranges) -> dict[str, Column]:

@@ -1,37 +1,40 @@
 """Parse JSON against a declared schema without coercing anything.
 
 Spark's JSON reader turns numbers into strings and overlooks text after the closing brace, so a product id
-could lose its leading zeros unnoticed. Parsing to VARIANT first keeps each value's own JSON type.
+could lose its leading zeros unnoticed. Reading each field as a VARIANT first keeps its own JSON type.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, DoubleType, MapType, StructType
 
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "damage"}
 
-def parse_line(line: Column | str) -> Column:
-    """Parse the line as the first entry of a list whose second and last entry is the line's hash.
-
-    The hash arrives in its place only if the line is exactly one JSON value; see ``whole_value``.
-    """
-    return F.try_parse_json(F.concat(F.lit("["), line, F.lit(","), F.hash(line).cast("string"), F.lit("]")))
 
+def parse_line(line: Column | str, schema: StructType) -> Column:
+    """Parse the line as the first entry of a list whose second entry holds the line's hash.
 
-def whole_value(parsed: Column | str, line: Column | str) -> Column:
-    """The value from ``parse_line``; null if the line is blank, cut off or followed by anything else."""
-    complete = F.try_variant_get(parsed, "$[1]", "int") == F.hash(line)
-    return F.when(complete, F.try_variant_get(parsed, "$[0]", "variant"))
+    The hash arrives in its place only if the line is exactly one JSON value; see ``whole_object``.
+    """
+    fields = ", ".join(f"`{name}`: variant" for name in schema.names)
+    framed = F.concat(F.lit('{"entries": ['), line, F.lit(', {"_hash": '), F.hash(line).cast("string"), F.lit("}]}"))
+    return F.from_json(framed, f"entries array<struct<{fields}, _hash: variant>>, damage string", _STRICT)
 
 
-def is_object(value: Column) -> Column:
-    """Whether a VARIANT is a JSON object."""
-    return value.try_cast(StructType()).isNotNull()
+def whole_object(parsed: Column, line: Column | str) -> Column:
+    """The VARIANT fields from ``parse_line``; null unless the line is one complete object and nothing else."""
+    first, second = (F.get(parsed["entries"], place) for place in (0, 1))
+    return F.when(parsed["damage"].isNull() & (second["_hash"].try_cast("int") == F.hash(line)), first)
 
 
 def typed(value: Column, data_type: DataType) -> Column:
     """A VARIANT as the declared type. A part that is absent or of another JSON type becomes null."""
     if isinstance(data_type, StructType):
-        return F.when(is_object(value), F.struct(*typed_fields(value, data_type)))
+        parts = [
+            typed(F.try_variant_get(value, f"$.{field.name}", "variant"), field.dataType).alias(field.name)
+            for field in data_type
+        ]
+        return F.when(value.try_cast(StructType()).isNotNull(), F.struct(*parts))
     if isinstance(data_type, ArrayType):
         return F.transform(value.try_cast("array<variant>"), lambda entry: typed(entry, data_type.elementType))
     if isinstance(data_type, MapType):
@@ -39,15 +42,12 @@ def typed(value: Column, data_type: DataType) -> Column:
         return value.try_cast(data_type)
     json_type = F.schema_of_variant(value)
     if isinstance(data_type, DoubleType):
-        matches = json_type.isin("DOUBLE", "BIGINT") | json_type.startswith("DECIMAL")
+        matches = F.substring_index(json_type, "(", 1).isin("DOUBLE", "BIGINT", "DECIMAL")
     else:
         matches = json_type == data_type.simpleString().upper()
     return F.when(matches, value.try_cast(data_type))
 
 
 def typed_fields(record: Column, schema: StructType) -> list[Column]:
-    """The schema's fields from a VARIANT object. Names match exactly, and unknown fields are ignored."""
-    return [
-        typed(F.try_variant_get(record, f"$.{field.name}", "variant"), field.dataType).alias(field.name)
-        for field in schema
-    ]
+    """The schema's fields from ``whole_object``. Names match exactly, and unknown fields are ignored."""
+    return [typed(record[field.name], field.dataType).alias(field.name) for field in schema]

@@ -37,34 +37,50 @@ IDIOMS = {
 }
 HEDGES = ("just enough", "kind of", "sort of")
 
+# Unicode's white space, apart from the plain space.
+_OTHER_SPACES = r"[\t-\r\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
 
-def _split(texts: pa.Array) -> pa.ListArray:
-    # Arrow would also split at these four control characters, which aren't white space in Unicode.
-    return pc.utf8_split_whitespace(pc.replace_substring_regex(texts, "[\x1c-\x1f]", "\x01"))
+
+def _split(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """Cut the texts after each space. Returns the pieces, which keep that space, and the row of each.
+
+    Only the offsets into the batch's bytes change, which is several times faster than copying tokens out.
+    """
+    spaced = pc.replace_substring_regex(texts.fill_null("").cast(pa.large_string()), _OTHER_SPACES, " ")
+    _, offsets, data = spaced.buffers()
+    bounds = np.frombuffer(offsets, np.int64, len(spaced) + 1)
+    is_cut = np.append(True, np.frombuffer(data, np.uint8, bounds[-1]) == ord(" "))
+    is_cut[bounds] = True
+    cuts = np.flatnonzero(is_cut)
+    rows = np.repeat(np.arange(len(spaced)), np.diff(np.searchsorted(cuts, bounds)))
+    return pa.LargeStringArray.from_buffers(len(rows), pa.py_buffer(cuts), data), rows
 
 
 def word_counts(texts: pa.Array) -> pa.Array:
     """The number of runs without white space in each text."""
-    pieces = _split(texts.fill_null(""))
-    filled = pc.binary_length(pieces.flatten()).to_numpy() > 0
-    return pa.array(np.bincount(pc.list_parent_indices(pieces).to_numpy()[filled], minlength=len(texts)))
+    pieces, rows = _split(texts)
+    is_word = pc.not_equal(pieces, " ").to_numpy(zero_copy_only=False)
+    return pa.array(np.bincount(rows[is_word], minlength=len(texts)))
 
 
 class Tokens:
     """The tokens of a batch. Each distinct spelling is cleaned once, and tokens point at their spelling."""
 
     def __init__(self, texts: pa.Array):
-        self.texts = texts.fill_null("")
-        pieces = _split(self.texts)
-        encoded = pc.dictionary_encode(pieces.flatten())
-        self.spellings = encoded.dictionary
+        pieces, self.row = _split(texts)
+        encoded = pc.dictionary_encode(pieces)
+        self.text_count = len(texts)
+        self.spellings = pc.ascii_rtrim(encoded.dictionary, " ")
         self.unstripped = pc.utf8_lower(self.spellings)
-        self.words = pc.utf8_trim(self.unstripped, string.punctuation)
-        self.spelling = encoded.indices.to_numpy()
-        self.row = pc.list_parent_indices(pieces).to_numpy()
+        self.words = pc.ascii_trim(self.unstripped, string.punctuation)
+        self.spelling = encoded.indices.to_numpy().astype(np.intp)
 
     def emphasis(self, mark: str, by_count: tuple[float, ...]) -> np.ndarray:
-        return np.take(by_count, pc.count_substring(self.texts, mark).to_numpy(), mode="clip")
+        """For each text, the entry of ``by_count`` for its number of these marks, or else the last."""
+        marks = pc.count_substring(self.spellings, mark).to_numpy()
+        marked = np.flatnonzero((marks > 0)[self.spelling])
+        counts = np.bincount(self.row[marked], marks[self.spelling[marked]], self.text_count)
+        return np.take(by_count, counts.astype(int), mode="clip")
 
 
 class Matches:
@@ -75,7 +91,7 @@ class Matches:
     """
 
     def __init__(self, tokens: Tokens, words: pa.Array, lexicon: pa.StructArray):
-        self.words, self.text_count = words, len(tokens.texts)
+        self.words, self.text_count = words, tokens.text_count
         entries = lexicon.take(pc.index_in(words, value_set=lexicon.field("token").cast(words.type)))
         self.valence, self.boost, self.negates = (
             np.append(pc.struct_field(entries, name).fill_null(blank).to_numpy(zero_copy_only=False), blank)
@@ -85,7 +101,7 @@ class Matches:
         self.spelling, self.token_row = tokens.spelling[filled], tokens.row[filled]
         self.position = np.flatnonzero(self.valence[self.spelling])
         self.row = self.token_row[self.position]
-        self._neighbours = {}
+        self._neighbours, self._spelt = {}, {}
 
     def at(self, offset: int) -> np.ndarray:
         """The spelling ``offset`` tokens after each sentiment word."""
@@ -98,13 +114,18 @@ class Matches:
 
     def spelt(self, *words: str) -> np.ndarray:
         """For each spelling, whether it is one of the words."""
-        found = pc.is_in(self.words, value_set=pa.array(words, self.words.type))
-        return np.append(found.to_numpy(zero_copy_only=False), False)
+        if words not in self._spelt:
+            found = pc.is_in(self.words, value_set=pa.array(words, self.words.type))
+            self._spelt[words] = np.append(found.to_numpy(zero_copy_only=False), False)
+        return self._spelt[words]
 
     def phrase_at(self, offset: int, phrase: str) -> np.ndarray:
         """Whether the phrase starts ``offset`` tokens after each sentiment word."""
-        steps = enumerate(phrase.split(), offset)
-        return np.logical_and.reduce([self.spelt(word)[self.at(step)] for step, word in steps])
+        found = np.ones(len(self.position), bool)
+        for step, word in enumerate(phrase.split(), offset):
+            if found.any():
+                found &= self.spelt(word)[self.at(step)]
+        return found
 
     def compound(self, values: np.ndarray, emphasis: np.ndarray) -> pa.Array:
         """Weigh the words' values around the first 'but', add them up per text and scale to -1..1."""

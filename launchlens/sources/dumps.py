@@ -66,9 +66,9 @@ def read_lines(spark: SparkSession, downloads: Mapping[str, str]) -> DataFrame:
     return reduce(DataFrame.union, lines)
 
 
-def _with_record(lines: DataFrame) -> DataFrame:
-    parsed = lines.withColumn("parsed", strict_json.parse_line("line"))
-    return parsed.withColumn("record", strict_json.whole_value("parsed", "line"))
+def _with_record(lines: DataFrame, kind: DumpKind) -> DataFrame:
+    parsed = lines.withColumn("parsed", strict_json.parse_line("line", kind.schema))
+    return parsed.withColumn("record", strict_json.whole_object(F.col("parsed"), "line"))
 
 
 def parse_lines(lines: DataFrame, kind: DumpKind) -> DataFrame:
@@ -76,7 +76,7 @@ def parse_lines(lines: DataFrame, kind: DumpKind) -> DataFrame:
 
     A line is usable if it is one complete JSON object that has the kind's required fields.
     """
-    records = _with_record(lines).select(
+    records = _with_record(lines, kind).select(
         "file_name",
         kind.category().alias("category"),
         *strict_json.typed_fields(F.col("record"), kind.schema),
@@ -117,8 +117,8 @@ def line_quality(lines: DataFrame) -> DataFrame:
     )
 
     def verdicts(kind: DumpKind) -> DataFrame:
-        records = _with_record(lines.where(kind.category().isNotNull()))
-        shape = named(blank=strip("line") == "", is_object=strict_json.is_object(F.col("record")))
+        records = _with_record(lines.where(kind.category().isNotNull()), kind)
+        shape = named(blank=strip("line") == "", is_object="record IS NOT NULL")
         fields = records.select("file_name", *strict_json.typed_fields(F.col("record"), kind.schema), *shape)
         return fields.select("file_name", *named(kind=F.lit(kind.name), usable=kind.usable()), "blank", "is_object")
 

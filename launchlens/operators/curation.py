@@ -7,11 +7,11 @@ lasts to the end of its outcome window, so that silence there means failure and
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from launchlens.config import LAST_OUTCOME_DAY, PRODUCT, LaunchRules
+from launchlens.config import EARLY_DAYS, LAST_OUTCOME_DAY, PRODUCT, LaunchRules
 from launchlens.functions.epoch import MILLIS_PER_DAY, calendar_days, epoch_day, utc_year
 from launchlens.functions.numeric import named
 from launchlens.operators import timeline
-from launchlens.operators.joins import Measure
+from launchlens.operators.joins import Measure, unmeasured
 from launchlens.sources.parquet import select_available, without_nan_ratings
 
 INDEX_COLUMNS = (
@@ -106,10 +106,10 @@ def kept_reviews(reviews: DataFrame, index: DataFrame) -> DataFrame:
     return select_available(anchored, REVIEW_COLUMNS)
 
 
-def early_reviews(reviews: DataFrame, measure: Measure | None = None, rules: LaunchRules = LaunchRules()) -> DataFrame:
+def early_reviews(reviews: DataFrame, measure: Measure = unmeasured, rules: LaunchRules = LaunchRules()) -> DataFrame:
     """The kept products' reviews of days 0 to 27, from raw reviews, with whatever ``measure`` adds."""
     launches = kept_launches(product_index(reviews, rules))
-    return timeline.anchor_reviews(without_nan_ratings(reviews), launches, measure).where(timeline.IS_EARLY)
+    return timeline.reviews_through_day(without_nan_ratings(reviews), launches, EARLY_DAYS - 1, measure)
 
 
 def kept_pages(pages: DataFrame, index: DataFrame) -> DataFrame:

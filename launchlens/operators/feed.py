@@ -32,9 +32,11 @@ def merge_deliveries(stored: DataFrame, delivered: DataFrame) -> DataFrame:
     crawled = stored.where(F.col("status") == UNTOUCHED)
     contenders = stored.where(F.col("status") != UNTOUCHED).union(delivered.select(*stored.columns))
     contested = Lookup(contenders.select(*REVIEW_KEY).distinct(), REVIEW_KEY)
+    # Few deliveries replace a crawled row. They are found by key alone, and if they can be broadcast, the
+    # crawled texts are never shuffled.
+    replaced = Lookup(contested.join(crawled.select(*REVIEW_KEY), "semi").distinct(), REVIEW_KEY)
 
-    # A replaced row only leaves a mark on its successor, so just its key is read and shuffled.
-    marks = contested.join(crawled.select(*REVIEW_KEY), "semi").withColumn("status", F.lit(UPDATED))
+    marks = replaced.table.withColumn("status", F.lit(UPDATED))
     content = F.struct(*stored.drop(*REVIEW_KEY, "status").columns)
     status = F.when(F.bool_or(F.col("status") == UPDATED), UPDATED).otherwise(INSERTED)
     winners = (
@@ -43,7 +45,7 @@ def merge_deliveries(stored: DataFrame, delivered: DataFrame) -> DataFrame:
         .agg(*named(winner=F.max_by(content, "delivery_id"), status=status))
         .select(*REVIEW_KEY, "winner.*", "status")
     )
-    return contested.join(crawled, "anti").unionByName(winners).select(*stored.columns)
+    return replaced.join(crawled, "anti").unionByName(winners).select(*stored.columns)
 
 
 def _recount(reviews: DataFrame, winners: Lookup) -> DataFrame:

@@ -13,15 +13,20 @@ from launchlens.runtime import checkpoint
 # Adds numbers that are computed from a row's texts, such as its sentiment.
 Measure = Callable[[DataFrame], DataFrame]
 
-# A key with more rows than this is spread over several tasks.
+# A key is hot if it holds at least one in this many rows, so there can't be more hot keys than this.
+MAX_HOT_KEYS = 100_000
+# A hot key is spread over one task for every so many rows.
 SLICE_ROWS = 200_000
-# Only the largest keys are spread. Any other holds under 1/10,000 of the rows and is joined as it is.
-MAX_HOT_KEYS = 10_000
-# Key sizes are estimated from about this many rows per slice. They steer the spreading, not the result.
-_PROBES_PER_SLICE = 200
+# Key sizes are estimated from about this many rows per slice. They steer the plan, not the result.
+_PROBES_PER_SLICE = 2_000
 _BYTES_PER_FIELD = 16
 
 
+def unmeasured(rows: DataFrame) -> DataFrame:
+    """The measure that adds nothing."""
+    return rows
+
+
 def broadcast_limit(spark: SparkSession) -> int:
     """The session's ``spark.sql.autoBroadcastJoinThreshold`` in bytes; negative if broadcasts are off."""
     setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
@@ -56,7 +61,11 @@ class Lookup:
         self.table = checkpoint(table)
         self.keys = [keys] if isinstance(keys, str) else list(keys)
         self.slice_rows = slice_rows
-        self.fits_broadcast = measured_bytes(self.table) <= broadcast_limit(table.sparkSession)
+        size, limit = measured_bytes(self.table), broadcast_limit(table.sparkSession)
+        self.fits_broadcast = size <= limit
+        # If each task's share of the table is that small, it is hashed and the other side needn't be sorted.
+        tasks = int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        self._shuffled_join = "shuffle_hash" if size <= limit * tasks else "merge"
 
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Join with ``rows`` on the left; ``how`` is inner, left, semi or anti."""
@@ -64,31 +73,47 @@ class Lookup:
             raise ValueError(f"A lookup can't be joined as {how!r}.")
         if self.fits_broadcast:
             return rows.join(F.broadcast(self.table), self.keys, how)
-        hot = F.broadcast(self._hot_keys(rows))
-        slices = F.coalesce("_slices", F.lit(1))
-        # The input partition is the same when a task is retried, and differs among exact copies of a row.
-        sliced = rows.join(hot, self.keys, "left").withColumn("_slice", F.spark_partition_id() % slices)
-        every_slice = F.explode(F.sequence(F.lit(0), slices - 1))
-        copies = self.table.join(hot, self.keys, "left").withColumn("_slice", every_slice)
-        joined = sliced.drop("_slices").join(copies.drop("_slices").hint("merge"), [*self.keys, "_slice"], how)
-        return joined.drop("_slice")
+        hot = checkpoint(self._hot_keys(rows).where("_slices > 1"))
+        return self._sliced_join(rows.join(F.broadcast(hot), self.keys, "left"), hot, how)
 
-    def join_measured(self, rows: DataFrame, measure: Measure | None) -> DataFrame:
-        """An inner join of rows whose texts are needed only for ``measure``, without shuffling the texts.
+    def join_where(self, rows: DataFrame, condition: Column, measure: Measure = unmeasured) -> DataFrame:
+        """The rows of an inner join that meet a condition on the table's columns, with what ``measure`` adds.
 
-        After a broadcast join, only the rows that pass it and any later filter are measured. Ahead of a
-        shuffle all rows are, so that it carries a few numbers per row.
+        Measuring comes before any shuffle, which then carries a few numbers per row instead of texts. The hot
+        keys' part of the table is always broadcast, so their unwanted rows are neither measured nor shuffled.
         """
-        if measure is None:
-            return self.join(rows)
-        return measure(self.join(rows)) if self.fits_broadcast else self.join(measure(rows))
+        if self.fits_broadcast:
+            return measure(self.join(rows).where(condition))
+        hot = checkpoint(self._hot_keys(rows))
+        hot_part = hot.join(self.table.join(F.broadcast(hot), self.keys, "semi"), self.keys, "left")
+        wanted = rows.join(F.broadcast(hot_part), self.keys, "left").where(F.col("_slices").isNull() | condition)
+        measured = measure(wanted).drop(*self.table.drop(*self.keys).columns)
+        return self._sliced_join(measured, hot, "inner").where(condition)
+
+    def narrowed_to(self, rows: DataFrame) -> "Lookup":
+        """A lookup that serves ``rows`` as this one does. A large table is scanned for a small batch, not shuffled."""
+        if self.fits_broadcast:
+            return self
+        wanted = Lookup(rows.select(*self.keys).distinct(), self.keys)
+        return Lookup(wanted.join(self.table, "semi"), self.keys) if wanted.fits_broadcast else self
 
     def _hot_keys(self, rows: DataFrame) -> DataFrame:
+        """The hot keys, at most ``MAX_HOT_KEYS``, each with its number of ``_slices``."""
         fraction = min(1.0, _PROBES_PER_SLICE / self.slice_rows)
         sizes = rows.select(*self.keys).sample(fraction, seed=0).groupBy(*self.keys).count()
+        hot = sizes.where(F.col("count") * MAX_HOT_KEYS >= sizes.agg(F.sum("count")).scalar())
         slices = F.ceil(F.col("count") / (fraction * self.slice_rows)).cast("int")
-        hot = sizes.select(*self.keys, slices.alias("_slices")).where(F.col("_slices") > 1)
-        return checkpoint(hot.orderBy(F.desc("_slices")).limit(MAX_HOT_KEYS))
+        return hot.select(*self.keys, slices.alias("_slices"))
+
+    def _sliced_join(self, rows: DataFrame, hot: DataFrame, how: str) -> DataFrame:
+        """Join by shuffle. ``rows`` carry the ``_slices`` of their key, which is null unless it is hot."""
+        slices = F.coalesce("_slices", F.lit(1))
+        # The input partition is the same when a task is retried, and differs among exact copies of a row.
+        sliced = rows.withColumn("_slice", F.spark_partition_id() % slices)
+        every_slice = F.explode(F.sequence(F.lit(0), slices - 1))
+        copies = self.table.join(F.broadcast(hot), self.keys, "left").withColumn("_slice", every_slice)
+        joined = sliced.join(copies.drop("_slices").hint(self._shuffled_join), [*self.keys, "_slice"], how)
+        return joined.drop("_slice", "_slices")
 
 
 def key_presence(left: DataFrame, right: DataFrame, key: str) -> DataFrame:

@@ -1,8 +1,8 @@
 """Features of a product's first 28 days, and success labels from its next 28.
 
-Every feature but the sentiment percentiles is a formula over additive totals. Totals can be taken over single
-reviews or over daily roll-ups alike, they combine before the shuffle, and they come out the same to the last
-bit in any row order, which keeps models repeatable.
+Every feature but the sentiment percentiles is a formula over additive totals. Totals combine before the
+shuffle, so a best-seller costs no more than its number of input partitions, and they come out the same to the
+last bit in any row order, which keeps models repeatable.
 """
 
 from functools import partial
@@ -10,7 +10,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from launchlens.config import EARLY_DAYS, PRODUCT, STARS, TOLERANCE, LaunchRules
+from launchlens.config import EARLY_DAYS, LAST_OUTCOME_DAY, PRODUCT, STARS, TOLERANCE, LaunchRules
 from launchlens.functions.numeric import flag, named, slope_from_sums, std_from_sums
 from launchlens.functions.text import POLARITY_CUT, scored_text
 from launchlens.operators import curation, timeline
@@ -76,38 +76,33 @@ MIN_TREND_REVIEWS = 3
 # Sentiment has four decimals, so in these ticks it is a whole number and adds up exactly.
 TICKS = 10_000
 
-# What one review adds to its product's totals.
-_MEASURES = {
-    "rated": "if(rating IS NULL, 0, 1)",
-    "rating_sum": "coalesce(rating, 0D)",
-    "rating_squares": "coalesce(rating * rating, 0D)",
-    "low_stars": "if(rating <= 2, 1, 0)",
-    **{f"stars_{star}": f"if(rating = {star}, 1, 0)" for star in STARS},
-    "votes": "helpful_vote",
-    "voted": "if(helpful_vote > 0, 1, 0)",
-    "verified": "if(verified_purchase, 1, 0)",
-}
-
 
 def _within(window: str, **aggregates: str) -> list[Column]:
     return named(**{name: f"{aggregate} FILTER (WHERE {window})" for name, aggregate in aggregates.items()})
 
 
 def _rating_totals() -> list[Column]:
+    in_both = {"rated": "count(rating)", "rating_sum": "sum(rating)", "low_stars": "count_if(rating <= 2)"}
     early = _within(
         IS_EARLY,
-        **{name: f"sum({name})" for name in _MEASURES},
-        reviews_7d="sum(if(day_from_launch < 7, reviews, 0))",
-        reviews_14d="sum(if(day_from_launch < 14, reviews, 0))",
+        **in_both,
+        **{f"stars_{star}": f"count_if(rating = {star})" for star in STARS},
+        reviews_28d="count(*)",
+        reviews_7d="count_if(day_from_launch < 7)",
+        reviews_14d="count_if(day_from_launch < 14)",
+        votes="sum(helpful_vote)",
+        voted="count_if(helpful_vote > 0)",
+        verified="count_if(verified_purchase)",
+        rating_squares="sum(rating * rating)",
         # One bit per day counts distinct days without a second shuffle.
         day_bits="bit_or(shiftleft(1, day_from_launch))",
-        rated_day_bits="bit_or(shiftleft(if(rated > 0, 1, 0), day_from_launch))",
-        rated_days="sum(rated * day_from_launch)",
-        rated_day_squares="sum(rated * day_from_launch * day_from_launch)",
-        rating_by_day="sum(rating_sum * day_from_launch)",
+        rated_day_bits="bit_or(shiftleft(1, rated_day))",
+        rated_days="sum(rated_day)",
+        rated_day_squares="sum(rated_day * rated_day)",
+        rating_by_day="sum(rating * rated_day)",
     )
-    future = {f"future_{name}": f"sum({name})" for name in ("rated", "rating_sum", "low_stars")}
-    return early + _within(IS_OUTCOME, **future)
+    future = {f"future_{name}": total for name, total in in_both.items()}
+    return early + _within(IS_OUTCOME, future_reviews_28d="count(*)", **future)
 
 
 def _sentiment_totals() -> list[Column]:
@@ -126,10 +121,10 @@ def _sentiment_totals() -> list[Column]:
 
 
 def _trend(name: str, day_bits: str, slope: Column) -> list[Column]:
-    enough = F.col("reviews_28d") >= MIN_TREND_REVIEWS
+    enough = f"reviews_28d >= {MIN_TREND_REVIEWS}"
     return [
-        F.when(enough & (F.bit_count(day_bits) > 1), slope).otherwise(0.0).alias(f"{name}_slope_28d"),
-        flag(enough).alias(f"{name}_trend_enough_reviews"),
+        F.when(F.expr(f"{enough} AND bit_count({day_bits}) > 1"), slope).otherwise(0.0).alias(f"{name}_slope_28d"),
+        F.expr(f"int({enough}) AS {name}_trend_enough_reviews"),
     ]
 
 
@@ -173,47 +168,46 @@ def _sentiment_features() -> list[Column]:
 
 
 def _outcomes(rules: LaunchRules) -> list[Column]:
-    future_rating = F.try_divide("future_rating_sum", "future_rated")
-    delta = future_rating - F.try_divide("rating_sum", "rated")
-    stable = F.abs(delta) <= rules.max_rating_drift + TOLERANCE
+    future_rating = "try_divide(future_rating_sum, future_rated)"
+    delta = f"{future_rating} - try_divide(rating_sum, rated)"
+    stable = f"abs({delta}) <= {rules.max_rating_drift + TOLERANCE}D"
     return named(
         future_avg_rating=future_rating,
         future_low_star_rating="try_divide(future_low_stars, future_reviews_28d)",
         rating_delta=delta,
-        rating_stability=flag(stable),
-        traction_label=flag(F.col("future_reviews_28d") > 0),
-        success_label=flag(stable & (future_rating > rules.success_rating)),
+        rating_stability=f"if({stable}, 1, 0)",
+        traction_label="int(future_reviews_28d > 0)",
+        success_label=f"if({stable} AND {future_rating} > {rules.success_rating}D, 1, 0)",
     )
 
 
-def rating_features(reviews: DataFrame, rules: LaunchRules = LaunchRules()) -> DataFrame:
-    """The kept products with their labels and the features that need no text, from raw reviews.
+def _totals(anchored: DataFrame, *more: Column) -> DataFrame:
+    """One row per product from reviews with their day_from_launch: the rating totals and ``more``."""
+    window = without_nan_ratings(anchored).where(timeline.IN_EITHER_WINDOW)
+    products = window.withColumn("rated_day", F.expr("nvl2(rating, day_from_launch, NULL)")).groupBy(PRODUCT)
+    return products.agg(F.min("launch_date").alias("launch_date"), *_rating_totals(), *more)
 
-    The daily roll-up carries the totals along, so nothing is joined and no text is read.
-    """
-    daily_totals = named(**{name: f"sum({measure})" for name, measure in _MEASURES.items()})
-    days = timeline.product_days(without_nan_ratings(reviews), *daily_totals)
-    totals = timeline.launch_counts(timeline.with_day_from_launch(days), *_rating_totals())
-    kept = curation.apply_keep_rules(totals, timeline.dataset_end(reviews), rules).where("keep_product")
-    features = kept.select("*", *_rating_features(), *_outcomes(rules))
+
+def rating_features(reviews: DataFrame, rules: LaunchRules = LaunchRules()) -> DataFrame:
+    """The kept products with their labels and the features that need no text, from raw reviews."""
+    window = timeline.reviews_through_day(reviews, curation.candidate_launches(reviews, rules), LAST_OUTCOME_DAY)
+    features = _totals(window).where(curation.is_eligible(rules)).select("*", *_rating_features(), *_outcomes(rules))
     return features.select(PRODUCT, "launch_date", *ACTIVITY, *STAR_MIX, *OUTCOMES)
 
 
 def all_features(scored: DataFrame, rules: LaunchRules = LaunchRules()) -> DataFrame:
     """One row per product, with launch_date, all features and the outcomes, in a single aggregation.
 
-    ``scored`` holds reviews with their day_from_launch and, on the early days, their sentiment.
+    ``scored`` holds reviews with their launch_date, their day_from_launch and, on the early days, their sentiment.
     """
-    measures = named(reviews="1", first_millis="timestamp", ticks=f"rint(sentiment * {TICKS})", **_MEASURES)
-    measured = without_nan_ratings(scored).where(timeline.IN_EITHER_WINDOW).select("*", *measures)
-    totals = timeline.launch_counts(measured, *_rating_totals(), *_sentiment_totals())
+    totals = _totals(scored.withColumn("ticks", F.rint(F.col("sentiment") * TICKS)), *_sentiment_totals())
     features = totals.select("*", *_rating_features(), *_sentiment_features(), *_outcomes(rules))
     return features.select(PRODUCT, "launch_date", *FEATURES, *OUTCOMES)
 
 
 def _with_early_sentiment(scorer: SentimentScorer, reviews: DataFrame) -> DataFrame:
-    """Score the reviews. If their launch is known already, those after the early window are skipped."""
-    needed = timeline.day_from_launch() < EARLY_DAYS if "launch_date" in reviews.columns else F.lit(True)
+    """Score the reviews, apart from those that a known launch_date puts after the early window."""
+    needed = F.coalesce(timeline.day_from_launch() < EARLY_DAYS, F.lit(True))
     return scorer.score(reviews, sentiment=F.when(needed, scored_text()))
 
 
@@ -221,7 +215,8 @@ def features_since_launch(
     reviews: DataFrame, launches: DataFrame, scorer: SentimentScorer, rules: LaunchRules = LaunchRules()
 ) -> DataFrame:
     """``all_features`` of the products in ``launches``, from raw reviews. No text is shuffled."""
-    return all_features(timeline.anchor_reviews(reviews, launches, partial(_with_early_sentiment, scorer)), rules)
+    scored = timeline.reviews_through_day(reviews, launches, LAST_OUTCOME_DAY, partial(_with_early_sentiment, scorer))
+    return all_features(scored, rules)
 
 
 def labelled_products(reviews: DataFrame, scorer: SentimentScorer, rules: LaunchRules = LaunchRules()) -> DataFrame:

@@ -55,16 +55,16 @@ def value_counts(frame: DataFrame, column: str) -> DataFrame:
 
 
 def _gaps(field: StructField) -> Column:
-    value = F.col(f"`{field.name}`")
-    missing, empty = value.isNull(), F.lit(False)
+    value = f"`{field.name}`"
+    missing, empty = f"{value} IS NULL", "false"
     if isinstance(field.dataType, (DoubleType, FloatType)):
-        missing |= F.isnan(value)
+        missing += f" OR isnan({value})"
     elif isinstance(field.dataType, StringType):
-        empty = value == ""
+        empty = f"{value} = ''"
     elif isinstance(field.dataType, (ArrayType, MapType)):
-        empty = F.size(value) == 0
-    counts = named(missing_count=F.count_if(missing), empty_count=F.count_if(empty))
-    return F.struct(F.lit(field.name).alias("column_name"), *counts)
+        empty = f"size({value}) = 0"
+    counts = named(column_name=F.lit(field.name), missing_count=f"count_if({missing})", empty_count=f"count_if({empty})")
+    return F.struct(*counts)
 
 
 def null_profile(frame: DataFrame) -> DataFrame:

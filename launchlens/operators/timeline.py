@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from launchlens.config import EARLY_DAYS, LAST_OUTCOME_DAY, PRODUCT
 from launchlens.functions.epoch import calendar_days, epoch_day, utc_date, whole_second
 from launchlens.functions.numeric import named
-from launchlens.operators.joins import Lookup, Measure
+from launchlens.operators.joins import Lookup, Measure, unmeasured
 
 # SQL conditions on a row's day from launch.
 IS_EARLY = f"day_from_launch < {EARLY_DAYS}"
@@ -63,13 +63,20 @@ def day_from_launch() -> Column:
     return calendar_days(F.unix_millis("launch_date"), "timestamp")
 
 
-def anchor_reviews(reviews: DataFrame, launches: DataFrame, measure: Measure | None = None) -> DataFrame:
-    """The reviews of the products in ``launches``, with its columns, review_date and day_from_launch.
+def _dated(reviews: DataFrame) -> DataFrame:
+    return reviews.withColumns({"review_date": whole_second("timestamp"), "day_from_launch": day_from_launch()})
 
-    Pass work on the texts as ``measure``, to keep them out of any shuffle.
-    """
-    joined = Lookup(launches, PRODUCT).join_measured(reviews, measure)
-    return joined.withColumns({"review_date": whole_second("timestamp"), "day_from_launch": day_from_launch()})
+
+def anchor_reviews(reviews: DataFrame, launches: DataFrame) -> DataFrame:
+    """The reviews of the products in ``launches``, with its columns, review_date and day_from_launch."""
+    return _dated(Lookup(launches, PRODUCT).join(reviews))
+
+
+def reviews_through_day(
+    reviews: DataFrame, launches: DataFrame, last_day: int, measure: Measure = unmeasured
+) -> DataFrame:
+    """``anchor_reviews`` up to a day from launch. Pass work on the texts as ``measure``, so none is shuffled."""
+    return _dated(Lookup(launches, PRODUCT).join_where(reviews, day_from_launch() <= last_day, measure))
 
 
 def coverage_stats(reviews: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from launchlens.config import LAST_VARIANT_DAY, PRODUCT, STARS, TOLERANCE, VARIA
 from launchlens.functions import text
 from launchlens.functions.epoch import elapsed_days
 from launchlens.functions.numeric import flag, named, nan_to_null, quotient_half_even, range_members
-from launchlens.operators.joins import Lookup, Measure
+from launchlens.operators.joins import Lookup, Measure, unmeasured
 from launchlens.operators.ordering import describe, medians
 from launchlens.operators.pages import Vocabulary
 from launchlens.operators.sentiment import SentimentScorer, word_count
@@ -61,17 +61,18 @@ def is_established(rules: VariantRules = VariantRules()) -> Column:
     return F.col("launch_millis") >= calendar.timegm((rules.first_launch_year, 1, 1, 0, 0, 0)) * 1_000
 
 
-def with_variant_day(reviews: DataFrame, launches: Lookup, measure: Measure | None = None) -> DataFrame:
-    """The reviews of the variants in ``launches``, with launch_millis, ``day`` and whatever ``measure`` adds."""
-    return launches.join_measured(reviews, measure).withColumn("day", elapsed_days("launch_millis", "timestamp"))
+def variant_day() -> Column:
+    """The whole 24-hour periods from a review's launch_millis to its own time."""
+    return elapsed_days("launch_millis", "timestamp")
 
 
 def window_reviews(
-    reviews: DataFrame, rules: VariantRules = VariantRules(), measure: Measure | None = None
+    reviews: DataFrame, rules: VariantRules = VariantRules(), measure: Measure = unmeasured
 ) -> DataFrame:
-    """The study's population: the established variants' reviews of days 0 to 90."""
+    """The established variants' reviews of days 0 to 90, with launch_millis, ``day`` and what ``measure`` adds."""
     launches = Lookup(variant_launches(reviews).where(is_established(rules)), VARIANT)
-    return with_variant_day(without_nan_ratings(reviews), launches, measure).where(F.col("day") <= LAST_VARIANT_DAY)
+    window = launches.join_where(without_nan_ratings(reviews), variant_day() <= LAST_VARIANT_DAY, measure)
+    return window.withColumn("day", variant_day())
 
 
 def first_product() -> Column:

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from launchlens.config import LABEL, PRODUCT
+from launchlens.config import EARLY_DAYS, LABEL, PRODUCT
 from launchlens.functions import text
 from launchlens.functions.numeric import named
 from launchlens.operators import evaluation, launch_features, ordering, summaries, timeline
@@ -86,8 +86,8 @@ def title_comparison(reviews: DataFrame, scorer: SentimentScorer) -> DataFrame:
     """The quality of ranking by early sentiment with and without the reviews' titles, from raw reviews."""
     labelled = launch_features.rating_features(reviews).select(PRODUCT, "launch_date", LABEL)
     sources = {"title_and_body": text.scored_text(), "body_only": text.tail("text")}
-    scored = timeline.anchor_reviews(reviews, labelled, lambda rows: scorer.score(rows, **sources))
+    scored = timeline.reviews_through_day(reviews, labelled, EARLY_DAYS - 1, lambda rows: scorer.score(rows, **sources))
     means = {name: f"round(sum(rint({name} * {TICKS})) / (count(*) * {TICKS}), {TIE_DECIMALS})" for name in sources}
-    products = scored.where(timeline.IS_EARLY).groupBy(PRODUCT, LABEL).agg(*named(**means))
+    products = scored.groupBy(PRODUCT, LABEL).agg(*named(**means))
     summary = evaluation.ranking_summary(*_as_rankings(products, list(sources), "text_source"), ks=[100])
     return summary.select("text_source", "products", "pr_auc", "roc_auc", "precision_at_100")

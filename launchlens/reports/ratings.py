@@ -30,7 +30,9 @@ def by_verified(reviews: DataFrame) -> DataFrame:
 def title_mismatches(reviews: DataFrame) -> DataFrame:
     """One row per star: the reviews titled with exactly its phrase, and those of them rated otherwise."""
     phrases = F.lit([text.STAR_PHRASES[star] for star in STARS])
-    titled = reviews.withColumn("stars", F.array_position(phrases, F.lower("title")).cast("int"))
+    # Lower-casing is costly, and only titles as long as a phrase can equal one.
+    candidates = reviews.where(F.octet_length("title").isin(sorted(set(map(len, text.STAR_PHRASES.values())))))
+    titled = candidates.withColumn("stars", F.array_position(phrases, F.lower("title")).cast("int"))
     counts = {"titled_count": "count(*)", "mismatch_count": "count_if(NOT rating <=> stars)"}
     complete = summaries.with_all_labels(titled.groupBy("stars").agg(*named(**counts)), "stars", STARS, list(counts))
     return complete.select("stars", phrases[F.col("stars") - 1].alias("phrase"), *counts)

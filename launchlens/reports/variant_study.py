@@ -86,7 +86,7 @@ def reviews_by_period(reviews: DataFrame, periods: Ranges = LIFE_PERIODS) -> Dat
     def measures(member: Column) -> list[Column]:
         return named(review_count=F.count_if(member), pct=percent(F.count_if(member), F.count("*")))
 
-    dated = variants.with_variant_day(reviews, Lookup(variants.variant_launches(reviews), VARIANT))
+    dated = Lookup(variants.variant_launches(reviews), VARIANT).join(reviews).withColumn("day", variants.variant_day())
     counts = summaries.segment_report(dated, "period", range_members("day", periods), measures)
     first_day = F.coalesce(*(F.when(F.col("period") == name, first) for name, (first, _) in periods.items()))
     return counts.select("period", first_day.alias("first_day"), "review_count", "pct")
@@ -111,7 +111,8 @@ def population_summary(reviews: DataFrame, rules: VariantRules = VariantRules())
         # The aggregate holds one count per distinct length, and n lengths take n * n / 2 characters of text.
         length_p75=F.percentile(F.when(in_window, F.col("chars")), 0.75),
     )
-    return variants.with_variant_day(reviews.withColumn("chars", review_length()), launches).agg(*figures)
+    anchored = launches.join(reviews.withColumn("chars", review_length()))
+    return anchored.withColumn("day", variants.variant_day()).agg(*figures)
 
 
 def engagement_split(stats: DataFrame) -> DataFrame:

@@ -22,6 +22,7 @@ def start_batches(
 
     After a stop the unfinished batch comes again under the same number, so ``handle`` must be safe to repeat.
     With an ``interval`` such as '5 minutes' the stream runs on; without, it ends once it has caught up.
+    Spark can't see which columns ``handle`` uses, so select them from the stream beforehand.
     """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(handle).trigger(**trigger)

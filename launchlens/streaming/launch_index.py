@@ -51,7 +51,7 @@ def start_launch_index(
     def handle(batch: DataFrame, number: int) -> None:
         table.commit(number, lambda: _updated_rows(batch, table, rules))
 
-    return start_batches(reviews, out_dir, handle, interval)
+    return start_batches(reviews.select(PRODUCT, "timestamp"), out_dir, handle, interval)
 
 
 def read_launch_index(spark: SparkSession, out_dir: str) -> DataFrame:

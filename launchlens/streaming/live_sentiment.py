@@ -10,6 +10,7 @@ from launchlens.operators.sentiment import SentimentScorer, contradictions
 from launchlens.sources.upsert_table import VERSION, UpsertTable
 from launchlens.streaming.batches import start_batches
 
+_READ = ("delivery_id", PRODUCT, "rating", "title", "text")
 _STORED = (
     "delivery_id bigint, parent_asin string, store string, sentiment double, polarity string,"
     " contradicts_rating boolean"
@@ -29,7 +30,7 @@ def score_deliveries(deliveries: DataFrame, stores: Lookup, scorer: SentimentSco
     contradicts = F.coalesce(clashes["low_star_positive"] | clashes["high_star_negative"], F.lit(False))
     # Scoring comes first, so that a join by shuffle doesn't carry the texts.
     scored = scorer.score_reviews(deliveries).withColumn("contradicts_rating", contradicts)
-    tagged = stores.join(scored, "left")
+    tagged = stores.narrowed_to(deliveries).join(scored, "left")
     return tagged.select("delivery_id", PRODUCT, "store", "sentiment", "polarity", "contradicts_rating")
 
 
@@ -43,7 +44,7 @@ def start_live_sentiment(
     def handle(batch: DataFrame, number: int) -> None:
         table.commit(number, lambda: score_deliveries(batch, stores, scorer))
 
-    return start_batches(deliveries, out_dir, handle, interval)
+    return start_batches(deliveries.select(*_READ), out_dir, handle, interval)
 
 
 def read_live_sentiment(spark: SparkSession, out_dir: str) -> DataFrame:

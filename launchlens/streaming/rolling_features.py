@@ -49,6 +49,17 @@ def _table(spark: SparkSession, out_dir: str) -> UpsertTable:
     return UpsertTable(spark, f"{out_dir}/rolling_features", _STORED, add)
 
 
+def _first_deliveries(deliveries: DataFrame) -> DataFrame:
+    """Each review of a stream once, in the batch that first delivers it.
+
+    ``dropDuplicates`` would send all copies of a review to one task, while an aggregation merges them first.
+    In a stream the current time is fixed per batch, also when the batch is replayed.
+    """
+    stamped = deliveries.withColumns({"rating": nan_to_null("rating"), "batch_time": F.current_timestamp()})
+    seen = stamped.groupBy(*IDENTITY).agg(*named(is_new="min(batch_time) = max(batch_time)"))
+    return seen.where("is_new").select(*IDENTITY)
+
+
 def window_totals(reviews: DataFrame) -> DataFrame:
     """The reviews' totals in each window that holds them. Days are summed before they fan out to 28 windows."""
     days = reviews.groupBy(PRODUCT, utc_date("timestamp").alias("day")).agg(*named(**_TOTALS))
@@ -60,7 +71,6 @@ def start_rolling_features(deliveries: DataFrame, out_dir: str, interval: str |
     """Add each delivery's review to its windows, unless it was delivered before."""
     spark = deliveries.sparkSession
     table = _table(spark, out_dir)
-    reviews = deliveries.withColumn("rating", nan_to_null("rating")).select(*IDENTITY).dropDuplicates()
 
     def handle(batch: DataFrame, number: int) -> None:
         if number <= table.version():
@@ -69,7 +79,7 @@ def start_rolling_features(deliveries: DataFrame, out_dir: str, interval: str |
         table.commit(number, lambda: window_totals(batch))
 
     with session_settings(spark, _STATE_ON_DISK):
-        return start_batches(reviews, out_dir, handle, interval)
+        return start_batches(_first_deliveries(deliveries), out_dir, handle, interval)
 
 
 def read_rolling_features(spark: SparkSession, out_dir: str) -> DataFrame:

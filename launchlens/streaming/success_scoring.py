@@ -23,7 +23,8 @@ _SCORES = (
     "parent_asin string, launch_date timestamp, reviews_28d bigint, avg_rating_28d double,"
     " sentiment_mean_28d double, score double"
 )
-_REVIEW_COLUMNS = (PRODUCT, *REVIEW_KEY, "delivery_id", "rating", "helpful_vote", "verified_purchase", "sentiment")
+_FIGURES = (PRODUCT, *REVIEW_KEY, "delivery_id", "rating", "helpful_vote", "verified_purchase")
+_REVIEW_COLUMNS = (*_FIGURES, "sentiment")
 # A row stops being current when its review moves to another product.
 _REVIEWS = (
     "parent_asin string, user_id string, asin string, timestamp bigint, delivery_id bigint, rating double,"
@@ -74,14 +75,15 @@ def start_success_scoring(
     scores = _score_table(spark, out_dir)
 
     def rescore(number: int) -> DataFrame:
-        touched = known.join(reviews.changes(number).select(PRODUCT).distinct(), "anti")
+        delivered = reviews.changes(number).select(PRODUCT).distinct()
+        touched = known.narrowed_to(delivered).join(delivered, "anti")
         return _score_changes(Lookup(touched, PRODUCT), reviews, model, rules)
 
     def handle(batch: DataFrame, number: int) -> None:
         reviews.commit(number, lambda: _review_changes(batch, reviews, scorer))
         scores.commit(number, lambda: rescore(number))
 
-    return start_batches(deliveries, out_dir, handle, interval)
+    return start_batches(deliveries.select(*_FIGURES, "title", "text"), out_dir, handle, interval)
 
 
 def read_success_scores(spark: SparkSession, out_dir: str) -> DataFrame:

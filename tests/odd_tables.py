@@ -83,7 +83,8 @@ def _dump_lines(reviews: list[dict], pages: list[dict]) -> list[dict]:
         return [json.dumps(row, ensure_ascii=number % 2 == 0).replace("NaN", "null") for number, row in enumerate(rows)]
 
     whole = '{"parent_asin": "007", "timestamp": 5}'
-    broken = ["", "  ", "[]", "null", "<p>timed out</p>", whole[:-1], f"{whole} tail", whole * 2, f"[{whole}]", f"{whole}]"]
+    broken = ["", "  ", "[]", "null", "<p>timed out</p>", whole[:-1], f"{whole} tail", whole * 2, f"[{whole}]"]
+    broken += [f"{whole}]", f"{whole}]}}", f"{whole},{whole}", f"{whole},", whole.replace('"', "'"), "5", '"text"']
     mistyped = [
         '{"parent_asin": 7, "timestamp": 5}',
         '{"parent_asin": "a", "timestamp": "5"}',

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from launchlens.operators import evaluation, ordering, sampling, statistics, summaries
+from launchlens.operators import evaluation, joins, ordering, sampling, statistics, summaries
 from launchlens.operators.joins import Lookup, broadcast_limit
 from launchlens.operators.pages import store_vocabulary
 from launchlens.runtime import session_settings
@@ -37,6 +37,36 @@ def test_lookup_spreads_a_hot_key_over_tasks(spark, skewed, key_table):
     assert max(tasks.values()) < 3_000
 
 
+def test_a_conditional_lookup_measures_and_joins_like_a_plain_join(skewed, key_table, either_route):
+    def measure(rows):
+        return rows.withColumn("doubled", F.col("payload") * 2)
+
+    condition = F.expr("payload < note * 5000")
+    joined = Lookup(key_table, "key", slice_rows=500).join_where(skewed, condition, measure)
+    expected = measure(skewed.join(key_table, "key").where(condition))
+    assert_same_rows(joined.select(*expected.columns), expected)
+
+
+def test_unwanted_rows_of_hot_keys_are_never_measured(spark, skewed, key_table, monkeypatch):
+    def measure(rows):
+        return rows.withColumn("checked", F.assert_true(~F.col("key").eqNullSafe("hot")).isNull())
+
+    monkeypatch.setattr(joins, "MAX_HOT_KEYS", 4)
+    with session_settings(spark, LARGE_DATA_ROUTES):
+        rows = Lookup(key_table, "key", slice_rows=500).join_where(skewed, F.col("note") > 1, measure).collect()
+    assert Counter(row.key for row in rows) == {"2": 20}
+
+
+def test_a_large_lookup_is_narrowed_to_what_a_small_batch_needs(spark):
+    table, batch = spark.range(10_000).selectExpr("id", "-id AS note"), spark.range(9_998, 10_002)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "64KB"}):
+        whole = Lookup(table, "id")
+        narrowed = whole.narrowed_to(batch)
+        assert narrowed.fits_broadcast and not whole.fits_broadcast
+        for lookup in (whole, narrowed):
+            assert_same_rows(lookup.join(batch, "left"), batch.join(table, "id", "left"))
+
+
 def test_lookup_is_broadcast_only_under_the_sessions_limit(spark):
     wide = spark.range(100).selectExpr("id", "repeat('x', 1000) AS text")
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "64KB"}):

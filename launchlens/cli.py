@@ -13,17 +13,17 @@ from launchlens.functions.epoch import TICKS_PER_SECOND
 from launchlens.jobs import curate, datasets, feed_merge, ingest, launch_ranking
 from launchlens.operators import curation
 from launchlens.operators.sentiment import SentimentScorer
-from launchlens.plans.directory import all_queries
+from launchlens.plans.directory import all_queries, listing
 from launchlens.runtime import build_session, log, report
 from launchlens.sources import schemas
-from launchlens.sources.parquet import UnreadableInput, read_parquet, read_review_files, write_table
+from launchlens.sources.parquet import UnreadableInput, read_parquet, read_review_files
 from launchlens.streaming import launch_index, live_sentiment, rolling_features, success_scoring
 from launchlens.streaming.batches import file_stream
 
 _OPTIONS = {
-    "name": {"choices": sorted(all_queries()), "metavar": "NAME", "help": "one of: %(choices)s"},
+    "name": {"choices": sorted(all_queries()), "metavar": "NAME", "help": "a name that 'queries' lists"},
     "--data": {"required": True, "help": "folder holding the input tables as <table>.parquet"},
-    "--save": {"help": "write the result here as Parquet instead of showing its first rows"},
+    "--save": {"help": "write the result to this new folder as Parquet instead of showing its first rows"},
     "--raw": {"required": True, "help": "folder of downloaded JSON Lines files"},
     "--reviews": {"required": True, "help": "Parquet file or folder of raw reviews"},
     "--meta": {"required": True, "help": "Parquet file or folder of product pages"},
@@ -183,7 +183,7 @@ def _query(spark: SparkSession, args: Namespace) -> None:
     """Run one of the ready-made queries."""
     result = all_queries()[args.name](spark, args.data)
     if args.save:
-        write_table(result, args.save)
+        result.write.parquet(args.save, mode="errorifexists")
     else:
         result.show(60, truncate=60)
 
@@ -196,12 +196,16 @@ def _parser() -> argparse.ArgumentParser:
         command.set_defaults(run=run)
         for option in options:
             command.add_argument(option, **_OPTIONS[option])
+    commands.add_parser("queries", help="List the ready-made queries.").set_defaults(run=None)
     return parser
 
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status, which is 1 for an unusable input or a failed check."""
     args = _parser().parse_args(argv)
+    if args.run is None:
+        print(listing())
+        return 0
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
     try:

@@ -8,8 +8,8 @@ from launchlens.config import PRODUCT, LaunchRules
 from launchlens.operators import curation
 from launchlens.runtime import checkpoint, concurrently, report
 from launchlens.sources import files
-from launchlens.sources.parquet import read_parquet, read_review_files, write_table
-from launchlens.sources.tables import table_path
+from launchlens.sources.parquet import read_parquet, read_review_files
+from launchlens.sources.tables import read_table, table_path, write_table
 
 INDEX_TABLE = "product_index"
 REVIEW_TABLE = "reviews_filtered"
@@ -35,10 +35,10 @@ def write_curated(
     reviews: DataFrame, pages: DataFrame | None, out_dir: str, rules: LaunchRules = LaunchRules()
 ) -> CuratedTables:
     """Write the curated tables, replacing earlier ones. The other two are cut by the stored index."""
-    index = write_table(curation.product_index(reviews, rules), table_path(out_dir, INDEX_TABLE))
-    writes = [lambda: write_table(curation.kept_reviews(reviews, index), table_path(out_dir, REVIEW_TABLE))]
+    index = write_table(curation.product_index(reviews, rules), out_dir, INDEX_TABLE)
+    writes = [lambda: write_table(curation.kept_reviews(reviews, index), out_dir, REVIEW_TABLE)]
     if pages is not None:
-        writes.append(lambda: write_table(curation.kept_pages(pages, index), table_path(out_dir, PAGE_TABLE)))
+        writes.append(lambda: write_table(curation.kept_pages(pages, index), out_dir, PAGE_TABLE))
     return CuratedTables(index, *concurrently(reviews.sparkSession, writes))
 
 
@@ -60,9 +60,9 @@ def run_curation(
 
 def read_curated(spark: SparkSession, out_dir: str) -> CuratedTables:
     """Load what ``write_curated`` wrote."""
-    pages = table_path(out_dir, PAGE_TABLE)
+    has_pages = files.exists(spark, table_path(out_dir, PAGE_TABLE))
     return CuratedTables(
-        read_parquet(spark, table_path(out_dir, INDEX_TABLE), curation.INDEX_COLUMNS),
-        read_parquet(spark, table_path(out_dir, REVIEW_TABLE), [PRODUCT, "launch_date", "day_from_launch"]),
-        read_parquet(spark, pages, [PRODUCT]) if files.exists(spark, pages) else None,
+        read_table(spark, out_dir, INDEX_TABLE, curation.INDEX_COLUMNS),
+        read_table(spark, out_dir, REVIEW_TABLE, [PRODUCT, "launch_date", "day_from_launch"]),
+        read_table(spark, out_dir, PAGE_TABLE, [PRODUCT]) if has_pages else None,
     )

@@ -10,10 +10,9 @@ from launchlens.operators.joins import key_presence
 from launchlens.operators.pages import category_vocabulary, store_vocabulary
 from launchlens.operators.sentiment import SentimentScorer
 from launchlens.operators.summaries import null_profile
-from launchlens.runtime import concurrently, report
+from launchlens.runtime import checkpoint, concurrently, report
 from launchlens.sources.csv_files import read_csv, write_csv
-from launchlens.sources.parquet import read_parquet, write_table
-from launchlens.sources.tables import table_path
+from launchlens.sources.tables import read_table, write_table
 
 MODEL_TABLE = "model_data"
 VARIANT_CSV = "product_data"
@@ -28,9 +27,8 @@ def write_model_table(
     curated: CuratedTables, scorer: SentimentScorer, out_dir: str, rules: LaunchRules = LaunchRules()
 ) -> DataFrame:
     """Write the model table, replacing an earlier one, and return it as read back and checked."""
-    path = table_path(out_dir, MODEL_TABLE)
-    write_table(launch_features.model_table(curated.reviews, curated.index, scorer, rules), path)
-    stored = read_parquet(curated.index.sparkSession, path)
+    write_table(launch_features.model_table(curated.reviews, curated.index, scorer, rules), out_dir, MODEL_TABLE)
+    stored = read_table(curated.index.sparkSession, out_dir, MODEL_TABLE)
     check_model_table(stored, curated.index)
     return stored
 
@@ -73,7 +71,7 @@ def write_merged_variant_dataset(dataset: DataFrame, pages: DataFrame, out_dir:
         spark,
         [lambda: store_vocabulary(pages), lambda: category_vocabulary(pages), lambda: variants.fill_gaps(dataset)],
     )
-    merged = variants.with_page_figures(filled, pages, stores)
+    merged = checkpoint(variants.with_page_figures(filled, pages, stores))
     indicators = [*categories.flag_columns("main_category", "category"), *stores.flag_columns("store_group", "store")]
     encoded = merged.select("*", *indicators).drop(PRODUCT, "has_page", "main_category", "store_group")
 

@@ -6,6 +6,7 @@ redoing a file replaces them, so a rerun doubles no row.
 """
 
 from functools import partial, reduce
+from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 from launchlens.config import PRODUCT
 from launchlens.functions.numeric import named
 from launchlens.operators.summaries import label_rows
-from launchlens.runtime import concurrently, log, session_settings
+from launchlens.runtime import concurrently, log, sibling_session
 from launchlens.sources import csv_files, dumps, files
 from launchlens.sources.dumps import PAGE_DUMPS, REVIEW_DUMPS, DumpKind
 
@@ -43,12 +44,11 @@ def ingest_dumps(spark: SparkSession, raw_dir: str, out_dir: str, kind: DumpKind
     pending = sorted(set(downloads) - set(files.list_names(spark, markers)))
     log.info("Ingesting %d of %d %s files", len(pending), len(downloads), kind.name)
 
-    for start in range(0, len(pending), FILES_PER_WRITE):
-        names = pending[start : start + FILES_PER_WRITE]
-        with session_settings(spark, _INGEST_SETTINGS):
-            parsed = dumps.parse_lines(dumps.read_lines(spark, {name: downloads[name] for name in names}), kind)
-            writer = parsed.write.option("partitionOverwriteMode", "dynamic").partitionBy("usable", "file_name")
-            writer.parquet(table, mode="overwrite")
+    reading = sibling_session(spark, _INGEST_SETTINGS)
+    for names in batched(pending, FILES_PER_WRITE):
+        parsed = dumps.parse_lines(dumps.read_lines(reading, {name: downloads[name] for name in names}), kind)
+        writer = parsed.write.option("partitionOverwriteMode", "dynamic").partitionBy("usable", "file_name")
+        writer.parquet(table, mode="overwrite")
         for name in names:
             files.touch(spark, f"{markers}/{name}")
     return pending

@@ -14,8 +14,8 @@ from launchlens.operators.ordering import with_position
 from launchlens.operators.sentiment import SentimentScorer
 from launchlens.runtime import concurrently
 from launchlens.sources import schemas
-from launchlens.sources.parquet import read_parquet, read_review_files, write_table
-from launchlens.sources.tables import table_path
+from launchlens.sources.parquet import read_parquet, read_review_files
+from launchlens.sources.tables import read_table, write_table
 
 RECENT_TABLE = "recent_features"
 RANKING_TABLE = "launch_ranking"
@@ -28,12 +28,12 @@ def write_recent_features(reviews: DataFrame, index: DataFrame, scorer: Sentimen
     # No review is older than its product, so this bound lets the scan skip all older files and row groups.
     first_launch = F.lit(recent.agg(F.unix_millis(F.min("launch_date"))).first()[0])
     features = launch_features.features_since_launch(reviews.where(F.col("timestamp") >= first_launch), recent, scorer)
-    return write_table(features.drop(*launch_features.OUTCOMES), table_path(out_dir, RECENT_TABLE))
+    return write_table(features.drop(*launch_features.OUTCOMES), out_dir, RECENT_TABLE)
 
 
 def write_success_model(spark: SparkSession, out_dir: str) -> LogisticModel:
     """Fit the recommended model on the whole stored model table and save it."""
-    table = read_parquet(spark, table_path(out_dir, MODEL_TABLE), [LABEL, *NO_HELPFUL])
+    table = read_table(spark, out_dir, MODEL_TABLE, [LABEL, *NO_HELPFUL])
     model = train_logistic(table, NO_HELPFUL)
     model.save(spark, f"{out_dir}/{MODEL_FOLDER}")
     return model
@@ -49,9 +49,9 @@ def rank_launches(features: DataFrame, model: LogisticModel) -> DataFrame:
 
 def write_ranking(spark: SparkSession, out_dir: str) -> DataFrame:
     """Rank the stored recent launches with the saved model."""
-    features = read_parquet(spark, table_path(out_dir, RECENT_TABLE), NO_HELPFUL)
+    features = read_table(spark, out_dir, RECENT_TABLE, NO_HELPFUL)
     model = LogisticModel.load(spark, f"{out_dir}/{MODEL_FOLDER}")
-    return write_table(rank_launches(features, model), table_path(out_dir, RANKING_TABLE))
+    return write_table(rank_launches(features, model), out_dir, RANKING_TABLE)
 
 
 def run_launch_ranking(

@@ -8,8 +8,8 @@ from launchlens.operators import curation
 from launchlens.plans import inputs
 from launchlens.runtime import work_folder
 from launchlens.sources import dumps
-from launchlens.sources.parquet import without_nan_ratings, write_table
-from launchlens.sources.tables import load_dump_lines, load_feed, load_pages, load_reviews, table_path
+from launchlens.sources.parquet import without_nan_ratings
+from launchlens.sources.tables import load_dump_lines, load_feed, load_pages, load_reviews, table_path, write_table
 
 FEED_BATCHES = 3
 
@@ -33,13 +33,13 @@ def curate_launch_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
 def curated_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and return every review of the kept products, stamped with its day from launch."""
     kept = curation.kept_reviews(load_reviews(spark, data_dir), inputs.product_index(spark, data_dir))
-    return write_table(kept, table_path(work_folder(spark, "curated"), curate.REVIEW_TABLE))
+    return write_table(kept, work_folder(spark, "curated"), curate.REVIEW_TABLE)
 
 
 def curated_meta(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and return the kept products' pages. Details are returned as pairs sorted by key."""
     kept = curation.kept_pages(load_pages(spark, data_dir), inputs.product_index(spark, data_dir))
-    stored = write_table(kept, table_path(work_folder(spark, "curated"), curate.PAGE_TABLE))
+    stored = write_table(kept, work_folder(spark, "curated"), curate.PAGE_TABLE)
     return stored.withColumn("details", F.sort_array(F.map_entries("details")))
 
 

@@ -30,3 +30,10 @@ def all_queries() -> dict[str, Query]:
         for name, member in vars(topic).items()
         if inspect.isfunction(member) and member.__module__ == topic.__name__ and not name.startswith("_")
     }
+
+
+def listing() -> str:
+    """One line per query, with what it answers."""
+    queries = all_queries()
+    width = max(map(len, queries))
+    return "\n".join(f"{name:{width}}  {query.__doc__.splitlines()[0]}" for name, query in queries.items())

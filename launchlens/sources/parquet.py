@@ -1,4 +1,4 @@
-"""Parquet files whose schemas may have drifted, and the tables that jobs write."""
+"""Parquet files from elsewhere, whose schemas and epoch units may have drifted."""
 
 from collections.abc import Mapping, Sequence
 from functools import reduce
@@ -64,9 +64,3 @@ def read_review_files(spark: SparkSession, units: Mapping[str, str]) -> DataFram
 def select_available(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Those of the columns that the frame has, in the order given."""
     return frame.select(*(name for name in columns if name in frame.columns))
-
-
-def write_table(frame: DataFrame, path: str) -> DataFrame:
-    """Replace the table at ``path`` with snappy Parquet, written in parallel, and return it as stored."""
-    frame.write.parquet(path, mode="overwrite", compression="snappy")
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)

@@ -1,13 +1,30 @@
-"""The input tables of a data folder, each stored as ``<name>.parquet``."""
+"""The named tables of a folder, each stored as ``<name>.parquet``: the inputs, and what jobs write."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from launchlens.sources import schemas
-from launchlens.sources.parquet import without_nan_ratings
+from launchlens.sources.parquet import read_parquet, without_nan_ratings
+
+
+def table_path(folder: str, name: str) -> str:
+    return f"{folder}/{name}.parquet"
+
+
+def write_table(frame: DataFrame, folder: str, name: str) -> DataFrame:
+    """Write snappy Parquet in parallel and return it as stored.
+
+    It replaces an earlier table of that name and leaves the rest of the folder alone.
+    """
+    path = table_path(folder, name)
+    frame.write.parquet(path, mode="overwrite", compression="snappy")
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
-def table_path(data_dir: str, name: str) -> str:
-    return f"{data_dir}/{name}.parquet"
+def read_table(spark: SparkSession, folder: str, name: str, required: Sequence[str] = ()) -> DataFrame:
+    """Read what ``write_table`` wrote, with the schema that the files have."""
+    return read_parquet(spark, table_path(folder, name), required)
 
 
 def load_reviews(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,10 +3,12 @@
 import pandas as pd
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
 
 from launchlens.cli import main
 from launchlens.jobs import curate, datasets, ingest
 from launchlens.plans import curation_sql, launch_features_sql
+from launchlens.plans.directory import all_queries
 from launchlens.sources.dumps import PAGE_DUMPS, REVIEW_DUMPS
 from launchlens.sources.tables import load_pages, load_reviews
 from tests.support import assert_same_rows, run_sql
@@ -99,3 +101,16 @@ def test_feed_and_query_commands(spark, odd_folder, tmp_path, given):
     assert main(["refresh-index", *given("reviews", "feed"), f"--out={tmp_path}/index"]) == 0
     assert main(["query", "label_balance", f"--data={odd_folder}", f"--save={tmp_path}/balance"]) == 0
     assert_same_rows(spark.read.parquet(f"{tmp_path}/balance"), run_sql(launch_features_sql.LABEL_BALANCE, odd_folder))
+
+
+def test_a_saved_query_never_replaces_an_existing_folder(spark, odd_folder, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep me")
+    with pytest.raises(AnalysisException, match="already exists"):
+        main(["query", "helpful_by_rating", f"--data={odd_folder}", f"--save={tmp_path}"])
+    assert (tmp_path / "notes.txt").exists()
+
+
+def test_queries_are_listed_with_what_they_answer(capsys):
+    assert main(["queries"]) == 0
+    listed = dict(line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines())
+    assert listed.keys() == all_queries().keys() and listed["label_balance"].startswith("The class balance")

@@ -10,8 +10,9 @@ from pyspark.sql.types import StructType
 
 from launchlens.config import PRODUCT, LaunchRules
 from launchlens.functions.epoch import TICKS_PER_SECOND
-from launchlens.jobs import curate, datasets, feed_merge, ingest, launch_ranking
+from launchlens.jobs import curate, datasets, feed_merge, ingest, launch_ranking, studies
 from launchlens.operators import curation
+from launchlens.operators.launch_features import early_sentiment
 from launchlens.operators.sentiment import SentimentScorer
 from launchlens.plans.directory import all_queries, listing
 from launchlens.runtime import build_session, log, report
@@ -22,6 +23,7 @@ from launchlens.streaming.batches import file_stream
 
 _OPTIONS = {
     "name": {"choices": sorted(all_queries()), "metavar": "NAME", "help": "a name that 'queries' lists"},
+    "study": {"choices": list(studies.STUDIES), "metavar": "NAME", "help": "one of: %(choices)s"},
     "--data": {"required": True, "help": "folder holding the input tables as <table>.parquet"},
     "--save": {"help": "write the result to this new folder as Parquet instead of showing its first rows"},
     "--raw": {"required": True, "help": "folder of downloaded JSON Lines files"},
@@ -30,7 +32,7 @@ _OPTIONS = {
     "--lexicon": {"required": True, "help": "Parquet file of the sentiment word list"},
     "--feed": {"required": True, "help": "Parquet file or folder of delivered reviews"},
     "--source": {"required": True, "help": "folder in which Parquet files arrive"},
-    "--model": {"required": True, "help": "folder of a saved success model"},
+    "--model": {"required": True, "help": "output folder of 'train' or 'run'"},
     "--out": {"required": True, "help": "output folder"},
     "--timestamp-unit": {"choices": list(TICKS_PER_SECOND), "default": "ms", "help": "epoch unit of --reviews"},
     "--min-early-reviews": {"type": int, "default": LaunchRules.min_early_reviews, "help": "bar for eligibility"},
@@ -101,7 +103,7 @@ def _curate(spark: SparkSession, args: Namespace) -> None:
 def _features(spark: SparkSession, args: Namespace) -> None:
     """From the curated tables in the output folder, write the model table and the recent launches' features."""
     tables, scorer = curate.read_curated(spark, args.out), _scorer(spark, args)
-    datasets.write_model_table(tables, scorer, args.out)
+    datasets.write_model_table(early_sentiment(scorer)(tables.reviews), tables.index, args.out)
     launch_ranking.write_recent_features(_reviews(spark, args), tables.index, scorer, args.out)
 
 
@@ -126,6 +128,12 @@ def _run(spark: SparkSession, args: Namespace) -> None:
     ranking.orderBy("launch_rank").show(truncate=False)
 
 
+@_command("study", "study", "--out")
+def _study(spark: SparkSession, args: Namespace) -> None:
+    """Evaluate, compare or explain models on the model table in the output folder."""
+    studies.run_study(spark, args.out, args.study).show(60, truncate=60)
+
+
 @_command("variants", *_REVIEWS, "--meta", *_LEXICON, "--out")
 def _variants(spark: SparkSession, args: Namespace) -> None:
     """Write the two CSV datasets of the 90-day variant study."""

@@ -4,6 +4,7 @@ The tokens of a batch lie in one flat array, so each rule is a few array operati
 texts. The module is sent to the tasks by value and must not import the rest of the package.
 """
 
+import math
 import string
 
 import numpy as np
@@ -99,7 +100,7 @@ class Matches:
         )
         filled = (pc.binary_length(words).to_numpy() > 0)[tokens.spelling]
         self.spelling, self.token_row = tokens.spelling[filled], tokens.row[filled]
-        self.position = np.flatnonzero(self.valence[self.spelling])
+        self.position = np.flatnonzero((self.valence != 0)[self.spelling])
         self.row = self.token_row[self.position]
         self._neighbours, self._spelt = {}, {}
 
@@ -156,8 +157,8 @@ def core_rules(texts: pa.Array, lexicon: pa.StructArray) -> pa.Array:
     found = Matches(tokens, tokens.words, lexicon)
     valence = found.valence[found.at(0)]
     boost = sum(found.boost[found.at(-back)] * weight for back, weight in BOOST_BY_DISTANCE.items())
-    negations = sum(found.negates[found.at(-back)].astype(int) for back in BOOST_BY_DISTANCE)
-    values = (valence + np.sign(valence) * boost) * NEGATION**negations
+    factor = np.where(found.negates, NEGATION, 1.0)
+    values = (valence + np.sign(valence) * boost) * math.prod(factor[found.at(-back)] for back in BOOST_BY_DISTANCE)
     return found.compound(values, tokens.emphasis("!", EMPHASIS_BY_EXCLAMATION_MARKS))
 
 

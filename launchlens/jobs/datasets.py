@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 
 from launchlens.config import PRODUCT, LaunchRules, VariantRules
 from launchlens.functions.numeric import named
-from launchlens.jobs.curate import CuratedTables
 from launchlens.operators import launch_features, variants
 from launchlens.operators.joins import key_presence
 from launchlens.operators.pages import category_vocabulary, store_vocabulary
@@ -24,12 +23,12 @@ class FailedCheck(Exception):
 
 
 def write_model_table(
-    curated: CuratedTables, scorer: SentimentScorer, out_dir: str, rules: LaunchRules = LaunchRules()
+    scored: DataFrame, index: DataFrame, out_dir: str, rules: LaunchRules = LaunchRules()
 ) -> DataFrame:
-    """Write the model table, replacing an earlier one, and return it as read back and checked."""
-    write_table(launch_features.model_table(curated.reviews, curated.index, scorer, rules), out_dir, MODEL_TABLE)
-    stored = read_table(curated.index.sparkSession, out_dir, MODEL_TABLE)
-    check_model_table(stored, curated.index)
+    """Write the model table from scored curated reviews, replacing an earlier one; return it read back and checked."""
+    write_table(launch_features.model_table(scored, index, rules), out_dir, MODEL_TABLE)
+    stored = read_table(index.sparkSession, out_dir, MODEL_TABLE)
+    check_model_table(stored, index)
     return stored
 
 
@@ -43,16 +42,13 @@ def check_model_table(table: DataFrame, index: DataFrame) -> None:
         raise FailedCheck(f"{wrong} products don't have exactly one row in both the model table and the kept index.")
 
 
-def _csv_round_trip(frame: DataFrame, path: str) -> DataFrame:
-    write_csv(frame, path)
-    return read_csv(frame.sparkSession, path, frame.schema)
-
-
 def write_variant_dataset(
     reviews: DataFrame, scorer: SentimentScorer, out_dir: str, rules: VariantRules = VariantRules()
 ) -> DataFrame:
     """Write the 90-day dataset as CSV and return it as read back and checked."""
-    stored = _csv_round_trip(variants.variant_dataset(reviews, scorer, rules), f"{out_dir}/{VARIANT_CSV}")
+    dataset = variants.variant_dataset(reviews, scorer, rules)
+    write_csv(dataset, out_dir, VARIANT_CSV)
+    stored = read_csv(dataset.sparkSession, out_dir, VARIANT_CSV, dataset.schema)
     # Two ratings need two reviews, and two reviews always have a deviation of length.
     wrong = stored.where("std_rating IS NOT NULL AND std_review_length IS NULL").count()
     if wrong:
@@ -80,7 +76,7 @@ def write_merged_variant_dataset(dataset: DataFrame, pages: DataFrame, out_dir:
     concurrently(
         spark,
         [
-            lambda: write_csv(encoded, f"{out_dir}/{MERGED_VARIANT_CSV}"),
+            lambda: write_csv(encoded, out_dir, MERGED_VARIANT_CSV),
             lambda: report("Products matching a page", merged.select(PRODUCT, "has_page").distinct().agg(*matches)),
             lambda: report("Remaining nulls", gaps),
         ],

@@ -70,41 +70,45 @@ def rejected_lines(spark: SparkSession, out_dir: str, kind: DumpKind) -> DataFra
     return _ingested(spark, out_dir, kind).where("NOT usable").select("file_name", "line")
 
 
+def paired_categories(spark: SparkSession, raw_dir: str) -> list[str]:
+    """The categories for which the download folder has both a review file and a page file."""
+    found = [set(map(kind.category_of, dumps.find_dumps(spark, raw_dir, kind))) for kind in KINDS]
+    return sorted(set.intersection(*found))
+
+
 def export_categories(spark: SparkSession, raw_dir: str, out_dir: str) -> DataFrame:
     """Write ``<out>/csv/<category>_reviews`` and ``<category>_meta`` for each category that has both files.
 
     Returns one row per CSV, with figures taken from reading it back.
     """
-    names = {kind.name: {kind.category_of(name): name for name in dumps.find_dumps(spark, raw_dir, kind)} for kind in KINDS}
-    paired = sorted(set(names[REVIEW_DUMPS.name]) & set(names[PAGE_DUMPS.name]))
-    for kind in KINDS:
-        ingest_dumps(spark, raw_dir, out_dir, kind)
+    paired = paired_categories(spark, raw_dir)
+    concurrently(spark, [partial(ingest_dumps, spark, raw_dir, out_dir, kind) for kind in KINDS])
     tables = {kind.name: raw_table(spark, out_dir, kind) for kind in KINDS}
 
     def round_trip(category: str, kind: DumpKind) -> DataFrame:
-        path = f"{out_dir}/csv/{category}_{kind.name}"
-        rows = tables[kind.name].where(F.col("file_name") == names[kind.name][category])
-        csv_files.write_csv(rows.select(*kind.schema.names), path)
-        return _sizes(csv_files.read_csv(spark, files.literal_path(path), kind.schema), category, kind)
+        folder, name = f"{out_dir}/csv", f"{category}_{kind.name}"
+        rows = tables[kind.name].where(F.col("file_name") == kind.file_name(category))
+        csv_files.write_csv(rows.select(*kind.schema.names), folder, name)
+        return _sizes(csv_files.read_csv(spark, folder, name, kind.schema), category, kind)
 
     exports = concurrently(spark, [partial(round_trip, category, kind) for category in paired for kind in KINDS])
-    nothing = _sizes(tables[REVIEW_DUMPS.name].limit(0), "", REVIEW_DUMPS)
-    figures = reduce(DataFrame.union, exports, nothing).groupBy("category", "kind").agg(
-        *named(
-            row_count="count(*)",
-            products=F.count_distinct(PRODUCT),
-            first_product=F.min(PRODUCT),
-            title_chars="sum(title_chars)",
-            text_chars="sum(text_chars)",
-        )
+    # A blank row for each CSV keeps the empty ones in the result.
+    blanks = label_rows(spark, category=paired).select(
+        F.col("category").cast("string"),
+        F.explode(F.lit([kind.name for kind in KINDS])).alias("kind"),
+        *named(parent_asin="string(NULL)", title_chars="0", text_chars="0", rows="0"),
     )
-    expected = label_rows(spark, category=paired).select(
-        F.col("category").cast("string"), F.explode(F.lit([kind.name for kind in KINDS])).alias("kind")
+    figures = named(
+        row_count="sum(rows)",
+        products=F.count_distinct(PRODUCT),
+        first_product=F.min(PRODUCT),
+        title_chars="sum(title_chars)",
+        text_chars="sum(text_chars)",
     )
-    return expected.join(figures, ["category", "kind"], "left").fillna(0)
+    return reduce(DataFrame.union, exports, blanks).groupBy("category", "kind").agg(*figures)
 
 
 def _sizes(rows: DataFrame, category: str, kind: DumpKind) -> DataFrame:
     text_chars = "length(text)" if "text" in rows.columns else "0"
     labels = named(category=F.lit(category), kind=F.lit(kind.name))
-    return rows.select(*labels, PRODUCT, *named(title_chars="length(title)", text_chars=text_chars))
+    return rows.select(*labels, PRODUCT, *named(title_chars="length(title)", text_chars=text_chars, rows="1"))

@@ -19,7 +19,6 @@ from launchlens.sources.tables import read_table, write_table
 
 RECENT_TABLE = "recent_features"
 RANKING_TABLE = "launch_ranking"
-MODEL_FOLDER = "success_model"
 
 
 def write_recent_features(reviews: DataFrame, index: DataFrame, scorer: SentimentScorer, out_dir: str) -> DataFrame:
@@ -35,7 +34,7 @@ def write_success_model(spark: SparkSession, out_dir: str) -> LogisticModel:
     """Fit the recommended model on the whole stored model table and save it."""
     table = read_table(spark, out_dir, MODEL_TABLE, [LABEL, *NO_HELPFUL])
     model = train_logistic(table, NO_HELPFUL)
-    model.save(spark, f"{out_dir}/{MODEL_FOLDER}")
+    model.save(spark, out_dir)
     return model
 
 
@@ -50,7 +49,7 @@ def rank_launches(features: DataFrame, model: LogisticModel) -> DataFrame:
 def write_ranking(spark: SparkSession, out_dir: str) -> DataFrame:
     """Rank the stored recent launches with the saved model."""
     features = read_table(spark, out_dir, RECENT_TABLE, NO_HELPFUL)
-    model = LogisticModel.load(spark, f"{out_dir}/{MODEL_FOLDER}")
+    model = LogisticModel.load(spark, out_dir)
     return write_table(rank_launches(features, model), out_dir, RANKING_TABLE)
 
 
@@ -70,7 +69,7 @@ def run_launch_ranking(
     reviews = read_review_files(spark, {reviews_path: timestamp_unit})
 
     def learn() -> None:
-        write_model_table(curated, scorer, out_dir, rules)
+        write_model_table(launch_features.early_sentiment(scorer)(curated.reviews), curated.index, out_dir, rules)
         write_success_model(spark, out_dir)
 
     concurrently(spark, [learn, lambda: write_recent_features(reviews, curated.index, scorer, out_dir)])

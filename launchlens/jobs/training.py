@@ -1,4 +1,4 @@
-"""Train one success model on labelled products, score them all, and log how it does on held-out ones.
+"""Train one success model on labelled products, and score or explain them. Held-out figures go to the log.
 
 ``products`` is read many times, so pass the stored model table or a checkpoint of it.
 """
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from launchlens.config import LABEL, LAST_TRAINING_YEAR, PRODUCT, SEED
 from launchlens.functions.numeric import flag
-from launchlens.models import feature_sets, stacking
+from launchlens.models import attribution, feature_sets, stacking
 from launchlens.models.boosting import BoostedModel, fit_boosted
 from launchlens.models.experiments import DEEP_TREES
 from launchlens.models.logistic import train_logistic
@@ -62,6 +62,12 @@ def backtest_scores(products: DataFrame, last_training_year: int = LAST_TRAINING
     return scored
 
 
+def linear_contributions(products: DataFrame) -> DataFrame:
+    """What each feature adds to each product's log-odds under the recommended model; no rows with one class."""
+    model = train_logistic(products, feature_sets.NO_HELPFUL)
+    return model.explain(products).where(F.lit(model.saw_both_classes))
+
+
 def train_boosted(products: DataFrame, seed: int = SEED) -> tuple[DataFrame, BoostedModel]:
     """The products with a 60/20/20 split, and deep boosted trees on all 37 features."""
     products = with_split(products, TRAIN_VALIDATION_TEST, seed)
@@ -78,9 +84,38 @@ def boosted_scores(products: DataFrame, seed: int = SEED) -> DataFrame:
     return scored
 
 
+def boosted_importance(products: DataFrame, seed: int = SEED) -> DataFrame:
+    """The features, ranked by the test precision that ``train_boosted`` loses when each is shuffled."""
+    products, model = train_boosted(products, seed)
+    return attribution.permutation_importance(model, products.where(in_split("test")), seed)
+
+
+def text_scores(products: DataFrame, seed: int = SEED) -> DataFrame:
+    """Every product's sentiment features as one score, from a model that never saw its label."""
+    return stacking.with_text_scores(products, seed).select(PRODUCT, LABEL, "split", "fold", "p_text")
+
+
 def stacked_scores(products: DataFrame, seed: int = SEED) -> DataFrame:
     """Every product's text score and its score under the stacked model."""
     products, model = stacking.fit_stacked(products, seed)
     scored = checkpoint(model.score(products).select(PRODUCT, LABEL, "split", "p_text", "score"))
     _report_quality(scored, ["test"], ks=(20, 50, 100, 500))
     return scored
+
+
+def _test_contributions(products: DataFrame, seed: int) -> DataFrame:
+    products, model = stacking.fit_stacked(products, seed)
+    return attribution.shapley_contributions(model, products.where(in_split("test")))
+
+
+def stacked_contributions(products: DataFrame, seed: int = SEED) -> DataFrame:
+    """Each feature's Shapley contribution to every test product's stacked score, with the feature's overall rank."""
+    contributions = checkpoint(_test_contributions(products, seed))
+    # The ranking has one row per feature.
+    ranked = contributions.join(F.broadcast(attribution.contribution_ranking(contributions)), "feature")
+    return ranked.select(*contributions.columns, "mean_abs_contribution", "importance_rank")
+
+
+def stacked_dependence(products: DataFrame, seed: int = SEED) -> DataFrame:
+    """The stacked model's Shapley contributions over the deciles of each feature."""
+    return attribution.contribution_dependence(_test_contributions(products, seed))

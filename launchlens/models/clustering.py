@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from launchlens.config import LABEL, PRODUCT, SEED
 from launchlens.models import preparation
 from launchlens.operators.evaluation import success_rates
+from launchlens.operators.launch_features import FEATURES
 from launchlens.runtime import checkpoint
 
 CLUSTERS = 5
@@ -26,12 +27,17 @@ def _assign(points: DataFrame, k: int, seed: int) -> DataFrame:
     return model.transform(points)
 
 
-def cluster_products(products: DataFrame, features: Sequence[str], k: int = CLUSTERS, seed: int = SEED) -> DataFrame:
+def cluster_products(
+    products: DataFrame, features: Sequence[str] = FEATURES, k: int = CLUSTERS, seed: int = SEED
+) -> DataFrame:
     """Each product's k-means cluster over the standardised features, with its size and success rate."""
     [scales] = preparation.fit_scales(products, features, [F.lit(True)])
-    points = products.select(PRODUCT, LABEL, preparation.feature_vector([scales[name].standardised for name in features]))
-    rows = products.count()
-    clustered = _assign(preparation.fixed_layout(points, rows), k, seed) if rows else points.withColumn("cluster", F.lit(0))
+    vector = preparation.feature_vector([scales[name].standardised for name in features])
+    points, rows = products.select(PRODUCT, LABEL, vector), products.count()
+    if rows:
+        clustered = _assign(preparation.fixed_layout(points, rows), k, seed)
+    else:
+        clustered = points.withColumn("cluster", F.lit(0))
     members = checkpoint(clustered.drop("features"))
     # rates has one row per cluster.
     rates = success_rates(members, "cluster").toDF("cluster", "cluster_size", "cluster_success_rate")

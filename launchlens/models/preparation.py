@@ -16,7 +16,8 @@ from launchlens.operators.summaries import in_segments
 from launchlens.runtime import checkpoint
 
 # Training makes many short passes, so a partition must be large enough to be worth a task.
-PRODUCTS_PER_PARTITION = 25_000
+MIN_PRODUCTS_PER_PARTITION = 25_000
+MAX_PRODUCTS_PER_PARTITION = 500_000
 _PARTITIONS_PER_CORE = 4
 
 
@@ -87,8 +88,10 @@ def class_sizes(products: DataFrame) -> tuple[int, int]:
 
 
 def training_partitions(frame: DataFrame, rows: int) -> int:
-    cores = frame.sparkSession.sparkContext.defaultParallelism
-    return max(1, min(math.ceil(rows / PRODUCTS_PER_PARTITION), cores * _PARTITIONS_PER_CORE))
+    """A few partitions per core, unless that would make them too small or too large for this many rows."""
+    even_share = rows / (frame.sparkSession.sparkContext.defaultParallelism * _PARTITIONS_PER_CORE)
+    size = min(max(even_share, MIN_PRODUCTS_PER_PARTITION), MAX_PRODUCTS_PER_PARTITION)
+    return max(1, math.ceil(rows / size))
 
 
 def fixed_layout(products: DataFrame, rows: int) -> DataFrame:

@@ -48,6 +48,5 @@ def fit_stacked(products: DataFrame, seed: int = SEED) -> tuple[DataFrame, Boost
     """
     scored = checkpoint(with_text_scores(products, seed))
     [scales] = fit_scales(scored, STACKED_FEATURES, [in_split("train")])
-    fold = F.col("fold")
-    model = fit_boosted(scored, fold < FOLDS - 1, fold == FOLDS - 1, pick(scales, STACKED_FEATURES), STACKED_TREES, seed)
-    return scored, model
+    trains, validates = F.col("fold") < FOLDS - 1, F.col("fold") == FOLDS - 1
+    return scored, fit_boosted(scored, trains, validates, pick(scales, STACKED_FEATURES), STACKED_TREES, seed)

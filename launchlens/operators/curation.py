@@ -106,10 +106,16 @@ def kept_reviews(reviews: DataFrame, index: DataFrame) -> DataFrame:
     return select_available(anchored, REVIEW_COLUMNS)
 
 
+def kept_reviews_through_day(
+    reviews: DataFrame, index: DataFrame, last_day: int, measure: Measure = unmeasured
+) -> DataFrame:
+    """The curated reviews up to a day from launch, with whatever ``measure`` adds before any shuffle."""
+    return timeline.reviews_through_day(without_nan_ratings(reviews), kept_launches(index), last_day, measure)
+
+
 def early_reviews(reviews: DataFrame, measure: Measure = unmeasured, rules: LaunchRules = LaunchRules()) -> DataFrame:
     """The kept products' reviews of days 0 to 27, from raw reviews, with whatever ``measure`` adds."""
-    launches = kept_launches(product_index(reviews, rules))
-    return timeline.reviews_through_day(without_nan_ratings(reviews), launches, EARLY_DAYS - 1, measure)
+    return kept_reviews_through_day(reviews, product_index(reviews, rules), EARLY_DAYS - 1, measure)
 
 
 def kept_pages(pages: DataFrame, index: DataFrame) -> DataFrame:

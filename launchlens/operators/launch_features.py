@@ -5,15 +5,14 @@ shuffle, so a best-seller costs no more than its number of input partitions, and
 last bit in any row order, which keeps models repeatable.
 """
 
-from functools import partial
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from launchlens.config import EARLY_DAYS, LAST_OUTCOME_DAY, PRODUCT, STARS, TOLERANCE, LaunchRules
-from launchlens.functions.numeric import flag, named, slope_from_sums, std_from_sums
+from launchlens.functions.numeric import named, slope_from_sums, std_from_sums
 from launchlens.functions.text import POLARITY_CUT, scored_text
 from launchlens.operators import curation, timeline
+from launchlens.operators.joins import Measure
 from launchlens.operators.sentiment import SentimentScorer
 from launchlens.operators.timeline import IS_EARLY, IS_OUTCOME
 from launchlens.sources.parquet import without_nan_ratings
@@ -205,17 +204,17 @@ def all_features(scored: DataFrame, rules: LaunchRules = LaunchRules()) -> DataF
     return features.select(PRODUCT, "launch_date", *FEATURES, *OUTCOMES)
 
 
-def _with_early_sentiment(scorer: SentimentScorer, reviews: DataFrame) -> DataFrame:
-    """Score the reviews, apart from those that a known launch_date puts after the early window."""
+def early_sentiment(scorer: SentimentScorer) -> Measure:
+    """A function that adds the sentiment of reviews, apart from those that launch_date shows not to be early."""
     needed = F.coalesce(timeline.day_from_launch() < EARLY_DAYS, F.lit(True))
-    return scorer.score(reviews, sentiment=F.when(needed, scored_text()))
+    return lambda reviews: scorer.score(reviews, sentiment=F.when(needed, scored_text()))
 
 
 def features_since_launch(
     reviews: DataFrame, launches: DataFrame, scorer: SentimentScorer, rules: LaunchRules = LaunchRules()
 ) -> DataFrame:
     """``all_features`` of the products in ``launches``, from raw reviews. No text is shuffled."""
-    scored = timeline.reviews_through_day(reviews, launches, LAST_OUTCOME_DAY, partial(_with_early_sentiment, scorer))
+    scored = timeline.reviews_through_day(reviews, launches, LAST_OUTCOME_DAY, early_sentiment(scorer))
     return all_features(scored, rules)
 
 
@@ -225,9 +224,10 @@ def labelled_products(reviews: DataFrame, scorer: SentimentScorer, rules: Launch
     return features_since_launch(reviews, candidates, scorer, rules).where(curation.is_eligible(rules))
 
 
-def model_table(
-    curated: DataFrame, index: DataFrame, scorer: SentimentScorer, rules: LaunchRules = LaunchRules()
-) -> DataFrame:
-    """The 48-column modelling table: key, three gates, 37 features and seven outcomes per kept product."""
+def model_table(scored: DataFrame, index: DataFrame, rules: LaunchRules = LaunchRules()) -> DataFrame:
+    """The 48-column modelling table: key, three gates, 37 features and seven outcomes per kept product.
+
+    ``scored`` holds the curated reviews with their ``early_sentiment``.
+    """
     gates = index.where("keep_product").select(PRODUCT, *GATES)
-    return gates.join(all_features(_with_early_sentiment(scorer, curated), rules), PRODUCT).select(*MODEL_COLUMNS)
+    return gates.join(all_features(scored, rules), PRODUCT).select(*MODEL_COLUMNS)

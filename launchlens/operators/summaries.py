@@ -63,8 +63,8 @@ def _gaps(field: StructField) -> Column:
         empty = f"{value} = ''"
     elif isinstance(field.dataType, (ArrayType, MapType)):
         empty = f"size({value}) = 0"
-    counts = named(column_name=F.lit(field.name), missing_count=f"count_if({missing})", empty_count=f"count_if({empty})")
-    return F.struct(*counts)
+    counts = named(missing_count=f"count_if({missing})", empty_count=f"count_if({empty})")
+    return F.struct(F.lit(field.name).alias("column_name"), *counts)
 
 
 def null_profile(frame: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ def _ratio(part: str, whole: str) -> str:
     return f"coalesce(({part}) / nullif({whole}, 0), 0)"
 
 
-_FIVE_NUMBERS = {"sentiment_min": 0, "sentiment_q1": 0.25, "sentiment_median": 0.5, "sentiment_q3": 0.75, "sentiment_max": 1}
+_FIVE_NUMBERS = {f"sentiment_{name}": place / 4 for place, name in enumerate(["min", "q1", "median", "q3", "max"])}
 
 SENTIMENT_BY_SUCCESS = f"""
 SELECT success_label, count(*) AS products, {quantiles("sentiment_mean_28d", _FIVE_NUMBERS)}
@@ -25,10 +25,12 @@ SENTIMENT_RANK_SUM_TEST = f"""
 WITH ranked AS (SELECT *, {average_rank("tone")} AS place, count(*) OVER (PARTITION BY tone) AS tied FROM {_TONES}),
 test AS (
     SELECT count(*) FILTER (success_label = 1) AS n_success, count(*) FILTER (success_label = 0) AS n_other,
-        median(tone) FILTER (success_label = 1) AS median_success, median(tone) FILTER (success_label = 0) AS median_other,
+        median(tone) FILTER (success_label = 1) AS median_success,
+        median(tone) FILTER (success_label = 0) AS median_other,
         CASE WHEN n_other > 0 THEN sum(place) FILTER (success_label = 1) - n_success * (n_success + 1) / 2 END AS u,
         CASE WHEN max(tied) < count(*) THEN (abs(u - n_success * n_other / 2) - 0.5)
-            / sqrt(n_success * n_other / 12 * (count(*) + 1 - sum(tied * tied - 1) / (count(*) * (count(*) - 1)))) END AS z
+            / sqrt(n_success * n_other / 12 * (count(*) + 1 - sum(tied * tied - 1) / (count(*) * (count(*) - 1))))
+        END AS z
     FROM ranked
 ), tails AS (
     SELECT *, (SELECT sum(exp(-pow(z + (step + 0.5) / 1e5, 2) / 2)) / 1e5 * sqrt(2 / pi())
@@ -57,14 +59,16 @@ FROM (SELECT unnest([0.4, 0.5, 0.6, 0.7, 0.8])::DOUBLE AS threshold) LEFT JOIN {
 RULE_CLASSIFICATION_REPORT = f"""
 WITH predicted AS MATERIALIZED (SELECT success_label AS truth, (tone > 0.6)::INT AS guess FROM {_TONES}),
 classes AS (
-    SELECT class, count(*) FILTER (truth = class) AS support, count(*) FILTER (truth = class AND guess = class) AS correct,
+    SELECT class, count(*) FILTER (truth = class) AS support,
+        count(*) FILTER (truth = class AND guess = class) AS correct,
         {_ratio("correct", "count(*) FILTER (guess = class)")} AS p, {_ratio("correct", "support")} AS r,
         {_ratio("2 * p * r", "p + r")} AS f1
     FROM (SELECT unnest([0, 1]) AS class) LEFT JOIN predicted ON true GROUP BY class
 ), entries AS (
     SELECT 'class_' || class AS entry, p AS "precision", r AS recall, f1, support FROM classes
     UNION ALL SELECT 'macro_avg', avg(p), avg(r), avg(f1), sum(support)::BIGINT FROM classes
-    UNION ALL SELECT 'weighted_avg', {", ".join(_ratio(f"sum({name} * support)", "sum(support)") for name in ("p", "r", "f1"))},
+    UNION ALL SELECT 'weighted_avg',
+        {", ".join(_ratio(f"sum({name} * support)", "sum(support)") for name in ("p", "r", "f1"))},
         sum(support)::BIGINT FROM classes
 )
 SELECT *, (SELECT coalesce(avg((truth = guess)::INT), 0) FROM predicted) AS accuracy FROM entries
@@ -93,7 +97,8 @@ FROM (SELECT name, unnest([20, 50, 70, 100, 150, 250, 500]) AS k FROM names) LEF
 """
 _SIGNALS = f"""
 WITH names AS (SELECT unnest(['rating', 'volume']) AS name), scores AS (
-    SELECT unnest(['rating', 'volume']) AS name, unnest([avg_rating_28d, reviews_28d]) AS score, parent_asin, success_label
+    SELECT unnest(['rating', 'volume']) AS name, unnest([avg_rating_28d, reviews_28d]) AS score,
+        parent_asin, success_label
     FROM ({EARLY_ACTIVITY_FEATURES}) JOIN ({SUCCESS_LABELS}) USING (parent_asin)
 )"""
 

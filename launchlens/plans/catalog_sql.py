@@ -63,7 +63,9 @@ SELECT parent_asin, coalesce(NOT isnan(price), false) AS price_available,
 FROM product_meta
 """
 
-_DETAILS = "(SELECT parent_asin, unnest(map_keys(details)) AS detail_key, unnest(map_values(details)) AS v FROM product_meta)"
+_DETAILS = """(
+    SELECT parent_asin, unnest(map_keys(details)) AS detail_key, unnest(map_values(details)) AS v FROM product_meta
+)"""
 
 DETAILS_KEY_COVERAGE = f"""
 SELECT detail_key, sum(n)::BIGINT AS products, 100 * products / (SELECT count(*) FROM product_meta) AS pct_of_products,
@@ -90,7 +92,9 @@ SELECT parent_asin, store_group, [(entry = store_group)::INT FOR entry IN stores
 FROM grouped, names
 """
 
-_STORE_SIZES = f"SELECT count(*) AS v FROM product_meta WHERE store IS NOT NULL AND parent_asin IN {KEPT} GROUP BY store"
+_STORE_SIZES = f"""
+SELECT count(*) AS v FROM product_meta WHERE store IS NOT NULL AND parent_asin IN {KEPT} GROUP BY store
+"""
 
 STORE_SIZE_DISTRIBUTION = f"SELECT v AS products_per_store, count(*) AS stores FROM ({_STORE_SIZES}) GROUP BY v"
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from launchlens.jobs import curate, feed_merge
 from launchlens.operators import curation
 from launchlens.plans import inputs
-from launchlens.runtime import work_folder
+from launchlens.runtime import checkpoint, work_folder
 from launchlens.sources import dumps
 from launchlens.sources.parquet import without_nan_ratings
 from launchlens.sources.tables import load_dump_lines, load_feed, load_pages, load_reviews, table_path, write_table
@@ -45,8 +45,8 @@ def curated_meta(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def curation_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many products curation keeps and whether its keys are sound, measured on the curated tables."""
-    tables = curate.curate_reviews(load_reviews(spark, data_dir))
-    return curation.quality_report(tables.index, tables.reviews)
+    index = checkpoint(inputs.product_index(spark, data_dir))
+    return curation.quality_report(index, curation.kept_reviews(load_reviews(spark, data_dir), index))
 
 
 def curated_sanity_checks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -66,7 +66,9 @@ SELECT parent_asin, launch_date, reviews_28d, eligible, (dataset_end::DATE - lau
 FROM {INDEX} WHERE traction_flag IS NULL
 """
 
-_MERGED_COLUMNS = f"parent_asin, asin, user_id, timestamp, {number('rating')} AS rating, title, helpful_vote, verified_purchase"
+_MERGED_COLUMNS = f"""
+    parent_asin, asin, user_id, timestamp, {number("rating")} AS rating, title, helpful_vote, verified_purchase
+"""
 
 MERGE_REVIEW_FEED = f"""
 WITH winners AS (

@@ -15,7 +15,7 @@ def number(column: str) -> str:
 
 
 def quantiles(value: str, fractions: Mapping[str, float]) -> str:
-    return ", ".join(f"quantile_cont({value}::DOUBLE, {fraction}::DOUBLE) AS {name}" for name, fraction in fractions.items())
+    return ", ".join(f"quantile_cont({value}::DOUBLE, {share}::DOUBLE) AS {name}" for name, share in fractions.items())
 
 
 def correlation(x: str, y: str) -> str:
@@ -23,7 +23,8 @@ def correlation(x: str, y: str) -> str:
 
 
 def average_rank(value: str, group: str = "true") -> str:
-    return f"rank() OVER (PARTITION BY {group} ORDER BY {value}) + (count(*) OVER (PARTITION BY {group}, {value}) - 1) / 2"
+    ties = f"count(*) OVER (PARTITION BY {group}, {value})"
+    return f"rank() OVER (PARTITION BY {group} ORDER BY {value}) + ({ties} - 1) / 2"
 
 
 def histogram(segment: str, values: str, bins: int, count_name: str) -> str:
@@ -75,7 +76,8 @@ def scored(rows: str, text: str) -> str:
         FROM texts LEFT JOIN sums USING (text_id)
     )
     SELECT * EXCLUDE (text_id, input, s), round(s / sqrt(s * s + 15), 4) AS sentiment,
-        CASE WHEN sentiment >= 0.05 THEN 'positive' WHEN sentiment <= -0.05 THEN 'negative' ELSE 'neutral' END AS polarity
+        CASE WHEN sentiment >= 0.05 THEN 'positive' WHEN sentiment <= -0.05 THEN 'negative'
+            ELSE 'neutral' END AS polarity
     FROM stressed
     )"""
 
@@ -96,7 +98,8 @@ def dated(rows: str) -> str:
 
 def indexed(rows: str) -> str:
     return f"""(
-    SELECT parent_asin, launch_date, year(launch_date)::INT AS launch_year, reviews_28d, future_reviews_28d, dataset_end,
+    SELECT parent_asin, launch_date, year(launch_date)::INT AS launch_year,
+        reviews_28d, future_reviews_28d, dataset_end,
         launch_date <= dataset_end::DATE - 55 AS observable_55d, reviews_28d >= 3 AS eligible,
         eligible AND observable_55d AS keep_product,
         CASE WHEN observable_55d THEN (future_reviews_28d > 0)::INT END AS traction_flag,

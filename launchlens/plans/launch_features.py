@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from launchlens.config import LABEL, PRODUCT, SEED
-from launchlens.jobs import curate, datasets
+from launchlens.config import LABEL, LAST_OUTCOME_DAY, PRODUCT, SEED
+from launchlens.jobs import datasets
 from launchlens.models import preparation
-from launchlens.operators import evaluation, sampling, summaries
+from launchlens.operators import curation, evaluation, launch_features, sampling, summaries
 from launchlens.operators.launch_features import ACTIVITY, FEATURES, OUTCOMES, SENTIMENT, STAR_MIX, TRENDS
 from launchlens.plans import inputs
 from launchlens.reports import labels
@@ -15,8 +15,10 @@ from launchlens.sources.tables import load_reviews
 
 def build_model_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """From the curated reviews and the index, write, check and return the 48-column table that models train on."""
-    curated = curate.curate_reviews(load_reviews(spark, data_dir))
-    return datasets.write_model_table(curated, inputs.scorer(spark, data_dir), work_folder(spark, "model-table"))
+    reviews, index = load_reviews(spark, data_dir), checkpoint(inputs.product_index(spark, data_dir))
+    score = launch_features.early_sentiment(inputs.scorer(spark, data_dir))
+    curated = curation.kept_reviews_through_day(reviews, index, LAST_OUTCOME_DAY, score)
+    return datasets.write_model_table(curated, index, work_folder(spark, "model-table"))
 
 
 def early_activity_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,6 +57,11 @@ def label_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     return labels.balance(inputs.rated_products(spark, data_dir))
 
 
+def label_prevalence_by_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How traction and success rates move with the launch year and with a stricter bar for eligibility."""
+    return labels.prevalence_by_cohort(inputs.rated_products(spark, data_dir))
+
+
 def future_traction_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Kept products by their number of reviews in the outcome window, overall and at the low end."""
     return labels.traction_histograms(inputs.product_index(spark, data_dir).where("keep_product"))

@@ -77,6 +77,13 @@ LABEL_BALANCE = f"WITH labelled AS MATERIALIZED ({SUCCESS_LABELS})" + " UNION AL
     for name in ("success_label", "traction_label", "rating_stability")
 )
 
+LABEL_PREVALENCE_BY_COHORT = f"""
+SELECT launch_year, min_reviews, count(*) AS products, avg(traction_label) AS traction_rate,
+    avg(success_label) AS success_rate
+FROM ({SUCCESS_LABELS}) JOIN {INDEX} USING (parent_asin)
+JOIN (SELECT unnest([3, 5, 7, 10]) AS min_reviews) ON reviews_28d >= min_reviews GROUP BY launch_year, min_reviews
+"""
+
 _FUTURE_COUNTS = f"SELECT future_reviews_28d AS v FROM {INDEX} WHERE keep_product"
 
 FUTURE_TRACTION_HISTOGRAM = f"""
@@ -90,7 +97,8 @@ long AS (FROM wide UNPIVOT INCLUDE NULLS (value FOR feature IN (COLUMNS(* EXCLUD
 filled AS (
     SELECT parent_asin, feature, CASE WHEN launch_year <= 2020 THEN 'train' ELSE 'test' END AS split,
         value IS NULL AS was_missing,
-        coalesce(value, median(CASE WHEN launch_year <= 2020 THEN value END) OVER (PARTITION BY feature)) AS filled_value
+        coalesce(value, median(CASE WHEN launch_year <= 2020 THEN value END) OVER (PARTITION BY feature))
+            AS filled_value
     FROM long JOIN {INDEX} USING (parent_asin)
 ), trained AS (
     SELECT feature, avg(filled_value) AS mean, stddev_pop(filled_value) AS deviation,

@@ -1,14 +1,10 @@
 """Queries that train, compare and explain success models."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from launchlens.config import LABEL, PRODUCT
 from launchlens.jobs import launch_ranking, training
-from launchlens.models import attribution, clustering, experiments, feature_sets, stacking
-from launchlens.models.logistic import train_logistic
-from launchlens.models.preparation import in_split, with_cohort_split
-from launchlens.operators.launch_features import FEATURES
+from launchlens.models import clustering, experiments
+from launchlens.models.preparation import with_cohort_split
 from launchlens.plans.inputs import labelled_products, training_table
 from launchlens.runtime import checkpoint, work_folder
 from launchlens.sources import files
@@ -40,7 +36,7 @@ def boosted_success_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def out_of_fold_text_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sentiment features condensed into one score per product, by models that never saw its label."""
-    return stacking.with_text_scores(training_table(spark, data_dir)).select(PRODUCT, LABEL, "split", "fold", "p_text")
+    return training.text_scores(training_table(spark, data_dir))
 
 
 def stacked_success_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,35 +44,24 @@ def stacked_success_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return training.stacked_scores(training_table(spark, data_dir))
 
 
-def _stacked_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
-    products, model = stacking.fit_stacked(training_table(spark, data_dir))
-    return attribution.shapley_contributions(model, products.where(in_split("test")))
-
-
 def explain_stacked_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feature's value and Shapley contribution for every test product, with the feature's overall rank."""
-    contributions = checkpoint(_stacked_contributions(spark, data_dir))
-    # The ranking has one row per feature.
-    ranking = F.broadcast(attribution.contribution_ranking(contributions))
-    return contributions.join(ranking, "feature").select(*contributions.columns, "mean_abs_contribution", "importance_rank")
+    return training.stacked_contributions(training_table(spark, data_dir))
 
 
 def stacked_model_dependence(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the stacked model's Shapley contributions change over the deciles of each feature."""
-    return attribution.contribution_dependence(_stacked_contributions(spark, data_dir))
+    return training.stacked_dependence(training_table(spark, data_dir))
 
 
 def linear_score_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each feature adds to each kept product's log-odds under the recommended model."""
-    products = training_table(spark, data_dir)
-    model = train_logistic(products, feature_sets.NO_HELPFUL)
-    return model.explain(products).where(F.lit(model.saw_both_classes))
+    return training.linear_contributions(training_table(spark, data_dir))
 
 
 def feature_importance_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features, ranked by how much test precision the boosted model loses when each is shuffled."""
-    products, model = training.train_boosted(training_table(spark, data_dir))
-    return attribution.permutation_importance(model, products.where(in_split("test")))
+    return training.boosted_importance(training_table(spark, data_dir))
 
 
 def feature_ablation_grid(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,4 +87,4 @@ def metadata_lift_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_clusters(spark: SparkSession, data_dir: str, k: int = clustering.CLUSTERS) -> DataFrame:
     """The kept products grouped by early behaviour, with each group's size and success rate."""
-    return clustering.cluster_products(training_table(spark, data_dir), FEATURES, k)
+    return clustering.cluster_products(training_table(spark, data_dir), k=k)

@@ -79,7 +79,8 @@ FROM {REVIEWS} GROUP BY user_id QUALIFY reviewer_rank <= 25
 TITLE_STAR_MISMATCH = """
 WITH phrases(stars, phrase) AS (VALUES
     (1, 'one star'), (2, 'two star'), (3, 'three star'), (4, 'four star'), (5, 'five star'))
-SELECT stars, phrase, count(title) AS titled_count, count(title) FILTER (rating IS DISTINCT FROM stars) AS mismatch_count
+SELECT stars, phrase, count(title) AS titled_count,
+    count(title) FILTER (rating IS DISTINCT FROM stars) AS mismatch_count
 FROM phrases LEFT JOIN reviews ON lower(title) = phrase GROUP BY stars, phrase
 """
 
@@ -127,7 +128,8 @@ UNION ALL {histogram("tail", "SELECT helpful_vote AS v FROM reviews WHERE v > 13
 
 _AGED = f"""(
     SELECT helpful_vote,
-        date_diff('second', review_date, (SELECT date_trunc('second', epoch_ms(max(timestamp))) FROM reviews)) // 86400 AS age
+        date_diff('second', review_date, (SELECT date_trunc('second', epoch_ms(max(timestamp))) FROM reviews))
+            // 86400 AS age
     FROM {KEPT_REVIEWS}
 )"""
 

@@ -18,7 +18,9 @@ SELECT parent_asin, user_id, timestamp, {_joined("title", "left(text, 300)")} AS
 FROM reviews
 """
 
-REVIEW_SENTIMENT = f"SELECT parent_asin, user_id, timestamp, sentiment, polarity FROM {scored('reviews', STANDARD_TEXT)}"
+REVIEW_SENTIMENT = f"""
+SELECT parent_asin, user_id, timestamp, sentiment, polarity FROM {scored("reviews", STANDARD_TEXT)}
+"""
 
 _PIECE = """CASE cut WHEN 'title_only' THEN '' WHEN 'first_300' THEN left(text, 300)
     WHEN 'first_500' THEN left(text, 500) WHEN 'first_800' THEN left(text, 800) WHEN 'last_500' THEN right(text, 500)

@@ -63,6 +63,11 @@ def _window_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return variants.window_ratings(load_reviews(spark, data_dir))
 
 
+def variant_count_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many variants gather each number of reviews in their first 90 days, which shows where tiers can lie."""
+    return variant_study.count_distribution(_window_ratings(spark, data_dir))
+
+
 def variant_success_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each variant as a mass-market success, a niche success or unsuccessful."""
     return variants.with_success_tiers(_window_ratings(spark, data_dir), "review_count_90d")

@@ -17,12 +17,14 @@ _RATINGS = f"""(
 
 def _half_even(dividend: str, divisor: str) -> str:
     cents, twice_rest = f"(100 * {dividend} // {divisor})", f"2 * (100 * {dividend} % {divisor})"
-    return f"({cents} + CASE WHEN {twice_rest} = {divisor} THEN {cents} % 2 ELSE ({twice_rest} > {divisor})::INT END) / 100"
+    step = f"CASE WHEN {twice_rest} = {divisor} THEN {cents} % 2 ELSE ({twice_rest} > {divisor})::INT END"
+    return f"({cents} + {step}) / 100"
 
 
 VARIANT_VELOCITY_90D = f"""
 SELECT asin, count(*) AS total_reviews_90d, count(*) FILTER (day <= 7) AS week1_reviews,
-    count(*) FILTER (day BETWEEN 8 AND 30) AS week2_4_reviews, count(*) FILTER (day BETWEEN 31 AND 60) AS month2_reviews,
+    count(*) FILTER (day BETWEEN 8 AND 30) AS week2_4_reviews,
+    count(*) FILTER (day BETWEEN 31 AND 60) AS month2_reviews,
     count(*) FILTER (day >= 61) AS month3_reviews, week2_4_reviews - week1_reviews AS momentum_shift,
     {_half_even("count(*)", "13")} AS reviews_per_week,
     {_half_even("100 * week1_reviews", "count(*)")} AS early_momentum_pct, avg(gap) AS avg_days_between_reviews
@@ -52,6 +54,12 @@ SELECT asin, avg(length(review)) AS avg_review_length, stddev_samp(length(review
 FROM {scored(_WINDOW, "review")} GROUP BY asin
 """
 
+VARIANT_COUNT_DISTRIBUTION = f"""
+SELECT review_count_90d, count(*) AS variants, 100 * variants / sum(variants) OVER () AS pct,
+    100 * sum(variants) OVER (ORDER BY review_count_90d) / sum(variants) OVER () AS cumulative_pct
+FROM {_RATINGS} GROUP BY review_count_90d
+"""
+
 VARIANT_SUCCESS_TIERS = f"""
 SELECT *, quantile_cont(CASE WHEN review_count_90d BETWEEN 3 AND 9 THEN avg_rating END, 0.75) OVER () AS niche_cut,
     CASE WHEN review_count_90d >= 10 AND avg_rating >= 4 THEN 'High Engagement'

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from launchlens.config import EARLY_DAYS, LABEL, PRODUCT
 from launchlens.functions import text
+from launchlens.functions.epoch import utc_year
 from launchlens.functions.numeric import named
 from launchlens.operators import evaluation, launch_features, ordering, summaries, timeline
 from launchlens.operators.launch_features import TICKS
@@ -20,6 +21,7 @@ FLAGS = (LABEL, "traction_label", "rating_stability")
 SIGNALS = {"rating": "avg_rating_28d", "volume": "reviews_28d"}
 STOCKING_KS = (20, 50, 70, 100, 150, 250, 500)
 FIVE_NUMBERS = {"min": 0.0, "q1": 0.25, "median": 0.5, "q3": 0.75, "max": 1.0}
+STRICTER_MINIMUMS = (3, 5, 7, 10)
 TRACTION_BINS = 50
 LOW_TRACTION_REVIEWS = 20
 # Means are rounded to this many decimals before they are compared, so that equal ones tie.
@@ -41,6 +43,14 @@ def balance(products: DataFrame) -> DataFrame:
     return summaries.segment_report(products, "label_name", {name: F.col(name) == 1 for name in FLAGS}, measures)
 
 
+def prevalence_by_cohort(products: DataFrame, minimums: Sequence[int] = STRICTER_MINIMUMS) -> DataFrame:
+    """One row per launch year and minimum number of early reviews that a product reaches, with its label rates."""
+    bars = {minimum: F.col("reviews_28d") >= minimum for minimum in minimums}
+    year = utc_year(F.unix_millis("launch_date")).alias("launch_year")
+    rates = named(products="count(*)", traction_rate="avg(traction_label)", success_rate=F.avg(LABEL))
+    return summaries.in_segments(products, "min_reviews", bars).groupBy(year, "min_reviews").agg(*rates)
+
+
 def traction_histograms(products: DataFrame) -> DataFrame:
     """Two histograms of the reviews in the outcome window: of all products, and of the low end."""
     low_end = F.col("future_reviews_28d") < LOW_TRACTION_REVIEWS

@@ -34,6 +34,11 @@ LIFE_PERIODS = {
 CORRELATED_STATS = ("rating_mean", "rating_std", "review_count", "helpful_avg", "helpful_total", "verified_mean")
 
 
+def count_distribution(ratings: DataFrame) -> DataFrame:
+    """One row per number of window reviews, with its plain and cumulative share of the variants."""
+    return summaries.value_counts(ratings, "review_count_90d").withColumnRenamed("rows", "variants")
+
+
 def tier_breakdown(ratings: DataFrame, rules: VariantRules = VariantRules()) -> DataFrame:
     """The variants and the successes of the 'high' tier, of the 'low' one and of 'all'."""
 

@@ -7,7 +7,6 @@ from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
-from urllib.parse import unquote
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -68,12 +67,10 @@ def spread_over_cores(frame: DataFrame) -> DataFrame:
 
     A large input is left where it lies.
     """
-    spark, inputs = frame.sparkSession, frame.inputFiles()
-    cores = spark.sparkContext.defaultParallelism
-    if not inputs or len(inputs) >= cores:
-        return frame
-    size = len(inputs) * files.file_bytes(spark, unquote(inputs[0]))
-    return frame.repartition(cores) if _NEGLIGIBLE_BYTES < size < cores * _ROW_GROUP_BYTES else frame
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    sizes = files.input_sizes(frame, cores)
+    too_few = len(sizes) < cores and _NEGLIGIBLE_BYTES < sum(sizes) < cores * _ROW_GROUP_BYTES
+    return frame.repartition(cores) if too_few else frame
 
 
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:

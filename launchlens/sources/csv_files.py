@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType
 
+from launchlens.sources.files import literal_path
+
 # RFC 4180 quoting. Naming the line separator keeps carriage returns inside values from being rewritten.
 _DIALECT = {
     "header": True,
@@ -22,13 +24,13 @@ def _is_nested(field: StructField) -> bool:
     return isinstance(field.dataType, (ArrayType, MapType, StructType))
 
 
-def write_csv(frame: DataFrame, path: str) -> None:
-    """Replace the CSV folder at ``path``. Lists and maps are written as JSON text."""
+def write_csv(frame: DataFrame, folder: str, name: str) -> None:
+    """Write CSV parts to ``<folder>/<name>``, replacing earlier ones. Lists and maps are written as JSON text."""
     flat = frame.withColumns({field.name: F.to_json(field.name) for field in frame.schema if _is_nested(field)})
-    flat.write.options(**_DIALECT, maxRecordsPerFile=ROWS_PER_FILE).csv(path, mode="overwrite")
+    flat.write.options(**_DIALECT, maxRecordsPerFile=ROWS_PER_FILE).csv(f"{folder}/{name}", mode="overwrite")
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def read_csv(spark: SparkSession, folder: str, name: str, schema: StructType) -> DataFrame:
     """Read what ``write_csv`` wrote from a frame of this schema.
 
     A damaged record or a header that differs from the schema stops the job instead of turning into nulls.
@@ -40,4 +42,4 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     reader = spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST")
     # Null is written as nothing and empty text as "". The reader tells them apart only if its own marker for
     # null is something else, which must not occur in the data.
-    return reader.schema(flat).csv(path, nullValue=uuid.uuid4().hex).withColumns(nested)
+    return reader.schema(flat).csv(literal_path(f"{folder}/{name}"), nullValue=uuid.uuid4().hex).withColumns(nested)

@@ -1,7 +1,7 @@
 """Downloaded JSON Lines files: ``<category>.jsonl`` holds reviews and ``meta_<category>.jsonl`` pages.
 
 A download may be gzipped. It may also be a folder of parts under the file's name, which is the way to go
-for large gzipped ones, as a single gzip file can only be read by one task.
+for very large gzipped ones, as a single gzip file can only be unpacked by one task.
 """
 
 import re
@@ -24,11 +24,16 @@ class DumpKind:
     """One of the two kinds of file. The pattern, valid in Python and Java, captures the category."""
 
     name: str
+    prefix: str
     pattern: str
     schema: StructType
     required: tuple[str, ...]
 
+    def file_name(self, category: str) -> str:
+        return f"{self.prefix}{category}.jsonl"
+
     def category_of(self, file_name: str) -> str | None:
+        """The category that a file's name gives; None for a file of another kind."""
         found = re.match(self.pattern, file_name)
         return found.group(1) if found else None
 
@@ -41,8 +46,20 @@ class DumpKind:
         return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in self.required))
 
 
-REVIEW_DUMPS = DumpKind("reviews", r"(?s)\A(?!.*meta)(.*)\.jsonl(?!.)", schemas.REVIEWS, ("parent_asin", "timestamp"))
-PAGE_DUMPS = DumpKind("meta", r"(?s)\Ameta_(.*)\.jsonl(?!.)", schemas.PAGES, ("parent_asin",))
+REVIEW_DUMPS = DumpKind(
+    name="reviews",
+    prefix="",
+    pattern=r"(?s)\A(?!.*meta)(.*)\.jsonl(?!.)",
+    schema=schemas.REVIEWS,
+    required=("parent_asin", "timestamp"),
+)
+PAGE_DUMPS = DumpKind(
+    name="meta",
+    prefix="meta_",
+    pattern=r"(?s)\Ameta_(.*)\.jsonl(?!.)",
+    schema=schemas.PAGES,
+    required=("parent_asin",),
+)
 
 
 def find_dumps(spark: SparkSession, raw_dir: str, kind: DumpKind) -> dict[str, str]:
@@ -59,11 +76,14 @@ def find_dumps(spark: SparkSession, raw_dir: str, kind: DumpKind) -> dict[str, s
 
 def read_lines(spark: SparkSession, downloads: Mapping[str, str]) -> DataFrame:
     """Every ``line`` of the downloads, blank ones included, with the ``file_name`` that its path is listed under."""
-    lines = (
-        spark.read.text(files.literal_path(path), lineSep="\n").select(*named(file_name=F.lit(name), line="value"))
-        for name, path in downloads.items()
-    )
-    return reduce(DataFrame.union, lines)
+
+    def read(name: str, path: str) -> DataFrame:
+        lines = spark.read.text(files.literal_path(path), lineSep="\n")
+        # Parsing costs many times more than unpacking, so an archive's lines are shared out first.
+        shared = lines.hint("rebalance") if path.endswith(".gz") else lines
+        return shared.select(*named(file_name=F.lit(name), line="value"))
+
+    return reduce(DataFrame.union, (read(name, path) for name, path in downloads.items()))
 
 
 def _with_record(lines: DataFrame, kind: DumpKind) -> DataFrame:

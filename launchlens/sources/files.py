@@ -1,8 +1,9 @@
 """Names and sizes of files on any file system that Spark can read. Contents are left to Spark."""
 
 import re
+from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def locate(spark: SparkSession, path: str):
@@ -24,9 +25,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
-def file_bytes(spark: SparkSession, path: str) -> int:
-    system, location = locate(spark, path)
-    return system.getFileStatus(location).getLen()
+def input_sizes(frame: DataFrame, most: int) -> list[int]:
+    """The bytes in each of the first ``most`` files that the frame reads."""
+    # DataFrame.inputFiles would fetch every name from the JVM, one call each.
+    names = frame._jdf.inputFiles()
+    found = (locate(frame.sparkSession, unquote(names[place])) for place in range(min(most, len(names))))
+    return [system.getFileStatus(location).getLen() for system, location in found]
 
 
 def touch(spark: SparkSession, path: str) -> None:

@@ -62,14 +62,14 @@ def start_success_scoring(
     deliveries: DataFrame,
     known_products: DataFrame,
     scorer: SentimentScorer,
-    model_path: str,
+    model_dir: str,
     out_dir: str,
     rules: LaunchRules = LaunchRules(),
     interval: str | None = None,
 ) -> StreamingQuery:
     """Upsert the scores of the touched products after each batch, leaving out ``known_products``."""
     spark = deliveries.sparkSession
-    model = LogisticModel.load(spark, model_path)
+    model = LogisticModel.load(spark, model_dir)
     known = Lookup(known_products.select(PRODUCT).distinct(), PRODUCT)
     reviews = UpsertTable(spark, f"{out_dir}/scored_reviews", _REVIEWS, replace_by_key(PRODUCT, *REVIEW_KEY))
     scores = _score_table(spark, out_dir)

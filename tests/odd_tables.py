@@ -12,14 +12,16 @@ TITLES += ["just one star, sadly", "éone star", "one star_", "Not good", "N/A",
 WORDS = ["good", "GREAT", "bad!", "awful,", "very", "so", "slightly", "not", "isn't", "never", "but", "...", "the"]
 WORDS += ['"love"', "PÉSIMO", "😍", "a\\b", "good good", "bad　", "\r\n", "\t", "!!", "it’s", "good\x1cbad"]
 RATINGS = [1.0, 2.0, 3.0, 4.0, 4.0, 5.0, 5.0, 5.0, 5.0, 4.5, 0.0, None, math.nan]
-STORES = [None, "", "Unknown", "Other", "Acme", "acme", "Acme ", "Zoë", "O'Hara `&` Co.", *(f"Shop {n}" for n in range(30))]
+STORES = [None, "", "Unknown", "Other", "Acme", "acme", "Acme ", "Zoë", "O'Hara `&` Co."]
+STORES += [f"Shop {number}" for number in range(30)]
 DETAILS = [None, {}, {"Brand": "Acme", "brand": "x"}, {"Brand": None, "Form": ""}, {"Form": "Gel", "Brand": "Acme"}]
 
 
 def _reviews(chance: random.Random) -> list[dict]:
     rows = []
     for number in range(70):
-        product, start = f"{number:010}", f"{chance.choice([2012, 2013, 2016, 2020, 2021])}-{number % 12 + 1:02}-28T23:50"
+        product = f"{number:010}"
+        start = f"{chance.choice([2012, 2013, 2016, 2020, 2021])}-{number % 12 + 1:02}-28T23:50"
         liked = number % 3 == 0
         for _ in range(chance.choice([1, 2, 4, 7, 12, 16]) if number else 250):
             words = chance.choices(WORDS, k=chance.choice([0, 3, 12, 60, 200]))
@@ -93,7 +95,8 @@ def _dump_lines(reviews: list[dict], pages: list[dict]) -> list[dict]:
         '{"Parent_Asin": "a", "timestamp": 5}',
         ' { "timestamp" : -5 , "parent_asin" : "" , "locale" : "de" , "rating" : 4 , "price" : 1e1 } ',
         '{"parent_asin": "a", "timestamp": 9007199254740993, "rating": "5", "title": 5, "text": ["x"], "images": {}}',
-        '{"parent_asin": "a", "timestamp": 5, "helpful_vote": 1.5, "verified_purchase": "true", "images": [1, null, {}]}',
+        '{"parent_asin": "a", "timestamp": 5, "helpful_vote": 1.5, "verified_purchase": "true"}',
+        '{"parent_asin": "a", "timestamp": 5, "images": [1, null, {}]}',
         '{"parent_asin": "a", "price": "from 8.49", "store": true, "features": "x", "details": [], "videos": [[]]}',
     ]
     downloads = {

@@ -30,12 +30,17 @@ LARGE_DATA_ROUTES = {
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
 }
 
+
+def word(token: str, valence: float = 0.0, boost: float = 0.0, negates: bool = False) -> dict:
+    return {"token": token, "valence": valence, "boost": boost, "negates": negates}
+
+
 _VALENCES = {"good": 1.9, "great": 3.1, "love": 3.2, "bad": -2.5, "awful": -2.0, "pésimo": -2.3}
 _BOOSTS = {"very": 0.293, "so": 0.293, "slightly": -0.293}
 LEXICON = [
-    *({"token": token, "valence": value, "boost": 0.0, "negates": False} for token, value in _VALENCES.items()),
-    *({"token": token, "valence": 0.0, "boost": value, "negates": False} for token, value in _BOOSTS.items()),
-    *({"token": token, "valence": 0.0, "boost": 0.0, "negates": True} for token in ("not", "never", "isn't", "without")),
+    *(word(token, valence=value) for token, value in _VALENCES.items()),
+    *(word(token, boost=value) for token, value in _BOOSTS.items()),
+    *(word(token, negates=True) for token in ("not", "never", "isn't", "without")),
 ]
 
 

@@ -43,7 +43,8 @@ def test_distinct_counts(spark, any_folder):
             count(DISTINCT parent_asin) AS c, count(DISTINCT asin) AS d
         FROM (SELECT *, year(epoch_ms(timestamp)) AS year FROM reviews) GROUP BY ROLLUP (year)"""
     exact = {period: counts for period, *counts in rows_of(run_sql(sql, any_folder))}
-    found = {period: counts for period, *counts in review_profile.approx_yearly_distinct_counts(spark, any_folder).collect()}
+    estimates = review_profile.approx_yearly_distinct_counts(spark, any_folder)
+    found = {period: counts for period, *counts in estimates.collect()}
     assert found.keys() == exact.keys()
     for period, (rows, *distinct) in exact.items():
         assert found[period][0] == rows

@@ -7,7 +7,7 @@ from pyspark.errors import AnalysisException
 
 from launchlens.cli import main
 from launchlens.jobs import curate, datasets, ingest
-from launchlens.plans import curation_sql, launch_features_sql
+from launchlens.plans import curation_sql, launch_features_sql, modelling
 from launchlens.plans.directory import all_queries
 from launchlens.sources.dumps import PAGE_DUMPS, REVIEW_DUMPS
 from launchlens.sources.tables import load_pages, load_reviews
@@ -42,12 +42,20 @@ def test_stages_run_one_by_one_give_what_a_rerun_in_one_go_gives(spark, odd_fold
     assert_same_rows(stored("reviews_filtered"), run_sql(curation_sql.CURATED_REVIEWS, odd_folder))
     assert_same_rows(stored("model_data"), run_sql(launch_features_sql.BUILD_MODEL_TABLE, odd_folder))
 
+    assert main(["study", "backtest_scores", *given("out")]) == 0
+    assert_same_rows(stored("backtest_scores"), modelling.cohort_backtest(spark, odd_folder))
+
+
+def test_a_stage_whose_input_is_missing_fails_with_its_name(given, caplog):
+    assert main(["study", "clusters", *given("out")]) == 1 and "model_data" in caplog.text
+
 
 def test_downloads_flow_into_curation(spark, odd_folder, tmp_path, given):
     raw, tables = tmp_path / "raw", str(tmp_path / "tables")
     load_reviews(spark, odd_folder).write.json(str(raw / "All.jsonl.gz"), compression="gzip")
     load_pages(spark, odd_folder).write.json(str(raw / "meta_All.jsonl"))
-    assert main(["ingest", f"--raw={raw}", f"--out={tables}"]) == main(["export-csv", f"--raw={raw}", f"--out={tables}"]) == 0
+    for command in ("ingest", "export-csv"):
+        assert main([command, f"--raw={raw}", f"--out={tables}"]) == 0
     assert sorted(path.name for path in (tmp_path / "tables" / "csv").iterdir()) == ["All_meta", "All_reviews"]
 
     reviews, pages = ingest.raw_table_path(tables, REVIEW_DUMPS), ingest.raw_table_path(tables, PAGE_DUMPS)

@@ -28,7 +28,8 @@ def scorer(spark):
 
 def test_epoch_units_agree(spark):
     numbers = {"s": 1588687728, "ms": 1588687728923, "us": 1588687728923999, "ns": 1588687728923999999}
-    row = spark.range(1).select(*(epoch.to_millis(F.lit(value).cast("long"), unit) for unit, value in numbers.items())).first()
+    converted = [epoch.to_millis(F.lit(value).cast("long"), unit) for unit, value in numbers.items()]
+    row = spark.range(1).select(*converted).first()
     assert list(row) == [1588687728000, 1588687728923, 1588687728923, 1588687728923]
     with pytest.raises(ValueError, match="Unknown epoch unit"):
         epoch.to_millis("timestamp", "days")
@@ -36,7 +37,8 @@ def test_epoch_units_agree(spark):
 
 def test_midnight_counts_as_a_calendar_day_but_not_as_an_elapsed_one(spark):
     times = F.lit(millis("2020-01-01T23:50")), F.lit(millis("2020-01-02T00:10"))
-    row = spark.range(1).select(epoch.calendar_days(*times), epoch.elapsed_days(*times), epoch.utc_date(F.lit(-1))).first()
+    days = epoch.calendar_days(*times), epoch.elapsed_days(*times), epoch.utc_date(F.lit(-1))
+    row = spark.range(1).select(*days).first()
     assert list(row) == [1, 0, dt.date(1969, 12, 31)]
 
 

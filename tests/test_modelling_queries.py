@@ -49,7 +49,8 @@ def assert_rivals_the_rating(rows: pd.DataFrame, table: pd.DataFrame) -> None:
     test = rows["split"] == "test"
     labels = rows["success_label"][test]
     assert rows["score"].between(0, 1).all()
-    assert plain_models.roc_auc(labels, rows["score"][test]) > plain_models.roc_auc(labels, table["avg_rating_28d"][test])
+    by_rating = plain_models.roc_auc(labels, table["avg_rating_28d"][test])
+    assert plain_models.roc_auc(labels, rows["score"][test]) > by_rating
 
 
 def test_baseline_model_is_optimal_on_its_training_rows(spark, folder, table, caplog):
@@ -122,7 +123,8 @@ def test_recent_launches_are_ranked_by_the_model_of_all_kept_products(spark, fol
     assert len(rows) and rows["reviews_28d"].equals(recent["reviews_28d"])
     assert rows["score"].to_numpy() == pytest.approx(plain_models.optimal_scores(recent, table, features), abs=CLOSE)
     assert (rows["launch_rank"] == rows["score"].rank(method="first", ascending=False)).all()
-    pulls = np.abs(plain_models.standardised(recent, table, features) * plain_models.optimal_weights(table, features)[1:])
+    coefficients = plain_models.optimal_weights(table, features)[1:]
+    pulls = np.abs(plain_models.standardised(recent, table, features) * coefficients)
     named = pulls[np.arange(len(rows)), [features.index(name) for name in rows["top_feature"]]]
     assert named == pytest.approx(pulls.max(axis=1), rel=0.02)
 
@@ -141,7 +143,8 @@ def test_ablation_grid_shows_that_signals_combine(spark, folder, table):
     assert grid["test_products"].nunique() == grid["base_rate"].nunique() == 1
     assert grid["lift_at_50"].to_numpy() == pytest.approx(grid["precision_at_50"] / grid["base_rate"])
     logistic = grid.loc["logistic", "roc_auc"]
-    assert logistic["multimodal"] > max(logistic["time"], plain_models.roc_auc(table["success_label"], table["avg_rating_28d"]))
+    by_rating = plain_models.roc_auc(table["success_label"], table["avg_rating_28d"])
+    assert logistic["multimodal"] > max(logistic["time"], by_rating)
 
 
 def test_trust_ablation_compares_four_sets(spark, folder):
@@ -171,9 +174,11 @@ def test_page_signal_lift_matches_the_optimum(spark, folder, table):
 
     rows = modelling.metadata_lift_ablation(spark, folder).toPandas().set_index("feature_set")
     for name, extra in (("baseline", []), ("with_metadata", added.columns)):
-        scores, labels = plain_models.optimal_scores(test, training, [*feature_sets.NO_HELPFUL, *extra]), test["success_label"]
-        expected = [len(training), len(test), plain_models.average_precision(labels, scores), plain_models.roc_auc(labels, scores)]
-        assert rows.loc[name, ["train_products", "test_products", "pr_auc", "roc_auc"]].tolist() == pytest.approx(expected, abs=0.005)
+        scores = plain_models.optimal_scores(test, training, [*feature_sets.NO_HELPFUL, *extra])
+        labels = test["success_label"]
+        areas = [plain_models.average_precision(labels, scores), plain_models.roc_auc(labels, scores)]
+        found = rows.loc[name, ["train_products", "test_products", "pr_auc", "roc_auc"]]
+        assert found.tolist() == pytest.approx([len(training), len(test), *areas], abs=0.005)
 
 
 def test_clusters_are_settled_and_repeatable(spark, folder, table):

@@ -52,7 +52,8 @@ def test_feature_sets_have_their_sizes_and_hold_no_outcome():
 def test_scales_describe_each_subset_after_filling(spark, either_route):
     table = made_up_products(101)
     subsets = [F.lit(True), F.col("success_label") == 1]
-    for rows, scales in zip([table, table.query("success_label == 1")], fit_scales(to_spark(spark, table), INPUTS, subsets)):
+    fitted = fit_scales(to_spark(spark, table), INPUTS, subsets)
+    for rows, scales in zip([table, table.query("success_label == 1")], fitted):
         filled = rows["gappy"].fillna(rows["gappy"].median())
         gappy = scales["gappy"]
         assert (gappy.median, gappy.mean, gappy.deviation) == pytest.approx(
@@ -71,7 +72,9 @@ def test_logistic_model_reaches_the_optimum(spark, count, separable):
     assert scores.to_numpy() == pytest.approx(plain_models.optimal_scores(table, table, INPUTS), abs=0.003)
 
 
-@pytest.mark.parametrize(("rows", "expected"), [("success_label = 1", 1.0), ("success_label = 0", 0.0), ("false", None)])
+@pytest.mark.parametrize(
+    ("rows", "expected"), [("success_label = 1", 1.0), ("success_label = 0", 0.0), ("false", None)]
+)
 def test_models_fall_back_when_training_lacks_a_class(spark, rows, expected):
     products = to_spark(spark, made_up_products(20))
     logistic = train_logistic(products.where(rows), INPUTS)
@@ -99,7 +102,8 @@ def test_shapley_contributions_add_up_to_the_log_odds(boosted):
     products, model = boosted
     rows = attribution.shapley_contributions(model, products).toPandas()
     totals = rows.groupby("parent_asin").agg({"contribution": "sum", "base_value": "first", "score": "first"})
-    assert plain_models.sigmoid(totals["contribution"] + totals["base_value"]).to_numpy() == pytest.approx(totals["score"])
+    log_odds = totals["contribution"] + totals["base_value"]
+    assert plain_models.sigmoid(log_odds).to_numpy() == pytest.approx(totals["score"])
     assert not rows.query("feature in ('constant', 'empty')")["contribution"].any()
 
 

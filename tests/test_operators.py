@@ -78,13 +78,15 @@ def test_lookup_is_broadcast_only_under_the_sessions_limit(spark):
 def test_describe_is_exact_per_group(spark, either_route):
     chance = np.random.default_rng(1)
     groups = {"spread": chance.normal(size=501), "tied": chance.integers(0, 3, 400), None: 1e6 + chance.random(50)}
-    rows = [(name, float(value)) for name, values in groups.items() for value in values] + [("tied", None), ("void", None)]
+    rows = [(name, float(value)) for name, values in groups.items() for value in values]
+    rows += [("tied", None), ("void", None)]
     fractions = {f"q{number}": fraction for number, fraction in enumerate([0.0, 0.05, 0.38, 0.5, 0.999, 1.0])}
     summary = ordering.describe(spark.createDataFrame(rows, "name string, x double"), "x", fractions, ["name"])
     found = {row.name: row for row in summary.collect()}
     for name, values in groups.items():
         expected = [len(values), values.mean(), values.std(ddof=1), *np.quantile(values, list(fractions.values()))]
-        assert [found[name][column] for column in ("filled", "mean", "std", *fractions)] == pytest.approx(expected, rel=1e-9)
+        figures = [found[name][column] for column in ("filled", "mean", "std", *fractions)]
+        assert figures == pytest.approx(expected, rel=1e-9)
     assert (found["void"].rows, found["void"].filled, found["void"].std, found["void"].q3) == (1, 0, None, None)
 
 
@@ -134,7 +136,8 @@ def test_splits_are_stratified_repeatable_and_differ_by_seed(spark, either_route
     rows = split.collect()
     classes, parts = Counter(row.success_label for row in rows), Counter((row.success_label, row.split) for row in rows)
     for label, size in classes.items():
-        assert all(abs(parts[label, part] - size * share / 100) < 1 for part, share in sampling.TRAIN_VALIDATION_TEST.items())
+        for part, share in sampling.TRAIN_VALIDATION_TEST.items():
+            assert abs(parts[label, part] - size * share / 100) < 1
     assert_same_rows(sampling.with_split(products.repartition(5), sampling.TRAIN_VALIDATION_TEST), split)
     if count > 100:
         assert set(sampling.with_split(products, sampling.TRAIN_VALIDATION_TEST, seed=1).collect()) != set(rows)

@@ -9,12 +9,10 @@ from launchlens.functions import tone
 from launchlens.operators.sentiment import SentimentScorer
 from launchlens.plans import sentiment
 from launchlens.sources.tables import load_lexicon, load_reviews
-from tests.support import LEXICON, assert_same_rows, review, write_tables
+from tests.support import LEXICON, assert_same_rows, review, word, write_tables
 
 _MORE_VALENCES = {":)": 2.0, ":-(": -1.5, "no": -1.2, "kind": 2.4, "bomb": -2.2, "die": -2.9, "doubt": -1.5}
-WORDS = pa.array(
-    [*LEXICON, *({"token": token, "valence": value, "boost": 0.0, "negates": False} for token, value in _MORE_VALENCES.items())]
-)
+WORDS = pa.array([*LEXICON, *(word(token, valence=value) for token, value in _MORE_VALENCES.items())])
 
 SHARED_SUMS = {
     None: 0,

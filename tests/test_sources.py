@@ -37,8 +37,9 @@ def test_plain_and_gzipped_downloads_are_ingested_once(spark, folders):
     (raw / "Unfinished.jsonl.tmp").write_text(json_lines(soap))
 
     assert ingest.ingest_dumps(spark, str(raw), out, REVIEW_DUMPS) == ["Soap.jsonl", "Wax.jsonl"]
-    assert_same_rows(ingest.raw_table(spark, out, REVIEW_DUMPS).select(*schemas.REVIEWS.names), frame_of(spark, [soap, soap, wax]))
-    assert sorted(ingest.rejected_lines(spark, out, REVIEW_DUMPS).collect()) == [("Soap.jsonl", ""), ("Soap.jsonl", "{cut")]
+    reviews, rejected = (read(spark, out, REVIEW_DUMPS) for read in (ingest.raw_table, ingest.rejected_lines))
+    assert_same_rows(reviews.select(*schemas.REVIEWS.names), frame_of(spark, [soap, soap, wax]))
+    assert sorted(rejected.collect()) == [("Soap.jsonl", ""), ("Soap.jsonl", "{cut")]
 
 
 def test_rerun_after_a_stop_skips_finished_files_and_doubles_nothing(spark, folders, monkeypatch):
@@ -56,14 +57,16 @@ def test_rerun_after_a_stop_skips_finished_files_and_doubles_nothing(spark, fold
 
     assert ingest.ingest_dumps(spark, str(raw), out, REVIEW_DUMPS) == ["Second.jsonl"]
     assert ingest.ingest_dumps(spark, str(raw), out, REVIEW_DUMPS) == []
-    assert sorted(row.parent_asin for row in ingest.raw_table(spark, out, REVIEW_DUMPS).collect()) == ["first", "second"]
+    reviews = ingest.raw_table(spark, out, REVIEW_DUMPS).collect()
+    assert sorted(row.parent_asin for row in reviews) == ["first", "second"]
     assert ingest.rejected_lines(spark, out, REVIEW_DUMPS).count() == 1
 
 
 def test_pages_keep_their_nested_fields_and_lose_only_mistyped_ones(spark, folders):
     raw, out = folders
     line = """{"parent_asin": "a", "store": "x", "store": "y", "price": "from 8.49", "features": ["soft", 3, null],
-        "videos": [{"title": "how to", "url": 5}, "clip"], "details": {"Brand": "A", "brand": "b", "Rank": {"Hair": 2}}}"""
+        "videos": [{"title": "how to", "url": 5}, "clip"],
+        "details": {"Brand": "A", "brand": "b", "Rank": {"Hair": 2}}}"""
     (raw / "meta_Soap.jsonl").write_text(json_lines(line.replace("\n", "")))
     ingest.ingest_dumps(spark, str(raw), out, PAGE_DUMPS)
     [page] = ingest.raw_table(spark, out, PAGE_DUMPS).collect()
@@ -75,15 +78,16 @@ def test_pages_keep_their_nested_fields_and_lose_only_mistyped_ones(spark, folde
 @pytest.mark.parametrize("table", ["reviews", "product_meta"])
 def test_csv_round_trip_is_exact(spark, odd_folder, tmp_path, table):
     rows = spark.read.parquet(f"{odd_folder}/{table}.parquet")
-    csv_files.write_csv(rows, str(tmp_path / "csv"))
-    assert_same_rows(csv_files.read_csv(spark, str(tmp_path / "csv"), rows.schema), rows)
+    csv_files.write_csv(rows, str(tmp_path), "csv")
+    assert_same_rows(csv_files.read_csv(spark, str(tmp_path), "csv", rows.schema), rows)
 
 
 def test_csv_keeps_awkward_texts(spark, tmp_path):
-    texts = [None, "", " ", '"', '""', "\\", '\\"', ",", "\r", "\n", "a\r\nb", " x ", "#", "N/A", "null", "\x00", "x" * 50_000]
+    texts = [None, "", " ", '"', '""', "\\", '\\"', ",", "\r", "\n", "a\r\nb", " x "]
+    texts += ["#", "N/A", "null", "\x00", "x" * 50_000]
     rows = frame_of(spark, [review("0012", title=text, text=text, images=[PHOTO]) for text in texts])
-    csv_files.write_csv(rows, str(tmp_path / "csv"))
-    assert_same_rows(csv_files.read_csv(spark, str(tmp_path / "csv"), rows.schema), rows)
+    csv_files.write_csv(rows, str(tmp_path), "csv")
+    assert_same_rows(csv_files.read_csv(spark, str(tmp_path), "csv", rows.schema), rows)
 
 
 def test_drifted_files_are_read_as_one_table(spark, tmp_path):
@@ -96,7 +100,11 @@ def test_drifted_files_are_read_as_one_table(spark, tmp_path):
     for name, (_, columns) in sets.items():
         pq.write_table(pa.table({"parent_asin": [name], **columns}), tmp_path / name)
     merged = read_review_files(spark, {str(tmp_path / name): unit for name, (unit, _) in sets.items()})
-    assert sorted(merged.collect()) == [("nanos", 1588687728923, "u"), ("narrow", 1588687728000, None), ("typed", 1588687728923, None)]
+    assert sorted(merged.collect()) == [
+        ("nanos", 1588687728923, "u"),
+        ("narrow", 1588687728000, None),
+        ("typed", 1588687728923, None),
+    ]
 
 
 def test_unreadable_inputs_are_named(spark, tmp_path):

@@ -3,6 +3,7 @@
 import datetime as dt
 import math
 from collections import defaultdict
+from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
@@ -59,14 +60,16 @@ def run_with_a_crash(spark, odd_folder, inbox, monkeypatch):
 
 @pytest.fixture(scope="module")
 def saved_model(spark, odd_folder, tmp_path_factory):
-    model, path = train_logistic(inputs.training_table(spark, odd_folder), NO_HELPFUL), str(tmp_path_factory.mktemp("model"))
+    model = train_logistic(inputs.training_table(spark, odd_folder), NO_HELPFUL)
+    path = str(tmp_path_factory.mktemp("model"))
     model.save(spark, path)
     return model, path
 
 
 def test_launch_index(spark, odd_folder, out, run_with_a_crash):
     run_with_a_crash("reviews", schemas.REVIEWS, lambda stream: launch_index.start_launch_index(stream, out))
-    expected = timeline.product_launches(load_reviews(spark, odd_folder)).selectExpr("*", "reviews_28d >= 3 AS eligible")
+    launches = timeline.product_launches(load_reviews(spark, odd_folder))
+    expected = launches.selectExpr("*", "reviews_28d >= 3 AS eligible")
     assert_same_rows(launch_index.read_launch_index(spark, out), expected.select(*launch_index.COLUMNS))
 
 
@@ -87,12 +90,14 @@ def test_rolling_features(spark, odd_folder, out, run_with_a_crash):
     for row in rows:
         ratings = windows[row.parent_asin, row.window_start]
         rated = [rating for rating in ratings if rating is not None]
-        assert (row.review_count, row.avg_rating) == pytest.approx((len(ratings), sum(rated) / len(rated) if rated else None))
+        mean = sum(rated) / len(rated) if rated else None
+        assert (row.review_count, row.avg_rating) == pytest.approx((len(ratings), mean))
 
 
 def test_live_sentiment(spark, odd_folder, out, run_with_a_crash, either_route):
     pages, scorer = load_pages(spark, odd_folder), inputs.scorer(spark, odd_folder)
-    run_with_a_crash("review_feed", schemas.FEED, lambda stream: live_sentiment.start_live_sentiment(stream, pages, scorer, out))
+    start = partial(live_sentiment.start_live_sentiment, pages=pages, scorer=scorer, out_dir=out)
+    run_with_a_crash("review_feed", schemas.FEED, start)
     found = live_sentiment.read_live_sentiment(spark, out).drop("contradicts_rating")
     expected = scorer.score_reviews(load_feed(spark, odd_folder)).join(pages, "parent_asin", "left")
     assert_same_rows(found, expected.select(*found.columns))
@@ -101,7 +106,9 @@ def test_live_sentiment(spark, odd_folder, out, run_with_a_crash, either_route):
 def test_success_scores(spark, odd_folder, out, run_with_a_crash, saved_model):
     (model, model_path), known, scorer = saved_model, load_reviews(spark, odd_folder), inputs.scorer(spark, odd_folder)
     run_with_a_crash(
-        "review_feed", schemas.FEED, lambda stream: success_scoring.start_success_scoring(stream, known, scorer, model_path, out)
+        "review_feed",
+        schemas.FEED,
+        lambda stream: success_scoring.start_success_scoring(stream, known, scorer, model_path, out),
     )
     reviews = latest_per_key(load_feed(spark, odd_folder), REVIEW_KEY, "delivery_id").join(known, "parent_asin", "anti")
     launches = timeline.product_launches(reviews).where("reviews_28d >= 3").select("parent_asin", "launch_date")
@@ -120,7 +127,8 @@ def test_a_score_is_withdrawn_when_its_product_stops_being_eligible(spark, odd_f
         success_scoring.start_success_scoring(stream, known, scorer, saved_model[1], out).awaitTermination()
         return dict(success_scoring.read_success_scores(spark, out).select("parent_asin", "reviews_28d").collect())
 
-    assert deliver(dict(enumerate((review(name, day) for name in "abc" for day in range(3)), 10))) == dict.fromkeys("abc", 3)
+    launches = [review(name, day) for name in "abc" for day in range(3)]
+    assert deliver(dict(enumerate(launches, 10))) == dict.fromkeys("abc", 3)
     # A much older review moves a's launch, one of b's reviews moves to c, and a stale delivery is ignored.
     changes = {20: review("a", -100), 21: review("c", 2, asin="b"), 1: review("z", 0, asin="c")}
     assert deliver(changes) == {"c": 4}

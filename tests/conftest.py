@@ -38,9 +38,22 @@ def either_route(request, spark) -> Iterator[None]:
         yield
 
 
-@pytest.fixture(params=["sample", "odd", "empty"])
-def any_folder(request, spark, odd_folder, empty_folder) -> Iterator[str]:
-    """Ordinary data, edge cases and no data. The edge cases take the large-data routes, far from UTC."""
-    awkward = {**LARGE_DATA_ROUTES, "spark.sql.session.timeZone": "Pacific/Auckland"}
-    with session_settings(spark, awkward if request.param == "odd" else {}):
-        yield {"sample": data_folder("sf0.01"), "odd": odd_folder, "empty": empty_folder}[request.param]
+@pytest.fixture(scope="module", params=["sample", "odd", "empty"])
+def data_case(request, odd_folder, empty_folder) -> tuple[str, dict[str, str]]:
+    """A folder and settings for ordinary data, edge cases and no data.
+
+    The edge cases take the large-data routes, far from UTC.
+    """
+    return {
+        "sample": (data_folder("sf0.01"), {}),
+        "odd": (odd_folder, {**LARGE_DATA_ROUTES, "spark.sql.session.timeZone": "Pacific/Auckland"}),
+        "empty": (empty_folder, {}),
+    }[request.param]
+
+
+@pytest.fixture
+def any_folder(spark, data_case) -> Iterator[str]:
+    """The folder of each ``data_case``, with its settings in force."""
+    folder, settings = data_case
+    with session_settings(spark, settings):
+        yield folder

@@ -4,6 +4,7 @@ import datetime as dt
 import math
 import os
 from collections.abc import Iterable, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import duckdb
@@ -13,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from launchlens.plans.directory import all_queries
+from launchlens.runtime import CONCURRENT_JOBS
 from launchlens.sources import schemas
 
 TABLES = {
@@ -83,6 +86,16 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
+def run_queries(spark: SparkSession, names: Iterable[str], data_dir: str) -> dict[str, Future[pa.Table]]:
+    """The outcome of each ready-made query. One small query leaves most cores idle, so they run side by side."""
+
+    def run(name: str) -> pa.Table:
+        return all_queries()[name](spark, data_dir).toArrow()
+
+    with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
+        return {name: pool.submit(run, name) for name in names}
+
+
 def _plain(value):
     """A value in a form that compares across engines: times as naive UTC, nested values as tuples."""
     if isinstance(value, dt.datetime) and value.tzinfo:

@@ -1,6 +1,7 @@
 """The modelling queries, against NumPy on the model table that DuckDB computes, and on held-out accuracy."""
 
 import logging
+from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
@@ -11,10 +12,11 @@ from launchlens.operators.launch_features import FEATURES
 from launchlens.plans import catalog_sql, curation_sql, launch_features_sql, modelling
 from launchlens.plans.directory import all_queries
 from tests import plain_models
-from tests.support import data_folder, review, run_sql, write_tables
+from tests.support import data_folder, review, run_queries, run_sql, write_tables
 
 # How far a score may be from the optimum's.
 CLOSE = 0.003
+_MODELLING = [name for name, query in all_queries().items() if query.__module__ == modelling.__name__]
 
 
 @pytest.fixture(scope="module")
@@ -32,9 +34,16 @@ def table(folder) -> pd.DataFrame:
     return by_product(launch_features_sql.BUILD_MODEL_TABLE, folder).join(years)
 
 
-def aligned(result, table: pd.DataFrame) -> pd.DataFrame:
+@pytest.fixture(scope="module")
+def result(spark, folder) -> Callable[[str], pd.DataFrame]:
+    """A function giving a query's rows. The baseline model runs in its own test, which also reads its log."""
+    outcomes = run_queries(spark, [name for name in _MODELLING if name != "train_success_model"], folder)
+    return lambda name: outcomes[name].result().to_pandas()
+
+
+def aligned(result: pd.DataFrame, table: pd.DataFrame) -> pd.DataFrame:
     """The result in the model table's order, once it is known to have the same products and labels."""
-    rows = result.toPandas().set_index("parent_asin").sort_index()
+    rows = result.set_index("parent_asin").sort_index()
     assert rows["success_label"].equals(table["success_label"])
     return rows
 
@@ -55,7 +64,7 @@ def assert_rivals_the_rating(rows: pd.DataFrame, table: pd.DataFrame) -> None:
 
 def test_baseline_model_is_optimal_on_its_training_rows(spark, folder, table, caplog):
     with caplog.at_level(logging.INFO, "launchlens"):
-        rows = aligned(modelling.train_success_model(spark, folder), table)
+        rows = aligned(modelling.train_success_model(spark, folder).toPandas(), table)
     assert_stratified(rows, {"train": 0.75, "test": 0.25})
     optimum = plain_models.optimal_scores(table, table[rows["split"] == "train"], FEATURES)
     assert rows["score"].to_numpy() == pytest.approx(optimum, abs=CLOSE)
@@ -63,15 +72,15 @@ def test_baseline_model_is_optimal_on_its_training_rows(spark, folder, table, ca
     assert all(figure in caplog.text for figure in ("success_rate=", "roc_auc=", "f1=", "k=500"))
 
 
-def test_backtest_learns_from_earlier_launches_only(spark, folder, table):
-    rows = aligned(modelling.cohort_backtest(spark, folder), table)
+def test_backtest_learns_from_earlier_launches_only(table, result):
+    rows = aligned(result("cohort_backtest"), table)
     assert ((rows["split"] == "train") == (table["launch_year"] <= 2020)).all()
     optimum = plain_models.optimal_scores(table, table.query("launch_year <= 2020"), feature_sets.NO_HELPFUL)
     assert rows["score"].to_numpy() == pytest.approx(optimum, abs=CLOSE)
 
 
-def test_text_scores_come_from_the_other_folds(spark, folder, table):
-    rows = aligned(modelling.out_of_fold_text_scores(spark, folder), table)
+def test_text_scores_come_from_the_other_folds(table, result):
+    rows = aligned(result("out_of_fold_text_scores"), table)
     assert_stratified(rows, {"train": 0.75, "test": 0.25})
     training = rows["split"] == "train"
     assert (rows["fold"].notna() == training).all()
@@ -81,32 +90,32 @@ def test_text_scores_come_from_the_other_folds(spark, folder, table):
         assert rows["p_text"][held_out].to_numpy() == pytest.approx(optimum, abs=CLOSE)
 
 
-def test_boosted_model_beats_the_rating_on_held_out_products(spark, folder, table):
-    rows = aligned(modelling.boosted_success_scores(spark, folder), table)
+def test_boosted_model_beats_the_rating_on_held_out_products(table, result):
+    rows = aligned(result("boosted_success_scores"), table)
     assert_stratified(rows, {"train": 0.6, "validation": 0.2, "test": 0.2})
     assert_rivals_the_rating(rows, table)
 
 
-def test_stacked_model_beats_the_rating_and_is_explained_in_full(spark, folder, table):
-    rows = aligned(modelling.stacked_success_model(spark, folder), table)
+def test_stacked_model_beats_the_rating_and_is_explained_in_full(table, result):
+    rows = aligned(result("stacked_success_model"), table)
     assert_rivals_the_rating(rows, table)
 
-    explained = modelling.explain_stacked_model(spark, folder).toPandas()
+    explained = result("explain_stacked_model")
     log_odds = explained.groupby("parent_asin")["contribution"].sum() + explained["base_value"][0]
     assert plain_models.sigmoid(log_odds).to_numpy() == pytest.approx(rows.query("split == 'test'")["score"])
     weights = explained["contribution"].abs().groupby(explained["importance_rank"]).mean()
     assert list(weights.index) == list(range(1, 27)) and weights.is_monotonic_decreasing
 
 
-def test_dependence_bins_are_ordered_and_show_that_better_tone_helps(spark, folder):
-    bins = modelling.stacked_model_dependence(spark, folder).toPandas().sort_values(["feature", "bin"])
+def test_dependence_bins_are_ordered_and_show_that_better_tone_helps(result):
+    bins = result("stacked_model_dependence").sort_values(["feature", "bin"])
     assert not (bins["value_low"] <= bins.groupby("feature")["value_high"].shift()).any()
     tone = bins.query("feature == 'p_text'")["mean_contribution"]
     assert len(tone) == 10 and tone.iloc[0] < 0 < tone.iloc[-1]
 
 
-def test_linear_contributions_are_coefficient_times_standardised_value(spark, folder, table):
-    rows = modelling.linear_score_contributions(spark, folder).toPandas()
+def test_linear_contributions_are_coefficient_times_standardised_value(table, result):
+    rows = result("linear_score_contributions")
     features = list(feature_sets.NO_HELPFUL)
     wide = rows.pivot(index="parent_asin", columns="feature")
     contributions, scores = wide["contribution"][features], wide["score"].iloc[:, 0].to_numpy()
@@ -116,8 +125,8 @@ def test_linear_contributions_are_coefficient_times_standardised_value(spark, fo
     assert scores == pytest.approx(plain_models.optimal_scores(table, table, features), abs=CLOSE)
 
 
-def test_recent_launches_are_ranked_by_the_model_of_all_kept_products(spark, folder, table):
-    rows = modelling.rank_recent_launches(spark, folder).toPandas().set_index("parent_asin").sort_index()
+def test_recent_launches_are_ranked_by_the_model_of_all_kept_products(folder, table, result):
+    rows = result("rank_recent_launches").set_index("parent_asin").sort_index()
     young = launch_features_sql.BUILD_MODEL_TABLE.replace("WHERE keep_product", "WHERE eligible AND NOT observable_55d")
     recent, features = by_product(young, folder), feature_sets.NO_HELPFUL
     assert len(rows) and rows["reviews_28d"].equals(recent["reviews_28d"])
@@ -129,16 +138,16 @@ def test_recent_launches_are_ranked_by_the_model_of_all_kept_products(spark, fol
     assert named == pytest.approx(pulls.max(axis=1), rel=0.02)
 
 
-def test_importance_ranks_all_features(spark, folder):
-    rows = modelling.feature_importance_ranking(spark, folder).toPandas()
+def test_importance_ranks_all_features(result):
+    rows = result("feature_importance_ranking")
     in_order = rows.sort_values(["importance", "feature"], ascending=[False, True])
     assert set(rows["feature"]) == set(FEATURES) and in_order["importance_rank"].tolist() == list(range(1, 38))
     assert in_order["importance"].iloc[0] > 0.01
     assert rows.set_index("feature").loc["rating_trend_enough_reviews", "importance"] == 0
 
 
-def test_ablation_grid_shows_that_signals_combine(spark, folder, table):
-    grid = modelling.feature_ablation_grid(spark, folder).toPandas().set_index(["model", "feature_set"])
+def test_ablation_grid_shows_that_signals_combine(table, result):
+    grid = result("feature_ablation_grid").set_index(["model", "feature_set"])
     assert len(grid) == 15 and grid.notna().all().all()
     assert grid["test_products"].nunique() == grid["base_rate"].nunique() == 1
     assert grid["lift_at_50"].to_numpy() == pytest.approx(grid["precision_at_50"] / grid["base_rate"])
@@ -147,14 +156,14 @@ def test_ablation_grid_shows_that_signals_combine(spark, folder, table):
     assert logistic["multimodal"] > max(logistic["time"], by_rating)
 
 
-def test_trust_ablation_compares_four_sets(spark, folder):
-    rows = modelling.trust_signal_ablation(spark, folder).toPandas().set_index("feature_set")
+def test_trust_ablation_compares_four_sets(result):
+    rows = result("trust_signal_ablation").set_index("feature_set")
     assert rows["n_features"].to_dict() == {"multimodal": 37, "no_helpful": 34, "no_verified": 36, "no_trust": 33}
     assert (rows["roc_auc"] > 0.75).all()
 
 
-def test_seeds_give_different_but_equally_good_results(spark, folder, table):
-    rows = modelling.seed_robustness(spark, folder).toPandas()
+def test_seeds_give_different_but_equally_good_results(table, result):
+    rows = result("seed_robustness")
     values = np.stack(rows["seed_values"])
     assert values.shape == (39, 5)
     assert rows["mean_value"].to_numpy() == pytest.approx(values.mean(axis=1))
@@ -164,7 +173,7 @@ def test_seeds_give_different_but_equally_good_results(spark, folder, table):
     assert (areas["mean_value"] > plain_models.roc_auc(table["success_label"], table["avg_rating_28d"])).all()
 
 
-def test_page_signal_lift_matches_the_optimum(spark, folder, table):
+def test_page_signal_lift_matches_the_optimum(folder, table, result):
     signals = ["price_available", "has_features", "has_description", "feature_count", "description_chars"]
     stores = by_product(catalog_sql.META_ONE_HOT_ENCODING, folder)["store_flags"]
     added = by_product(catalog_sql.META_COMPLETENESS_SIGNALS, folder)[signals].astype(float)
@@ -172,7 +181,7 @@ def test_page_signal_lift_matches_the_optimum(spark, folder, table):
     wide = table.join(added.reindex(table.index, fill_value=0))
     training, test = wide.query("launch_year <= 2020"), wide.query("launch_year > 2020")
 
-    rows = modelling.metadata_lift_ablation(spark, folder).toPandas().set_index("feature_set")
+    rows = result("metadata_lift_ablation").set_index("feature_set")
     for name, extra in (("baseline", []), ("with_metadata", added.columns)):
         scores = plain_models.optimal_scores(test, training, [*feature_sets.NO_HELPFUL, *extra])
         labels = test["success_label"]
@@ -181,8 +190,8 @@ def test_page_signal_lift_matches_the_optimum(spark, folder, table):
         assert found.tolist() == pytest.approx([len(training), len(test), *areas], abs=0.005)
 
 
-def test_clusters_are_settled_and_repeatable(spark, folder, table):
-    rows = aligned(modelling.product_clusters(spark, folder), table)
+def test_clusters_are_settled_and_repeatable(spark, folder, table, result):
+    rows = aligned(result("product_clusters"), table)
     points = plain_models.standardised(table, table, FEATURES)
     centres = np.stack([points[rows["cluster"] == cluster].mean(axis=0) for cluster in range(5)])
     nearest = np.linalg.norm(points[:, None] - centres, axis=2).argmin(axis=1)
@@ -190,7 +199,7 @@ def test_clusters_are_settled_and_repeatable(spark, folder, table):
     labels = rows.groupby("cluster")["success_label"]
     assert (rows["cluster_size"] == labels.transform("size")).all()
     assert rows["cluster_success_rate"].to_numpy() == pytest.approx(labels.transform("mean"))
-    assert aligned(modelling.product_clusters(spark, folder), table)["cluster"].equals(rows["cluster"])
+    assert aligned(modelling.product_clusters(spark, folder).toPandas(), table)["cluster"].equals(rows["cluster"])
 
 
 _ROWS_WITHOUT_PRODUCTS = {
@@ -200,12 +209,16 @@ _ROWS_WITHOUT_PRODUCTS = {
     "seed_robustness": 39,
     "metadata_lift_ablation": 2,
 }
-_MODELLING = [name for name, query in all_queries().items() if query.__module__ == modelling.__name__]
+
+
+@pytest.fixture(scope="module")
+def without_products(spark, empty_folder):
+    return run_queries(spark, _MODELLING, empty_folder)
 
 
 @pytest.mark.parametrize("name", _MODELLING)
-def test_queries_keep_their_shape_without_products(spark, empty_folder, name):
-    assert len(getattr(modelling, name)(spark, empty_folder).collect()) == _ROWS_WITHOUT_PRODUCTS.get(name, 0)
+def test_queries_keep_their_shape_without_products(without_products, name):
+    assert len(without_products[name].result()) == _ROWS_WITHOUT_PRODUCTS.get(name, 0)
 
 
 @pytest.mark.parametrize("name", ["train_success_model", "boosted_success_scores", "stacked_success_model"])

@@ -2,24 +2,32 @@
 
 import importlib
 import importlib.util
+from concurrent.futures import Future
 
 import pytest
 
 from launchlens.plans.directory import all_queries
-from tests.support import assert_same_rows, run_sql
+from launchlens.runtime import session_settings
+from tests.support import assert_same_rows, run_queries, run_sql
 
+QUERIES = all_queries()
 
-def _cases() -> list:
-    cases = []
-    for name, query in all_queries().items():
-        module = f"{query.__module__}_sql"
-        sql = importlib.util.find_spec(module) and getattr(importlib.import_module(module), name.upper(), None)
-        if sql:
-            cases.append(pytest.param(query, sql, id=name))
-    return cases
 
+def _statement(name: str) -> str | None:
+    module = f"{QUERIES[name].__module__}_sql"
+    return importlib.util.find_spec(module) and getattr(importlib.import_module(module), name.upper(), None)
 
-@pytest.mark.parametrize(("query", "sql"), _cases())
-def test_query_matches_sql(spark, any_folder, query, sql):
-    expected = run_sql(sql, any_folder)
-    assert_same_rows(query(spark, any_folder), expected)
+
+@pytest.fixture(scope="module")
+def results(request, spark, data_case) -> dict[str, Future]:
+    """The outcomes of the queries whose tests are selected."""
+    folder, settings = data_case
+    selected = {item.callspec.params["name"] for item in request.session.items if item.module is request.module}
+    with session_settings(spark, settings):
+        return run_queries(spark, sorted(selected), folder)
+
+
+@pytest.mark.parametrize("name", list(filter(_statement, QUERIES)))
+def test_query_matches_sql(data_case, results, name):
+    folder, _ = data_case
+    assert_same_rows(results[name].result(), run_sql(_statement(name), folder))

@@ -37,6 +37,8 @@ IDIOMS = {
     "yeah right": -2.0,
 }
 HEDGES = ("just enough", "kind of", "sort of")
+# Valences of the commonest emoticons, for word lists that lack them.
+EMOTICONS = {":)": 2.0, ":-)": 1.3, ":d": 2.3, ";)": 0.9, "<3": 1.9, ":(": -1.9, ":-(": -1.5, ":/": -1.4, ":'(": -2.2}
 
 # Unicode's white space, apart from the plain space.
 _OTHER_SPACES = r"[\t-\r\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
@@ -165,9 +167,13 @@ def core_rules(texts: pa.Array, lexicon: pa.StructArray) -> pa.Array:
 def full_rules(texts: pa.Array, lexicon: pa.StructArray) -> pa.Array:
     """Score with the core rules plus emoticons, capitals, special negations, idioms and question marks."""
     tokens = Tokens(texts)
+    emoticons = pa.array([{"token": token, "valence": valence} for token, valence in EMOTICONS.items()], lexicon.type)
+    lexicon = pa.concat_arrays([lexicon, emoticons])
     # An emoticon is a token that the word list knows with its punctuation.
     listed = pc.is_in(tokens.unstripped, value_set=lexicon.field("token").cast(tokens.words.type))
     found = Matches(tokens, pc.if_else(listed, tokens.unstripped, tokens.words), lexicon)
+    # Every contraction with n't negates, listed or not.
+    found.negates[:-1] |= pc.match_substring(found.words, "n't").to_numpy(zero_copy_only=False)
     at, phrase_at = found.at, found.phrase_at
 
     # Capitals stress a word only in a text that isn't all capitals.

@@ -15,10 +15,10 @@ Measure = Callable[[DataFrame], DataFrame]
 
 # A key is hot if it holds at least one in this many rows, so there can't be more hot keys than this.
 MAX_HOT_KEYS = 100_000
-# A hot key is spread over one task for every so many rows.
-SLICE_ROWS = 200_000
-# Key sizes are estimated from about this many rows per slice. They steer the plan, not the result.
-_PROBES_PER_SLICE = 2_000
+# A hot key is cut into slices small enough that an average task could take this many.
+SLICES_PER_TASK = 8
+# Key sizes are estimated from this share of the rows. They steer the plan, not the result.
+_PROBED_SHARE = 0.01
 _BYTES_PER_FIELD = 16
 
 
@@ -57,15 +57,14 @@ class Lookup:
     meet a copy of the key's row.
     """
 
-    def __init__(self, table: DataFrame, keys: str | Sequence[str], slice_rows: int = SLICE_ROWS):
+    def __init__(self, table: DataFrame, keys: str | Sequence[str]):
         self.table = checkpoint(table)
         self.keys = [keys] if isinstance(keys, str) else list(keys)
-        self.slice_rows = slice_rows
         size, limit = measured_bytes(self.table), broadcast_limit(table.sparkSession)
         self.fits_broadcast = size <= limit
+        self._tasks = int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         # If each task's share of the table is that small, it is hashed and the other side needn't be sorted.
-        tasks = int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        self._shuffled_join = "shuffle_hash" if size <= limit * tasks else "merge"
+        self._shuffled_join = "shuffle_hash" if size <= limit * self._tasks else "merge"
 
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Join with ``rows`` on the left; ``how`` is inner, left, semi or anti."""
@@ -99,17 +98,18 @@ class Lookup:
 
     def _hot_keys(self, rows: DataFrame) -> DataFrame:
         """The hot keys, at most ``MAX_HOT_KEYS``, each with its number of ``_slices``."""
-        fraction = min(1.0, _PROBES_PER_SLICE / self.slice_rows)
-        sizes = rows.select(*self.keys).sample(fraction, seed=0).groupBy(*self.keys).count()
-        hot = sizes.where(F.col("count") * MAX_HOT_KEYS >= sizes.agg(F.sum("count")).scalar())
-        slices = F.ceil(F.col("count") / (fraction * self.slice_rows)).cast("int")
-        return hot.select(*self.keys, slices.alias("_slices"))
+        sizes = rows.select(*self.keys).sample(_PROBED_SHARE, seed=0).groupBy(*self.keys).count()
+        shares = sizes.withColumn("share", F.col("count") / sizes.agg(F.sum("count")).scalar())
+        slices = F.ceil(F.col("share") * self._tasks * SLICES_PER_TASK).cast("int")
+        return shares.where(F.col("share") >= 1 / MAX_HOT_KEYS).select(*self.keys, slices.alias("_slices"))
 
     def _sliced_join(self, rows: DataFrame, hot: DataFrame, how: str) -> DataFrame:
         """Join by shuffle. ``rows`` carry the ``_slices`` of their key, which is null unless it is hot."""
         slices = F.coalesce("_slices", F.lit(1))
-        # The input partition is the same when a task is retried, and differs among exact copies of a row.
-        sliced = rows.withColumn("_slice", F.spark_partition_id() % slices)
+        # The time tells a key's reviews apart, and the input partition even exact copies. A retried task sees
+        # the same of both, which it wouldn't of a random number.
+        salt = F.hash(F.spark_partition_id(), *({"timestamp"} & set(rows.columns)))
+        sliced = rows.withColumn("_slice", F.pmod(salt, slices))
         every_slice = F.explode(F.sequence(F.lit(0), slices - 1))
         copies = self.table.join(F.broadcast(hot), self.keys, "left").withColumn("_slice", every_slice)
         joined = sliced.join(copies.drop("_slices").hint(self._shuffled_join), [*self.keys, "_slice"], how)

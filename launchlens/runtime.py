@@ -27,8 +27,8 @@ SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
 }
 CONCURRENT_JOBS = 8
-# A modest Parquet row group, which is the smallest piece of a file that a task can read.
-_ROW_GROUP_BYTES = 64 * 1024**2
+# A small Parquet row group, which is the least of a file that a task can read.
+_ROW_GROUP_BYTES = 32 * 1024**2
 _NEGLIGIBLE_BYTES = 1024**2
 
 

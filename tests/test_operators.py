@@ -27,12 +27,12 @@ def key_table(spark):
 
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
 def test_lookup_joins_like_a_plain_join(skewed, key_table, either_route, how):
-    assert_same_rows(Lookup(key_table, "key", slice_rows=500).join(skewed, how), skewed.join(key_table, "key", how))
+    assert_same_rows(Lookup(key_table, "key").join(skewed, how), skewed.join(key_table, "key", how))
 
 
 def test_lookup_spreads_a_hot_key_over_tasks(spark, skewed, key_table):
     with session_settings(spark, {**LARGE_DATA_ROUTES, "spark.sql.shuffle.partitions": "64"}):
-        joined = Lookup(key_table, "key", slice_rows=500).join(skewed, "left")
+        joined = Lookup(key_table, "key").join(skewed, "left")
         tasks = Counter(row[0] for row in joined.select(F.spark_partition_id()).collect())
     assert max(tasks.values()) < 3_000
 
@@ -42,7 +42,7 @@ def test_a_conditional_lookup_measures_and_joins_like_a_plain_join(skewed, key_t
         return rows.withColumn("doubled", F.col("payload") * 2)
 
     condition = F.expr("payload < note * 5000")
-    joined = Lookup(key_table, "key", slice_rows=500).join_where(skewed, condition, measure)
+    joined = Lookup(key_table, "key").join_where(skewed, condition, measure)
     expected = measure(skewed.join(key_table, "key").where(condition))
     assert_same_rows(joined.select(*expected.columns), expected)
 
@@ -53,7 +53,7 @@ def test_unwanted_rows_of_hot_keys_are_never_measured(spark, skewed, key_table,
 
     monkeypatch.setattr(joins, "MAX_HOT_KEYS", 4)
     with session_settings(spark, LARGE_DATA_ROUTES):
-        rows = Lookup(key_table, "key", slice_rows=500).join_where(skewed, F.col("note") > 1, measure).collect()
+        rows = Lookup(key_table, "key").join_where(skewed, F.col("note") > 1, measure).collect()
     assert Counter(row.key for row in rows) == {"2": 20}
 
 

@@ -6,6 +6,7 @@ import pyarrow as pa
 import pytest
 
 from launchlens.functions import tone
+from launchlens.functions.text import WHITE_SPACE
 from launchlens.operators.sentiment import SentimentScorer
 from launchlens.plans import sentiment
 from launchlens.sources.tables import load_lexicon, load_reviews
@@ -45,6 +46,8 @@ FULL_SUMS = {
     "good???": 1.9 + 0.54,
     "bad?????": -2.5 - 0.96,
     "arrived :) late :-(": 2.0 - 1.5,
+    "it came <3 then leaked :( :(": 1.9 - 2 * 1.9,
+    "can't love it": 3.2 * -0.74,
     "never so good": (1.9 + 0.293) * 1.25,
     "without doubt great": -1.5 * -0.74 + 3.1,
     "no": -1.2,
@@ -73,6 +76,15 @@ def test_empty_batches_and_word_lists(rules):
     assert rules(pa.array(["good!"], pa.large_string()), WORDS[:0]).to_pylist() == [0.0]
 
 
+def test_the_word_list_overrides_the_built_in_emoticons():
+    assert tone.full_rules(pa.array([":)"]), pa.array([word(":)", valence=-1.0)])).to_pylist() == [-0.25]
+
+
+def test_words_are_counted_between_all_of_unicodes_white_space_and_no_other_character():
+    texts = [None, "", *(f"{space}a{space}{space}é" for space in WHITE_SPACE), "a\x1cb\N{ZERO WIDTH SPACE}c"]
+    assert tone.word_counts(pa.array(["cut off", *texts])[1:]).to_pylist() == [0, 0, *[2] * len(WHITE_SPACE), 1]
+
+
 @pytest.mark.parametrize("full_rules", [False, True])
 def test_a_word_list_too_long_to_broadcast_gives_the_same_scores(spark, odd_folder, either_route, full_rules):
     reviews, lexicon = load_reviews(spark, odd_folder), load_lexicon(spark, odd_folder)

@@ -10,6 +10,7 @@ Ranges = Mapping[str, tuple[int, int | None]]
 
 
 def as_column(value: Column | str) -> Column:
+    """A Column as it is, or the column that a string names."""
     return F.col(value) if isinstance(value, str) else value
 
 
@@ -37,6 +38,7 @@ def percent(part: Column | str, whole: Column | str) -> Column:
 
 
 def ratio_or_zero(part: Column | str, whole: Column | str) -> Column:
+    """The ratio; 0 when the whole is 0 or either is null."""
     return F.coalesce(F.try_divide(part, whole), F.lit(0.0))
 
 

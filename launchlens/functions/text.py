@@ -26,6 +26,7 @@ def or_empty(text: Column | str) -> Column:
 
 
 def strip(text: Column | str) -> Column:
+    """The text without white space at either end; null is empty."""
     return F.btrim(or_empty(text), F.lit(WHITE_SPACE))
 
 
@@ -84,6 +85,7 @@ def only_says_stars(title: Column | str, stars: int) -> Column:
 
 
 def polarity(sentiment: Column | str) -> Column:
+    """A score as 'positive', 'negative' or, within ``POLARITY_CUT`` of zero, 'neutral'."""
     sentiment = as_column(sentiment)
     return (
         F.when(sentiment >= POLARITY_CUT, "positive")

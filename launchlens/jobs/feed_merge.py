@@ -36,6 +36,7 @@ def apply_deliveries(store: UpsertTable, deliveries: DataFrame) -> None:
 
 
 def index_store(spark: SparkSession, folder: str) -> UpsertTable:
+    """The stored product index, in which a product's newer row replaces its older one."""
     return UpsertTable(spark, folder, INDEX_SCHEMA, replace_by_key("parent_asin"))
 
 

@@ -19,7 +19,8 @@ _ATTEMPTS = 5
 def _assign(points: DataFrame, k: int, seed: int) -> DataFrame:
     """Label the points by k-means. A start that leaves a cluster empty is replaced by the next seed's."""
     for attempt in range(_ATTEMPTS):
-        estimator = KMeans(k=k, seed=seed + attempt, initSteps=2 + attempt, maxIter=300, tol=1e-3)
+        # The block solver, which Spark prefers for many features, fails if fewer than k points differ.
+        estimator = KMeans(k=k, seed=seed + attempt, initSteps=2 + attempt, maxIter=300, tol=1e-3, solver="row")
         model = estimator.setPredictionCol("cluster").fit(points)
         used = sum(size > 0 for size in model.summary.clusterSizes)
         if used == k or used == points.select("features").distinct().count():

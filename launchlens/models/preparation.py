@@ -71,6 +71,7 @@ def fit_scales(products: DataFrame, features: Sequence[str], subsets: Sequence[C
 
 
 def pick(scales: Mapping[str, Scale], features: Sequence[str]) -> tuple[Scale, ...]:
+    """The scales of these features, in their order."""
     return tuple(scales[feature] for feature in features)
 
 
@@ -79,6 +80,7 @@ def value_array(expressions: Sequence[str]) -> Column:
 
 
 def feature_vector(expressions: Sequence[str]) -> Column:
+    """The values of SQL expressions as the ``features`` column that Spark ML's estimators read."""
     return array_to_vector(value_array(expressions)).alias("features")
 
 
@@ -107,6 +109,7 @@ def with_cohort_split(products: DataFrame, last_training_year: int = LAST_TRAINI
 
 
 def in_split(name: str) -> Column:
+    """Whether a product belongs to this part of its split."""
     return F.col("split") == name
 
 

@@ -69,6 +69,8 @@ def with_average_ranks(frame: DataFrame, columns: Sequence[str], weight: str | N
     for column in columns:
         keyed = frame.withColumns({"_column": F.lit(column), "_value": F.col(column).cast("double")})
         frame = ranks.join(keyed, "left").select(*frame.columns, F.col("_rank").alias(f"{column}_rank"))
+        # A join by shuffle reads its input twice, and would otherwise repeat all the joins before it.
+        frame = frame if ranks.fits_broadcast else checkpoint(frame)
     return frame
 
 

@@ -148,3 +148,10 @@ def test_every_cluster_is_used_even_if_most_points_are_copies(spark, distinct, c
     grouped = cluster_products(spark.createDataFrame(table), ["signal"]).toPandas().merge(table, on="parent_asin")
     assert grouped["cluster"].nunique() == clusters
     assert (grouped.groupby("signal")["cluster"].nunique() == 1).all()
+
+
+def test_fewer_products_than_clusters_get_a_cluster_each(spark):
+    table = pd.DataFrame({"parent_asin": ["a", "b"], "success_label": [0, 1], **dict.fromkeys(FEATURES, [1.0, 2.0])})
+    rows = cluster_products(spark.createDataFrame(table)).collect()
+    assert {row.cluster for row in rows} == {0, 1}
+    assert all((row.cluster_size, row.cluster_success_rate) == (1, row.success_label) for row in rows)

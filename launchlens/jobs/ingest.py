@@ -70,6 +70,26 @@ def rejected_lines(spark: SparkSession, out_dir: str, kind: DumpKind) -> DataFra
     return _ingested(spark, out_dir, kind).where("NOT usable").select("file_name", "line")
 
 
+def flat_reviews(raw: DataFrame) -> DataFrame:
+    """The raw review table for tools that can't show lists: photos are replaced by their number."""
+    counted = raw.drop("file_name").withColumn("images", F.array_size("images"))
+    return counted.withColumnRenamed("images", "image_count")
+
+
+def flat_pages(raw: DataFrame) -> DataFrame:
+    """The raw page table for tools that can't show lists: nested fields are replaced by their sizes and the brand."""
+    plain = ["category", PRODUCT, "main_category", "title", "store", "average_rating", "rating_number", "price"]
+    nested = named(
+        feature_count="array_size(features)",
+        description_count="array_size(description)",
+        image_count="array_size(images)",
+        video_count="array_size(videos)",
+        detail_count="array_size(map_keys(details))",
+        brand="details['Brand']",
+    )
+    return raw.select(*plain, *nested)
+
+
 def paired_categories(spark: SparkSession, raw_dir: str) -> list[str]:
     """The categories for which the download folder has both a review file and a page file."""
     found = [set(map(kind.category_of, dumps.find_dumps(spark, raw_dir, kind))) for kind in KINDS]

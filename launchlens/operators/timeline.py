@@ -1,6 +1,6 @@
 """Anchor reviews at their product's launch, which is its first review.
 
-Per-product figures start from a roll-up by product and day. However many reviews a best-seller has, it is
+Window counts start from a roll-up by product and day. However many reviews a best-seller has, it is
 left with one row per day before its rows meet in one task.
 """
 
@@ -18,11 +18,10 @@ IS_OUTCOME = f"day_from_launch BETWEEN {EARLY_DAYS} AND {LAST_OUTCOME_DAY}"
 IN_EITHER_WINDOW = f"day_from_launch <= {LAST_OUTCOME_DAY}"
 
 
-def product_days(reviews: DataFrame, *more: Column) -> DataFrame:
-    """One row per product and ``epoch_day``, with its ``reviews``, ``first_millis`` and more aggregates."""
-    return reviews.groupBy(PRODUCT, epoch_day("timestamp").alias("epoch_day")).agg(
-        *named(reviews="count(*)", first_millis="min(timestamp)"), *more
-    )
+def product_days(reviews: DataFrame) -> DataFrame:
+    """One row per product and ``epoch_day``, with its ``reviews`` and the ``first_millis`` among them."""
+    days = reviews.groupBy(PRODUCT, epoch_day("timestamp").alias("epoch_day"))
+    return days.agg(*named(reviews="count(*)", first_millis="min(timestamp)"))
 
 
 def with_day_from_launch(days: DataFrame) -> DataFrame:
@@ -100,10 +99,13 @@ def coverage_stats(reviews: DataFrame) -> DataFrame:
     )
 
 
+def with_review_time(reviews: DataFrame) -> DataFrame:
+    """Add review_time, which unlike review_date keeps its milliseconds."""
+    return reviews.withColumn("review_time", F.timestamp_millis("timestamp"))
+
+
 def product_history(reviews: DataFrame, product: str | None) -> DataFrame:
     """All reviews of one product, with review_time and day_from_launch. The filter reaches the scan."""
     history = reviews.where(F.col(PRODUCT) == F.lit(product))
     launch = history.agg(F.min("timestamp")).scalar()
-    return history.withColumns(
-        {"review_time": F.timestamp_millis("timestamp"), "day_from_launch": calendar_days(launch, "timestamp")}
-    )
+    return with_review_time(history).withColumn("day_from_launch", calendar_days(launch, "timestamp"))

@@ -3,9 +3,10 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from launchlens.sources import schemas
-from launchlens.sources.parquet import read_parquet, without_nan_ratings
+from launchlens.sources import files, schemas
+from launchlens.sources.parquet import UnreadableInput, read_parquet, without_nan_ratings
 
 
 def table_path(folder: str, name: str) -> str:
@@ -27,26 +28,33 @@ def read_table(spark: SparkSession, folder: str, name: str, required: Sequence[s
     return read_parquet(spark, table_path(folder, name), required)
 
 
+def _load(spark: SparkSession, data_dir: str, name: str, schema: StructType) -> DataFrame:
+    path = table_path(data_dir, name)
+    if not files.exists(spark, path):
+        raise UnreadableInput(f"The table {path} doesn't exist.")
+    return spark.read.schema(schema).parquet(path)
+
+
 def load_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per crawled review, with NaN ratings as null."""
-    return without_nan_ratings(spark.read.schema(schemas.REVIEWS).parquet(table_path(data_dir, "reviews")))
+    return without_nan_ratings(_load(spark, data_dir, "reviews", schemas.REVIEWS))
 
 
 def load_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per product page."""
-    return spark.read.schema(schemas.PAGES).parquet(table_path(data_dir, "product_meta"))
+    return _load(spark, data_dir, "product_meta", schemas.PAGES)
 
 
 def load_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per delivery of a review."""
-    return spark.read.schema(schemas.FEED).parquet(table_path(data_dir, "review_feed"))
+    return _load(spark, data_dir, "review_feed", schemas.FEED)
 
 
 def load_dump_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per line of a downloaded file."""
-    return spark.read.schema(schemas.DUMP_LINES).parquet(table_path(data_dir, "dump_lines"))
+    return _load(spark, data_dir, "dump_lines", schemas.DUMP_LINES)
 
 
 def load_lexicon(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per word of the sentiment word list."""
-    return spark.read.schema(schemas.LEXICON).parquet(table_path(data_dir, "sentiment_lexicon"))
+    return _load(spark, data_dir, "sentiment_lexicon", schemas.LEXICON)

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from launchlens.runtime import log
+
 
 def file_stream(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files that are in the folder or arrive there, as a stream."""
@@ -24,6 +26,11 @@ def start_batches(
     With an ``interval`` such as '5 minutes' the stream runs on; without, it ends once it has caught up.
     Spark can't see which columns ``handle`` uses, so select them from the stream beforehand.
     """
+
+    def run(batch: DataFrame, number: int) -> None:
+        handle(batch, number)
+        log.info("Batch %d is stored in %s", number, out_dir)
+
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    writer = stream.writeStream.outputMode("update").foreachBatch(handle).trigger(**trigger)
+    writer = stream.writeStream.outputMode("update").foreachBatch(run).trigger(**trigger)
     return writer.option("checkpointLocation", f"{out_dir}/progress").start()

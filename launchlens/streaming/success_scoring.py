@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from launchlens.config import PRODUCT, REVIEW_KEY, LaunchRules
-from launchlens.models.logistic import LogisticModel
+from launchlens.models.feature_sets import NO_HELPFUL
+from launchlens.models.logistic import LogisticModel, train_logistic
 from launchlens.operators import curation, launch_features, timeline
 from launchlens.operators.joins import Lookup, latest_per_key
 from launchlens.operators.sentiment import SentimentScorer
@@ -58,6 +59,14 @@ def _score_changes(touched: Lookup, stored: UpsertTable, model: LogisticModel, r
     return touched.table.join(scored.select(*COLUMNS), PRODUCT, "left")
 
 
+def save_scoring_model(
+    reviews: DataFrame, scorer: SentimentScorer, model_dir: str, rules: LaunchRules = LaunchRules()
+) -> None:
+    """Fit and save the recommended model straight from raw reviews, where no batch run has left one."""
+    products = checkpoint(launch_features.labelled_products(reviews, scorer, rules))
+    train_logistic(products, NO_HELPFUL).save(reviews.sparkSession, model_dir)
+
+
 def start_success_scoring(
     deliveries: DataFrame,
     known_products: DataFrame,

@@ -46,7 +46,8 @@ def test_stages_run_one_by_one_give_what_a_rerun_in_one_go_gives(spark, odd_fold
     assert_same_rows(stored("backtest_scores"), modelling.cohort_backtest(spark, odd_folder))
 
 
-def test_a_stage_whose_input_is_missing_fails_with_its_name(given, caplog):
+def test_a_stage_whose_input_is_missing_fails_with_its_name(tmp_path, given, caplog):
+    assert main(["query", "label_balance", f"--data={tmp_path}"]) == 1 and "reviews.parquet" in caplog.text
     assert main(["study", "clusters", *given("out")]) == 1 and "model_data" in caplog.text
 
 

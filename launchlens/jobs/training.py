@@ -3,7 +3,7 @@
 ``products`` is read many times, so pass the stored model table or a checkpoint of it.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,14 +29,15 @@ def _decisions(scored: DataFrame) -> DataFrame:
     return checkpoint(scored.select(PRODUCT, LABEL, "split", "score", prediction))
 
 
-def _report_quality(scored: DataFrame, splits: Sequence[str], ks: Sequence[int] = (), **more: DataFrame) -> None:
+def _report_quality(
+    scored: DataFrame, splits: Sequence[str], ks: Sequence[int] = (), **more: Callable[[], DataFrame]
+) -> None:
     """Log the areas under the curves, the figures at each k that a split is large enough for, and ``more``."""
     held_out, rankings = scored.where(F.col("split").isin(*splits)), label_rows(scored.sparkSession, split=splits)
+    summaries = {"areas_under_curves": lambda: evaluation.areas_under_curves(held_out, rankings), **more}
     if ks:
-        more["top_k"] = evaluation.metrics_at_k(held_out, rankings, ks).where("k = k_used")
-    reports = [lambda: report("areas_under_curves", evaluation.areas_under_curves(held_out, rankings))]
-    reports += [lambda title=title: report(title, more[title]) for title in more]
-    concurrently(scored.sparkSession, reports)
+        summaries["top_k"] = lambda: evaluation.metrics_at_k(held_out, rankings, ks).where("k = k_used")
+    concurrently(scored.sparkSession, [lambda title=title: report(title, summaries[title]()) for title in summaries])
 
 
 def baseline_scores(products: DataFrame, seed: int = SEED) -> DataFrame:
@@ -47,8 +48,8 @@ def baseline_scores(products: DataFrame, seed: int = SEED) -> DataFrame:
         scored,
         ["test"],
         ks=(20, 50, 100, 150, 250, 500),
-        success_rates=evaluation.success_rates(scored, "split"),
-        classification=evaluation.classification_report(scored.where(in_split("test")), F.col("prediction")),
+        success_rates=lambda: evaluation.success_rates(scored, "split"),
+        classification=lambda: evaluation.classification_report(scored.where(in_split("test")), F.col("prediction")),
     )
     return scored
 

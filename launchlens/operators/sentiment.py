@@ -47,7 +47,7 @@ class SentimentScorer:
 
     def score(self, frame: DataFrame, **texts: Column) -> DataFrame:
         """Add a score column for each text, named by its keyword."""
-        frame = spread_over_cores(frame)
+        frame = spread_over_cores(frame, passes=len(texts))
         if self._word_table is None:
             return frame.withColumns({name: self._score(text) for name, text in texts.items()})
         for name, text in texts.items():

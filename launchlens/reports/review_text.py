@@ -22,13 +22,12 @@ def _both_ends() -> tuple[Column, Column]:
 
 def with_input_texts(reviews: DataFrame) -> DataFrame:
     """Add the title joined with the start of the body, with its end and with some of both, all trimmed."""
-    return spread_over_cores(reviews).withColumns(
-        {
-            "head_text": text.trimmed_sentences("title", text.head("text", HEAD_CHARS[0])),
-            "tail_text": text.trimmed_sentences("title", text.tail("text")),
-            "mixed_text": text.trimmed_sentences("title", text.trimmed_sentences(*_both_ends())),
-        }
-    )
+    texts = {
+        "head_text": text.trimmed_sentences("title", text.head("text", HEAD_CHARS[0])),
+        "tail_text": text.trimmed_sentences("title", text.tail("text")),
+        "mixed_text": text.trimmed_sentences("title", text.trimmed_sentences(*_both_ends())),
+    }
+    return spread_over_cores(reviews, passes=len(texts)).withColumns(texts)
 
 
 def _if_cut(chars: int, shortened: Column) -> Column:

@@ -29,7 +29,8 @@ SESSION_DEFAULTS = {
 CONCURRENT_JOBS = 8
 # A small Parquet row group, which is the least of a file that a task can read.
 _ROW_GROUP_BYTES = 32 * 1024**2
-_NEGLIGIBLE_BYTES = 1024**2
+# One task goes through this much text sooner than a shuffle shares it out.
+_NEGLIGIBLE_BYTES = 12 * 1024**2
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -62,15 +63,15 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def spread_over_cores(frame: DataFrame) -> DataFrame:
-    """Share the rows among all cores before costly work, if the input files are too few and small to occupy them.
+def spread_over_cores(frame: DataFrame, passes: int) -> DataFrame:
+    """Share the rows among all cores ahead of costly passes over their texts, if their files can't occupy the cores.
 
     A large input is left where it lies.
     """
     cores = frame.sparkSession.sparkContext.defaultParallelism
     sizes = files.input_sizes(frame, cores)
-    too_few = len(sizes) < cores and _NEGLIGIBLE_BYTES < sum(sizes) < cores * _ROW_GROUP_BYTES
-    return frame.repartition(cores) if too_few else frame
+    leaves_cores_idle = len(sizes) < cores and sum(sizes) < cores * _ROW_GROUP_BYTES
+    return frame.repartition(cores) if leaves_cores_idle and sum(sizes) * passes > _NEGLIGIBLE_BYTES else frame
 
 
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:

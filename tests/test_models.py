@@ -72,6 +72,14 @@ def test_logistic_model_reaches_the_optimum(spark, count, separable):
     assert scores.to_numpy() == pytest.approx(plain_models.optimal_scores(table, table, INPUTS), abs=0.003)
 
 
+def test_the_optimum_is_reached_as_well_when_newton_steps_do_not_settle(spark, monkeypatch):
+    monkeypatch.setattr("launchlens.models.logistic._MAX_NEWTON_STEPS", 1)
+    table = made_up_products(400)
+    products = to_spark(spark, table)
+    scores = train_logistic(products, INPUTS).score(products).orderBy("parent_asin").toPandas()["score"]
+    assert scores.to_numpy() == pytest.approx(plain_models.optimal_scores(table, table, INPUTS), abs=0.003)
+
+
 @pytest.mark.parametrize(
     ("rows", "expected"), [("success_label = 1", 1.0), ("success_label = 0", 0.0), ("false", None)]
 )

@@ -115,6 +115,14 @@ def test_unreadable_inputs_are_named(spark, tmp_path):
             read_review_files(spark, {str(tmp_path / name): "ms"})
 
 
+def test_folders_are_listed_by_their_exact_names(spark, tmp_path):
+    assert files.list_names(spark, str(tmp_path)) == files.list_names(spark, str(tmp_path / "absent")) == []
+    names = [" a, b ", "50%20 #1?", "Hair & Nails.jsonl", "line\nbreak"]
+    for name in names:
+        (tmp_path / name).touch()
+    assert files.list_names(spark, str(tmp_path)) == names
+
+
 def test_upsert_table_ignores_replays_and_unfinished_writes(spark, tmp_path):
     schema = "key string, n int"
     table = UpsertTable(spark, str(tmp_path), schema, replace_by_key("key"), batches_per_snapshot=2)

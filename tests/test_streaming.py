@@ -94,6 +94,18 @@ def test_rolling_features(spark, odd_folder, out, run_with_a_crash):
         assert (row.review_count, row.avg_rating) == pytest.approx((len(ratings), mean))
 
 
+def test_copies_of_a_review_are_merged_before_they_reach_the_state(spark, inbox, out, capsys):
+    for part in range(2):
+        copies = [review("copied") | {"delivery_id": 1_000 * part + number} for number in range(1_000)]
+        pq.write_table(arrow_table(copies, schemas.FEED), inbox / f"{part}.parquet")
+    stream = rolling_features.start_rolling_features(file_stream(spark, str(inbox), schemas.FEED, 1), out)
+    stream.awaitTermination()
+    assert [row.review_count for row in rolling_features.read_rolling_features(spark, out).collect()] == [1] * 28
+    stream.explain()
+    before_the_shuffle = capsys.readouterr().out.partition("Exchange")[2]
+    assert "HashAggregate" in before_the_shuffle and "text" not in before_the_shuffle
+
+
 def test_live_sentiment(spark, odd_folder, out, run_with_a_crash, either_route):
     pages, scorer = load_pages(spark, odd_folder), inputs.scorer(spark, odd_folder)
     start = partial(live_sentiment.start_live_sentiment, pages=pages, scorer=scorer, out_dir=out)

@@ -22,7 +22,7 @@ ACTIVITY_BUCKETS = {
 }
 USER_RATING_PERCENTILES = (5, 25, 50, 75, 85, 95, 99)
 REVIEW_PERCENTILES = (25, 50, 75, 90, 95, 99)
-# Distinct-count sketches have 2**15 registers, for a standard error of 0.6%.
+# Distinct-count sketches keep the 2**15 smallest hashes, for a standard error of 0.6%.
 SKETCH_BITS = 15
 
 
@@ -45,13 +45,16 @@ def by_year(reviews: DataFrame) -> DataFrame:
 
 
 def distinct_estimates(reviews: DataFrame) -> DataFrame:
-    """Estimated distinct users, products and variants per year and for 'all'. Only sketches are shuffled."""
+    """Estimated distinct users, products and variants per year and for 'all'. Only sketches are shuffled.
+
+    A theta sketch's estimate depends on the set of ids alone, while an HLL sketch's varies with their order.
+    """
     ids = {"reviewers": "user_id", "products": PRODUCT, "variants": VARIANT}
-    sketches = {name: F.hll_sketch_agg(column, SKETCH_BITS) for name, column in ids.items()}
+    sketches = {name: F.theta_sketch_agg(column, SKETCH_BITS) for name, column in ids.items()}
     years = reviews.groupBy(utc_year("timestamp").cast("string").alias("period"))
     yearly = years.agg(*named(review_count="count(*)", **sketches))
-    overall = yearly.agg(F.lit("all"), F.expr("coalesce(sum(review_count), 0)"), *map(F.hll_union_agg, ids))
-    return yearly.union(overall).withColumns({name: F.hll_sketch_estimate(name) for name in ids})
+    overall = yearly.agg(F.lit("all"), F.expr("coalesce(sum(review_count), 0)"), *map(F.theta_union_agg, ids))
+    return yearly.union(overall).withColumns({name: F.theta_sketch_estimate(name) for name in ids})
 
 
 def review_quantiles(reviews: DataFrame) -> DataFrame:

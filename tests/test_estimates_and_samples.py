@@ -6,6 +6,8 @@ import numpy as np
 import pytest
 
 from launchlens.plans import curation, inputs_sql, launch_features, launch_features_sql, review_profile, sentiment
+from launchlens.reports import activity
+from launchlens.sources.tables import load_reviews
 from tests.support import data_folder, rows_of, run_sql
 
 
@@ -51,6 +53,15 @@ def test_distinct_counts(spark, any_folder):
         assert found[period][1:] == pytest.approx(distinct, rel=0.03, abs=2)
 
 
+def test_distinct_estimates_do_not_depend_on_repeats_order_or_partitions(spark):
+    reviews = load_reviews(spark, data_folder("sf0.1"))
+    estimates = rows_of(activity.distinct_estimates(reviews).drop("review_count"))
+    for changed in (reviews.union(reviews).repartition(5), reviews.coalesce(1).sortWithinPartitions("user_id")):
+        assert rows_of(activity.distinct_estimates(changed).drop("review_count")) == estimates
+    users = {period: count for period, count, *_ in estimates}
+    assert users["all"] == pytest.approx(reviews.select("user_id").distinct().count(), rel=0.03)
+
+
 def test_stratified_split_holds_every_kept_product_once(spark, any_folder):
     labels = run_sql(f"SELECT parent_asin, success_label FROM ({launch_features_sql.SUCCESS_LABELS})", any_folder)
     split = launch_features.stratified_split(spark, any_folder)

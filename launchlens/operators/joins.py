@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructField, StructType
 
 from launchlens.functions.numeric import named
 from launchlens.runtime import checkpoint
@@ -35,7 +35,7 @@ def broadcast_limit(spark: SparkSession) -> int:
 
 
 def _variable_bytes(field: StructField) -> list[Column]:
-    if isinstance(field.dataType, StringType):
+    if isinstance(field.dataType, (StringType, BinaryType)):
         return [F.octet_length(field.name)]
     if isinstance(field.dataType, (ArrayType, MapType, StructType)):
         return [F.octet_length(F.to_json(field.name))]
@@ -54,14 +54,14 @@ class Lookup:
 
     A table measured to be under the session's broadcast limit is broadcast, and the other side isn't
     shuffled at all. A larger one is joined by shuffle, with the rows of hot keys cut into slices that each
-    meet a copy of the key's row.
+    meet a copy of the key's row. ``max_broadcast_bytes`` takes the place of the session's limit.
     """
 
-    def __init__(self, table: DataFrame, keys: str | Sequence[str]):
+    def __init__(self, table: DataFrame, keys: str | Sequence[str], max_broadcast_bytes: int | None = None):
         self.table = checkpoint(table)
         self.keys = [keys] if isinstance(keys, str) else list(keys)
         size, limit = measured_bytes(self.table), broadcast_limit(table.sparkSession)
-        self.fits_broadcast = size <= limit
+        self.fits_broadcast = size <= (limit if max_broadcast_bytes is None else max_broadcast_bytes)
         self._tasks = int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         # If each task's share of the table is that small, it is hashed and the other side needn't be sorted.
         self._shuffled_join = "shuffle_hash" if size <= limit * self._tasks else "merge"

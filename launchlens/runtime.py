@@ -63,6 +63,13 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def stored(frame: DataFrame, purpose: str) -> DataFrame:
+    """Like ``checkpoint``, but as compressed Parquet, for wide rows of which later steps read a few columns."""
+    path = work_folder(frame.sparkSession, purpose)
+    frame.write.parquet(path, compression="zstd")
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 def spread_over_cores(frame: DataFrame, passes: int) -> DataFrame:
     """Share the rows among all cores ahead of costly passes over their texts, if their files can't occupy the cores.
 

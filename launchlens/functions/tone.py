@@ -1,11 +1,16 @@
 """Word-list sentiment for one Arrow batch of texts, after Hutto and Gilbert (ICWSM 2014).
 
 The tokens of a batch lie in one flat array, so each rule is a few array operations and nothing loops over
-texts. The module is sent to the tasks by value and must not import the rest of the package.
+texts. The full rules follow the vaderSentiment package, except that emoticons, emoji and idioms come from a table
+and count as words with a valence or boost of their own.
+
+The module is sent to the tasks by value and must not import the rest of the package.
 """
 
 import math
+import re
 import string
+from collections.abc import Iterable, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -19,37 +24,64 @@ EMPHASIS_BY_EXCLAMATION_MARKS = (0.0, 0.292, 0.584, 0.876, 1.168)
 EMPHASIS_BY_QUESTION_MARKS = (0.0, 0.0, 0.36, 0.54, 0.96)
 CAPITALS = 0.733
 NEVER_SO = 1.25
-HEDGE = -0.293
 NORMALISER = 15
 
-# Published phrases: idioms with the valence that replaces their sentiment word's, and two-word hedges.
-IDIOMS = {
-    "bad ass": 1.5,
-    "beating heart": 3.1,
-    "broken heart": -2.9,
-    "bus stop": 0.0,
-    "cut the mustard": 2.0,
-    "hand to mouth": -2.0,
-    "kiss of death": -1.5,
-    "the bomb": 3.0,
-    "the shit": 3.0,
-    "to die for": 3.0,
-    "yeah right": -2.0,
-}
-HEDGES = ("just enough", "kind of", "sort of")
-# Valences of the commonest emoticons, for word lists that lack them.
-EMOTICONS = {":)": 2.0, ":-)": 1.3, ":d": 2.3, ";)": 0.9, "<3": 1.9, ":(": -1.9, ":-(": -1.5, ":/": -1.4, ":'(": -2.2}
-
 # Unicode's white space, apart from the plain space.
 _OTHER_SPACES = r"[\t-\r\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
 
 
-def _split(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+def _any_of(entries: Iterable[str]) -> str:
+    """A pattern for the longest of the entries that matches. Spaces in an entry stand for spaces or hyphens."""
+    longest_first = sorted(entries, key=len, reverse=True)
+    return "|".join("[ -]+".join(map(re.escape, entry.split(" "))) for entry in longest_first)
+
+
+class Extras:
+    """Emoticons, emoji and idioms, from rows of entry, kind, valence and boost."""
+
+    def __init__(self, rows: Sequence[Mapping] = ()):
+        self._rows = rows
+        self._emoticon, self._emoji, self._idiom = (
+            _any_of(row["entry"] for row in rows if row["kind"] == kind and row["entry"])
+            for kind in ("emoticon", "emoji", "idiom")
+        )
+
+    def __len__(self) -> int:
+        return len(self._rows)
+
+    def as_words(self, lexicon: pa.StructArray) -> pa.StructArray:
+        """The word list with the extras ahead of its own entries."""
+        entries = pa.array([{"token": row["entry"], **row} for row in self._rows], lexicon.type)
+        return pa.concat_arrays([entries, lexicon])
+
+    def isolate(self, texts: pa.Array) -> pa.Array:
+        """Make one token of each emoji and idiom. Of overlapping idioms the first wins, and then the longest."""
+        if self._emoji:
+            texts = pc.replace_substring_regex(texts, self._emoji, r" \0 ")
+        if not self._idiom:
+            return texts
+        # The texts hold no line break any more, so cutting at those around the idioms makes every second part one.
+        parts = pc.split_pattern(pc.replace_substring_regex(texts, rf"(?i)\b(?:{self._idiom})\b", "\n\\0\n"), "\n")
+        offsets, flat = parts.offsets.to_numpy(), parts.flatten()
+        is_idiom = pa.array((np.arange(len(flat)) - np.repeat(offsets[:-1], np.diff(offsets))) % 2 == 1)
+        tied = pc.replace_with_mask(flat, is_idiom, pc.replace_substring_regex(flat.filter(is_idiom), "[ -]+", "\t"))
+        return pc.binary_join(pa.ListArray.from_arrays(offsets, tied), pa.scalar("", flat.type))
+
+    def emoticons(self, spellings: pa.Array) -> pa.Array:
+        """The emoticon that each spelling is, apart from punctuation around it; null where it is none."""
+        if not self._emoticon:
+            return pa.nulls(len(spellings), spellings.type)
+        found = pc.extract_regex(spellings, f"^[[:punct:]]*?(?P<emoticon>{self._emoticon})[[:punct:]]*$")
+        return pc.struct_field(found, "emoticon")
+
+
+def _split(texts: pa.Array, extras: Extras) -> tuple[pa.Array, np.ndarray]:
     """Cut the texts after each space. Returns the pieces, which keep that space, and the row of each.
 
     Only the offsets into the batch's bytes change, which is several times faster than copying tokens out.
     """
     spaced = pc.replace_substring_regex(texts.fill_null("").cast(pa.large_string()), _OTHER_SPACES, " ")
+    spaced = extras.isolate(spaced)
     _, offsets, data = spaced.buffers()
     bounds = np.frombuffer(offsets, np.int64, len(spaced) + 1)
     is_cut = np.append(True, np.frombuffer(data, np.uint8, bounds[-1]) == ord(" "))
@@ -59,25 +91,23 @@ def _split(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return pa.LargeStringArray.from_buffers(len(rows), pa.py_buffer(cuts), data), rows
 
 
-def word_counts(texts: pa.Array) -> pa.Array:
-    """The number of runs without white space in each text."""
-    pieces, rows = _split(texts)
-    is_word = pc.not_equal(pieces, " ").to_numpy(zero_copy_only=False)
-    return pa.array(np.bincount(rows[is_word], minlength=len(texts)))
-
-
 class Tokens:
     """The tokens of a batch. Each distinct spelling is cleaned once, and tokens point at their spelling."""
 
-    def __init__(self, texts: pa.Array):
-        pieces, self.row = _split(texts)
+    def __init__(self, texts: pa.Array, extras: Extras = Extras()):
+        pieces, self.row = _split(texts, extras)
         encoded = pc.dictionary_encode(pieces)
-        self.text_count = len(texts)
-        self.spellings = pc.ascii_rtrim(encoded.dictionary, " ")
+        self.text_count, self.extras = len(texts), extras
+        self.spellings = pc.replace_substring(pc.ascii_rtrim(encoded.dictionary, " "), "\t", " ")
         self.unstripped = pc.utf8_lower(self.spellings)
         self.words = pc.ascii_trim(self.unstripped, string.punctuation)
         self.spelling = encoded.indices.to_numpy().astype(np.intp)
 
+    def counts(self) -> pa.Array:
+        """The number of runs without white space in each text."""
+        filled = (pc.binary_length(self.spellings).to_numpy() > 0)[self.spelling]
+        return pa.array(np.bincount(self.row[filled], minlength=self.text_count))
+
     def emphasis(self, mark: str, by_count: tuple[float, ...]) -> np.ndarray:
         """For each text, the entry of ``by_count`` for its number of these marks, or else the last."""
         marks = pc.count_substring(self.spellings, mark).to_numpy()
@@ -122,13 +152,9 @@ class Matches:
             self._spelt[words] = np.append(found.to_numpy(zero_copy_only=False), False)
         return self._spelt[words]
 
-    def phrase_at(self, offset: int, phrase: str) -> np.ndarray:
-        """Whether the phrase starts ``offset`` tokens after each sentiment word."""
-        found = np.ones(len(self.position), bool)
-        for step, word in enumerate(phrase.split(), offset):
-            if found.any():
-                found &= self.spelt(word)[self.at(step)]
-        return found
+    def word_at(self, offset: int, word: str) -> np.ndarray:
+        """Whether the word stands ``offset`` tokens after each sentiment word."""
+        return self.spelt(word)[self.at(offset)]
 
     def compound(self, values: np.ndarray, emphasis: np.ndarray) -> pa.Array:
         """Weigh the words' values around the first 'but', add them up per text and scale to -1..1."""
@@ -144,18 +170,16 @@ class Matches:
         return pa.array(np.round(total / np.sqrt(total * total + NORMALISER), 4) + 0.0)
 
 
-def lookup_keys(texts: pa.Array) -> pa.Array:
+def lookup_keys(tokens: Tokens) -> pa.Array:
     """For each text, every form of its tokens that the rules may look up in a word list."""
-    tokens = Tokens(texts)
     forms = pa.concat_arrays([tokens.words, tokens.unstripped])
     both = np.column_stack([tokens.spelling, tokens.spelling + len(tokens.words)]).ravel()
-    offsets = 2 * np.searchsorted(tokens.row, np.arange(len(texts) + 1))
+    offsets = 2 * np.searchsorted(tokens.row, np.arange(tokens.text_count + 1))
     return pa.ListArray.from_arrays(offsets.astype(np.int32), forms.take(both))
 
 
-def core_rules(texts: pa.Array, lexicon: pa.StructArray) -> pa.Array:
+def core_rules(tokens: Tokens, lexicon: pa.StructArray) -> pa.Array:
     """Score with valence, intensifiers, negation, contrast and exclamation marks."""
-    tokens = Tokens(texts)
     found = Matches(tokens, tokens.words, lexicon)
     valence = found.valence[found.at(0)]
     boost = sum(found.boost[found.at(-back)] * weight for back, weight in BOOST_BY_DISTANCE.items())
@@ -164,24 +188,25 @@ def core_rules(texts: pa.Array, lexicon: pa.StructArray) -> pa.Array:
     return found.compound(values, tokens.emphasis("!", EMPHASIS_BY_EXCLAMATION_MARKS))
 
 
-def full_rules(texts: pa.Array, lexicon: pa.StructArray) -> pa.Array:
-    """Score with the core rules plus emoticons, capitals, special negations, idioms and question marks."""
-    tokens = Tokens(texts)
-    emoticons = pa.array([{"token": token, "valence": valence} for token, valence in EMOTICONS.items()], lexicon.type)
-    lexicon = pa.concat_arrays([lexicon, emoticons])
-    # An emoticon is a token that the word list knows with its punctuation.
+def full_rules(tokens: Tokens, lexicon: pa.StructArray) -> pa.Array:
+    """Score with the core rules plus the tokens' extras, capitals, special negations and question marks."""
+    lexicon = tokens.extras.as_words(lexicon)
+    # The word list may know a token with its punctuation, too.
     listed = pc.is_in(tokens.unstripped, value_set=lexicon.field("token").cast(tokens.words.type))
-    found = Matches(tokens, pc.if_else(listed, tokens.unstripped, tokens.words), lexicon)
+    emoticons = tokens.extras.emoticons(tokens.spellings)
+    found = Matches(tokens, pc.coalesce(emoticons, pc.if_else(listed, tokens.unstripped, tokens.words)), lexicon)
     # Every contraction with n't negates, listed or not.
     found.negates[:-1] |= pc.match_substring(found.words, "n't").to_numpy(zero_copy_only=False)
-    at, phrase_at = found.at, found.phrase_at
+    at, word_at = found.at, found.word_at
 
     # Capitals stress a word only in a text that isn't all capitals.
-    upper = np.append(pc.utf8_is_upper(tokens.spellings).to_numpy(zero_copy_only=False), False)
-    stress = CAPITALS * (np.bincount(found.token_row, ~upper[found.spelling], len(texts)) > 0)[found.row]
+    upper = pc.and_(pc.utf8_is_upper(tokens.spellings), emoticons.is_null())
+    upper = np.append(upper.to_numpy(zero_copy_only=False), False)
+    has_lower = pc.not_equal(tokens.spellings, pc.utf8_upper(tokens.spellings)).to_numpy(zero_copy_only=False)
+    stress = CAPITALS * (np.bincount(found.token_row, has_lower[found.spelling], tokens.text_count) > 0)[found.row]
 
-    after_no = phrase_at(-1, "no") | phrase_at(-2, "no")
-    after_no |= phrase_at(-3, "no") & found.spelt("or", "nor")[at(-1)]
+    after_no = word_at(-1, "no") | word_at(-2, "no")
+    after_no |= word_at(-3, "no") & found.spelt("or", "nor")[at(-1)]
     values = found.valence[at(0)] * np.where(after_no, NEGATION, 1.0)
     values += np.sign(values) * stress * upper[at(0)]
 
@@ -189,24 +214,19 @@ def full_rules(texts: pa.Array, lexicon: pa.StructArray) -> pa.Array:
     for back, weight in BOOST_BY_DISTANCE.items():
         modifier = at(-back)
         boost = found.boost[modifier] + stress * (upper[modifier] & (found.boost[modifier] != 0))
-        cases = [phrase_at(-back, "never") & so_between, phrase_at(-back, "without") & doubt_between]
+        cases = [word_at(-back, "never") & so_between, word_at(-back, "without") & doubt_between]
         factor = np.select([*cases, found.negates[modifier]], [NEVER_SO, 1.0, NEGATION], 1.0)
         # A word with sentiment of its own doesn't modify the next one.
         modified = (values + np.sign(values) * boost * weight) * factor
         values = np.where(found.valence[modifier] == 0, modified, values)
         so_between |= found.spelt("so", "this")[modifier]
-        doubt_between |= phrase_at(-back, "doubt")
+        doubt_between |= word_at(-back, "doubt")
 
-    for idiom, valence in IDIOMS.items():
-        for back in range(len(idiom.split())):
-            values[phrase_at(-back, idiom)] = valence
-    for hedge in HEDGES:
-        values += np.sign(values) * HEDGE * (phrase_at(-2, hedge) | phrase_at(-3, hedge))
-    values[phrase_at(-1, "least") & ~found.spelt("at", "very")[at(-2)]] *= NEGATION
+    values[word_at(-1, "least") & ~found.spelt("at", "very")[at(-2)]] *= NEGATION
 
     # These only modify what follows, even where the word list gives them a valence.
-    values[(found.boost[at(0)] != 0) | phrase_at(0, "kind of")] = 0.0
-    values[phrase_at(0, "no") & (found.valence[at(1)] != 0)] = 0.0
+    values[found.boost[at(0)] != 0] = 0.0
+    values[word_at(0, "no") & (found.valence[at(1)] != 0)] = 0.0
 
     emphasis = tokens.emphasis("!", EMPHASIS_BY_EXCLAMATION_MARKS)
     return found.compound(values, emphasis + tokens.emphasis("?", EMPHASIS_BY_QUESTION_MARKS))

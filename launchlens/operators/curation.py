@@ -11,7 +11,6 @@ from launchlens.config import EARLY_DAYS, LAST_OUTCOME_DAY, PRODUCT, LaunchRules
 from launchlens.functions.epoch import MILLIS_PER_DAY, calendar_days, epoch_day, utc_year
 from launchlens.functions.numeric import named
 from launchlens.operators import timeline
-from launchlens.operators.joins import Measure, unmeasured
 from launchlens.sources.parquet import select_available, without_nan_ratings
 
 INDEX_COLUMNS = (
@@ -106,16 +105,14 @@ def kept_reviews(reviews: DataFrame, index: DataFrame) -> DataFrame:
     return select_available(anchored, REVIEW_COLUMNS)
 
 
-def kept_reviews_through_day(
-    reviews: DataFrame, index: DataFrame, last_day: int, measure: Measure = unmeasured
-) -> DataFrame:
-    """The curated reviews up to a day from launch, with whatever ``measure`` adds before any shuffle."""
-    return timeline.reviews_through_day(without_nan_ratings(reviews), kept_launches(index), last_day, measure)
+def kept_reviews_through_day(reviews: DataFrame, index: DataFrame, last_day: int) -> DataFrame:
+    """The curated reviews up to a day from launch."""
+    return timeline.reviews_through_day(without_nan_ratings(reviews), kept_launches(index), last_day)
 
 
-def early_reviews(reviews: DataFrame, measure: Measure = unmeasured, rules: LaunchRules = LaunchRules()) -> DataFrame:
-    """The kept products' reviews of days 0 to 27, from raw reviews, with whatever ``measure`` adds."""
-    return kept_reviews_through_day(reviews, product_index(reviews, rules), EARLY_DAYS - 1, measure)
+def early_reviews(reviews: DataFrame, rules: LaunchRules = LaunchRules()) -> DataFrame:
+    """The kept products' reviews of days 0 to 27, from raw reviews."""
+    return kept_reviews_through_day(reviews, product_index(reviews, rules), EARLY_DAYS - 1)
 
 
 def kept_pages(pages: DataFrame, index: DataFrame) -> DataFrame:

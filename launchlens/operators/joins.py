@@ -1,7 +1,7 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,11 +10,10 @@ from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, Struct
 from launchlens.functions.numeric import named
 from launchlens.runtime import checkpoint
 
-# Adds numbers that are computed from a row's texts, such as its sentiment.
-Measure = Callable[[DataFrame], DataFrame]
-
 # A key is hot if it holds at least one in this many rows, so there can't be more hot keys than this.
 MAX_HOT_KEYS = 100_000
+# The hot keys' own rows of a table are broadcast if they are measured to be no larger than this.
+MAX_HOT_ROW_BYTES = 32 * 1024**2
 # A hot key is cut into slices small enough that an average task could take this many.
 SLICES_PER_TASK = 8
 # Key sizes are estimated from this share of the rows. They steer the plan, not the result.
@@ -22,11 +21,6 @@ _PROBED_SHARE = 0.01
 _BYTES_PER_FIELD = 16
 
 
-def unmeasured(rows: DataFrame) -> DataFrame:
-    """The measure that adds nothing."""
-    return rows
-
-
 def broadcast_limit(spark: SparkSession) -> int:
     """The session's ``spark.sql.autoBroadcastJoinThreshold`` in bytes; negative if broadcasts are off."""
     setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
@@ -72,22 +66,20 @@ class Lookup:
             raise ValueError(f"A lookup can't be joined as {how!r}.")
         if self.fits_broadcast:
             return rows.join(F.broadcast(self.table), self.keys, how)
-        hot = checkpoint(self._hot_keys(rows).where("_slices > 1"))
-        return self._sliced_join(rows.join(F.broadcast(hot), self.keys, "left"), hot, how)
+        return self._sliced_join(rows, checkpoint(self._hot_keys(rows).where("_slices > 1")), how)
 
-    def join_where(self, rows: DataFrame, condition: Column, measure: Measure = unmeasured) -> DataFrame:
-        """The rows of an inner join that meet a condition on the table's columns, with what ``measure`` adds.
+    def join_where(self, rows: DataFrame, condition: Column) -> DataFrame:
+        """The rows of an inner join that meet a condition on the table's columns.
 
-        Measuring comes before any shuffle, which then carries a few numbers per row instead of texts. The hot
-        keys' part of the table is always broadcast, so their unwanted rows are neither measured nor shuffled.
+        A best-seller's rows are mostly unwanted, so those of hot keys are tested before the shuffle.
         """
         if self.fits_broadcast:
-            return measure(self.join(rows).where(condition))
+            return self.join(rows).where(condition)
         hot = checkpoint(self._hot_keys(rows))
-        hot_part = hot.join(self.table.join(F.broadcast(hot), self.keys, "semi"), self.keys, "left")
-        wanted = rows.join(F.broadcast(hot_part), self.keys, "left").where(F.col("_slices").isNull() | condition)
-        measured = measure(wanted).drop(*self.table.drop(*self.keys).columns)
-        return self._sliced_join(measured, hot, "inner").where(condition)
+        hot_part = Lookup(self._with_slices(self.table, hot).where("_slices IS NOT NULL"), self.keys, MAX_HOT_ROW_BYTES)
+        if hot_part.fits_broadcast:
+            rows = hot_part.join(rows, "left").where(F.col("_slices").isNull() | condition).select(*rows.columns)
+        return self._sliced_join(rows, hot, "inner").where(condition)
 
     def narrowed_to(self, rows: DataFrame) -> "Lookup":
         """A lookup that serves ``rows`` as this one does. A large table is scanned for a small batch, not shuffled."""
@@ -96,22 +88,28 @@ class Lookup:
         wanted = Lookup(rows.select(*self.keys).distinct(), self.keys)
         return Lookup(wanted.join(self.table, "semi"), self.keys) if wanted.fits_broadcast else self
 
+    def _key_hash(self) -> Column:
+        return F.xxhash64(*(F.col(key).try_cast(self.table.schema[key].dataType) for key in self.keys))
+
     def _hot_keys(self, rows: DataFrame) -> DataFrame:
-        """The hot keys, at most ``MAX_HOT_KEYS``, each with its number of ``_slices``."""
-        sizes = rows.select(*self.keys).sample(_PROBED_SHARE, seed=0).groupBy(*self.keys).count()
+        """At most ``MAX_HOT_KEYS`` rows of twelve bytes, however long the keys: a key's hash and its ``_slices``."""
+        sizes = rows.sample(_PROBED_SHARE, seed=0).groupBy(self._key_hash().alias("_key_hash")).count()
         shares = sizes.withColumn("share", F.col("count") / sizes.agg(F.sum("count")).scalar())
         slices = F.ceil(F.col("share") * self._tasks * SLICES_PER_TASK).cast("int")
-        return shares.where(F.col("share") >= 1 / MAX_HOT_KEYS).select(*self.keys, slices.alias("_slices"))
+        return shares.where(F.col("share") >= 1 / MAX_HOT_KEYS).select("_key_hash", slices.alias("_slices"))
+
+    def _with_slices(self, rows: DataFrame, hot: DataFrame) -> DataFrame:
+        """Add the ``_slices`` of each row's key, which is null unless it is hot."""
+        hashed = rows.withColumn("_key_hash", self._key_hash())
+        return hashed.join(F.broadcast(hot), "_key_hash", "left").drop("_key_hash")
 
     def _sliced_join(self, rows: DataFrame, hot: DataFrame, how: str) -> DataFrame:
-        """Join by shuffle. ``rows`` carry the ``_slices`` of their key, which is null unless it is hot."""
         slices = F.coalesce("_slices", F.lit(1))
         # The time tells a key's reviews apart, and the input partition even exact copies. A retried task sees
         # the same of both, which it wouldn't of a random number.
         salt = F.hash(F.spark_partition_id(), *({"timestamp"} & set(rows.columns)))
-        sliced = rows.withColumn("_slice", F.pmod(salt, slices))
-        every_slice = F.explode(F.sequence(F.lit(0), slices - 1))
-        copies = self.table.join(F.broadcast(hot), self.keys, "left").withColumn("_slice", every_slice)
+        sliced = self._with_slices(rows, hot).withColumn("_slice", F.pmod(salt, slices))
+        copies = self._with_slices(self.table, hot).withColumn("_slice", F.explode(F.sequence(F.lit(0), slices - 1)))
         joined = sliced.join(copies.drop("_slices").hint(self._shuffled_join), [*self.keys, "_slice"], how)
         return joined.drop("_slice", "_slices")
 

@@ -12,8 +12,7 @@ from launchlens.config import EARLY_DAYS, LAST_OUTCOME_DAY, PRODUCT, STARS, TOLE
 from launchlens.functions.numeric import named, slope_from_sums, std_from_sums
 from launchlens.functions.text import POLARITY_CUT, scored_text
 from launchlens.operators import curation, timeline
-from launchlens.operators.joins import Measure
-from launchlens.operators.sentiment import SentimentScorer
+from launchlens.operators.sentiment import SentimentScorer, with_scored_part
 from launchlens.operators.timeline import IS_EARLY, IS_OUTCOME
 from launchlens.sources.parquet import without_nan_ratings
 
@@ -69,6 +68,8 @@ OUTCOMES = (
     "success_label",
 )
 FEATURES = (*ACTIVITY, *STAR_MIX, *SENTIMENT, *TRENDS)
+# The features that are null for a product without any rating or vote count, or with a single value.
+NULLABLE_FEATURES = ("avg_rating_28d", "std_rating_28d", "helpful_mean_28d", "sentiment_std_28d", *STAR_MIX)
 MODEL_COLUMNS = (PRODUCT, *GATES, *FEATURES, *OUTCOMES)
 
 MIN_TREND_REVIEWS = 3
@@ -90,6 +91,7 @@ def _rating_totals() -> list[Column]:
         reviews_7d="count_if(day_from_launch < 7)",
         reviews_14d="count_if(day_from_launch < 14)",
         votes="sum(helpful_vote)",
+        vote_counts="count(helpful_vote)",
         voted="count_if(helpful_vote > 0)",
         verified="count_if(verified_purchase)",
         rating_squares="sum(rating * rating)",
@@ -138,8 +140,8 @@ def _rating_features() -> list[Column]:
         avg_rating_28d="try_divide(rating_sum, rated)",
         std_rating_28d=std_from_sums("rated", "rating_sum", "rating_squares"),
         low_star_share_28d="low_stars / reviews_28d",
-        helpful_sum_28d="votes",
-        helpful_mean_28d="votes / reviews_28d",
+        helpful_sum_28d="coalesce(votes, 0)",
+        helpful_mean_28d="try_divide(votes, vote_counts)",
         helpful_share_pos_28d="voted / reviews_28d",
         verified_rate_28d="verified / reviews_28d",
         **{f"share_{star}star_28d": f"try_divide(stars_{star}, rated)" for star in STARS},
@@ -204,18 +206,17 @@ def all_features(scored: DataFrame, rules: LaunchRules = LaunchRules()) -> DataF
     return features.select(PRODUCT, "launch_date", *FEATURES, *OUTCOMES)
 
 
-def early_sentiment(scorer: SentimentScorer) -> Measure:
-    """A function that adds the sentiment of reviews, apart from those that launch_date shows not to be early."""
-    needed = F.coalesce(timeline.day_from_launch() < EARLY_DAYS, F.lit(True))
-    return lambda reviews: scorer.score(reviews, sentiment=F.when(needed, scored_text()))
+def with_early_sentiment(anchored: DataFrame, scorer: SentimentScorer) -> DataFrame:
+    """Add the sentiment of the early reviews. The texts of later ones aren't scored."""
+    return scorer.score(anchored, sentiment=F.when(F.expr(IS_EARLY), scored_text()))
 
 
 def features_since_launch(
     reviews: DataFrame, launches: DataFrame, scorer: SentimentScorer, rules: LaunchRules = LaunchRules()
 ) -> DataFrame:
-    """``all_features`` of the products in ``launches``, from raw reviews. No text is shuffled."""
-    scored = timeline.reviews_through_day(reviews, launches, LAST_OUTCOME_DAY, early_sentiment(scorer))
-    return all_features(scored, rules)
+    """``all_features`` of the products in ``launches``, from raw reviews."""
+    window = timeline.reviews_through_day(with_scored_part(reviews), launches, LAST_OUTCOME_DAY)
+    return all_features(with_early_sentiment(window, scorer), rules)
 
 
 def labelled_products(reviews: DataFrame, scorer: SentimentScorer, rules: LaunchRules = LaunchRules()) -> DataFrame:
@@ -224,10 +225,9 @@ def labelled_products(reviews: DataFrame, scorer: SentimentScorer, rules: Launch
     return features_since_launch(reviews, candidates, scorer, rules).where(curation.is_eligible(rules))
 
 
-def model_table(scored: DataFrame, index: DataFrame, rules: LaunchRules = LaunchRules()) -> DataFrame:
-    """The 48-column modelling table: key, three gates, 37 features and seven outcomes per kept product.
-
-    ``scored`` holds the curated reviews with their ``early_sentiment``.
-    """
+def model_table(
+    curated: DataFrame, index: DataFrame, scorer: SentimentScorer, rules: LaunchRules = LaunchRules()
+) -> DataFrame:
+    """The 48-column modelling table from the curated reviews: key, three gates, 37 features and seven outcomes."""
     gates = index.where("keep_product").select(PRODUCT, *GATES)
-    return gates.join(all_features(scored, rules), PRODUCT).select(*MODEL_COLUMNS)
+    return gates.join(all_features(with_early_sentiment(curated, scorer), rules), PRODUCT).select(*MODEL_COLUMNS)

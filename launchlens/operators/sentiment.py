@@ -1,12 +1,14 @@
 """Score texts with a word list that is itself a table."""
 
+from collections.abc import Callable, Mapping
+
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from launchlens.functions import tone
-from launchlens.functions.text import or_empty, polarity, scored_text
+from launchlens.functions.text import or_empty, polarity, scored_text, tail
 from launchlens.operators.joins import Lookup
 from launchlens.runtime import spread_over_cores
 from launchlens.sources import schemas
@@ -15,11 +17,20 @@ from launchlens.sources import schemas
 cloudpickle.register_pickle_by_value(tone)
 
 MAX_BROADCAST_WORDS = 500_000
+# Extras become patterns that every task compiles, so more than this many are refused.
+MAX_EXTRAS = 20_000
+
 
+def with_scored_part(reviews: DataFrame) -> DataFrame:
+    """Cut each body to the close that the standard score reads, so that a shuffle ahead of scoring carries no more."""
+    return reviews.withColumn("text", tail("text"))
 
-def word_count(text: Column) -> Column:
-    """The number of words. Arrow counts them several times faster than a regular expression does."""
-    return F.arrow_udf(tone.word_counts, "bigint")(text)
+
+def _collected_extras(extras: DataFrame | None) -> tone.Extras:
+    rows = [] if extras is None else extras.select(*schemas.EXTRAS.names).limit(MAX_EXTRAS + 1).toArrow().to_pylist()
+    if len(rows) > MAX_EXTRAS:
+        raise ValueError(f"At most {MAX_EXTRAS} emoticons, emoji and idioms can be matched.")
+    return tone.Extras(rows)
 
 
 class SentimentScorer:
@@ -27,32 +38,55 @@ class SentimentScorer:
 
     A word list of up to ``max_broadcast_words`` is broadcast, and texts are scored where they lie, in Arrow
     batches. A longer one is joined to the texts' tokens, and each text is scored with the entries it needs.
+    Only the full rules read ``extras``, a table of emoticons, emoji and idioms.
     """
 
     def __init__(
-        self, lexicon: DataFrame, full_rules: bool = False, max_broadcast_words: int = MAX_BROADCAST_WORDS
+        self,
+        lexicon: DataFrame,
+        full_rules: bool = False,
+        extras: DataFrame | None = None,
+        max_broadcast_words: int = MAX_BROADCAST_WORDS,
     ):
         lexicon = lexicon.select(*schemas.LEXICON.names)
-        rules = tone.full_rules if full_rules else tone.core_rules
+        self._rules = tone.full_rules if full_rules else tone.core_rules
+        self._extras = _collected_extras(extras if full_rules else None)
         # One word beyond the bound is enough to know that the list doesn't fit.
         words = lexicon.limit(max_broadcast_words + 1).toArrow()
+        self._shared_words = self._word_table = None
         if len(words) <= max_broadcast_words:
             entries = pa.StructArray.from_arrays([part.combine_chunks() for part in words], words.column_names)
-            shared = lexicon.sparkSession.sparkContext.broadcast(entries)
-            self._word_table = None
-            self._score = F.arrow_udf(lambda texts: rules(texts, shared.value), "double")
+            self._shared_words = lexicon.sparkSession.sparkContext.broadcast(entries)
         else:
             self._word_table = Lookup(lexicon, "token")
-            self._score = F.arrow_udf(lambda texts, needed: rules(texts, needed.flatten()), "double")
 
     def score(self, frame: DataFrame, **texts: Column) -> DataFrame:
         """Add a score column for each text, named by its keyword."""
-        frame = spread_over_cores(frame, passes=len(texts))
+        rules, extras = self._rules, self._extras
+        return self._measured(frame, texts, lambda batch, words: rules(tone.Tokens(batch, extras), words), "double")
+
+    def score_and_count(self, frame: DataFrame, text: Column) -> DataFrame:
+        """Add a text's ``sentiment`` and its number of ``words``, for which it is split only once."""
+        rules, extras = self._rules, self._extras
+
+        def both(batch: pa.Array, words: pa.StructArray) -> pa.Array:
+            tokens = tone.Tokens(batch, extras)
+            # Extras split and join words, so with them the count needs the plain tokens after all.
+            counts = (tone.Tokens(batch) if extras else tokens).counts()
+            return pa.StructArray.from_arrays([rules(tokens, words), counts], ["sentiment", "words"])
+
+        measured = self._measured(frame, {"_figures": text}, both, "struct<sentiment: double, words: bigint>")
+        return measured.select(*frame.columns, "_figures.*")
+
+    def _measured(self, frame: DataFrame, texts: Mapping[str, Column], measure: Callable, result: str) -> DataFrame:
+        """Add what ``measure`` makes of each batch of texts and of the word list."""
+        frame, shared = spread_over_cores(frame, passes=len(texts)), self._shared_words
         if self._word_table is None:
-            return frame.withColumns({name: self._score(text) for name, text in texts.items()})
+            with_all_words = F.arrow_udf(lambda batch: measure(batch, shared.value), result)
+            return frame.withColumns({name: with_all_words(text) for name, text in texts.items()})
+        with_own_words = F.arrow_udf(lambda batch, needed: measure(batch, needed.flatten()), result)
         for name, text in texts.items():
-            frame = self._with_entries(frame, text).withColumn(name, self._score(text, "_entries"))
-            frame = frame.drop("_entries")
+            frame = self._with_entries(frame, text).withColumn(name, with_own_words(text, "_entries")).drop("_entries")
         return frame
 
     def score_reviews(self, reviews: DataFrame) -> DataFrame:
@@ -63,8 +97,9 @@ class SentimentScorer:
         """Add the word list's entries for the text. Copies of a text are looked up once."""
         keyed = frame.withColumn("_digest", F.sha2(or_empty(text), 256))
         distinct = keyed.select("_digest", or_empty(text).alias("_text")).distinct()
-        keys = F.array_distinct(F.arrow_udf(tone.lookup_keys, "array<string>")("_text"))
-        found = self._word_table.join(distinct.select("_digest", F.explode(keys).alias("token")))
+        extras = self._extras
+        keys = F.arrow_udf(lambda batch: tone.lookup_keys(tone.Tokens(batch, extras)), "array<string>")("_text")
+        found = self._word_table.join(distinct.select("_digest", F.explode(F.array_distinct(keys)).alias("token")))
         # A list is no longer than its text.
         entries = F.collect_list(F.struct(*schemas.LEXICON.names)).alias("_entries")
         return Lookup(found.groupBy("_digest").agg(entries), "_digest").join(keyed, "left").drop("_digest")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from launchlens.config import EARLY_DAYS, LAST_OUTCOME_DAY, PRODUCT
 from launchlens.functions.epoch import calendar_days, epoch_day, utc_date, whole_second
 from launchlens.functions.numeric import named
-from launchlens.operators.joins import Lookup, Measure, unmeasured
+from launchlens.operators.joins import Lookup
 
 # SQL conditions on a row's day from launch.
 IS_EARLY = f"day_from_launch < {EARLY_DAYS}"
@@ -71,11 +71,9 @@ def anchor_reviews(reviews: DataFrame, launches: DataFrame) -> DataFrame:
     return _dated(Lookup(launches, PRODUCT).join(reviews))
 
 
-def reviews_through_day(
-    reviews: DataFrame, launches: DataFrame, last_day: int, measure: Measure = unmeasured
-) -> DataFrame:
-    """``anchor_reviews`` up to a day from launch. Pass work on the texts as ``measure``, so none is shuffled."""
-    return _dated(Lookup(launches, PRODUCT).join_where(reviews, day_from_launch() <= last_day, measure))
+def reviews_through_day(reviews: DataFrame, launches: DataFrame, last_day: int) -> DataFrame:
+    """``anchor_reviews`` up to a day from launch."""
+    return _dated(Lookup(launches, PRODUCT).join_where(reviews, day_from_launch() <= last_day))
 
 
 def coverage_stats(reviews: DataFrame) -> DataFrame:

@@ -13,10 +13,10 @@ from launchlens.config import LAST_VARIANT_DAY, PRODUCT, STARS, TOLERANCE, VARIA
 from launchlens.functions import text
 from launchlens.functions.epoch import elapsed_days
 from launchlens.functions.numeric import flag, named, nan_to_null, quotient_half_even, range_members
-from launchlens.operators.joins import Lookup, Measure, unmeasured
+from launchlens.operators.joins import Lookup
 from launchlens.operators.ordering import describe, medians
 from launchlens.operators.pages import Vocabulary
-from launchlens.operators.sentiment import SentimentScorer, word_count
+from launchlens.operators.sentiment import SentimentScorer
 from launchlens.runtime import checkpoint
 from launchlens.sources.parquet import without_nan_ratings
 
@@ -56,9 +56,9 @@ def variant_launches(reviews: DataFrame) -> DataFrame:
     return reviews.groupBy(VARIANT).agg(F.min("timestamp").alias("launch_millis"))
 
 
-def is_established(rules: VariantRules = VariantRules()) -> Column:
-    """Whether the launch came after the shop's thin early years."""
-    return F.col("launch_millis") >= calendar.timegm((rules.first_launch_year, 1, 1, 0, 0, 0)) * 1_000
+def is_established(rules: VariantRules = VariantRules(), millis: str = "launch_millis") -> Column:
+    """Whether the launch, or another time, came after the shop's thin early years."""
+    return F.col(millis) >= calendar.timegm((rules.first_launch_year, 1, 1, 0, 0, 0)) * 1_000
 
 
 def variant_day() -> Column:
@@ -66,12 +66,12 @@ def variant_day() -> Column:
     return elapsed_days("launch_millis", "timestamp")
 
 
-def window_reviews(
-    reviews: DataFrame, rules: VariantRules = VariantRules(), measure: Measure = unmeasured
-) -> DataFrame:
-    """The established variants' reviews of days 0 to 90, with launch_millis, ``day`` and what ``measure`` adds."""
+def window_reviews(reviews: DataFrame, rules: VariantRules = VariantRules()) -> DataFrame:
+    """The established variants' reviews of days 0 to 90, with launch_millis and ``day``."""
     launches = Lookup(variant_launches(reviews).where(is_established(rules)), VARIANT)
-    window = launches.join_where(without_nan_ratings(reviews), variant_day() <= LAST_VARIANT_DAY, measure)
+    # No review is older than its variant, so the scan can skip the early years too.
+    recent = without_nan_ratings(reviews).where(is_established(rules, "timestamp"))
+    window = launches.join_where(recent, variant_day() <= LAST_VARIANT_DAY)
     return window.withColumn("day", variant_day())
 
 
@@ -116,13 +116,8 @@ def rating_features() -> list[Column]:
 
 def measured_window(reviews: DataFrame, scorer: SentimentScorer, rules: VariantRules = VariantRules()) -> DataFrame:
     """``window_reviews`` with the sentiment, length and word count of each whole review."""
-
-    def measure(rows: DataFrame) -> DataFrame:
-        whole = text.whole_review()
-        sizes = {"chars": text.review_length(), "words": word_count(whole)}
-        return scorer.score(rows, sentiment=whole).withColumns(sizes)
-
-    return window_reviews(reviews, rules, measure)
+    scored = scorer.score_and_count(window_reviews(reviews, rules), text.whole_review())
+    return scored.withColumn("chars", text.review_length())
 
 
 def text_features() -> list[Column]:

@@ -5,12 +5,13 @@ from pyspark.sql import DataFrame, SparkSession
 from launchlens.operators import curation, launch_features
 from launchlens.operators.sentiment import SentimentScorer
 from launchlens.runtime import checkpoint
-from launchlens.sources.tables import load_lexicon, load_reviews
+from launchlens.sources.tables import load_extras, load_lexicon, load_reviews
 
 
 def scorer(spark: SparkSession, data_dir: str, full_rules: bool = False) -> SentimentScorer:
-    """A sentiment scorer with the folder's word list."""
-    return SentimentScorer(load_lexicon(spark, data_dir), full_rules)
+    """A sentiment scorer with the folder's word list and, under the full rules, its emoticons, emoji and idioms."""
+    extras = load_extras(spark, data_dir) if full_rules else None
+    return SentimentScorer(load_lexicon(spark, data_dir), full_rules, extras)
 
 
 def product_index(spark: SparkSession, data_dir: str) -> DataFrame:

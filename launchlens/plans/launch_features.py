@@ -5,8 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from launchlens.config import LABEL, LAST_OUTCOME_DAY, PRODUCT, SEED
 from launchlens.jobs import datasets
 from launchlens.models import preparation
-from launchlens.operators import curation, evaluation, launch_features, sampling, summaries
+from launchlens.operators import curation, evaluation, sampling, summaries
 from launchlens.operators.launch_features import ACTIVITY, FEATURES, OUTCOMES, SENTIMENT, STAR_MIX, TRENDS
+from launchlens.operators.sentiment import with_scored_part
 from launchlens.plans import inputs
 from launchlens.reports import labels
 from launchlens.runtime import checkpoint, report, work_folder
@@ -16,9 +17,8 @@ from launchlens.sources.tables import load_reviews
 def build_model_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """From the curated reviews and the index, write, check and return the 48-column table that models train on."""
     reviews, index = load_reviews(spark, data_dir), checkpoint(inputs.product_index(spark, data_dir))
-    score = launch_features.early_sentiment(inputs.scorer(spark, data_dir))
-    curated = curation.kept_reviews_through_day(reviews, index, LAST_OUTCOME_DAY, score)
-    return datasets.write_model_table(curated, index, work_folder(spark, "model-table"))
+    curated = curation.kept_reviews_through_day(with_scored_part(reviews), index, LAST_OUTCOME_DAY)
+    return datasets.write_model_table(curated, index, inputs.scorer(spark, data_dir), work_folder(spark, "model-table"))
 
 
 def early_activity_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from launchlens.config import PRODUCT
+from launchlens.functions.text import polarity, scored_text
 from launchlens.operators import curation
+from launchlens.operators.sentiment import with_scored_part
 from launchlens.plans import inputs
 from launchlens.reports import review_text
-from launchlens.sources.tables import load_reviews
+from launchlens.sources.tables import load_informal_reviews, load_reviews
 
 _REVIEW = (PRODUCT, "user_id", "timestamp")
 
@@ -27,22 +29,30 @@ def review_sentiment_full_rules(spark: SparkSession, data_dir: str) -> DataFrame
     """Every review's tone with capitals, question marks, idioms, emoticons and special negations as well.
 
     ``sentiment`` is that of the standard input and compares with ``review_sentiment``; ``whole_text_sentiment``
-    is that of the title and the whole body.
+    is that of the title and the whole body. Emoticons, emoji and idioms are those of the folder's sentiment_extras.
     """
     scorer = inputs.scorer(spark, data_dir, full_rules=True)
     scored = review_text.with_standard_and_whole_scores(load_reviews(spark, data_dir), scorer)
     return scored.select(*_REVIEW, "sentiment", "polarity", "whole_text_sentiment")
 
 
+def informal_review_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tone of every post from the phone app under the full and the core rules, which miss emoji and idioms."""
+    posts = inputs.scorer(spark, data_dir, full_rules=True).score_reviews(load_informal_reviews(spark, data_dir))
+    compared = inputs.scorer(spark, data_dir).score(posts, core_sentiment=scored_text())
+    core_polarity = polarity("core_sentiment").alias("core_polarity")
+    return compared.select("post_id", PRODUCT, "rating", "sentiment", "polarity", "core_sentiment", core_polarity)
+
+
 def sentiment_truncation_study(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the scores of shortened early reviews keep the ranking that the full texts give."""
-    # Seven scores cost more than a shuffle of the text, so here the early reviews are found first.
     early = curation.early_reviews(load_reviews(spark, data_dir))
     return review_text.truncation_study(early, inputs.scorer(spark, data_dir))
 
 
 def _scored_early_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    return curation.early_reviews(load_reviews(spark, data_dir), inputs.scorer(spark, data_dir).score_reviews)
+    early = curation.early_reviews(with_scored_part(load_reviews(spark, data_dir)))
+    return inputs.scorer(spark, data_dir).score_reviews(early)
 
 
 def sentiment_rating_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from launchlens.functions.epoch import utc_year
 from launchlens.functions.numeric import named
 from launchlens.operators import evaluation, launch_features, ordering, summaries, timeline
 from launchlens.operators.launch_features import TICKS
-from launchlens.operators.sentiment import SentimentScorer
+from launchlens.operators.sentiment import SentimentScorer, with_scored_part
 from launchlens.runtime import checkpoint
 
 FLAGS = (LABEL, "traction_label", "rating_stability")
@@ -96,7 +96,7 @@ def title_comparison(reviews: DataFrame, scorer: SentimentScorer) -> DataFrame:
     """The quality of ranking by early sentiment with and without the reviews' titles, from raw reviews."""
     labelled = launch_features.rating_features(reviews).select(PRODUCT, "launch_date", LABEL)
     sources = {"title_and_body": text.scored_text(), "body_only": text.tail("text")}
-    scored = timeline.reviews_through_day(reviews, labelled, EARLY_DAYS - 1, lambda rows: scorer.score(rows, **sources))
+    scored = scorer.score(timeline.reviews_through_day(with_scored_part(reviews), labelled, EARLY_DAYS - 1), **sources)
     means = {name: f"round(sum(rint({name} * {TICKS})) / (count(*) * {TICKS}), {TIE_DECIMALS})" for name in sources}
     products = scored.groupBy(PRODUCT, LABEL).agg(*named(**means))
     summary = evaluation.ranking_summary(*_as_rankings(products, list(sources), "text_source"), ks=[100])

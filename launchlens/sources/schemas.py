@@ -56,3 +56,8 @@ FEED = StructType([*_record(delivery_id=_WHOLE, received_at=TimestampNTZType()),
 DUMP_LINES = _record(line_id=_WHOLE, file_name=_TEXT, line=_TEXT)
 
 LEXICON = _record(token=_TEXT, valence=_NUMBER, boost=_NUMBER, negates=_TRUTH)
+
+# kind is 'emoticon', 'emoji' or 'idiom'.
+EXTRAS = _record(entry=_TEXT, kind=_TEXT, valence=_NUMBER, boost=_NUMBER)
+
+INFORMAL_REVIEWS = StructType([*_record(post_id=_WHOLE), *REVIEWS])

@@ -13,14 +13,17 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder}/{name}.parquet"
 
 
-def write_table(frame: DataFrame, folder: str, name: str) -> DataFrame:
+def write_table(frame: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write snappy Parquet in parallel and return it as stored.
 
     It replaces an earlier table of that name and leaves the rest of the folder alone.
     """
     path = table_path(folder, name)
-    frame.write.parquet(path, mode="overwrite", compression="snappy")
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+    writer = frame.write.option("partitionOverwriteMode", "static")
+    writer.parquet(path, mode="overwrite", compression="snappy", partitionBy=list(partition_by) or None)
+    stored = frame.sparkSession.read.schema(frame.schema).parquet(path)
+    # Without rows a partitioned write leaves no file, and later readers would find no schema.
+    return write_table(frame.limit(0), folder, name) if partition_by and not files.input_sizes(stored, 1) else stored
 
 
 def read_table(spark: SparkSession, folder: str, name: str, required: Sequence[str] = ()) -> DataFrame:
@@ -58,3 +61,14 @@ def load_dump_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_lexicon(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per word of the sentiment word list."""
     return _load(spark, data_dir, "sentiment_lexicon", schemas.LEXICON)
+
+
+def load_informal_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per review posted from the phone app."""
+    return without_nan_ratings(_load(spark, data_dir, "informal_reviews", schemas.INFORMAL_REVIEWS))
+
+
+def load_extras(spark: SparkSession, data_dir: str) -> DataFrame | None:
+    """One row per emoticon, emoji and idiom; None if the folder has no such table."""
+    present = files.exists(spark, table_path(data_dir, "sentiment_extras"))
+    return _load(spark, data_dir, "sentiment_extras", schemas.EXTRAS) if present else None

@@ -24,6 +24,8 @@ TABLES = {
     "review_feed": schemas.FEED,
     "dump_lines": schemas.DUMP_LINES,
     "sentiment_lexicon": schemas.LEXICON,
+    "sentiment_extras": schemas.EXTRAS,
+    "informal_reviews": schemas.INFORMAL_REVIEWS,
 }
 DAY = 86_400_000
 

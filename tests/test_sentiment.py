@@ -15,6 +15,17 @@ from tests.support import LEXICON, assert_same_rows, review, word, write_tables
 _MORE_VALENCES = {":)": 2.0, ":-(": -1.5, "no": -1.2, "kind": 2.4, "bomb": -2.2, "die": -2.9, "doubt": -1.5}
 WORDS = pa.array([*LEXICON, *(word(token, valence=value) for token, value in _MORE_VALENCES.items())])
 
+_EXTRAS = {
+    "emoticon": {"<3": 1.9, "</3": -2.6, ":(": -1.9, ":((": -3.0, ">:(": -2.8, ":D": 2.3},
+    "emoji": {"😍": 2.5, "👍": 1.0, "👍🏽": 0.7},
+    "idiom": {"the bomb": 3.0, "to die for": 3.0, "too good": 1.2, "too good to last": -1.2, "nothing but foam": -2.3},
+}
+EXTRAS = [
+    {"entry": entry, "kind": kind, "valence": valence, "boost": 0.0}
+    for kind, valences in _EXTRAS.items()
+    for entry, valence in valences.items()
+] + [{"entry": "kind of", "kind": "idiom", "valence": 0.0, "boost": -0.293}]
+
 SHARED_SUMS = {
     None: 0,
     "": 0,
@@ -58,31 +69,62 @@ FULL_SUMS = {
     "kind of bad": -2.5 + 0.293,
     "it is the bomb": 3.0,
     "to die for": 3.0,
+    "good😍👍🏽👍": 1.9 + 2.5 + 0.7 + 1.0,
+    "not 😍": 2.5 * -0.74,
+    "GOOD 😍": 1.9 + 2.5,
+    "well :((, </3 >:(😍": -3.0 - 2.6 - 2.8 + 2.5,
+    "well :D! :d a:Db": 2.3 + 0.292,
+    "(Too \t good).": 1.2,
+    "too-good-to-last": -1.2,
+    "too good to die for": 1.2 + 3.0,
+    "tattoo good": 1.9,
+    "good, nothing but foam": 1.9 - 2.3,
+    "very THE BOMB": 3.0 + 0.733 + 0.293,
 }
 
 
+def as_scores(sums: dict) -> dict:
+    return {text: round(total / math.sqrt(total * total + 15), 4) for text, total in sums.items()}
+
+
+def scores(rules, texts: list, words: pa.Array = WORDS) -> list[float]:
+    extras = tone.Extras(EXTRAS if rules is tone.full_rules else [])
+    return rules(tone.Tokens(pa.array(texts, pa.string()), extras), words).to_pylist()
+
+
 @pytest.mark.parametrize(
     ("rules", "sums"), [(tone.core_rules, SHARED_SUMS | CORE_SUMS), (tone.full_rules, SHARED_SUMS | FULL_SUMS)]
 )
 def test_rules_give_the_worked_sums_alone_and_in_one_batch(rules, sums):
-    expected = {text: round(total / math.sqrt(total * total + 15), 4) for text, total in sums.items()}
-    assert dict(zip(sums, rules(pa.array(list(sums)), WORDS).to_pylist())) == expected
-    assert {text: rules(pa.array([text], pa.string()), WORDS)[0].as_py() for text in sums} == expected
+    assert dict(zip(sums, scores(rules, list(sums)))) == as_scores(sums)
+    assert {text: scores(rules, [text])[0] for text in sums} == as_scores(sums)
 
 
 @pytest.mark.parametrize("rules", [tone.core_rules, tone.full_rules])
 def test_empty_batches_and_word_lists(rules):
-    assert rules(pa.array([], pa.string()), WORDS).to_pylist() == []
-    assert rules(pa.array(["good!"], pa.large_string()), WORDS[:0]).to_pylist() == [0.0]
+    assert scores(rules, []) == []
+    assert scores(rules, ["good!"], WORDS[:0]) == [0.0]
+
+
+def test_without_extras_only_the_word_list_gives_valence():
+    tokens = tone.Tokens(pa.array([":)", "<3 😍 to die for"], pa.large_string()))
+    assert tone.full_rules(tokens, pa.array([word(":)", valence=-1.0)])).to_pylist() == [-0.25, 0.0]
 
 
-def test_the_word_list_overrides_the_built_in_emoticons():
-    assert tone.full_rules(pa.array([":)"]), pa.array([word(":)", valence=-1.0)])).to_pylist() == [-0.25]
+def test_the_queries_take_emoticons_emoji_and_idioms_from_their_table(spark, tmp_path):
+    posts = [review(text, text=text) | {"post_id": number} for number, text in enumerate(FULL_SUMS)]
+    words = {"sentiment_lexicon": WORDS.to_pylist(), "sentiment_extras": EXTRAS}
+    folder = write_tables(tmp_path, reviews=posts, informal_reviews=posts, **words)
+    informal = sentiment.informal_review_sentiment(spark, folder)
+    for scored in (sentiment.review_sentiment_full_rules(spark, folder), informal):
+        assert dict(scored.select("parent_asin", "sentiment").collect()) == as_scores(FULL_SUMS)
+    idiom = informal.where("parent_asin = 'to die for'").first()
+    assert (idiom.polarity, idiom.core_polarity) == ("positive", "negative")
 
 
 def test_words_are_counted_between_all_of_unicodes_white_space_and_no_other_character():
     texts = [None, "", *(f"{space}a{space}{space}é" for space in WHITE_SPACE), "a\x1cb\N{ZERO WIDTH SPACE}c"]
-    assert tone.word_counts(pa.array(["cut off", *texts])[1:]).to_pylist() == [0, 0, *[2] * len(WHITE_SPACE), 1]
+    assert tone.Tokens(pa.array(["cut off", *texts])[1:]).counts().to_pylist() == [0, 0, *[2] * len(WHITE_SPACE), 1]
 
 
 @pytest.mark.parametrize("full_rules", [False, True])

@@ -8,7 +8,7 @@ from launchlens.config import PRODUCT
 from launchlens.jobs import training
 from launchlens.jobs.curate import INDEX_TABLE
 from launchlens.jobs.datasets import MODEL_TABLE
-from launchlens.models import clustering, experiments
+from launchlens.models import clustering, experiments, learning_curves
 from launchlens.operators.curation import INDEX_COLUMNS, kept_launches
 from launchlens.operators.launch_features import MODEL_COLUMNS
 from launchlens.runtime import checkpoint
@@ -26,6 +26,7 @@ STUDIES: dict[str, Callable[[DataFrame], DataFrame]] = {
     "ablation_grid": experiments.ablation_grid,
     "trust_ablation": experiments.trust_ablation,
     "seed_robustness": experiments.seed_robustness,
+    "learning_curves": learning_curves.learning_curves,
     "clusters": clustering.cluster_products,
 }
 

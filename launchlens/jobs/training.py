@@ -4,6 +4,7 @@
 """
 
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,10 +12,10 @@ from pyspark.sql import functions as F
 from launchlens.config import LABEL, LAST_TRAINING_YEAR, PRODUCT, SEED
 from launchlens.functions.numeric import flag
 from launchlens.models import attribution, feature_sets, stacking
-from launchlens.models.boosting import BoostedModel, fit_boosted
+from launchlens.models.boosting import BoostedModel, fit_validated
 from launchlens.models.experiments import DEEP_TREES
 from launchlens.models.logistic import train_logistic
-from launchlens.models.preparation import fit_scales, in_split, pick, with_cohort_split
+from launchlens.models.preparation import fit_scales, fixed_layout, in_split, pick, with_cohort_split
 from launchlens.operators import evaluation
 from launchlens.operators.launch_features import FEATURES
 from launchlens.operators.sampling import TRAIN_TEST, TRAIN_VALIDATION_TEST, with_split
@@ -71,10 +72,9 @@ def linear_contributions(products: DataFrame) -> DataFrame:
 
 def train_boosted(products: DataFrame, seed: int = SEED) -> tuple[DataFrame, BoostedModel]:
     """The products with a 60/20/20 split, and deep boosted trees on all 37 features."""
-    products = with_split(products, TRAIN_VALIDATION_TEST, seed)
+    products = fixed_layout(with_split(products, TRAIN_VALIDATION_TEST, seed))
     [scales] = fit_scales(products, FEATURES, [in_split("train")])
-    model = fit_boosted(products, in_split("train"), in_split("validation"), pick(scales, FEATURES), DEEP_TREES, seed)
-    return products, model
+    return products, fit_validated(products, "split", pick(scales, FEATURES), replace(DEEP_TREES, seed=seed))
 
 
 def boosted_scores(products: DataFrame, seed: int = SEED) -> DataFrame:

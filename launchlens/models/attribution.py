@@ -27,8 +27,8 @@ cloudpickle.register_pickle_by_value(tree_shapley)
 DEPENDENCE_BINS = 10
 
 
-def read_leaves(spark: SparkSession, trees: GBTClassificationModel) -> list[Leaf]:
-    """The leaves of all trees, valued in log-odds. Python sees a tree's nodes only in the saved model."""
+def leaves_by_tree(spark: SparkSession, trees: GBTClassificationModel) -> list[list[Leaf]]:
+    """Each tree's leaves from left to right, valued in log-odds. Python sees a tree's nodes only in the saved model."""
     folder = work_folder(spark, "trees")
     trees.save(folder)
     # The number of nodes is set by the number of trees and their depth, not by the data.
@@ -49,7 +49,12 @@ def read_leaves(spark: SparkSession, trees: GBTClassificationModel) -> list[Leaf
             reaching = fraction * nodes[tree, child].impurityStats[0] / node.impurityStats[0]
             yield from descend(tree, child, path | {feature: (*interval, reaching)})
 
-    return [leaf for tree in range(len(weights)) for leaf in descend(tree, 0, {})]
+    return [list(descend(tree, 0, {})) for tree in range(len(weights))]
+
+
+def read_leaves(spark: SparkSession, trees: GBTClassificationModel) -> list[Leaf]:
+    """The leaves of all trees together."""
+    return [leaf for tree in leaves_by_tree(spark, trees) for leaf in tree]
 
 
 def shapley_contributions(model: BoostedModel, products: DataFrame) -> DataFrame:

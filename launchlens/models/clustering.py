@@ -34,11 +34,8 @@ def cluster_products(
     """Each product's k-means cluster over the standardised features, with its size and success rate."""
     [scales] = preparation.fit_scales(products, features, [F.lit(True)])
     vector = preparation.feature_vector([scales[name].standardised for name in features])
-    points, rows = products.select(PRODUCT, LABEL, vector), products.count()
-    if rows:
-        clustered = _assign(preparation.fixed_layout(points, rows), k, seed)
-    else:
-        clustered = points.withColumn("cluster", F.lit(0))
+    points = preparation.fixed_layout(products.select(PRODUCT, LABEL, vector))
+    clustered = points.withColumn("cluster", F.lit(0)) if points.isEmpty() else _assign(points, k, seed)
     members = checkpoint(clustered.drop("features"))
     # rates has one row per cluster.
     rates = success_rates(members, "cluster").toDF("cluster", "cluster_size", "cluster_success_rate")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from launchlens.config import LABEL, LAST_TRAINING_YEAR, PRODUCT
 from launchlens.functions.epoch import utc_year
 from launchlens.functions.numeric import named
+from launchlens.operators.launch_features import NULLABLE_FEATURES
 from launchlens.operators.ordering import describe, stacked
 from launchlens.operators.summaries import in_segments
 from launchlens.runtime import checkpoint
@@ -23,7 +24,10 @@ _PARTITIONS_PER_CORE = 4
 
 @dataclass(frozen=True)
 class Scale:
-    """A feature's training median, and its mean and population deviation once nulls are filled."""
+    """A feature's training median, and its mean and population deviation once nulls are filled.
+
+    A feature that is never null needs no median, and has its mean in that place.
+    """
 
     feature: str
     median: float = 0.0
@@ -63,11 +67,27 @@ def feature_statistics(products: DataFrame, features: Sequence[str], subsets: Se
 
 
 def fit_scales(products: DataFrame, features: Sequence[str], subsets: Sequence[Column]) -> list[dict[str, Scale]]:
-    """For each subset of the products, the scale of every feature."""
-    scales = [{feature: Scale(feature) for feature in features} for _ in subsets]
-    for subset, feature, *statistics in feature_statistics(products, features, subsets).collect():
-        scales[subset][feature] = Scale(feature, *statistics)
-    return scales
+    """For each subset of the products, the scale of every feature.
+
+    Means and deviations take one aggregation. A median costs a sort, so it is only taken of the features that are
+    null for some of these products, or may be for others.
+    """
+    # Products outside every subset are scored too, so their nulls count.
+    segments = dict(enumerate([*subsets, F.lit(True)]))
+    values = stacked(in_segments(products, "subset", segments), features, "feature", ["subset"])
+    moments = named(
+        has_gaps="bool_or(value IS NULL)",
+        mean="coalesce(avg(value), 0)",
+        deviation="if(min(value) < max(value), stddev_pop(value), 0)",
+    )
+    rows = values.groupBy("subset", "feature").agg(*moments).collect()
+    scales = [{feature: Scale(feature) for feature in features} for _ in segments]
+    for row in rows:
+        scales[row.subset][row.feature] = Scale(row.feature, row.mean, row.mean, row.deviation)
+    if gappy := sorted({row.feature for row in rows if row.has_gaps or row.feature in NULLABLE_FEATURES}):
+        for subset, feature, *statistics in feature_statistics(products, gappy, subsets).collect():
+            scales[subset][feature] = Scale(feature, *statistics)
+    return scales[: len(subsets)]
 
 
 def pick(scales: Mapping[str, Scale], features: Sequence[str]) -> tuple[Scale, ...]:
@@ -96,9 +116,10 @@ def training_partitions(frame: DataFrame, rows: int) -> int:
     return max(1, math.ceil(rows / size))
 
 
-def fixed_layout(products: DataFrame, rows: int) -> DataFrame:
+def fixed_layout(products: DataFrame) -> DataFrame:
     """Store the products in an order given by their ids, on which seeded estimators repeat themselves."""
-    return checkpoint(products.repartition(training_partitions(products, rows), PRODUCT).sortWithinPartitions(PRODUCT))
+    partitions = training_partitions(products, products.count())
+    return checkpoint(products.repartition(partitions, PRODUCT).sortWithinPartitions(PRODUCT))
 
 
 def with_cohort_split(products: DataFrame, last_training_year: int = LAST_TRAINING_YEAR) -> DataFrame:

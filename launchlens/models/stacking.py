@@ -1,5 +1,6 @@
 """Stacking: a logistic model condenses the text features into one score, which boosted trees build on."""
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -7,9 +8,9 @@ from pyspark.sql import functions as F
 
 from launchlens.config import SEED
 from launchlens.models import feature_sets
-from launchlens.models.boosting import BoostedModel, Boosting, fit_boosted
+from launchlens.models.boosting import BoostedModel, Boosting, fit_boosted, with_best_length
 from launchlens.models.logistic import fit_logistic
-from launchlens.models.preparation import fit_scales, in_split, pick
+from launchlens.models.preparation import fit_scales, fixed_layout, in_split, pick
 from launchlens.operators.sampling import TRAIN_TEST, stratified_splits
 from launchlens.runtime import checkpoint, concurrently
 
@@ -42,11 +43,13 @@ def with_text_scores(products: DataFrame, seed: int = SEED) -> DataFrame:
 
 
 def fit_stacked(products: DataFrame, seed: int = SEED) -> tuple[DataFrame, BoostedModel]:
-    """The products with their split and text score, and the trees fitted on the training rows.
+    """The products with their split and text score, and the trees fitted on all training rows.
 
-    The last fold decides when the trees stop, so test labels play no part in that either.
+    Their number is the one that does best on the last fold when grown on the others, so test labels play no part.
     """
-    scored = checkpoint(with_text_scores(products, seed))
+    scored = fixed_layout(with_text_scores(products, seed))
     [scales] = fit_scales(scored, STACKED_FEATURES, [in_split("train")])
-    trains, validates = F.col("fold") < FOLDS - 1, F.col("fold") == FOLDS - 1
-    return scored, fit_boosted(scored, trains, validates, pick(scales, STACKED_FEATURES), STACKED_TREES, seed)
+    inputs, last_fold = pick(scales, STACKED_FEATURES), F.col("fold") == FOLDS - 1
+    settings = replace(STACKED_TREES, seed=seed)
+    settings = with_best_length(scored.where(~last_fold), scored.where(last_fold), inputs, settings)
+    return scored, fit_boosted(scored.where(in_split("train")), inputs, settings)

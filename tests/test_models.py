@@ -9,11 +9,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from launchlens.functions import tree_shapley
-from launchlens.models import attribution, feature_sets
-from launchlens.models.boosting import Boosting, fit_boosted
+from launchlens.models import attribution, feature_sets, stacking
+from launchlens.models.boosting import Boosting, fit_boosted, fit_validated
 from launchlens.models.clustering import cluster_products
+from launchlens.models.learning_curves import with_staged_log_odds
 from launchlens.models.logistic import LogisticModel, train_logistic
-from launchlens.models.preparation import fit_scales, pick
+from launchlens.models.preparation import Scale, fit_scales, fixed_layout, pick
 from launchlens.operators.launch_features import FEATURES, GATES, OUTCOMES
 from tests import plain_models
 
@@ -62,6 +63,13 @@ def test_scales_describe_each_subset_after_filling(spark, either_route):
         assert scales["constant"].deviation == scales["empty"].deviation == 0
 
 
+def test_a_median_is_ready_for_nulls_that_training_never_saw(spark):
+    rows = [(1.0, 1.0), (2.0, 2.0), (9.0, 9.0), (None, 20.0)]
+    products = spark.createDataFrame(rows, "other double, avg_rating_28d double")
+    [scales] = fit_scales(products, products.columns, [F.col("avg_rating_28d") < 10])
+    assert [(scale.median, scale.mean) for scale in scales.values()] == [(2, 4), (2, 4)]
+
+
 @pytest.mark.parametrize(("count", "separable"), [(2, False), (9, False), (400, False), (400, True)])
 def test_logistic_model_reaches_the_optimum(spark, count, separable):
     table = made_up_products(count)
@@ -86,7 +94,7 @@ def test_the_optimum_is_reached_as_well_when_newton_steps_do_not_settle(spark, m
 def test_models_fall_back_when_training_lacks_a_class(spark, rows, expected):
     products = to_spark(spark, made_up_products(20))
     logistic = train_logistic(products.where(rows), INPUTS)
-    boosted = fit_boosted(products, F.expr(rows), F.lit(False), logistic.scales, Boosting(depth=2))
+    boosted = fit_boosted(products.where(rows), logistic.scales, Boosting(depth=2))
     for model in (logistic, boosted):
         assert {row.score for row in model.score(products).collect()} == {expected}
 
@@ -103,7 +111,47 @@ def boosted(spark):
     products = to_spark(spark, made_up_products(600))
     [scales] = fit_scales(products, INPUTS, [F.lit(True)])
     settings = Boosting(depth=3, max_trees=4, min_leaf_rows=5, row_share=0.9)
-    return products, fit_boosted(products, F.lit(True), F.lit(False), pick(scales, INPUTS), settings)
+    return products, fit_boosted(products, pick(scales, INPUTS), settings)
+
+
+def test_without_validation_rows_every_allowed_tree_is_grown(spark):
+    products = fixed_layout(to_spark(spark, made_up_products(100).assign(split="train")))
+    assert fit_validated(products, "split", [Scale("signal")], Boosting(depth=1, max_trees=50)).trees.getNumTrees == 50
+
+
+def test_boosting_goes_on_while_it_gains_and_returns_to_its_best_length(spark):
+    # A stump sees one of the nine votes, so the majority takes many trees, while coin flips can only be overfitted.
+    chance, names = np.random.default_rng(0), list("abcdefghi")
+    table = pd.DataFrame(chance.integers(2, size=(1500, 9)), columns=names)
+    table = table.assign(parent_asin=table.index.astype(str), split=np.resize(["train", "validation", "test"], 1500))
+
+    def fit(labels, settings: Boosting):
+        products = fixed_layout(spark.createDataFrame(table.assign(success_label=labels.astype(int))))
+        model = fit_validated(products, "split", list(map(Scale, names)), settings)
+        return model.trees.getNumTrees, model.score(products.where("split = 'test'")).toPandas()
+
+    trees, scored = fit(table[names].sum(axis=1) > 4, Boosting(depth=1, learning_rate=0.2, max_trees=60, patience=20))
+    assert trees == 60 and plain_models.roc_auc(scored["success_label"], scored["score"]) > 0.99
+    trees, _ = fit(chance.integers(2, size=1500), Boosting(depth=3, learning_rate=0.2, min_leaf_rows=2, patience=10))
+    assert trees < 10
+
+
+def test_the_stacked_trees_are_fitted_on_every_training_row(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stacking, "STACKED_TREES", Boosting(depth=1, max_trees=3))
+    table = made_up_products(200)
+    table = table[["parent_asin", "success_label"]].assign(**dict.fromkeys(FEATURES, table["signal"]))
+    products, model = stacking.fit_stacked(spark.createDataFrame(table))
+    model.trees.save(str(tmp_path / "trees"))
+    roots = spark.read.parquet(str(tmp_path / "trees" / "data")).where("nodeData.id = 0")
+    assert {row.nodeData.rawCount for row in roots.collect()} == {products.where("split = 'train'").count()}
+
+
+def test_each_stage_is_the_model_of_that_many_trees(boosted):
+    products, model = boosted
+    shorter = fit_boosted(products, model.scales, Boosting(depth=3, max_trees=2, min_leaf_rows=5, row_share=0.9))
+    stages = np.stack(with_staged_log_odds(model, products).toPandas()["stages"])
+    for trees, whole in ((2, shorter), (4, model)):
+        assert plain_models.sigmoid(stages[:, trees - 1]) == pytest.approx(whole.score(products).toPandas()["score"])
 
 
 def test_shapley_contributions_add_up_to_the_log_odds(boosted):

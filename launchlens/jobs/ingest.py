@@ -5,6 +5,7 @@ set aside), both partitioned by file. A file is marked as done only after its pa
 redoing a file replaces them, so a rerun doubles no row.
 """
 
+from collections.abc import Sequence
 from functools import partial, reduce
 from itertools import batched
 
@@ -36,12 +37,18 @@ def raw_table_path(out_dir: str, kind: DumpKind) -> str:
     return f"{out_dir}/{kind.name}/usable=true"
 
 
-def ingest_dumps(spark: SparkSession, raw_dir: str, out_dir: str, kind: DumpKind) -> list[str]:
-    """Ingest the downloads of one kind that aren't in place yet, and return their names."""
+def ingest_dumps(
+    spark: SparkSession, raw_dir: str, out_dir: str, kind: DumpKind, categories: Sequence[str] | None = None
+) -> list[str]:
+    """Ingest the downloads of one kind that aren't in place yet, by default of all categories; return their names.
+
+    A download that Spark would skip unread stops the job, and is never marked as done.
+    """
     table, markers = f"{out_dir}/{kind.name}", f"{out_dir}/{kind.name}/_ingested"
     downloads = dumps.find_dumps(spark, raw_dir, kind)
     files.make_folder(spark, markers)
-    pending = sorted(set(downloads) - set(files.list_names(spark, markers)))
+    wanted = downloads if categories is None else map(kind.file_name, categories)
+    pending = sorted(set(wanted) - set(files.list_names(spark, markers)))
     log.info("Ingesting %d of %d %s files", len(pending), len(downloads), kind.name)
 
     reading = sibling_session(spark, _INGEST_SETTINGS)
@@ -56,13 +63,19 @@ def ingest_dumps(spark: SparkSession, raw_dir: str, out_dir: str, kind: DumpKind
 
 def _ingested(spark: SparkSession, out_dir: str, kind: DumpKind) -> DataFrame:
     origin = [StructField(name, StringType()) for name in ("category", "line", "file_name")]
-    schema = StructType([*kind.schema, *origin, StructField("usable", BooleanType())])
+    schema = StructType([*kind.columns, *origin, StructField("usable", BooleanType())])
     return spark.read.schema(schema).parquet(f"{out_dir}/{kind.name}")
 
 
 def raw_table(spark: SparkSession, out_dir: str, kind: DumpKind) -> DataFrame:
     """The usable lines as typed rows, with their category and file_name."""
-    return _ingested(spark, out_dir, kind).where("usable").select("category", *kind.schema.names, "file_name")
+    return _ingested(spark, out_dir, kind).where("usable").select("category", *kind.columns.names, "file_name")
+
+
+def category_rows(spark: SparkSession, out_dir: str, kind: DumpKind, category: str) -> DataFrame:
+    """One category's partition of the raw table, with the fields that its lines had."""
+    rows = raw_table(spark, out_dir, kind).where(F.col("file_name") == kind.file_name(category))
+    return rows.select(*kind.schema.names)
 
 
 def rejected_lines(spark: SparkSession, out_dir: str, kind: DumpKind) -> DataFrame:
@@ -85,9 +98,8 @@ def flat_pages(raw: DataFrame) -> DataFrame:
         image_count="array_size(images)",
         video_count="array_size(videos)",
         detail_count="array_size(map_keys(details))",
-        brand="details['Brand']",
     )
-    return raw.select(*plain, *nested)
+    return raw.select(*plain, *nested, "brand")
 
 
 def paired_categories(spark: SparkSession, raw_dir: str) -> list[str]:
@@ -96,19 +108,23 @@ def paired_categories(spark: SparkSession, raw_dir: str) -> list[str]:
     return sorted(set.intersection(*found))
 
 
+def ingest_paired(spark: SparkSession, raw_dir: str, out_dir: str) -> list[str]:
+    """Ingest both files of the ``paired_categories``, and return those. No other file is opened."""
+    paired = paired_categories(spark, raw_dir)
+    concurrently(spark, [partial(ingest_dumps, spark, raw_dir, out_dir, kind, paired) for kind in KINDS])
+    return paired
+
+
 def export_categories(spark: SparkSession, raw_dir: str, out_dir: str) -> DataFrame:
     """Write ``<out>/csv/<category>_reviews`` and ``<category>_meta`` for each category that has both files.
 
     Returns one row per CSV, with figures taken from reading it back.
     """
-    paired = paired_categories(spark, raw_dir)
-    concurrently(spark, [partial(ingest_dumps, spark, raw_dir, out_dir, kind) for kind in KINDS])
-    tables = {kind.name: raw_table(spark, out_dir, kind) for kind in KINDS}
+    paired = ingest_paired(spark, raw_dir, out_dir)
 
     def round_trip(category: str, kind: DumpKind) -> DataFrame:
         folder, name = f"{out_dir}/csv", f"{category}_{kind.name}"
-        rows = tables[kind.name].where(F.col("file_name") == kind.file_name(category))
-        csv_files.write_csv(rows.select(*kind.schema.names), folder, name)
+        csv_files.write_csv(category_rows(spark, out_dir, kind, category), folder, name)
         return _sizes(csv_files.read_csv(spark, folder, name, kind.schema), category, kind)
 
     exports = concurrently(spark, [partial(round_trip, category, kind) for category in paired for kind in KINDS])

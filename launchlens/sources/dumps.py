@@ -11,12 +11,13 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from launchlens.functions import strict_json
 from launchlens.functions.numeric import named
 from launchlens.functions.text import strip
 from launchlens.sources import files, schemas
+from launchlens.sources.parquet import UnreadableInput
 
 
 @dataclass(frozen=True)
@@ -28,6 +29,13 @@ class DumpKind:
     pattern: str
     schema: StructType
     required: tuple[str, ...]
+    # Columns of their own for entries of a map field, as (column, field, key). Only a JSON string fills one.
+    lifted: tuple[tuple[str, str, str], ...] = ()
+
+    @property
+    def columns(self) -> StructType:
+        """The columns of a parsed line."""
+        return StructType([*self.schema, *(StructField(column, StringType()) for column, _, _ in self.lifted)])
 
     def file_name(self, category: str) -> str:
         return f"{self.prefix}{category}.jsonl"
@@ -59,6 +67,7 @@ PAGE_DUMPS = DumpKind(
     pattern=r"(?s)\Ameta_(.*)\.jsonl(?!.)",
     schema=schemas.PAGES,
     required=("parent_asin",),
+    lifted=(("brand", "details", "Brand"),),
 )
 
 
@@ -79,6 +88,8 @@ def read_lines(spark: SparkSession, downloads: Mapping[str, str]) -> DataFrame:
 
     def read(name: str, path: str) -> DataFrame:
         lines = spark.read.text(files.literal_path(path), lineSep="\n")
+        if not files.input_sizes(lines, 1) and files.total_bytes(spark, path):
+            raise UnreadableInput(f"Cannot read {path}: Spark skips files whose names start with '_' or '.'.")
         # Parsing costs many times more than unpacking, so an archive's lines are shared out first.
         shared = lines.hint("rebalance") if path.endswith(".gz") else lines
         return shared.select(*named(file_name=F.lit(name), line="value"))
@@ -92,14 +103,16 @@ def _with_record(lines: DataFrame, kind: DumpKind) -> DataFrame:
 
 
 def parse_lines(lines: DataFrame, kind: DumpKind) -> DataFrame:
-    """One row per line: file_name, category, the schema's fields, ``usable`` and, if not, the ``line``.
+    """One row per line: file_name, category, the kind's columns, ``usable`` and, if not, the ``line``.
 
     A line is usable if it is one complete JSON object that has the kind's required fields.
     """
+    entries = {name: F.try_variant_get(f"record.{field}", f"$.{key}", "variant") for name, field, key in kind.lifted}
     records = _with_record(lines, kind).select(
         "file_name",
         kind.category().alias("category"),
         *strict_json.typed_fields(F.col("record"), kind.schema),
+        *(strict_json.typed(entry, StringType()).alias(column) for column, entry in entries.items()),
         "line",
     )
     return records.withColumns({"usable": kind.usable(), "line": F.when(~kind.usable(), F.col("line"))})

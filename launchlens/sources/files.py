@@ -39,6 +39,12 @@ def input_sizes(frame: DataFrame, most: int) -> list[int]:
     return [system.getFileStatus(location).getLen() for system, location in found]
 
 
+def total_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all the files below a folder."""
+    system, location = locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file unless it exists."""
     system, location = locate(spark, path)

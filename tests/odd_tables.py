@@ -98,6 +98,8 @@ def _dump_lines(reviews: list[dict], pages: list[dict]) -> list[dict]:
         '{"parent_asin": "a", "timestamp": 5, "helpful_vote": 1.5, "verified_purchase": "true"}',
         '{"parent_asin": "a", "timestamp": 5, "images": [1, null, {}]}',
         '{"parent_asin": "a", "price": "from 8.49", "store": true, "features": "x", "details": [], "videos": [[]]}',
+        '{"parent_asin": "a", "details": {"Brand": 5}}',
+        '{"parent_asin": "a", "details": {"Brand": {"name": "Acme"}}}',
     ]
     downloads = {
         "Hair & Nails.jsonl": lines(reviews[::9]) + broken + mistyped + [whole, whole],

@@ -2,26 +2,38 @@
 
 Each batch is written to a folder of its own and counts once its ``_SUCCESS`` marker exists. A stopped write
 is therefore invisible, a replayed batch is skipped, and a batch costs its own size, not the table's. Reading
-merges the changes into the last snapshot; after enough batches the result becomes the next snapshot.
+merges the changes into the last snapshot. When there are too many folders the newest are folded into one, along
+with older ones that are no larger than they are together, so a row is rewritten only as often as the table doubles.
 """
 
 import re
 from collections.abc import Callable, Sequence
 from functools import reduce
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from launchlens.operators.joins import Lookup, latest_per_key
 from launchlens.sources import files
 
-# Takes the snapshot and the later changes, which carry their batch's number in VERSION.
+# Takes the snapshot and the later changes, which carry their batch's number in VERSION. Changes merged into an
+# empty snapshot must be able to stand in for those changes.
 Merge = Callable[[DataFrame, DataFrame], DataFrame]
 VERSION = "_version"
 
-BATCHES_PER_SNAPSHOT = 24
-_FOLDER_NAME = re.compile(r"(\d+)-(changes|snapshot)")
+MAX_CHANGE_FOLDERS = 24
+BUCKETS = 4096
+_BUCKET = "_bucket"
+# A folder is one batch, all batches from the second number to the first folded together, or the whole table.
+_FOLDER_NAME = re.compile(r"(\d+)-(?:changes|since-(\d+)|(snapshot))")
+
+
+class _Folder(NamedTuple):
+    last: int
+    first: int
+    name: str
 
 
 def replace_by_key(*keys: str) -> Merge:
@@ -37,7 +49,9 @@ def replace_by_key(*keys: str) -> Merge:
 class UpsertTable:
     """The table in ``folder``, for one writer at a time. It starts as ``base``, which is read where it lies.
 
-    Nothing is ever deleted, since readers may be under way; ``superseded`` lists what can go.
+    With ``bucket_by``, files are sorted by a hash bucket of those columns, and a read for a few keys skips the row
+    groups and pages of all other buckets. Nothing is ever deleted, since readers may be under way; ``superseded``
+    lists what can go.
     """
 
     def __init__(
@@ -47,79 +61,105 @@ class UpsertTable:
         schema: StructType | str,
         merge: Merge,
         base: DataFrame | None = None,
-        batches_per_snapshot: int = BATCHES_PER_SNAPSHOT,
+        bucket_by: Sequence[str] = (),
+        max_change_folders: int = MAX_CHANGE_FOLDERS,
     ):
-        self.spark, self.folder, self.schema = spark, folder, schema
-        self.merge, self.base, self.batches_per_snapshot = merge, base, batches_per_snapshot
+        self.spark, self.folder, self.merge, self.base = spark, folder, merge, base
+        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self.bucket_by, self.max_change_folders = list(bucket_by), max_change_folders
 
     def version(self) -> int:
         """The number of the last complete batch; -1 before the first."""
-        snapshot, changes = self._live()
-        return max([*snapshot, *changes], default=-1)
+        return max((folder.last for folder in self._live()), default=-1)
 
     def commit(self, version: int, changes: Callable[[], DataFrame]) -> None:
         """Compute and store batch ``version`` unless the table has it. Numbers must rise."""
         if version > self.version():
-            self._write(changes(), version, "changes")
-        if len(self._live()[1]) >= self.batches_per_snapshot:
-            self.compact()
+            self._write(changes(), f"{version:08}-changes")
+        live = self._live()
+        if sum(folder.first >= 0 for folder in live) >= self.max_change_folders:
+            self._fold(live)
 
     def replace(self, version: int, rows: Callable[[], DataFrame]) -> None:
         """Like ``commit`` for a batch that changes every row: the rows are stored as a snapshot."""
         if version > self.version():
-            self._write(rows(), version, "snapshot")
+            self._write(rows(), f"{version:08}-snapshot")
 
     def compact(self) -> None:
         """Store the current rows as a snapshot, a plain Parquet table that needs no merging."""
-        _, changes = self._live()
-        if changes:
-            self._write(self.read(), max(changes), "snapshot")
+        if any(folder.first >= 0 for folder in self._live()):
+            self._write(self.read(), f"{self.version():08}-snapshot")
 
-    def read(self, version: int | None = None, only: Lookup | None = None) -> DataFrame:
-        """The rows after batch ``version``, by default the last; ``only`` narrows them before merging."""
-        snapshot, changes = self._live(version)
+    def read(self, only: Lookup | None = None) -> DataFrame:
+        """The rows after the last batch; ``only`` narrows them to its keys before merging."""
+        live, buckets = self._live(), None
+        if only and only.keys == self.bucket_by:
+            buckets = [bucket for (bucket,) in only.table.select(self._bucket()).distinct().collect()]
 
         def narrowed(rows: DataFrame) -> DataFrame:
             return only.join(rows, "semi").select(*rows.columns) if only else rows
 
-        stored = narrowed(self._load(snapshot, "snapshot") if snapshot or self.base is None else self.base)
-        if not changes:
-            return stored
-        batches = [self.changes(number).withColumn(VERSION, F.lit(number)) for number in changes]
-        return self.merge(stored, narrowed(reduce(DataFrame.union, batches)))
+        snapshot = [folder.name for folder in live if folder.first < 0]
+        stored = narrowed(self._load(snapshot, buckets) if snapshot or self.base is None else self.base)
+        changes = [folder for folder in live if folder.first >= 0]
+        return self.merge(stored, narrowed(self._versioned(changes, buckets))) if changes else stored
 
     def changes(self, version: int) -> DataFrame:
         """The rows that one committed batch wrote."""
-        return self._load([version], "changes")
+        return self._load([f"{version:08}-changes"])
 
     def superseded(self) -> list[str]:
-        """The folders that the current rows no longer depend on."""
-        snapshot, _ = self._live()
-        return [self._path(number, kind) for number, kind in self._folders() if number < max(snapshot, default=0)]
-
-    def _path(self, version: int, kind: str) -> str:
-        return f"{self.folder}/{version:08}-{kind}"
-
-    def _folders(self) -> list[tuple[int, str]]:
-        names = map(_FOLDER_NAME.fullmatch, files.list_names(self.spark, self.folder))
-        return sorted((int(name[1]), name[2]) for name in names if name)
-
-    def _live(self, version: int | None = None) -> tuple[list[int], list[int]]:
-        """The number of the last complete snapshot, if any, and those of the complete batches after it."""
-        changes = []
-        for number, kind in reversed(self._folders()):
-            wanted = version is None or number <= version
-            if wanted and files.exists(self.spark, f"{self._path(number, kind)}/_SUCCESS"):
-                if kind == "snapshot":
-                    return [number], changes
-                changes.append(number)
-        return [], changes
-
-    def _load(self, versions: Sequence[int], kind: str) -> DataFrame:
-        if not versions:
-            return self.spark.createDataFrame([], self.schema).limit(0)
-        return self.spark.read.schema(self.schema).parquet(*(self._path(number, kind) for number in versions))
+        """The folders that neither the current rows nor a replay of the last batch depend on."""
+        live = self._live()
+        unused = (folder for folder in self._folders() if any(one.first <= folder.last < one.last for one in live))
+        return sorted(f"{self.folder}/{folder.name}" for folder in unused)
+
+    def _folders(self) -> list[_Folder]:
+        """All folders, newest first, and of those that end alike the widest first. A snapshot starts at -1."""
+        names = filter(None, map(_FOLDER_NAME.fullmatch, files.list_names(self.spark, self.folder)))
+        folders = (_Folder(int(name[1]), -1 if name[3] else int(name[2] or name[1]), name[0]) for name in names)
+        return sorted(folders, key=lambda folder: (-folder.last, folder.first))
+
+    def _live(self) -> list[_Folder]:
+        """The fewest complete folders that hold every batch, newest first."""
+        live = []
+        for folder in self._folders():
+            uncovered = not live or folder.last < live[-1].first
+            if uncovered and files.exists(self.spark, f"{self.folder}/{folder.name}/_SUCCESS"):
+                live.append(folder)
+        return live
+
+    def _fold(self, live: Sequence[_Folder]) -> None:
+        sizes = [files.total_bytes(self.spark, f"{self.folder}/{folder.name}") for folder in live]
+        count = min(max(self.max_change_folders // 2, 2), len(live))
+        while count < len(live) and sizes[count] <= sum(sizes[:count]):
+            count += 1
+        newest, oldest = live[0], live[count - 1]
+        if oldest.first < 0 or (count == len(live) and self.base is None):
+            self.compact()
+        elif count > 1:
+            folded = self.merge(self._load([]), self._versioned(live[:count]))
+            self._write(folded, f"{newest.last:08}-since-{oldest.first:08}")
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.hash(*self.bucket_by), F.lit(BUCKETS))
 
-    def _write(self, rows: DataFrame, version: int, kind: str) -> None:
+    def _versioned(self, folders: Sequence[_Folder], buckets: Sequence[int] | None = None) -> DataFrame:
+        parts = (self._load([folder.name], buckets).withColumn(VERSION, F.lit(folder.last)) for folder in folders)
+        return reduce(DataFrame.union, parts)
+
+    def _load(self, names: Sequence[str], buckets: Sequence[int] | None = None) -> DataFrame:
+        paths = [f"{self.folder}/{name}" for name in names]
+        if not paths or buckets == []:
+            return self.spark.createDataFrame([], self.schema).limit(0)
+        if buckets is None or 2 * len(buckets) > BUCKETS:
+            return self.spark.read.schema(self.schema).parquet(*paths)
+        bucketed = self.spark.read.schema(StructType([*self.schema]).add(_BUCKET, "integer")).parquet(*paths)
+        return bucketed.where(f"{_BUCKET} IN ({', '.join(map(str, buckets))})").drop(_BUCKET)
+
+    def _write(self, rows: DataFrame, name: str) -> None:
+        if self.bucket_by:
+            bucketed = rows.withColumn(_BUCKET, self._bucket()).hint("rebalance", _BUCKET)
+            rows = bucketed.sortWithinPartitions(_BUCKET, *self.bucket_by)
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(self._path(version, kind), mode="overwrite")
+        writer.parquet(f"{self.folder}/{name}", mode="overwrite")

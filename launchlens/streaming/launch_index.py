@@ -25,7 +25,7 @@ _STORED = (
 
 
 def _table(spark: SparkSession, out_dir: str) -> UpsertTable:
-    return UpsertTable(spark, f"{out_dir}/launch_index", _STORED, replace_by_key(PRODUCT))
+    return UpsertTable(spark, f"{out_dir}/launch_index", _STORED, replace_by_key(PRODUCT), bucket_by=[PRODUCT])
 
 
 def _updated_rows(batch: DataFrame, table: UpsertTable, rules: LaunchRules) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from launchlens.config import PRODUCT
 from launchlens.operators.joins import Lookup
 from launchlens.operators.sentiment import SentimentScorer, contradictions
-from launchlens.sources.upsert_table import VERSION, UpsertTable
+from launchlens.sources import files
 from launchlens.streaming.batches import start_batches
 
 _READ = ("delivery_id", PRODUCT, "rating", "title", "text")
@@ -17,11 +17,9 @@ _STORED = (
 )
 
 
-def _table(spark: SparkSession, out_dir: str) -> UpsertTable:
-    def append(snapshot: DataFrame, changes: DataFrame) -> DataFrame:
-        return snapshot.unionByName(changes.drop(VERSION))
-
-    return UpsertTable(spark, f"{out_dir}/scored_deliveries", _STORED, append)
+def output_folder(out_dir: str) -> str:
+    """A plain Parquet table with a partition for each batch. Nothing in it is ever written twice."""
+    return f"{out_dir}/scored_deliveries"
 
 
 def score_deliveries(deliveries: DataFrame, stores: Lookup, scorer: SentimentScorer) -> DataFrame:
@@ -38,15 +36,17 @@ def start_live_sentiment(
     deliveries: DataFrame, pages: DataFrame, scorer: SentimentScorer, out_dir: str, interval: str | None = None
 ) -> StreamingQuery:
     """Append every delivery exactly once. The pages are read when the stream starts."""
-    table = _table(deliveries.sparkSession, out_dir)
+    files.make_folder(deliveries.sparkSession, output_folder(out_dir))
     stores = Lookup(pages.select(PRODUCT, "store").dropna(), PRODUCT)
 
     def handle(batch: DataFrame, number: int) -> None:
-        table.commit(number, lambda: score_deliveries(batch, stores, scorer))
+        # A batch that comes again after a stop replaces whatever it left the first time.
+        partition = f"{output_folder(out_dir)}/batch={number}"
+        score_deliveries(batch, stores, scorer).write.parquet(partition, mode="overwrite")
 
     return start_batches(deliveries.select(*_READ), out_dir, handle, interval)
 
 
 def read_live_sentiment(spark: SparkSession, out_dir: str) -> DataFrame:
-    """All deliveries of the finished batches."""
-    return _table(spark, out_dir).read()
+    """All deliveries scored so far."""
+    return spark.read.schema(_STORED).parquet(output_folder(out_dir)).drop("batch")

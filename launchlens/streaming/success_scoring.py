@@ -2,7 +2,8 @@
 
 A redelivery can change a review or move it to another product, and a late review can move the launch, so
 features can't just be added up. The job keeps a slim, text-free table of scored reviews and recomputes the
-products that a batch touches from it.
+products that a batch touches from it. A second copy, bucketed by review instead of by product, finds the earlier
+deliveries of a batch's reviews, so a small batch reads a few buckets of each and never all history.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -37,11 +38,11 @@ def _score_table(spark: SparkSession, out_dir: str) -> UpsertTable:
     return UpsertTable(spark, f"{out_dir}/launch_scores", _SCORES, replace_by_key(PRODUCT))
 
 
-def _review_changes(batch: DataFrame, stored: UpsertTable, scorer: SentimentScorer) -> DataFrame:
+def _review_changes(batch: DataFrame, newest: UpsertTable, scorer: SentimentScorer) -> DataFrame:
     """The newest delivery of each review in the batch, and a closing row under any product it has left."""
     scored = scorer.score_reviews(batch).select(*_REVIEW_COLUMNS)
     arrivals = Lookup(latest_per_key(scored, REVIEW_KEY, "delivery_id"), REVIEW_KEY)
-    rivals = stored.read(only=arrivals).where("current").select(*_REVIEW_COLUMNS)
+    rivals = newest.read(only=arrivals).select(*_REVIEW_COLUMNS)
     # A review has at most two rows here: one from the batch and one from the table.
     newest_first = Window.partitionBy(*REVIEW_KEY).orderBy(F.desc("delivery_id"))
     verdicts = {
@@ -80,7 +81,9 @@ def start_success_scoring(
     spark = deliveries.sparkSession
     model = LogisticModel.load(spark, model_dir)
     known = Lookup(known_products.select(PRODUCT).distinct(), PRODUCT)
-    reviews = UpsertTable(spark, f"{out_dir}/scored_reviews", _REVIEWS, replace_by_key(PRODUCT, *REVIEW_KEY))
+    by_product, by_review = replace_by_key(PRODUCT, *REVIEW_KEY), replace_by_key(*REVIEW_KEY)
+    reviews = UpsertTable(spark, f"{out_dir}/scored_reviews", _REVIEWS, by_product, bucket_by=[PRODUCT])
+    newest = UpsertTable(spark, f"{out_dir}/newest_deliveries", _REVIEWS, by_review, bucket_by=REVIEW_KEY)
     scores = _score_table(spark, out_dir)
 
     def rescore(number: int) -> DataFrame:
@@ -89,7 +92,8 @@ def start_success_scoring(
         return _score_changes(Lookup(touched, PRODUCT), reviews, model, rules)
 
     def handle(batch: DataFrame, number: int) -> None:
-        reviews.commit(number, lambda: _review_changes(batch, reviews, scorer))
+        reviews.commit(number, lambda: _review_changes(batch, newest, scorer))
+        newest.commit(number, lambda: reviews.changes(number).where("current"))
         scores.commit(number, lambda: rescore(number))
 
     return start_batches(deliveries.select(*_FIGURES, "title", "text"), out_dir, handle, interval)

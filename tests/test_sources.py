@@ -62,6 +62,29 @@ def test_rerun_after_a_stop_skips_finished_files_and_doubles_nothing(spark, fold
     assert ingest.rejected_lines(spark, out, REVIEW_DUMPS).count() == 1
 
 
+@pytest.mark.parametrize("name", ["_B.jsonl", ".B.jsonl"])
+def test_a_download_that_spark_would_skip_is_refused_and_not_marked_as_done(spark, folders, name):
+    raw, out = folders
+    (raw / name).write_text(json_lines(review("hidden")))
+    for _ in range(2):
+        with pytest.raises(UnreadableInput, match=name):
+            ingest.ingest_dumps(spark, str(raw), out, REVIEW_DUMPS)
+
+
+def test_every_line_of_a_paired_download_is_accounted_for_and_no_other_file_is_parsed(spark, folders):
+    raw, out = folders
+    contents = {"A": [review("a"), "", "{cut"], "B": ["[]"], "Empty": []}
+    for category, lines in contents.items():
+        (raw / f"{category}.jsonl").write_text(json_lines(*lines))
+        (raw / f"meta_{category}.jsonl").write_text(json_lines({"parent_asin": "a", "details": {"Brand": 5}}))
+    (raw / "Lonely.jsonl").write_text(json_lines(review("lonely")))
+    ingest.export_categories(spark, str(raw), out)
+    usable, rejected = (read(spark, out, REVIEW_DUMPS) for read in (ingest.raw_table, ingest.rejected_lines))
+    counted = usable.select("file_name").union(rejected.select("file_name")).groupBy("file_name").count()
+    assert dict(counted.collect()) == {"A.jsonl": 3, "B.jsonl": 1}
+    assert ingest.raw_table(spark, out, PAGE_DUMPS).select("brand", "details").collect() == [(None, {"Brand": "5"})] * 3
+
+
 def test_pages_keep_their_nested_fields_and_lose_only_mistyped_ones(spark, folders):
     raw, out = folders
     line = """{"parent_asin": "a", "store": "x", "store": "y", "price": "from 8.49", "features": ["soft", 3, null],
@@ -125,7 +148,7 @@ def test_folders_are_listed_by_their_exact_names(spark, tmp_path):
 
 def test_upsert_table_ignores_replays_and_unfinished_writes(spark, tmp_path):
     schema = "key string, n int"
-    table = UpsertTable(spark, str(tmp_path), schema, replace_by_key("key"), batches_per_snapshot=2)
+    table = UpsertTable(spark, str(tmp_path), schema, replace_by_key("key"), max_change_folders=2)
 
     def commit(version: int, **rows: int) -> None:
         table.commit(version, lambda: spark.createDataFrame(list(rows.items()), schema))
@@ -140,3 +163,14 @@ def test_upsert_table_ignores_replays_and_unfinished_writes(spark, tmp_path):
     commit(2, a=3, c=3)
     assert sorted(table.read().collect()) == [("a", 3), ("b", 2), ("c", 3)]
     assert table.superseded() == [f"{tmp_path}/00000000-changes"]
+
+
+def test_small_batches_are_folded_without_rewriting_a_large_snapshot(spark, tmp_path):
+    table = UpsertTable(spark, str(tmp_path), "id long, n long", replace_by_key("id"), max_change_folders=3)
+    table.replace(0, lambda: spark.range(100_000).selectExpr("id", "0L AS n"))
+    for number in range(1, 10):
+        table.commit(number, lambda: spark.range(number, number + 2, 1, 1).selectExpr("id", f"{number}L AS n"))
+    assert [path.name for path in tmp_path.glob("*snapshot")] == ["00000000-snapshot"]
+    assert len({path.rpartition("/")[0] for path in table.read().inputFiles()}) <= 3
+    assert dict(table.read().where("n > 0").collect()) == {**{number: number for number in range(1, 10)}, 10: 9}
+    assert table.read().count() == 100_000

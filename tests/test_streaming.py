@@ -18,7 +18,7 @@ from launchlens.plans import inputs
 from launchlens.sources import schemas
 from launchlens.sources.tables import load_feed, load_pages, load_reviews
 from launchlens.sources.upsert_table import UpsertTable
-from launchlens.streaming import launch_index, live_sentiment, rolling_features, success_scoring
+from launchlens.streaming import batches, launch_index, live_sentiment, rolling_features, success_scoring
 from launchlens.streaming.batches import file_stream
 from tests.support import DAY, arrow_table, assert_same_rows, review
 
@@ -42,7 +42,12 @@ def run_with_a_crash(spark, odd_folder, inbox, monkeypatch):
         table = pq.read_table(f"{odd_folder}/{table_name}.parquet")
         for part in range(4):
             pq.write_table(table.take(list(range(part, len(table), 4))), inbox / f"{part}.parquet")
-        commit = UpsertTable.commit
+        commit, info = UpsertTable.commit, batches.log.info
+
+        def crash_at_the_end(message, number=None, *details):
+            if message.startswith("Batch") and number == 1:
+                raise InterruptedError("made-up crash")
+            info(message, number, *details)
 
         def commit_then_crash(self, version, changes):
             commit(self, version, changes)
@@ -52,6 +57,7 @@ def run_with_a_crash(spark, odd_folder, inbox, monkeypatch):
 
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up crash"):
             patch.setattr(UpsertTable, "commit", commit_then_crash)
+            patch.setattr(batches.log, "info", crash_at_the_end)
             start(file_stream(spark, str(inbox), schema, 1)).awaitTermination()
         start(file_stream(spark, str(inbox), schema, 1)).awaitTermination()
 
@@ -115,6 +121,16 @@ def test_live_sentiment(spark, odd_folder, out, run_with_a_crash, either_route):
     assert_same_rows(found, expected.select(*found.columns))
 
 
+def test_a_plain_read_of_the_sentiment_folder_has_each_delivery_once_after_many_batches(spark, odd_folder, inbox, out):
+    for number in range(30):
+        pq.write_table(arrow_table([review("p") | {"delivery_id": number}], schemas.FEED), inbox / f"{number}.parquet")
+    pages, scorer = load_pages(spark, odd_folder), inputs.scorer(spark, odd_folder)
+    deliveries = file_stream(spark, str(inbox), schemas.FEED, 1)
+    live_sentiment.start_live_sentiment(deliveries, pages, scorer, out).awaitTermination()
+    stored = pq.read_table(live_sentiment.output_folder(out))
+    assert sorted(stored["delivery_id"].to_pylist()) == sorted(stored["batch"].to_pylist()) == list(range(30))
+
+
 def test_success_scores(spark, odd_folder, out, run_with_a_crash, saved_model):
     (model, model_path), known, scorer = saved_model, load_reviews(spark, odd_folder), inputs.scorer(spark, odd_folder)
     run_with_a_crash(

@@ -1,17 +1,21 @@
 """Keep the stored reviews and the stored product index up to date with the review feed."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from launchlens.config import LaunchRules
+from launchlens.config import PRODUCT, LaunchRules
 from launchlens.operators import curation, feed
-from launchlens.sources.upsert_table import UpsertTable, replace_by_key
+from launchlens.runtime import checkpoint
+from launchlens.sources.upsert_table import VERSION, UpsertTable, replace_by_key
 
 INDEX_SCHEMA = (
     "parent_asin string, launch_date timestamp, launch_year int, reviews_28d bigint, future_reviews_28d bigint,"
     " dataset_end timestamp, observable_55d boolean, eligible boolean, keep_product boolean,"
     " traction_flag int, low_traction_flag int"
 )
+_LOG_SCHEMA = "parent_asin string, user_id string, asin string, timestamp bigint, delivery_id bigint"
 
 
 def review_store(reviews: DataFrame, folder: str) -> UpsertTable:
@@ -35,21 +39,41 @@ def apply_deliveries(store: UpsertTable, deliveries: DataFrame) -> None:
     store.commit(store.version() + 1, lambda: feed.as_delivered(deliveries))
 
 
-def index_store(spark: SparkSession, folder: str) -> UpsertTable:
-    """The stored product index, in which a product's newer row replaces its older one."""
-    return UpsertTable(spark, folder, INDEX_SCHEMA, replace_by_key("parent_asin"))
+def _index_store(spark: SparkSession, folder: str) -> UpsertTable:
+    return UpsertTable(spark, f"{folder}/product_index", INDEX_SCHEMA, replace_by_key(PRODUCT))
+
+
+def _log_store(spark: SparkSession, folder: str) -> UpsertTable:
+    def merge(snapshot: DataFrame, changes: DataFrame) -> DataFrame:
+        return feed.delivery_log(snapshot.unionByName(changes.drop(VERSION)))
+
+    return UpsertTable(spark, f"{folder}/delivery_log", _LOG_SCHEMA, merge)
+
+
+def read_stored_index(spark: SparkSession, folder: str) -> DataFrame:
+    """The index as of the last finished refresh. A row holds the end of the data as it was when last upserted."""
+    rows = _index_store(spark, folder).read().where("launch_date IS NOT NULL")
+    return rows.withColumn("dataset_end", rows.agg(F.max("dataset_end")).scalar())
 
 
 def refresh_stored_index(
     reviews: DataFrame, deliveries: DataFrame, folder: str, rules: LaunchRules = LaunchRules()
 ) -> DataFrame:
-    """Bring the index in ``folder`` up to date with all deliveries since the crawl, and say what changed.
+    """Upsert what the deliveries change into the index in ``folder``, and return the index with each row's change.
 
-    The first call stores the index of ``reviews`` to start from.
+    The first call stores the index of ``reviews`` to start from. The folder also logs the keys of all deliveries so
+    far, so successive feeds may be disjoint, overlap or come in any order. A refresh that was stopped after logging
+    its feed is completed by the next.
     """
-    store = index_store(reviews.sparkSession, folder)
-    store.replace(0, lambda: curation.product_index(reviews, rules))
-    earlier = store.read()
-    # Every row holds the end of the data, so the upsert touches them all and is stored whole.
-    store.replace(store.version() + 1, lambda: feed.refresh_index(earlier, reviews, deliveries, rules))
-    return feed.with_change(store.read(), earlier)
+    spark = reviews.sparkSession
+    index, log = _index_store(spark, folder), _log_store(spark, folder)
+    index.replace(0, lambda: curation.product_index(reviews, rules))
+    indexed = index.version()
+    version = max(indexed, log.version()) + 1
+    log.commit(version, lambda: feed.delivery_log(deliveries))
+
+    arrivals = reduce(DataFrame.union, map(log.changes, range(indexed + 1, version + 1)))
+    earlier = checkpoint(read_stored_index(spark, folder))
+    refreshed = feed.refresh_index(earlier, reviews, log.read(), arrivals, rules)
+    index.commit(version, lambda: feed.index_upserts(refreshed, earlier, arrivals))
+    return feed.with_change(read_stored_index(spark, folder), earlier)

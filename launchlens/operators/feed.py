@@ -7,6 +7,7 @@ from launchlens.config import PRODUCT, REVIEW_KEY, LaunchRules
 from launchlens.functions.numeric import named
 from launchlens.operators import curation, timeline
 from launchlens.operators.joins import Lookup
+from launchlens.runtime import checkpoint
 from launchlens.sources import schemas
 
 UNTOUCHED, UPDATED, INSERTED = "untouched", "updated", "inserted"
@@ -48,33 +49,31 @@ def merge_deliveries(stored: DataFrame, delivered: DataFrame) -> DataFrame:
     return replaced.join(crawled, "anti").unionByName(winners).select(*stored.columns)
 
 
-def _recount(reviews: DataFrame, winners: Lookup) -> DataFrame:
-    """Launches and window counts once the winning deliveries have replaced their reviews or joined them."""
-    merged = winners.join(reviews, "anti").unionByName(winners.table.withColumnRenamed("delivered_product", PRODUCT))
-    return timeline.product_launches(merged).select(*_COUNTS)
+def delivery_log(deliveries: DataFrame) -> DataFrame:
+    """Each review once for every product that it was delivered under, with its newest delivery there."""
+    return deliveries.groupBy(PRODUCT, *REVIEW_KEY).agg(F.max("delivery_id").alias("delivery_id"))
 
 
 def refresh_index(
-    index: DataFrame, reviews: DataFrame, deliveries: DataFrame, rules: LaunchRules = LaunchRules()
+    index: DataFrame, reviews: DataFrame, log: DataFrame, arrivals: DataFrame, rules: LaunchRules = LaunchRules()
 ) -> DataFrame:
-    """The index of ``reviews`` merged with ``deliveries``, given that of the reviews and any of the deliveries.
+    """The index of ``reviews`` merged with all the deliveries in ``log``, given one that lacks only the ``arrivals``.
 
-    If the deliveries can be broadcast, only the products they touch are recounted, and no other review is
-    shuffled. Otherwise finding those products would cost as much as recounting all. Every product is judged
-    again either way, since a later end of the data can make it observable.
+    Only the products that the arrivals touch are recounted. Every product is judged again, since a later end of
+    the data can make it observable.
     """
     reviews = reviews.select(PRODUCT, *REVIEW_KEY)
-    newest = deliveries.groupBy(*REVIEW_KEY).agg(F.max_by(PRODUCT, "delivery_id").alias("delivered_product"))
-    winners = Lookup(newest, REVIEW_KEY)
-    if winners.fits_broadcast:
-        # A delivery can move a review to another product, which changes the product it leaves as well.
-        left_behind = winners.join(reviews, "semi").select(PRODUCT)
-        touched = Lookup(deliveries.select(PRODUCT).union(left_behind).distinct(), PRODUCT)
-        launches = touched.join(index, "anti").select(*_COUNTS).union(_recount(touched.join(reviews, "semi"), winners))
-    else:
-        launches = _recount(reviews, winners)
+    # A delivery can move a review, which changes every product that the review has been under.
+    arrived = Lookup(arrivals.select(*REVIEW_KEY).distinct(), REVIEW_KEY)
+    holders = arrived.join(reviews.unionByName(log.drop("delivery_id")), "semi")
+    touched = Lookup(holders.select(PRODUCT).distinct(), PRODUCT)
+
+    winners = Lookup(log.groupBy(*REVIEW_KEY).agg(F.max_by(PRODUCT, "delivery_id").alias("winner")), REVIEW_KEY)
+    standing = winners.join(checkpoint(touched.join(reviews, "semi")), "anti")
+    merged = standing.unionByName(touched.join(winners.table.withColumnRenamed("winner", PRODUCT), "semi"))
+    launches = touched.join(index, "anti").select(*_COUNTS).union(timeline.product_launches(merged).select(*_COUNTS))
     # A replaced review keeps its time, so the end of the data never moves back.
-    end = F.greatest(index.agg(F.max("dataset_end")).scalar(), timeline.dataset_end(deliveries))
+    end = F.greatest(index.agg(F.max("dataset_end")).scalar(), timeline.dataset_end(arrivals))
     return curation.apply_keep_rules(launches, end, rules).select(*curation.INDEX_COLUMNS)
 
 
@@ -88,3 +87,14 @@ def with_change(index: DataFrame, earlier: DataFrame) -> DataFrame:
     change = F.when(before.isNull(), "new").when(before.eqNullSafe(_verdicts()), "same").otherwise("changed")
     compared = index.join(earlier.select(PRODUCT, _verdicts().alias("_before")), PRODUCT, "left")
     return compared.select(*index.columns, change.alias("change"))
+
+
+def index_upserts(index: DataFrame, earlier: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """The rows that turn an earlier index into this one. A product that is gone gets a row of nulls.
+
+    The arrivals' products are always among them, which carries a later end of the data into the store.
+    """
+    compared = index.join(earlier.select(PRODUCT, _verdicts().alias("_before")), PRODUCT, "full")
+    delivered = arrivals.select(PRODUCT, F.lit(True).alias("_delivered")).distinct()
+    differs = F.col("_delivered") | ~F.col("_before").eqNullSafe(_verdicts())
+    return compared.join(delivered, PRODUCT, "left").where(differs).select(*index.columns)

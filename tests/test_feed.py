@@ -1,9 +1,12 @@
 """Merging deliveries and refreshing the index must not depend on how the deliveries are batched."""
 
+import pytest
+
 from launchlens.jobs import feed_merge
 from launchlens.operators import curation, feed
+from launchlens.sources import schemas
 from launchlens.sources.tables import load_feed, load_reviews
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, frame_of, review
 
 
 def test_order_repeats_and_compaction_leave_the_merged_table_the_same(spark, odd_folder, tmp_path):
@@ -25,4 +28,32 @@ def test_refreshing_in_steps_equals_a_rebuild_and_repeating_changes_nothing(spar
     assert_same_rows(feed_merge.refresh_stored_index(reviews, deliveries, folder).drop("change"), rebuilt)
     repeated = feed_merge.refresh_stored_index(reviews, deliveries, folder)
     assert {row.change for row in repeated.collect()} == {"same"}
-    assert_same_rows(feed_merge.index_store(spark, folder).read(), rebuilt)
+    assert_same_rows(feed_merge.read_stored_index(spark, folder), rebuilt)
+
+
+def test_disjoint_feeds_in_turn_equal_a_rebuild(spark, odd_folder, tmp_path, either_route):
+    reviews, deliveries = load_reviews(spark, odd_folder), load_feed(spark, odd_folder)
+    for half in ("delivery_id >= 2000", "delivery_id < 2000"):
+        feed_merge.refresh_stored_index(reviews, deliveries.where(half), str(tmp_path))
+    rebuilt = curation.product_index(feed.merge_deliveries(feed.as_stored(reviews), feed.as_delivered(deliveries)))
+    assert_same_rows(feed_merge.read_stored_index(spark, str(tmp_path)), rebuilt)
+
+
+def test_only_affected_rows_are_upserted_and_a_stopped_refresh_is_completed(spark, tmp_path, monkeypatch):
+    reviews = frame_of(spark, [review("untouched"), review("first", asin="moving")])
+
+    def refresh(number: int, row: dict) -> dict[str, str]:
+        deliveries = frame_of(spark, [row | {"delivery_id": number}], schemas.FEED)
+        index = feed_merge.refresh_stored_index(reviews, deliveries, str(tmp_path))
+        return dict(index.select("parent_asin", "change").collect())
+
+    def stop(*_):
+        raise InterruptedError
+
+    assert refresh(1, review("second", asin="moving")) == {"untouched": "same", "second": "new"}
+    upserted = spark.read.parquet(f"{tmp_path}/product_index/00000001-changes")
+    assert {row.parent_asin for row in upserted.collect()} == {"first", "second"}
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(feed, "refresh_index", stop)
+        refresh(2, review("third", asin="moving"))
+    assert refresh(3, review("other")) == {"untouched": "same", "third": "new", "other": "new"}

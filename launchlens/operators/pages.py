@@ -17,7 +17,7 @@ TOP_STORES = 25
 TOP_DETAIL_KEYS = 5
 MIN_VALUE_PAGES = 10
 UNKNOWN, OTHER = "Unknown", "Other"
-# Every row carries one indicator per value, so a wider encoding is refused as a mistake.
+# Every row carries one indicator per value, so by default a wider encoding is refused as a mistake.
 MAX_INDICATORS = 50_000
 
 
@@ -57,11 +57,11 @@ def store_vocabulary(pages: DataFrame, top: int = TOP_STORES) -> Vocabulary:
     return Vocabulary("store", tuple(sorted(groups)), UNKNOWN)
 
 
-def category_vocabulary(pages: DataFrame) -> Vocabulary:
-    """All main categories."""
-    categories = pages.select("main_category").dropna().distinct().limit(MAX_INDICATORS + 1).collect()
-    if len(categories) > MAX_INDICATORS:
-        raise ValueError(f"main_category has over {MAX_INDICATORS} values, too many for one indicator each.")
+def category_vocabulary(pages: DataFrame, max_categories: int = MAX_INDICATORS) -> Vocabulary:
+    """All main categories. Over ``max_categories`` of them raise an error; none is ever left out."""
+    categories = pages.select("main_category").dropna().distinct().limit(max_categories + 1).collect()
+    if len(categories) > max_categories:
+        raise ValueError(f"main_category has over {max_categories} values; raise max_categories to encode them all.")
     return Vocabulary("main_category", tuple(sorted(row.main_category for row in categories)))
 
 

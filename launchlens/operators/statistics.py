@@ -7,7 +7,7 @@ from itertools import combinations_with_replacement, product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from launchlens.functions.numeric import named
+from launchlens.functions.numeric import named, nan_to_null
 from launchlens.operators.evaluation import class_counts_by_value, pairs_won
 from launchlens.operators.joins import Lookup
 from launchlens.operators.ordering import distribution, quantile, stacked
@@ -18,15 +18,26 @@ from launchlens.runtime import checkpoint
 SMALLEST_P_VALUE = 1e-300
 
 
-def pearson(x: str, y: str, weight: str = "1") -> Column:
+def _if_both_vary(x: str, y: str, correlation: Column) -> Column:
+    return F.when((F.min(x) < F.max(x)) & (F.min(y) < F.max(y)), nan_to_null(correlation))
+
+
+def pearson(x: str, y: str) -> Column:
     """Aggregate: the correlation of two non-null columns; null unless both take at least two values."""
+    # ``corr`` divides the same moments, but raises an error for a constant column, guarded or not.
+    return _if_both_vary(x, y, F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y)))
 
-    def comoment(a: str, b: str) -> str:
-        rows = f"double({weight})"
-        return f"(sum({rows}) * sum({rows} * {a} * {b}) - sum({rows} * {a}) * sum({rows} * {b}))"
 
-    ratio = f"try_divide({comoment(x, y)}, sqrt({comoment(x, x)} * {comoment(y, y)}))"
-    return F.expr(f"if(min({x}) < max({x}) AND min({y}) < max({y}), nanvl({ratio}, NULL), NULL)")
+def weighted_pearson(frame: DataFrame, x: str, y: str, weight: str) -> Column:
+    """Aggregate over all of ``frame``: ``pearson`` where each row stands for ``weight`` rows.
+
+    The columns are centred first, which takes another pass but keeps the precision of nearly constant ones.
+    """
+    rows = F.col(weight).cast("double")
+    means = frame.agg(F.array(*(F.try_divide(F.sum(rows * F.col(name)), F.sum(rows)) for name in (x, y)))).scalar()
+    dx, dy = F.col(x) - means[0], F.col(y) - means[1]
+    spread = F.sqrt(F.sum(rows * dx * dx) * F.sum(rows * dy * dy))
+    return _if_both_vary(x, y, F.try_divide(F.sum(rows * dx * dy), spread))
 
 
 def correlation_matrix(frame: DataFrame, columns: Sequence[str]) -> DataFrame:

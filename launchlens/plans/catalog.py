@@ -46,10 +46,10 @@ def detail_value_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return pages.grouped_details(all_pages, pages.widest_detail_keys(all_pages))
 
 
-def meta_one_hot_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
+def meta_one_hot_encoding(spark: SparkSession, data_dir: str, max_categories: int = pages.MAX_INDICATORS) -> DataFrame:
     """Each page's store and category as lists of indicators, with all but the 25 largest stores pooled."""
     all_pages = load_pages(spark, data_dir)
-    stores, categories = pages.store_vocabulary(all_pages), pages.category_vocabulary(all_pages)
+    stores, categories = pages.store_vocabulary(all_pages), pages.category_vocabulary(all_pages, max_categories)
     encoded = named(store_group=stores.group(), store_flags=stores.flags(), category_flags=categories.flags())
     return all_pages.select(PRODUCT, *encoded)
 

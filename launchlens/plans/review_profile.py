@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from launchlens.config import PRODUCT
 from launchlens.operators import summaries, timeline
 from launchlens.reports import activity, helpfulness, ratings
 from launchlens.sources.tables import load_pages, load_reviews
@@ -75,10 +76,16 @@ def top_reviewer_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.top_users(load_reviews(spark, data_dir))
 
 
+def chosen_reviewer_profile(spark: SparkSession, data_dir: str, user_id: str | None = None) -> DataFrame:
+    """How one user rates and whether they review the same products again; by default the most active user."""
+    reviews = load_reviews(spark, data_dir)
+    return activity.user_profile(reviews, activity.most_frequent(reviews, "user_id") if user_id is None else user_id)
+
+
 def product_review_lookup(spark: SparkSession, data_dir: str, product: str | None = None) -> DataFrame:
     """The whole review history of a product, by default the most reviewed one."""
     reviews = load_reviews(spark, data_dir)
-    chosen = activity.best_seller(reviews) if product is None else product
+    chosen = activity.most_frequent(reviews, PRODUCT) if product is None else product
     return timeline.product_history(reviews, chosen).select(*HISTORY_COLUMNS)
 
 

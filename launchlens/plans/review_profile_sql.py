@@ -76,6 +76,21 @@ SELECT user_id, (row_number() OVER (ORDER BY count(*) DESC, user_id))::INT AS re
 FROM {REVIEWS} GROUP BY user_id QUALIFY reviewer_rank <= 25
 """
 
+CHOSEN_REVIEWER_PROFILE = f"""
+WITH theirs AS (
+    SELECT *, count(*) OVER (PARTITION BY asin) AS variant_rows,
+        count(*) OVER (PARTITION BY parent_asin) AS product_rows
+    FROM {REVIEWS}
+    WHERE user_id = (SELECT user_id FROM reviews GROUP BY user_id ORDER BY count(*) DESC, user_id LIMIT 1)
+)
+SELECT user_id, count(*) AS review_count, 100 * count(*) / (SELECT count(*) FROM reviews) AS pct_of_reviews,
+    count(DISTINCT asin) AS variants, count(DISTINCT parent_asin) AS products,
+    count(DISTINCT asin) FILTER (variant_rows > 1) AS repeated_variants,
+    count(DISTINCT parent_asin) FILTER (product_rows > 1) AS repeated_products,
+    {quantiles("rating", {f"rating_p{point:02}": point / 100 for point in (5, 25, 50, 75, 85, 95, 99)})}
+FROM theirs GROUP BY user_id
+"""
+
 TITLE_STAR_MISMATCH = """
 WITH phrases(stars, phrase) AS (VALUES
     (1, 'one star'), (2, 'two star'), (3, 'three star'), (4, 'four star'), (5, 'five star'))

@@ -53,7 +53,8 @@ def distinct_estimates(reviews: DataFrame) -> DataFrame:
     sketches = {name: F.theta_sketch_agg(column, SKETCH_BITS) for name, column in ids.items()}
     years = reviews.groupBy(utc_year("timestamp").cast("string").alias("period"))
     yearly = years.agg(*named(review_count="count(*)", **sketches))
-    overall = yearly.agg(F.lit("all"), F.expr("coalesce(sum(review_count), 0)"), *map(F.theta_union_agg, ids))
+    unions = [F.theta_union_agg(name, SKETCH_BITS) for name in ids]
+    overall = yearly.agg(F.lit("all"), F.expr("coalesce(sum(review_count), 0)"), *unions)
     return yearly.union(overall).withColumns({name: F.theta_sketch_estimate(name) for name in ids})
 
 
@@ -100,21 +101,44 @@ def user_buckets(reviews: DataFrame, buckets: Ranges = ACTIVITY_BUCKETS) -> Data
     return summaries.segment_report(levels, "bucket", range_members("review_count", buckets), measures)
 
 
+def _rating_percentiles() -> list[Column]:
+    # The aggregate holds one count per distinct rating.
+    ratings = F.percentile("rating", [point / 100 for point in USER_RATING_PERCENTILES])
+    return [ratings[place].alias(f"rating_p{point:02}") for place, point in enumerate(USER_RATING_PERCENTILES)]
+
+
 def top_users(reviews: DataFrame, top: int = TOP_USERS) -> DataFrame:
     """The most active users in order, with their distinct variants and products and their rating percentiles."""
     leaders = ordering.largest(_reviews_per_user(reviews), "review_count", "user_id", top, "reviewer_rank")
-    ratings = F.percentile("rating", [point / 100 for point in USER_RATING_PERCENTILES])
-    figures = named(
-        variants=F.count_distinct(VARIANT),
-        products=F.count_distinct(PRODUCT),
-        **{f"rating_p{point:02}": ratings[place] for place, point in enumerate(USER_RATING_PERCENTILES)},
-    )
+    reach = named(variants=F.count_distinct(VARIANT), products=F.count_distinct(PRODUCT))
     # leaders has at most `top` rows.
     theirs = reviews.join(F.broadcast(leaders), "user_id")
-    return theirs.groupBy("user_id", "reviewer_rank", "review_count").agg(*figures)
+    return theirs.groupBy("user_id", "reviewer_rank", "review_count").agg(*reach, *_rating_percentiles())
+
+
+def user_profile(reviews: DataFrame, user_id: str | None) -> DataFrame:
+    """One row on a user: their share of all reviews, what they review more than once, and how they rate.
+
+    There is no row for an unknown user. The filter reaches the scan, and of other users' rows only the number counts.
+    """
+    theirs = reviews.where(F.col("user_id") == F.lit(user_id))
+
+    def reach(key: str) -> Column:
+        return theirs.groupBy(key).count().agg(F.expr("array(count(*), count_if(count > 1))")).scalar()
+
+    variants, products = reach(VARIANT), reach(PRODUCT)
+    figures = named(
+        pct_of_reviews=percent("review_count", reviews.agg(F.count("*")).scalar()),
+        variants=variants[0],
+        products=products[0],
+        repeated_variants=variants[1],
+        repeated_products=products[1],
+    )
+    rated = theirs.groupBy("user_id").agg(F.count("*").alias("review_count"), *_rating_percentiles())
+    return rated.select("user_id", "review_count", *figures, *rated.drop("user_id", "review_count").columns)
 
 
-def best_seller(reviews: DataFrame) -> str | None:
-    """The product with the most reviews, ties going to the smaller id; None without reviews."""
-    leader = reviews.groupBy(PRODUCT).count().orderBy(F.desc("count"), PRODUCT).first()
-    return leader[PRODUCT] if leader else None
+def most_frequent(reviews: DataFrame, key: str) -> str | None:
+    """The product or user with the most reviews, ties going to the smaller id; None without reviews."""
+    leader = reviews.groupBy(key).count().orderBy(F.desc("count"), key).first()
+    return leader[key] if leader else None

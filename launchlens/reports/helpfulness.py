@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from launchlens.functions.epoch import elapsed_days
 from launchlens.functions.numeric import Ranges, named, percent, range_label
 from launchlens.operators import curation, ordering, statistics, summaries, timeline
+from launchlens.runtime import checkpoint
 
 AGE_BUCKETS = {
     "1-10": (1, 10),
@@ -64,11 +65,12 @@ def _votes_and_ages(reviews: DataFrame) -> DataFrame:
 def age_correlation(reviews: DataFrame) -> DataFrame:
     """One row: Pearson's and Spearman's correlation of age and votes over the kept products' reviews."""
     cells = _votes_and_ages(reviews).groupBy("age", "helpful_vote").agg(F.count("*").alias("reviews"))
-    return statistics.with_average_ranks(cells, ["age", "helpful_vote"], "reviews").agg(
+    ranked = checkpoint(statistics.with_average_ranks(cells, ["age", "helpful_vote"], "reviews"))
+    return ranked.agg(
         *named(
             review_count="coalesce(sum(reviews), 0)",
-            pearson=statistics.pearson("age", "helpful_vote", "reviews"),
-            spearman=statistics.pearson("age_rank", "helpful_vote_rank", "reviews"),
+            pearson=statistics.weighted_pearson(ranked, "age", "helpful_vote", "reviews"),
+            spearman=statistics.weighted_pearson(ranked, "age_rank", "helpful_vote_rank", "reviews"),
         )
     )
 

@@ -77,3 +77,10 @@ def test_early_review_sample_resembles_its_population(spark):
     for place in map(sample.columns.index, ("parent_asin", "day_from_launch")):
         in_sample, in_population = (Counter(row[place] for row in rows) for rows in (drawn, population))
         assert max(abs(in_sample[key] / 5_000 - count / len(population)) for key, count in in_population.items()) < 0.03
+
+
+def test_the_overall_estimate_is_as_precise_as_a_yearly_one(spark):
+    ids = spark.range(225_600_000, 225_700_000)
+    reviews = ids.selectExpr("concat('U', id) AS user_id", "'p' AS parent_asin", "'v' AS asin", "0L AS timestamp")
+    year, overall = activity.distinct_estimates(reviews).orderBy("period").collect()
+    assert year.reviewers == overall.reviewers == pytest.approx(100_000, rel=0.02)

@@ -37,24 +37,27 @@ def test_lookup_spreads_a_hot_key_over_tasks(spark, skewed, key_table):
     assert max(tasks.values()) < 3_000
 
 
-def test_a_conditional_lookup_measures_and_joins_like_a_plain_join(skewed, key_table, either_route):
-    def measure(rows):
-        return rows.withColumn("doubled", F.col("payload") * 2)
-
+@pytest.mark.parametrize("max_hot_row_bytes", [joins.MAX_HOT_ROW_BYTES, 0])
+def test_a_conditional_lookup_joins_like_a_plain_join(skewed, key_table, either_route, monkeypatch, max_hot_row_bytes):
+    monkeypatch.setattr(joins, "MAX_HOT_ROW_BYTES", max_hot_row_bytes)
     condition = F.expr("payload < note * 5000")
-    joined = Lookup(key_table, "key").join_where(skewed, condition, measure)
-    expected = measure(skewed.join(key_table, "key").where(condition))
-    assert_same_rows(joined.select(*expected.columns), expected)
+    joined = Lookup(key_table, "key").join_where(skewed, condition)
+    assert_same_rows(joined, skewed.join(key_table, "key").where(condition))
+
 
+def test_unwanted_rows_of_hot_keys_never_reach_the_shuffle(spark, skewed, key_table, monkeypatch):
+    shuffled, sliced_join = [], Lookup._sliced_join
 
-def test_unwanted_rows_of_hot_keys_are_never_measured(spark, skewed, key_table, monkeypatch):
-    def measure(rows):
-        return rows.withColumn("checked", F.assert_true(~F.col("key").eqNullSafe("hot")).isNull())
+    def watched(lookup, rows, *more):
+        shuffled.extend(rows.collect())
+        return sliced_join(lookup, rows, *more)
 
     monkeypatch.setattr(joins, "MAX_HOT_KEYS", 4)
+    monkeypatch.setattr(Lookup, "_sliced_join", watched)
     with session_settings(spark, LARGE_DATA_ROUTES):
-        rows = Lookup(key_table, "key").join_where(skewed, F.col("note") > 1, measure).collect()
+        rows = Lookup(key_table, "key").join_where(skewed, F.col("note") > 1).collect()
     assert Counter(row.key for row in rows) == {"2": 20}
+    assert shuffled and all(row.key != "hot" for row in shuffled)
 
 
 def test_a_large_lookup_is_narrowed_to_what_a_small_batch_needs(spark):
@@ -173,3 +176,11 @@ def test_shuffling_is_a_permutation(spark, either_route):
 def test_the_store_pool_exists_only_if_a_page_falls_into_it(spark, stores, expected):
     pages = spark.createDataFrame([(store,) for store in stores], "store string")
     assert store_vocabulary(pages, top=2).values == expected
+
+
+def test_correlations_keep_their_precision_on_nearly_constant_columns(spark):
+    points = [(1e9 + x, 1e9 + y, weight) for x, y, weight in [(0, 0, 1), (1, 2, 2), (2, 1, 1), (3, 5, 3)]]
+    frame, (xs, ys, weights) = spark.createDataFrame(points, "x double, y double, n int"), zip(*points)
+    found = frame.agg(statistics.pearson("x", "y"), statistics.weighted_pearson(frame, "x", "y", "n")).first()
+    repeated = np.repeat(xs, weights), np.repeat(ys, weights)
+    assert tuple(found) == pytest.approx((np.corrcoef(xs, ys)[0, 1], np.corrcoef(*repeated)[0, 1]))

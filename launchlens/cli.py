@@ -10,11 +10,11 @@ from pyspark.sql.types import StructType
 
 from launchlens.config import PRODUCT, LaunchRules
 from launchlens.functions.epoch import TICKS_PER_SECOND
-from launchlens.jobs import curate, datasets, feed_merge, ingest, launch_ranking, studies
+from launchlens.jobs import categories, curate, datasets, feed_merge, ingest, launch_ranking, product_health, studies
 from launchlens.operators import curation
-from launchlens.operators.launch_features import early_sentiment
 from launchlens.operators.sentiment import SentimentScorer
 from launchlens.plans.directory import all_queries, listing
+from launchlens.reports import activity
 from launchlens.runtime import build_session, log, report
 from launchlens.sources import schemas
 from launchlens.sources.parquet import UnreadableInput, read_parquet, read_review_files
@@ -37,12 +37,14 @@ _OPTIONS = {
     "--timestamp-unit": {"choices": list(TICKS_PER_SECOND), "default": "ms", "help": "epoch unit of --reviews"},
     "--min-early-reviews": {"type": int, "default": LaunchRules.min_early_reviews, "help": "bar for eligibility"},
     "--full-rules": {"action": "store_true", "help": "score text with the complete sentiment rules"},
+    "--extras": {"help": "Parquet file of emoticons, emoji and idioms; implies --full-rules"},
+    "--user": {"required": True, "help": "a user_id"},
     "--compact": {"action": "store_true", "help": "finish by writing the merged table as one snapshot"},
     "--interval": {"help": "keep running, with a batch every e.g. '5 minutes'; by default stop when caught up"},
     "--files-per-batch": {"type": int, "help": "most files to read in one batch"},
 }
 _REVIEWS = ("--reviews", "--timestamp-unit")
-_LEXICON = ("--lexicon", "--full-rules")
+_LEXICON = ("--lexicon", "--full-rules", "--extras")
 _STREAM = ("--source", "--out", "--interval", "--files-per-batch")
 
 Command = Callable[[SparkSession, Namespace], None]
@@ -62,7 +64,9 @@ def _reviews(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def _scorer(spark: SparkSession, args: Namespace) -> SentimentScorer:
-    return SentimentScorer(read_parquet(spark, args.lexicon, schemas.LEXICON.names), args.full_rules)
+    extras = read_parquet(spark, args.extras, schemas.EXTRAS.names) if args.extras else None
+    lexicon = read_parquet(spark, args.lexicon, schemas.LEXICON.names)
+    return SentimentScorer(lexicon, args.full_rules or extras is not None, extras)
 
 
 def _rules(args: Namespace) -> LaunchRules:
@@ -92,6 +96,13 @@ def _export_csv(spark: SparkSession, args: Namespace) -> None:
     report("Exported", ingest.export_categories(spark, args.raw, args.out))
 
 
+@_command("prepare", "--raw", *_LEXICON, "--out", "--min-early-reviews")
+def _prepare(spark: SparkSession, args: Namespace) -> None:
+    """Ingest, curate and label each category that has both of its files, as a dataset of its own."""
+    products = categories.prepare_categories(spark, args.raw, args.out, _scorer(spark, args), _rules(args))
+    report("Products", products.groupBy("category", "keep_product").count())
+
+
 @_command("curate", *_REVIEWS, "--meta", "--out", "--min-early-reviews")
 def _curate(spark: SparkSession, args: Namespace) -> None:
     """Write the product index and the kept products' reviews and pages."""
@@ -103,7 +114,7 @@ def _curate(spark: SparkSession, args: Namespace) -> None:
 def _features(spark: SparkSession, args: Namespace) -> None:
     """From the curated tables in the output folder, write the model table and the recent launches' features."""
     tables, scorer = curate.read_curated(spark, args.out), _scorer(spark, args)
-    datasets.write_model_table(early_sentiment(scorer)(tables.reviews), tables.index, args.out)
+    datasets.write_model_table(tables.window_reviews, tables.index, scorer, args.out)
     launch_ranking.write_recent_features(_reviews(spark, args), tables.index, scorer, args.out)
 
 
@@ -123,11 +134,25 @@ def _rank(spark: SparkSession, args: Namespace) -> None:
 def _run(spark: SparkSession, args: Namespace) -> None:
     """Run curate, features, train and rank in one go."""
     ranking = launch_ranking.run_launch_ranking(
-        spark, args.reviews, args.meta, args.lexicon, args.out, _rules(args), args.timestamp_unit, args.full_rules
+        spark, args.reviews, args.meta, _scorer(spark, args), args.out, _rules(args), args.timestamp_unit
     )
     ranking.orderBy("launch_rank").show(truncate=False)
 
 
+@_command("health", *_REVIEWS, "--meta", *_LEXICON, "--out", "--min-early-reviews")
+def _health(spark: SparkSession, args: Namespace) -> None:
+    """Write the table behind the product health dashboard."""
+    tables = _reviews(spark, args), read_parquet(spark, args.meta, [PRODUCT])
+    health = product_health.write_product_health(*tables, _scorer(spark, args), args.out, _rules(args))
+    report("Products", health.groupBy("stage").count())
+
+
+@_command("reviewer", *_REVIEWS, "--user")
+def _reviewer(spark: SparkSession, args: Namespace) -> None:
+    """Show how one user rates, and whether they review the same products again."""
+    activity.user_profile(_reviews(spark, args), args.user).show(vertical=True)
+
+
 @_command("study", "study", "--out")
 def _study(spark: SparkSession, args: Namespace) -> None:
     """Evaluate, compare or explain models on the model table in the output folder."""
@@ -153,7 +178,7 @@ def _merge_feed(spark: SparkSession, args: Namespace) -> None:
 
 @_command("refresh-index", *_REVIEWS, "--feed", "--out", "--min-early-reviews")
 def _refresh_index(spark: SparkSession, args: Namespace) -> None:
-    """Update the stored product index with all deliveries since the crawl."""
+    """Upsert what new deliveries change into the stored product index."""
     index = feed_merge.refresh_stored_index(_reviews(spark, args), _deliveries(spark, args), args.out, _rules(args))
     report("Products", index.groupBy("change").count())
 

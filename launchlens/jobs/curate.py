@@ -3,9 +3,11 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from launchlens.config import PRODUCT, LaunchRules
-from launchlens.operators import curation
+from launchlens.functions.epoch import utc_year
+from launchlens.operators import curation, timeline
 from launchlens.runtime import concurrently, report
 from launchlens.sources import files
 from launchlens.sources.parquet import read_parquet, read_review_files
@@ -14,6 +16,8 @@ from launchlens.sources.tables import read_table, table_path, write_table
 INDEX_TABLE = "product_index"
 REVIEW_TABLE = "reviews_filtered"
 PAGE_TABLE = "meta_clean_filtered"
+# The curated reviews are stored by these. A review's launch_window is 'early', 'outcome' or 'later'.
+REVIEW_PARTITIONS = ("launch_window", "launch_year")
 
 
 @dataclass(frozen=True)
@@ -21,16 +25,33 @@ class CuratedTables:
     """The product index and the kept products' reviews and pages. ``pages`` is None if none were given."""
 
     index: DataFrame
-    reviews: DataFrame
+    partitioned_reviews: DataFrame
     pages: DataFrame | None = None
 
+    @property
+    def reviews(self) -> DataFrame:
+        return self.partitioned_reviews.drop(*REVIEW_PARTITIONS)
+
+    @property
+    def window_reviews(self) -> DataFrame:
+        """The reviews of days 0 to 55. The files of all later ones aren't opened."""
+        return self.partitioned_reviews.where("launch_window != 'later'").drop(*REVIEW_PARTITIONS)
+
+
+def write_kept_reviews(reviews: DataFrame, index: DataFrame, out_dir: str) -> DataFrame:
+    """Write the kept products' reviews and return them as stored, with their ``REVIEW_PARTITIONS``."""
+    window = F.expr(f"CASE WHEN {timeline.IS_EARLY} THEN 'early' WHEN {timeline.IS_OUTCOME} THEN 'outcome' END")
+    partitions = F.coalesce(window, F.lit("later")), utc_year(F.unix_millis("launch_date"))
+    kept = curation.kept_reviews(reviews, index).withColumns(dict(zip(REVIEW_PARTITIONS, partitions)))
+    return write_table(kept, out_dir, REVIEW_TABLE, REVIEW_PARTITIONS)
+
 
 def write_curated(
     reviews: DataFrame, pages: DataFrame | None, out_dir: str, rules: LaunchRules = LaunchRules()
 ) -> CuratedTables:
     """Write the curated tables, replacing earlier ones. The other two are cut by the stored index."""
     index = write_table(curation.product_index(reviews, rules), out_dir, INDEX_TABLE)
-    writes = [lambda: write_table(curation.kept_reviews(reviews, index), out_dir, REVIEW_TABLE)]
+    writes = [lambda: write_kept_reviews(reviews, index, out_dir)]
     if pages is not None:
         writes.append(lambda: write_table(curation.kept_pages(pages, index), out_dir, PAGE_TABLE))
     return CuratedTables(index, *concurrently(reviews.sparkSession, writes))

@@ -6,7 +6,7 @@ from launchlens.config import PRODUCT, LaunchRules, VariantRules
 from launchlens.functions.numeric import named
 from launchlens.operators import launch_features, variants
 from launchlens.operators.joins import key_presence
-from launchlens.operators.pages import category_vocabulary, store_vocabulary
+from launchlens.operators.pages import MAX_INDICATORS, category_vocabulary, store_vocabulary
 from launchlens.operators.sentiment import SentimentScorer
 from launchlens.operators.summaries import null_profile
 from launchlens.runtime import checkpoint, concurrently, report
@@ -23,10 +23,10 @@ class FailedCheck(Exception):
 
 
 def write_model_table(
-    scored: DataFrame, index: DataFrame, out_dir: str, rules: LaunchRules = LaunchRules()
+    curated: DataFrame, index: DataFrame, scorer: SentimentScorer, out_dir: str, rules: LaunchRules = LaunchRules()
 ) -> DataFrame:
-    """Write the model table from scored curated reviews, replacing an earlier one; return it read back and checked."""
-    write_table(launch_features.model_table(scored, index, rules), out_dir, MODEL_TABLE)
+    """Write the model table from the curated reviews, replacing an earlier one; return it read back and checked."""
+    write_table(launch_features.model_table(curated, index, scorer, rules), out_dir, MODEL_TABLE)
     stored = read_table(index.sparkSession, out_dir, MODEL_TABLE)
     check_model_table(stored, index)
     return stored
@@ -56,16 +56,22 @@ def write_variant_dataset(
     return stored
 
 
-def write_merged_variant_dataset(dataset: DataFrame, pages: DataFrame, out_dir: str) -> DataFrame:
+def write_merged_variant_dataset(
+    dataset: DataFrame, pages: DataFrame, out_dir: str, max_categories: int = MAX_INDICATORS
+) -> DataFrame:
     """Fill the 90-day dataset's gaps, add the page figures, and write it as CSV with indicator columns.
 
     Logs the share of products that have a page and the nulls that remain. Returns the rows as they were
-    before category and store group were turned into indicators.
+    before category and store group were turned into indicators. More than ``max_categories`` categories are an error.
     """
     spark = dataset.sparkSession
     stores, categories, filled = concurrently(
         spark,
-        [lambda: store_vocabulary(pages), lambda: category_vocabulary(pages), lambda: variants.fill_gaps(dataset)],
+        [
+            lambda: store_vocabulary(pages),
+            lambda: category_vocabulary(pages, max_categories),
+            lambda: variants.fill_gaps(dataset),
+        ],
     )
     merged = checkpoint(variants.with_page_figures(filled, pages, stores))
     indicators = [*categories.flag_columns("main_category", "category"), *stores.flag_columns("store_group", "store")]

@@ -13,8 +13,7 @@ from launchlens.operators import launch_features
 from launchlens.operators.ordering import with_position
 from launchlens.operators.sentiment import SentimentScorer
 from launchlens.runtime import concurrently
-from launchlens.sources import schemas
-from launchlens.sources.parquet import read_parquet, read_review_files
+from launchlens.sources.parquet import read_review_files
 from launchlens.sources.tables import read_table, write_table
 
 RECENT_TABLE = "recent_features"
@@ -57,19 +56,17 @@ def run_launch_ranking(
     spark: SparkSession,
     reviews_path: str,
     meta_path: str | None,
-    lexicon_path: str,
+    scorer: SentimentScorer,
     out_dir: str,
     rules: LaunchRules = LaunchRules(),
     timestamp_unit: str = "ms",
-    full_rules: bool = False,
 ) -> DataFrame:
     """Run curation, features, training and ranking, and return the ranking."""
-    scorer = SentimentScorer(read_parquet(spark, lexicon_path, schemas.LEXICON.names), full_rules)
     curated = run_curation(spark, reviews_path, meta_path, out_dir, rules, timestamp_unit)
     reviews = read_review_files(spark, {reviews_path: timestamp_unit})
 
     def learn() -> None:
-        write_model_table(launch_features.early_sentiment(scorer)(curated.reviews), curated.index, out_dir, rules)
+        write_model_table(curated.window_reviews, curated.index, scorer, out_dir, rules)
         write_success_model(spark, out_dir)
 
     concurrently(spark, [learn, lambda: write_recent_features(reviews, curated.index, scorer, out_dir)])

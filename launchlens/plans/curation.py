@@ -32,8 +32,8 @@ def curate_launch_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def curated_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and return every review of the kept products, stamped with its day from launch."""
-    kept = curation.kept_reviews(load_reviews(spark, data_dir), inputs.product_index(spark, data_dir))
-    return write_table(kept, work_folder(spark, "curated"), curate.REVIEW_TABLE)
+    reviews, index = load_reviews(spark, data_dir), inputs.product_index(spark, data_dir)
+    return curate.write_kept_reviews(reviews, index, work_folder(spark, "curated")).drop(*curate.REVIEW_PARTITIONS)
 
 
 def curated_meta(spark: SparkSession, data_dir: str) -> DataFrame:

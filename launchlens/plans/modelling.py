@@ -2,21 +2,28 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from launchlens.jobs import launch_ranking, training
-from launchlens.models import clustering, experiments
+from launchlens.jobs import launch_ranking, product_health, training
+from launchlens.models import clustering, experiments, learning_curves
 from launchlens.models.preparation import with_cohort_split
-from launchlens.plans.inputs import labelled_products, training_table
+from launchlens.plans.inputs import labelled_products, scorer, training_table
 from launchlens.runtime import checkpoint, work_folder
 from launchlens.sources import files
-from launchlens.sources.tables import load_pages, table_path
+from launchlens.sources.tables import load_pages, load_reviews, table_path
 
 
 def rank_recent_launches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run every stage from raw reviews to a ranking of the launches whose outcome is still open."""
-    reviews, pages, lexicon = (table_path(data_dir, name) for name in ("reviews", "product_meta", "sentiment_lexicon"))
+    reviews, pages = table_path(data_dir, "reviews"), table_path(data_dir, "product_meta")
     # Pages are curated along with the reviews if there are any, but the ranking doesn't use them.
     pages = pages if files.exists(spark, pages) else None
-    return launch_ranking.run_launch_ranking(spark, reviews, pages, lexicon, work_folder(spark, "launch-ranking"))
+    out_dir = work_folder(spark, "launch-ranking")
+    return launch_ranking.run_launch_ranking(spark, reviews, pages, scorer(spark, data_dir), out_dir)
+
+
+def build_product_health_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write and return each product's launch stage, predicted and actual success, latest reviews and page."""
+    tables = load_reviews(spark, data_dir), load_pages(spark, data_dir)
+    return product_health.write_product_health(*tables, scorer(spark, data_dir), work_folder(spark, "dashboard"))
 
 
 def train_success_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,6 +86,11 @@ def seed_robustness(spark: SparkSession, data_dir: str) -> DataFrame:
     return experiments.seed_robustness(training_table(spark, data_dir))
 
 
+def boosted_learning_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the boosted models, grown to their full length, ever overtake the logistic model on held-out products."""
+    return learning_curves.learning_curves(training_table(spark, data_dir))
+
+
 def metadata_lift_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether page signals improve the recommended model on later launch years."""
     products = checkpoint(with_cohort_split(labelled_products(spark, data_dir)))

@@ -1,17 +1,19 @@
 """The jobs as the command line runs them, and the files they leave."""
 
+import json
+
 import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
 
 from launchlens.cli import main
-from launchlens.jobs import curate, datasets, ingest
-from launchlens.plans import curation_sql, launch_features_sql, modelling
+from launchlens.jobs import categories, curate, datasets, ingest
+from launchlens.plans import curation_sql, inputs, launch_features_sql, modelling
 from launchlens.plans.directory import all_queries
 from launchlens.sources.dumps import PAGE_DUMPS, REVIEW_DUMPS
 from launchlens.sources.tables import load_pages, load_reviews
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, review, run_sql
 
 
 @pytest.fixture
@@ -39,7 +41,8 @@ def test_stages_run_one_by_one_give_what_a_rerun_in_one_go_gives(spark, odd_fold
 
     assert main(["run", *given("reviews", "meta", "lexicon", "out")]) == 0
     assert_same_rows(stored("launch_ranking"), ranking)
-    assert_same_rows(stored("reviews_filtered"), run_sql(curation_sql.CURATED_REVIEWS, odd_folder))
+    kept_reviews = stored("reviews_filtered").drop_columns(curate.REVIEW_PARTITIONS)
+    assert_same_rows(kept_reviews, run_sql(curation_sql.CURATED_REVIEWS, odd_folder))
     assert_same_rows(stored("model_data"), run_sql(launch_features_sql.BUILD_MODEL_TABLE, odd_folder))
 
     assert main(["study", "backtest_scores", *given("out")]) == 0
@@ -65,6 +68,33 @@ def test_downloads_flow_into_curation(spark, odd_folder, tmp_path, given):
     assert_same_rows(index, run_sql(curation_sql.CURATE_LAUNCH_DATASET, odd_folder))
 
 
+def test_each_downloaded_category_is_its_own_dataset_and_a_rerun_changes_nothing(spark, odd_folder, tmp_path, given):
+    votes = {0: None, 1: 4, 2: 2, 30: 0, 99: 0}
+    downloads = {
+        "Old": [review("shared", day, helpful_vote=count) for day, count in votes.items()],
+        "meta_Old": [{"parent_asin": "shared"}] * 2,
+        "New": [review("shared", day) for day in (0, 1, 2)],
+        "meta_New": [{"parent_asin": "shared"}],
+        "Lonely": [review("shared")],
+    }
+    (tmp_path / "raw").mkdir()
+    for name, rows in downloads.items():
+        (tmp_path / "raw" / f"{name}.jsonl").write_text("\n".join(map(json.dumps, rows)))
+    assert main(["prepare", f"--raw={tmp_path}/raw", *given("lexicon", "out")]) == 0
+    rerun = categories.prepare_categories(spark, f"{tmp_path}/raw", f"{tmp_path}/out", inputs.scorer(spark, odd_folder))
+    figures = ["category", "keep_product", "helpful_mean_28d", "success_label", "review_rows", "meta_rows"]
+    assert sorted(rerun.select(*figures).collect()) == [("New", False, None, None, 0, 0), ("Old", True, 3.0, 1, 5, 2)]
+    assert curate.read_curated(spark, categories.category_folder(f"{tmp_path}/out", "New")).window_reviews.count() == 0
+    assert main(["train", f"--out={categories.category_folder(f'{tmp_path}/out', 'Old')}"]) == 0
+
+
+def test_health_and_reviewer_commands(spark, tmp_path, given, capsys):
+    assert main(["health", *given("reviews", "meta", "lexicon", "out")]) == 0
+    stages = pq.read_table(tmp_path / "out" / "product_health.parquet")["stage"]
+    assert set(stages.to_pylist()) == {"sparse", "pending", "labelled"}
+    assert main(["reviewer", *given("reviews"), "--user=user 2"]) == 0 and "user 2" in capsys.readouterr().out
+
+
 def test_an_unreadable_input_fails_before_anything_is_written(tmp_path, given, caplog):
     assert main(["curate", *given("reviews", "out"), f"--meta={tmp_path}/absent"]) == 1
     assert "absent" in caplog.text and not (tmp_path / "out").exists()

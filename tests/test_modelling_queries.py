@@ -9,7 +9,7 @@ import pytest
 
 from launchlens.models import feature_sets
 from launchlens.operators.launch_features import FEATURES
-from launchlens.plans import catalog_sql, curation_sql, launch_features_sql, modelling
+from launchlens.plans import catalog_sql, curation_sql, launch_features, launch_features_sql, modelling
 from launchlens.plans.directory import all_queries
 from tests import plain_models
 from tests.support import data_folder, review, run_queries, run_sql, write_tables
@@ -156,10 +156,42 @@ def test_ablation_grid_shows_that_signals_combine(table, result):
     assert logistic["multimodal"] > max(logistic["time"], by_rating)
 
 
-def test_trust_ablation_compares_four_sets(result):
+def test_trust_ablation_compares_four_sets(spark, folder, table, result):
     rows = result("trust_signal_ablation").set_index("feature_set")
     assert rows["n_features"].to_dict() == {"multimodal": 37, "no_helpful": 34, "no_verified": 36, "no_trust": 33}
-    assert (rows["roc_auc"] > 0.75).all()
+    assert (rows["roc_auc"] > 0.75).all() and rows["roc_auc"].is_unique
+    split = aligned(launch_features.stratified_split(spark, folder).toPandas(), table)["split"]
+    test = table[split == "test"]
+    for name, features in feature_sets.TRUST_SETS.items():
+        scores = plain_models.optimal_scores(test, table[split == "train"], features)
+        assert rows["roc_auc"][name] == pytest.approx(plain_models.roc_auc(test["success_label"], scores), abs=1e-4)
+
+
+def test_learning_curves_run_to_full_length(spark, folder, table, result):
+    curves = result("boosted_learning_curves").set_index(["model", "trees"]).sort_index()
+    assert len(curves) == 901 and np.isfinite(curves).all().all()
+    for model, length in (("boosted_deep", 100), ("boosted_sampled", 800)):
+        losses = curves.loc[model, "train_log_loss"]
+        assert list(losses.index) == list(range(1, length + 1))
+        assert all(losses[trees] < losses[trees - 49] for trees in range(50, length + 1, 50))
+
+    split = aligned(launch_features.stratified_split(spark, folder).toPandas(), table)["split"]
+    training, validation = table[split == "train"], table[split == "validation"]
+    labels = validation["success_label"]
+    scores = plain_models.optimal_scores(validation, training, feature_sets.NO_HELPFUL)
+    loss = -np.log(abs(1 - labels - scores)).mean()
+    expected = [len(training), len(validation), loss, plain_models.roc_auc(labels, scores)]
+    found = curves.loc[("logistic", 0), ["train_products", "val_products", "val_log_loss", "val_roc_auc"]]
+    assert found.tolist() == pytest.approx(expected, abs=CLOSE)
+
+
+def test_the_health_table_agrees_with_the_index_and_the_ranking(folder, table, result):
+    health = result("build_product_health_table").set_index("parent_asin").sort_index()
+    assert health["reviews_28d"].equals(by_product(curation_sql.CURATE_LAUNCH_DATASET, folder)["reviews_28d"])
+    optimum = plain_models.optimal_scores(table, table, feature_sets.NO_HELPFUL)
+    assert health.query("stage == 'labelled'")["score"].to_numpy() == pytest.approx(optimum, abs=CLOSE)
+    ranked = result("rank_recent_launches").set_index("parent_asin")["score"]
+    assert health.query("stage == 'pending'")["score"].to_dict() == pytest.approx(ranked.to_dict(), abs=1e-6)
 
 
 def test_seeds_give_different_but_equally_good_results(table, result):

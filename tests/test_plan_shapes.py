@@ -2,14 +2,18 @@
 
 import re
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 
+from launchlens.jobs import curate
 from launchlens.operators import feed
+from launchlens.operators.joins import Lookup
 from launchlens.plans import inputs, launch_features, review_profile, sentiment, variants
 from launchlens.runtime import session_settings
 from launchlens.sources.tables import load_feed, load_reviews
-from tests.support import LARGE_DATA_ROUTES, data_folder
+from launchlens.sources.upsert_table import UpsertTable, replace_by_key
+from tests.support import LARGE_DATA_ROUTES, data_folder, millis
 
 
 @pytest.fixture(scope="module")
@@ -44,6 +48,35 @@ def test_a_product_lookup_reaches_the_scan(spark, folder, nodes):
     assert scans and all("EqualTo(parent_asin,some product)" in scan for scan in scans)
 
 
+def test_a_chosen_reviewer_reaches_every_scan_that_reads_a_column(spark, folder, nodes):
+    scans = nodes(review_profile.chosen_reviewer_profile(spark, folder, "someone"), "Scan parquet")
+    assert scans and all("EqualTo(user_id,someone)" in scan or "struct<>" in scan for scan in scans)
+
+
+def test_the_variant_study_skips_the_texts_of_the_early_years_at_the_scan(spark, folder, nodes):
+    [scan] = filter(carries_text, nodes(variants.variant_text_features_90d(spark, folder), "Scan parquet"))
+    assert f"GreaterThanOrEqual(timestamp,{millis('2013-01-01')})" in scan
+
+
+def test_features_open_no_file_of_reviews_after_the_outcome_window(spark, folder, nodes, tmp_path):
+    curate.write_curated(load_reviews(spark, folder), None, str(tmp_path))
+    [scan] = nodes(curate.read_curated(spark, str(tmp_path)).window_reviews, "Scan parquet")
+    assert re.search(r"PartitionFilters: .*NOT \(launch_window#\d+ = later\)", scan)
+
+
+def test_a_read_for_a_few_keys_asks_every_file_for_their_buckets_only(spark, nodes, tmp_path):
+    table = UpsertTable(spark, str(tmp_path), "id long, n int", replace_by_key("id"), bucket_by=["id"])
+    table.replace(0, lambda: spark.range(10_000).selectExpr("id", "0 AS n"))
+    table.commit(1, lambda: spark.range(8).selectExpr("id", "1 AS n"))
+    narrowed = table.read(only=Lookup(spark.range(7, 9), "id"))
+    scans = nodes(narrowed, "Scan parquet")
+    assert scans and all(re.search(r"PushedFilters: .*In\(_bucket, \[\d+,\d+\]\)", scan) for scan in scans)
+    assert dict(narrowed.collect()) == {7: 1, 8: 0}
+    for file in tmp_path.glob("*/*.parquet"):
+        buckets = pq.read_table(file)["_bucket"].to_pylist()
+        assert buckets == sorted(buckets)
+
+
 def test_scoring_is_one_pass_without_a_shuffle(spark, folder, nodes):
     scored = sentiment.review_sentiment_full_rules(spark, folder)
     assert len(nodes(scored, "ArrowEvalPython")) == 1 and not nodes(scored, "Exchange")
@@ -53,12 +86,15 @@ def test_scoring_is_one_pass_without_a_shuffle(spark, folder, nodes):
     "query",
     [launch_features.early_sentiment_features, variants.variant_text_features_90d, sentiment.sentiment_by_rating],
 )
-def test_texts_are_scored_once_and_not_shuffled_even_without_broadcasts(spark, folder, nodes, query):
+def test_without_broadcasts_texts_move_once_and_are_scored_after_the_window_filter(spark, folder, nodes, query):
+    def number(node: str) -> int:
+        return int(re.match(r"\((\d+)\)", node)[1])
+
     with session_settings(spark, LARGE_DATA_ROUTES):
         result = query(spark, folder)
-        shuffles = nodes(result, "Exchange")
-        assert shuffles and not any(map(carries_text, shuffles))
-        assert len(nodes(result, "ArrowEvalPython")) == 1
+        [shuffle], [scoring] = filter(carries_text, nodes(result, "Exchange")), nodes(result, "ArrowEvalPython")
+        [join] = nodes(result, "SortMergeJoin")
+    assert re.search("Join condition: .*timestamp", join) and number(shuffle) < number(join) < number(scoring)
 
 
 def test_rating_features_read_no_text(spark, folder, nodes):

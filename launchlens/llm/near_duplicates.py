@@ -8,8 +8,9 @@ Equal texts are one node from the start. Nodes that agree in a sketch share a bu
    So no bucket is capped, and no link is lost to a pivot that was unlike the others.
 
 Both steps cut their groups into slices and send two slices to a task, which returns only the links that join
-components. Pairs are never listed. The second step's work grows with the square of the number of texts that are alike
-enough to share sketches, yet too different to be linked.
+components. Pairs are never listed. Before the second step, a crowded bucket sheds the texts that have too many k-mers
+of their own to be like any other, such as those that only share boilerplate. Its work still grows with the square of
+the number of texts that are made almost wholly of each other's passages and yet too different to be linked.
 """
 
 import numpy as np
@@ -21,12 +22,19 @@ from launchlens.functions.numeric import named
 from launchlens.llm.batches import text_slices
 from launchlens.llm.components import connected_components
 from launchlens.llm.corpus import keyed_rows, row_key, whole_text
-from launchlens.llm.order_sketches import SketchSettings, sketch, spanning_links, word_hashes
+from launchlens.llm.order_sketches import (
+    SketchSettings,
+    kmers,
+    occurrence_labelled,
+    sketch,
+    spanning_links,
+    word_hashes,
+)
 from launchlens.operators.joins import Lookup
 from launchlens.runtime import checkpoint
 
 # A slice holds about this many texts. A text counts once for each started multiple of this many words.
-SLICE_TEXTS, WORDS_PER_TEXT = 1000, 500
+SLICE_TEXTS, WORDS_PER_TEXT = 500, 1000
 _PIVOTS_PER_NODE = 2
 # Each distinct word of a slice of text is hashed once, so large slices pay.
 _HASHED_BYTES = 4 * 1024**2
@@ -88,6 +96,32 @@ def _around_pivots(members: DataFrame) -> DataFrame:
     return followers.union(leaders).withColumn("component", F.col("node"))
 
 
+def _thinned(members: DataFrame, words: DataFrame, settings: SketchSettings, slice_texts: int) -> DataFrame:
+    """Take out of the crowded buckets every node that provably has no near copy in any of them.
+
+    A text aligns with a near copy in at least the threshold's share of its k-mers, so no more than the rest can be
+    its alone.
+    """
+
+    def labelled_kmers(some_words: pa.Array) -> pa.Array:
+        runs = (kmers(np.frombuffer(own, np.uint32), settings.shingle_words) for own in some_words.to_pylist())
+        return pa.array([occurrence_labelled(run).view(np.int64) for run in runs], pa.list_(pa.int64()))
+
+    extent = named(total="sum(weight)", mixed="min(component) < max(component)")
+    buckets = members.groupBy("bucket").agg(*extent).where(F.col("mixed") & (F.col("total") > slice_texts))
+    crowded = Lookup(buckets.select("bucket", F.lit(True).alias("crowded")), "bucket")
+    if crowded.table.isEmpty():
+        return members
+    marked = checkpoint(crowded.join(members, "left"))
+    texts = words.join(marked.where("crowded").select("node").distinct(), "node")
+    texts = texts.select("node", F.arrow_udf(labelled_kmers, "array<long>")("words").alias("kmers"))
+    held = texts.select("node", F.size("kmers").alias("size"), F.explode_outer("kmers").alias("kmer"))
+    own = held.groupBy("kmer").agg(*named(node="min(node)", size="min(size)", holders="count(*)")).where("holders = 1")
+    loners = own.groupBy("node", "size").count().where(f"count > ceil({1 - settings.threshold}D * size)")
+    judged = marked.join(loners.select("node", F.lit(True).alias("loner")), "node", "left")
+    return checkpoint(judged.where("crowded IS NULL OR loner IS NULL").select(*members.columns))
+
+
 def _unsettled_buckets(members: DataFrame) -> DataFrame:
     """The groups of the second step: the buckets with several components, once for each distinct set of members."""
     parts = members.groupBy("bucket", "component").agg(*named(weight="sum(weight)", roster="bit_xor(xxhash64(node))"))
@@ -113,9 +147,9 @@ def _verified_links(groups: DataFrame, words: DataFrame, settings: SketchSetting
     home = f"if(active, pmod(hash(node), {active}), {active} + pmod(hash(node), {passive}))"
     sliced = groups.join(words, "node").withColumn("home", F.expr(home))
     # An active slice meets every other slice, and a passive one every active slice.
-    met = sliced.withColumn("met", F.expr(f"explode(sequence(0, {active} + if(active, {passive}, 0) - 1))"))
+    met = F.expr(f"explode(array_remove(sequence(0, {active} + if(active, {passive}, 0) - 1), home))")
     tile = named(low="least(home, met)", high="greatest(home, met)")
-    tiles = met.where("met != home").select("group_id", *tile, "node", "active", "component", "words")
+    tiles = sliced.withColumn("met", met).select("group_id", *tile, "node", "active", "component", "words")
     by_tile = tiles.groupBy("group_id", "low", "high")
     return by_tile.applyInArrow(lambda rows: _link_tile(rows, settings), "one long, other long")
 
@@ -130,7 +164,8 @@ def _linked_texts(docs: DataFrame, settings: SketchSettings, slice_texts: int) -
     members = _bucket_members(texts, settings)
     words = _member_words(docs, texts, members)
     components = connected_components(_verified_links(_around_pivots(members), words, settings, slice_texts))
-    unsettled = _unsettled_buckets(checkpoint(_with_component(members, components)))
+    members = checkpoint(_with_component(members, components))
+    unsettled = _unsettled_buckets(_thinned(members, words, settings, slice_texts))
     components = connected_components(components.union(_verified_links(unsettled, words, settings, slice_texts)))
     return _with_component(texts.select("node", "content", "first"), components)
 

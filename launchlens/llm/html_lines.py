@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 # A line's role, from least to most like an article's own text.
-FURNITURE, LINKS, TEXT, HEADLINE = range(4)
+FURNITURE, LINKS, TEXT, HEADING, HEADLINE = range(5)
 
 # HTML elements by what they mean for a page's text.
 VOID_TAGS = set("area base br col embed hr img input link meta param source track wbr".split())
@@ -29,7 +29,9 @@ FURNITURE_NAMES = set(
     notice alert cookie cookies consent disclaimer popup modal dialog ad ads advert adverts advertisement banner
     promo sponsor sponsored newsletter subscribe signup login search comment comments reply replies""".split()
 )
-ARTICLE_NAMES = {"article", "entry", "post", "story"}
+ARTICLE_NAMES = {"article", "entry", "post", "story", "content", "main"}
+# A heading that opens the readers' comments.
+COMMENTS_HEADING = re.compile(r"(?i)(\d+ |reader |leave an? )?(comments?|repl(y|ies))( \(\d+\))?:?|\d+ responses?")
 # A line counts as links if more than this share of it is linked.
 LINK_SHARE = 0.7
 
@@ -67,6 +69,7 @@ class _Block:
     # Handed down from the blocks around it.
     furniture: bool = False
     in_main: bool = False
+    in_story: bool = False
     article: "_Block | None" = None
     container: int = 0
 
@@ -126,12 +129,13 @@ class _Reader:
             if tag in ("br", "hr"):
                 self._end_line()
             return
-        names, hidden = _names_and_hiding(attributes)
+        # The body's classes describe the whole page.
+        names, hidden = _names_and_hiding("" if tag == "body" else attributes)
         if tag in BLOCK_TAGS:
             self._end_line()
             while (parent := self._open[-1].block).tag == "p" or parent.tag in IMPLIED_ENDS.get(tag, ()):
                 self._end_tag(parent.tag)
-            block = _Block(tag, parent, names, parent.children, holds_headline=tag == "h1", holds_main=tag == "main")
+            block = _Block(tag, parent, names, len(self.blocks), holds_headline=tag == "h1", holds_main=tag == "main")
             parent.children += 1
             self.blocks.append(block)
         else:
@@ -152,16 +156,15 @@ class _Reader:
 
 
 def _is_furniture(block: _Block, page: _Block) -> bool:
-    if block.tag in ("body", "main") or block.tag in HEADING_TAGS:
+    if block.tag in HEADING_TAGS:
         return False
     # A wrapper is often named after what lies beside the article, as in "with-sidebar", or is one great form.
-    if block.holds_main or (block.holds_headline and 2 * block.chars > page.chars):
+    if block.holds_main or (block.holds_headline and 4 * block.chars > page.chars and block.tag != "header"):
         return False
     if block.tag == "article" and block.parent.article:
         return True
     cues = FURNITURE_NAMES.intersection(block.names) | (FURNITURE_TAGS & {block.tag})
-    heads_article = block.parent.article or block.parent.in_main or ARTICLE_NAMES.intersection(block.names)
-    return bool(cues - {"header"} if heads_article else cues)
+    return bool(cues - {"header"} if block.in_story else cues)
 
 
 def _container(block: _Block) -> int:
@@ -181,6 +184,7 @@ def _describe_blocks(reader: _Reader) -> None:
         block.parent.holds_headline |= block.holds_headline
         block.parent.holds_main |= block.holds_main
     for block in blocks:
+        block.in_story = block.parent.in_story or not ARTICLE_NAMES.isdisjoint([block.tag, *block.names])
         block.furniture = block.parent.furniture or _is_furniture(block, page)
         block.in_main = block.parent.in_main or block.tag == "main"
         block.article = block.parent.article or (block if block.tag == "article" else None)
@@ -197,19 +201,30 @@ def _marked_article(reader: _Reader) -> _Block | None:
     return max(likely, key=lambda article: (article.holds_headline, chars[article]), default=None)
 
 
+def _headlines(reader: _Reader) -> set[str]:
+    """The longest heading that makes up much of the page's title, or else every top-level heading."""
+    shown = [(text, block.tag) for text, block, _ in reader.texts if not block.furniture]
+    headings = [(text, tag) for text, tag in shown if tag in HEADING_TAGS]
+    titled = [text for text, _ in headings if 3 * len(text) >= len(reader.title) and text in reader.title]
+    return {max(titled, key=len)} if titled else {text for text, tag in headings if tag == "h1"}
+
+
 def read_page(source: str) -> tuple[str, list[Line]]:
     """A page's title and all its visible lines, with character references decoded and white space collapsed."""
     reader = _Reader(source)
     _describe_blocks(reader)
-    article, has_main = _marked_article(reader), any(block.in_main for _, block, _ in reader.texts)
-    containers, lines = {}, []
+    article, headlines = _marked_article(reader), _headlines(reader)
+    has_main = any(block.in_main for _, block, _ in reader.texts)
+    containers, lines, past_headline, in_comments = {}, [], False, False
     for text, block, mostly_links in reader.texts:
-        in_article = article is not None and block.article is article
-        if block.furniture or (has_main and not (block.in_main or in_article)):
+        in_article, is_heading = article is not None and block.article is article, block.tag in HEADING_TAGS
+        is_furniture = block.furniture or (has_main and not (block.in_main or in_article))
+        in_comments |= past_headline and is_heading and not is_furniture and bool(COMMENTS_HEADING.fullmatch(text))
+        if is_furniture or in_comments:
             role = FURNITURE
-        elif block.tag == "h1" or (block.tag in HEADING_TAGS and text == reader.title):
-            role = HEADLINE
+        elif is_heading and text in headlines:
+            role, past_headline = HEADLINE, True
         else:
-            role = LINKS if mostly_links else TEXT
+            role = LINKS if mostly_links else HEADING if is_heading else TEXT
         lines.append(Line(text, role, containers.setdefault(block.container, len(containers)), in_article))
     return reader.title, lines

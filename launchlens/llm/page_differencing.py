@@ -10,7 +10,7 @@ many ranges. The pages at the ends of a range are lent to the ranges beside it,
 
 from bisect import bisect_right
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from itertools import chain
 from os.path import commonprefix
 from typing import NamedTuple
@@ -22,12 +22,12 @@ from pyspark.sql import functions as F
 
 from launchlens.llm.alignment import common_positions
 from launchlens.llm.batches import Rows, map_rows
-from launchlens.llm.html_lines import FURNITURE, HEADLINE, TEXT, Line, read_page
+from launchlens.llm.html_lines import FURNITURE, HEADING, HEADLINE, LINKS, TEXT, Line, read_page
 
 # A neighbour with the same title that shares this much of a page is a copy, and says nothing about the template.
 COPY_SHARE = 0.7
-# After the headline, the article is the first container with this share of the heaviest one's text.
-BODY_SHARE = 0.2
+# The body is the first container with this share of the heaviest one's text, as comments may outweigh it.
+BODY_SHARE_AFTER_HEADLINE, BODY_SHARE_WITHOUT_HEADLINE = 0.2, 0.5
 
 _HOST_AND_PATH = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:(?=//))?(?://)?(?:[^/?#@]*@)?([^/?#]*)([^#]*)"
 _LINE = pa.struct({"text": pa.string(), "role": pa.int8(), "container": pa.int32(), "in_article": pa.bool_()})
@@ -73,25 +73,41 @@ def shared_lines(lines: Sequence[Line], others: Sequence[Line]) -> set[int]:
     return {places[position] for position in common_positions(left, right)}
 
 
+def _body(lines: Iterable[Line], share: float) -> int | None:
+    """The first container that holds this share of the heaviest one's text."""
+    chars = Counter()
+    for line in lines:
+        chars[line.container] += len(line.text)
+    enough = share * max(chars.values(), default=0)
+    return next((container for container, size in chars.items() if size >= enough), None)
+
+
 def article_lines(lines: Sequence[Line], shared: set[int]) -> list[str]:
     """The article: what is left from the headline to the end of its body, once shared lines are deleted.
 
-    Two articles may quote the same sentence. So a shared line stays if it is one of the body's own paragraphs, lying
-    between unshared ones or in the element that the markup names as the article.
+    A box with a shared line is the template's, whatever else it holds, and a run of links is a menu. But two articles
+    may quote the same sentence, so a shared line stays if it is one of the body's own paragraphs, lying between
+    unshared ones or in the element that the markup names as the article.
     """
     own = [place for place, line in enumerate(lines) if line.role >= TEXT and place not in shared]
     marked = [place for place, line in enumerate(lines) if line.role >= TEXT and line.in_article]
     headline = next((place for place in chain(marked, own) if lines[place].role == HEADLINE), None)
     candidates = marked or [place for place in own if headline is None or place >= headline]
-    chars = Counter()
-    for line in (lines[place] for place in candidates if place != headline):
-        chars[line.container] += len(line.text)
-    enough = max(chars.values(), default=0) * (1 if marked or headline is None else BODY_SHARE)
-    body = next((container for container, size in chars.items() if size >= enough), None)
-
+    if not candidates:
+        return []
+    share = 1 if marked else BODY_SHARE_WITHOUT_HEADLINE if headline is None else BODY_SHARE_AFTER_HEADLINE
+    running = [place for place in candidates if place != headline]
+    if headline is not None and running:
+        # A heading of the template's opens something new, such as the comments.
+        openings = (place for place in shared if place > running[0] and lines[place].role == HEADING)
+        running = running[: bisect_right(running, min(openings, default=len(lines)))]
+    body = _body((lines[place] for place in running), share)
     ends = marked or [place for place in candidates if place == headline or lines[place].container == body]
-    within = range(ends[0], ends[-1] + 1) if ends else ()
-    kept = {place for place in within if place not in shared or lines[place].container == body}
+
+    template_boxes = {lines[place].container for place in shared} - {body}
+    links = {place for place, line in enumerate(lines) if line.role == LINKS}
+    menus = {place for place in links if {place - 1, place + 1} & links or lines[place].container != body}
+    kept = {place for place in range(ends[0], ends[-1] + 1) if lines[place].container not in template_boxes} - menus
     if headline is not None and headline <= ends[-1]:
         kept.add(headline)
     return [lines[place].text for place in sorted(kept) if lines[place].role != FURNITURE]

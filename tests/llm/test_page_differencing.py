@@ -51,6 +51,9 @@ def by_id(frame) -> dict:
         ("<form><div class='with-sidebar'><h1>Title</h1><p>body</p></div></form>", ["Title", "body"]),
         ("<p>no</p><article><header><h1>Title</h1></header>body<article>no</article></article>", ["Title", "body"]),
         ("<h1>Title</h1><article><p>body <a href=x>link</a></p><p><a href=y>no</a></article>", ["Title", "body link"]),
+        ("<title>Site: A story</title><h1>Site</h1><p>no</p><div><h2>A story</h2><p>body", ["A story", "body"]),
+        ("<div class=post><header><h1>Title</h1></header><p>body<h3>2 Comments</h3><p>no", ["Title", "body"]),
+        ("<p>a<li><a href=x>no</a><li><a href=y>no</a></li><p>b<p><a href=z>link</a><p>c", ["a", "b", "link", "c"]),
         ("<p>cut off<script>no", ["cut off"]),
         ("</div></b><p>stray</i> ends</p><a href='", ["stray ends"]),
     ],
@@ -86,7 +89,8 @@ def test_what_changes_from_page_to_page_around_the_article_goes_too(spark):
         advert, *remarks = (prose(30, (n, part)).replace("\n", " ") for part in range(4))
         return (
             f"<div class=x1><h1>The Site</h1><a href=/>Home</a></div><div class=x2>{advert}</div>"
-            f"<div class=x3><h1>Story {n}</h1><div class=x4><p>{article(n)[0]}</p><div class=x5>Pass it on</div>"
+            f"<div class=x3><h1>Story {n}</h1><div class=x4><p>{article(n)[0]}</p>"
+            f"<div class=x5><p>A word from our friends</p><p>Offer {n}</p></div>"
             f"{paragraphs(article(n)[1:])}</div></div>{''.join(f'<div class=x6><p>{r}</p></div>' for r in remarks)}"
         )
 

@@ -30,16 +30,17 @@ def utf8(texts: pa.Array) -> list[bytes]:
     return texts.cast(pa.large_binary()).to_pylist()
 
 
-def map_rows(frame: DataFrame, transform: Callable[[Rows], Rows], schema: pa.Schema) -> DataFrame:
-    """Stream each partition's rows, as tuples, through ``transform``. They travel in Arrow batches both ways."""
+def _batch_rows(batches: Batches) -> Rows:
+    for batch in batches:
+        for start in range(0, len(batch), _ROWS_AT_A_TIME):
+            yield from zip(*(column.to_pylist() for column in batch.slice(start, _ROWS_AT_A_TIME).columns))
+
 
-    def as_rows(batches: Batches) -> Rows:
-        for batch in batches:
-            for start in range(0, len(batch), _ROWS_AT_A_TIME):
-                yield from zip(*(column.to_pylist() for column in batch.slice(start, _ROWS_AT_A_TIME).columns))
+def row_batches(rows: Rows, schema: pa.Schema) -> Batches:
+    for some in batched(rows, _ROWS_AT_A_TIME):
+        yield pa.record_batch(list(map(list, zip(*some))), schema=schema)
 
-    def run(batches: Batches) -> Batches:
-        for rows in batched(transform(as_rows(batches)), _ROWS_AT_A_TIME):
-            yield pa.record_batch(list(map(list, zip(*rows))), schema=schema)
 
-    return frame.mapInArrow(run, from_arrow_schema(schema))
+def map_rows(frame: DataFrame, transform: Callable[[Rows], Rows], schema: pa.Schema) -> DataFrame:
+    """Stream each partition's rows, as tuples, through ``transform``. They travel in Arrow batches both ways."""
+    return frame.mapInArrow(lambda some: row_batches(transform(_batch_rows(some)), schema), from_arrow_schema(schema))

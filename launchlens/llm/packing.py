@@ -14,11 +14,12 @@ from typing import NamedTuple
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from launchlens.functions.numeric import named
-from launchlens.llm.batches import Rows, map_rows
+from launchlens.llm.batches import Batches, Rows, row_batches
 from launchlens.llm.corpus import whole_text
-from launchlens.llm.token_ids import ID_BYTES, TextEncoder, encodes_word_by_word, pack_ids
+from launchlens.llm.token_ids import ID_BYTES, TextEncoder, pack_ids, token_sizes
 from launchlens.runtime import stored
 
 SEQUENCE_TOKENS = 1024
@@ -89,19 +90,23 @@ def _seats(patterns: list[Pattern]) -> Iterator[tuple]:
 def cut_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: int) -> DataFrame:
     """Tokenise each document, close it with ``end_id``, and cut it into full sequences and a remainder."""
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
-    shared = docs.sparkSession.sparkContext.broadcast((definition, encodes_word_by_word(definition)))
+    shared = docs.sparkSession.sparkContext.broadcast((definition, token_sizes(definition)))
 
-    def cut(rows: Rows) -> Rows:
+    def pieces(batches: Batches) -> Rows:
+        # A task has one core, which the tokenizer's own threads would only crowd.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         encoder = None
-        for doc_id, text in rows:
-            encoder = TextEncoder(*shared.value) if encoder is None else encoder
-            ids = encoder.encode(text) + pack_ids([end_id])
-            tokens = len(ids) // ID_BYTES
-            for start in range(0, tokens, capacity):
-                end = min(start + capacity, tokens)
-                yield doc_id, start, end - start, tokens, ids[start * ID_BYTES : end * ID_BYTES]
-
-    return map_rows(docs.select(F.col("doc_id").cast("long"), whole_text().alias("text")), cut, _PIECES)
+        for batch in batches:
+            encoder = encoder or TextEncoder(*shared.value)
+            for doc_id, text_ids in zip(batch["doc_id"].to_pylist(), encoder.encode(batch["text"])):
+                ids = text_ids + pack_ids([end_id])
+                tokens = len(ids) // ID_BYTES
+                for start in range(0, tokens, capacity):
+                    end = min(start + capacity, tokens)
+                    yield doc_id, start, end - start, tokens, ids[start * ID_BYTES : end * ID_BYTES]
+
+    texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
+    return texts.mapInArrow(lambda batches: row_batches(pieces(batches), _PIECES), from_arrow_schema(_PIECES))
 
 
 def place_pieces(pieces: DataFrame, capacity: int) -> DataFrame:

@@ -1,56 +1,106 @@
-"""Token ids of texts, as little-endian unsigned 32-bit numbers, remembering the ids of words already seen."""
+"""Token ids of texts, as little-endian unsigned 32-bit numbers.
+
+A byte-level tokenizer never merges across the start of a space that leads a word. So texts can be cut there, each
+distinct word encoded once, and the ids put back together, which is several times faster and changes no id.
+"""
 
 import json
-import re
-import struct
+from collections.abc import Iterator
+from itertools import batched, chain
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
+
+from launchlens.llm.batches import text_slices, utf8
 
 ID_BYTES = 4
-# At about 150 bytes a word, this bounds the memory that one task spends on remembering.
-_REMEMBERED_WORDS = 1_000_000
-# A byte-level tokenizer never merges across the start of a space that leads a word.
-_LEADING_SPACE = re.compile(r" (?=\S)")
-_OTHER_SPACE = re.compile(r" (?!\S)")
+# Each distinct word of this much text is encoded once. More would save time and cost memory.
+_BYTES_PER_VOCABULARY = 12 * 1024**2
+# The tokenizer is fastest on strings of about this many words, and its bulky results are unpacked this many at a time.
+_WORDS_PER_STRING, _STRINGS_PER_CALL = 100, 100
+# Bytes that can't begin white space. Beyond ASCII, white space begins with C2, E1, E2 or E3.
+_BEGINS_WORD = np.array([byte > 0x20 and byte not in b"\xc2\xe1\xe2\xe3" for byte in range(256)])
 
 
 def pack_ids(ids: list[int]) -> bytes:
-    return struct.pack(f"<{len(ids)}I", *ids)
+    return np.array(ids, "<u4").tobytes()
 
 
-def encodes_word_by_word(definition: str) -> bool:
-    """Whether this tokenizer gives a text the ids that it gives its words, each with the space before it."""
+def token_sizes(definition: str) -> np.ndarray | None:
+    """The bytes of text that each id stands for; None unless the tokenizer can be applied word by word."""
     settings = json.loads(definition)
-    splitter = settings["pre_tokenizer"] or {}
-    spans_words = (token["lstrip"] or token["rstrip"] or " " in token["content"] for token in settings["added_tokens"])
-    return (
-        splitter.get("type") == "ByteLevel"
-        and splitter.get("use_regex", True)
-        and not (splitter["add_prefix_space"] or settings["normalizer"] or any(spans_words))
-    )
-
-
-class TextEncoder(dict):
-    """Encodes texts exactly as the tokenizer does, without special tokens. As a mapping, it holds the words seen."""
-
-    def __init__(self, definition: str, word_by_word: bool):
-        super().__init__()
-        self._word_by_word = word_by_word
-        self._tokenizer = Tokenizer.from_str(definition)
+    splitter, model, added = settings["pre_tokenizer"] or {}, settings["model"], settings["added_tokens"]
+    if splitter.get("type") != "ByteLevel" or not splitter.get("use_regex", True) or splitter["add_prefix_space"]:
+        return None
+    alters_text = settings["normalizer"] or model.get("continuing_subword_prefix") or model.get("end_of_word_suffix")
+    spans_words = any(token["lstrip"] or token["rstrip"] or " " in token["content"] for token in added)
+    if alters_text or spans_words or not all(symbol in model["vocab"] for symbol in ByteLevel.alphabet()):
+        return None
+    sizes = {number: len(token) for token, number in model["vocab"].items()}
+    sizes |= {token["id"]: len(token["content"].encode()) for token in added}
+    return np.bincount(list(sizes), list(sizes.values())).astype(np.int32)
+
+
+def _cut(data: bytes | np.ndarray | pa.Buffer, offsets: np.ndarray) -> pa.Array:
+    buffers = [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
+
+
+def _contents(parts: pa.Array) -> tuple[pa.Buffer, np.ndarray]:
+    _, offsets, data = parts.buffers()
+    offsets = np.frombuffer(offsets, np.int32)[parts.offset : parts.offset + len(parts) + 1]
+    return data[offsets[0] : offsets[-1]], offsets - offsets[0]
+
+
+def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The words of all the texts, without copying them, and where each text's begin among them."""
+    content, bounds = _contents(texts.cast(pa.binary()))
+    data, is_cut = np.frombuffer(content, np.uint8), np.zeros(len(content) + 1, bool)
+    is_cut[:-2] = (data[:-1] == ord(" ")) & _BEGINS_WORD[data[1:]]
+    is_cut[bounds - 1] = False
+    is_cut[bounds] = True
+    cuts = np.flatnonzero(is_cut)
+    return _cut(content, cuts), np.searchsorted(cuts, bounds)
+
+
+class TextEncoder:
+    """Encodes texts exactly as the tokenizer does, without special tokens. ``sizes`` are its ``token_sizes``."""
+
+    def __init__(self, definition: str, sizes: np.ndarray | None):
+        self._sizes, self._tokenizer = sizes, Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
 
-    def encode(self, text: str) -> bytes:
-        if not self._word_by_word:
-            return self._ids(text)
-        first, *others = _LEADING_SPACE.split(text) if _OTHER_SPACE.search(text) else text.split(" ")
-        return self._ids(first) + b"".join(map(self.__getitem__, others))
+    def encode(self, texts: pa.Array) -> Iterator[bytes]:
+        """The ids of each text. Null has none."""
+        for some in text_slices(texts, _BYTES_PER_VOCABULARY):
+            if self._sizes is None or not pc.sum(pc.binary_length(some)).as_py():
+                yield from (self._ids([text]).tobytes() for text in utf8(some))
+            else:
+                yield from self._word_by_word(some)
+
+    def _word_by_word(self, texts: pa.Array) -> Iterator[bytes]:
+        slices, first_words = zip(*map(_words, text_slices(texts)))
+        coded = pa.chunked_array(slices).dictionary_encode().chunks
+        codes = np.split(np.concatenate([part.indices for part in coded]), np.cumsum(list(map(len, slices))))
+        opening = np.concatenate([own[firsts[firsts < len(own)]] for own, firsts in zip(codes, first_words)])
+        encoded = self._encode_words(coded[0].dictionary, opening)
+        for own, firsts in zip(codes, first_words):
+            ids, offsets = _contents(encoded.take(own))
+            yield from _cut(ids, offsets[firsts]).to_pylist()
 
-    def __missing__(self, word: str) -> bytes:
-        if len(self) >= _REMEMBERED_WORDS:
-            self.clear()
-        ids = self[word] = self._ids(" " + word)
-        return ids
+    def _encode_words(self, words: pa.Array, opening: np.ndarray) -> pa.Array:
+        """Encode words many to a string. Those ``opening`` a text may lack their space, so they open a string too."""
+        data, offsets = _contents(words)
+        starts = np.union1d(opening, [*range(0, len(words), _WORDS_PER_STRING), len(words)])
+        ids = self._ids(_cut(data, offsets[starts]).to_pylist())
+        ends = np.cumsum(self._sizes[ids], dtype=np.int32)
+        return _cut(ids, ID_BYTES * np.searchsorted(ends, offsets, "right"))
 
-    def _ids(self, text: str) -> bytes:
-        return pack_ids(self._tokenizer.encode(text, add_special_tokens=False).ids)
+    def _ids(self, strings: list[bytes]) -> np.ndarray:
+        calls = batched(map(bytes.decode, strings), _STRINGS_PER_CALL)
+        encodings = (self._tokenizer.encode_batch_fast(some, add_special_tokens=False) for some in calls)
+        return np.fromiter(chain.from_iterable(encoding.ids for some in encodings for encoding in some), "<u4")

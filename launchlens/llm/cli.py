@@ -101,8 +101,19 @@ def reshard(spark: SparkSession, source: str, shards: int, out: str) -> None:
     resharding.reshard(spark, source, out, shards)
 
 
-_JOBS = (archive, unarchive, extract, filter_quality, score_quality, score_toxicity)
-_JOBS += (deduplicate, decontaminate, redact, pack, reshard)
+_JOBS = (
+    archive,
+    unarchive,
+    extract,
+    filter_quality,
+    score_quality,
+    score_toxicity,
+    deduplicate,
+    decontaminate,
+    redact,
+    pack,
+    reshard,
+)
 
 
 def main(argv: Sequence[str] | None = None) -> int:

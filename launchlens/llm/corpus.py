@@ -13,9 +13,9 @@ from launchlens.runtime import checkpoint
 _DRAWS = 2**53
 
 
-def whole_text() -> Column:
-    """The ``text``, with null as empty."""
-    return F.coalesce(F.col("text"), F.lit(""))
+def whole_text(column: str = "text") -> Column:
+    """The text, with null as empty and U+FFFD in the place of any bytes that aren't UTF-8."""
+    return F.make_valid_utf8(F.coalesce(column, F.lit("")))
 
 
 def row_key() -> Column:

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from launchlens.llm.alignment import common_positions
 from launchlens.llm.batches import Rows, map_rows
+from launchlens.llm.corpus import whole_text
 from launchlens.llm.html_lines import FURNITURE, HEADING, HEADLINE, LINKS, TEXT, Line, read_page
 
 # A neighbour with the same title that shares this much of a page is a copy, and says nothing about the template.
@@ -127,7 +128,7 @@ def _difference(page: _Page, neighbours: Sequence[_Page | None]) -> tuple[int |
 
 def _parsed(rows: Rows, firsts: Sequence[str], lasts: Sequence[str]) -> Rows:
     for page_id, url, host, place, source in rows:
-        page = page_id, url, host, place, *read_page(source or "")
+        page = page_id, url, host, place, *read_page(source)
         home = bisect_right(firsts, place) - 1
         yield *page, home, False
         if place == firsts[home] and home > 0:
@@ -159,7 +160,7 @@ def extract_articles(pages: DataFrame, ranges: int | None = None) -> DataFrame:
     context = pages.sparkSession.sparkContext
     host, path = (F.regexp_extract(F.coalesce("url", F.lit("")), _HOST_AND_PATH, part) for part in (1, 2))
     place = F.concat_ws("\t", F.lower(host), path, F.lpad(F.hex("page_id"), 16, "0"))
-    typed = pages.selectExpr("bigint(page_id)", "string(url)", "string(html)")
+    typed = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), whole_text("html").alias("html"))
     placed = typed.select("page_id", "url", F.lower(host).alias("host"), place.alias("place"), "html")
 
     ranges = ranges or max(typed.rdd.getNumPartitions(), context.defaultParallelism)

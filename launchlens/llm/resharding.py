@@ -9,14 +9,13 @@ import heapq
 from collections import Counter
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
-from urllib.parse import unquote
+from urllib.parse import unquote, urlsplit
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from launchlens.llm.corpus import whole_text
 from launchlens.llm.shard_transfers import Transfer, equal_capacities, plan_transfers
 from launchlens.operators.joins import Lookup
 from launchlens.runtime import checkpoint
@@ -36,7 +35,7 @@ class ShardFile(NamedTuple):
 
 def document_size() -> Column:
     """The UTF-8 bytes of the text, none for null, plus a fixed overhead."""
-    return F.octet_length(whole_text()).cast("long") + ROW_OVERHEAD_BYTES
+    return F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + ROW_OVERHEAD_BYTES
 
 
 def _row_counts(table: DataFrame) -> list[tuple[str, int]]:
@@ -49,7 +48,11 @@ def _layout(spark: SparkSession, folder: str) -> tuple[StructType, list[ShardFil
         listed = spark.read.parquet(f"{folder}/manifest").collect()
         return spark.read.parquet(f"{folder}/columns").schema, [ShardFile(*row) for row in listed]
     table = spark.read.option("recursiveFileLookup", True).parquet(folder)
-    return table.schema, [ShardFile(path, shard, 0) for shard, (path, _) in enumerate(_row_counts(table))]
+    listed = [ShardFile(path, shard, 0) for shard, (path, _) in enumerate(_row_counts(table))]
+    depth = urlsplit(files.full_uri(spark, folder)).path.count("/")
+    if any("=" in name for file in listed for name in urlsplit(file.path).path.split("/")[depth + 1 : -1]):
+        raise ValueError(f"The files in {folder} lack their partition columns; reshard one partition at a time.")
+    return table.schema, listed
 
 
 def _manifest(spark: SparkSession, listed: Sequence[ShardFile]) -> DataFrame:

@@ -54,6 +54,13 @@ def test_each_stage_takes_effect_and_keeps_the_columns(spark, folder):
     assert {doc_id: tokenizer.decode(np.frombuffer(own, "<u4")[:-1]) for doc_id, own in ids.items()} == expected
 
 
+def test_bytes_that_are_not_utf8_stop_no_stage(spark, folder):
+    # The last byte is damaged on purpose.
+    docs = documents(spark, [(1, CLEAN[1])]).withColumn("text", F.expr("concat(text, string(X'FF'))"))
+    write_table(docs, folder, "documents")
+    assert [piece.doc_id for piece in corpus_pipeline.run(spark, folder).collect()] == [1]
+
+
 def test_no_documents_give_no_pieces(spark, folder):
     write_table(documents(spark, []), folder, "documents")
     assert corpus_pipeline.run(spark, folder).collect() == []

@@ -92,6 +92,13 @@ def test_odd_rows_and_columns_survive(spark, tmp_path, rows):
     assert sum(shard_sizes(placed)) == sum(len(text or "") + 16 for _, text in rows)
 
 
+def test_a_table_is_refused_rather_than_stripped_of_its_partition_columns(spark, tmp_path):
+    documents(spark, [(1, "one")]).write.partitionBy("doc_id").parquet(str(tmp_path / "old"))
+    with pytest.raises(ValueError, match="partition columns"):
+        reshard(spark, str(tmp_path / "old"), str(tmp_path / "new"), 2)
+    assert read_shards(spark, str(tmp_path / "old" / "doc_id=1")).collect() == [("one", 0, 0)]
+
+
 def test_the_query_fills_forty_shards_evenly(spark):
     folder = data_folder("sf0.01")
     rows = queries.balanced_shards(spark, folder).toPandas()

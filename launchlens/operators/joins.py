@@ -18,6 +18,8 @@ MAX_HOT_ROW_BYTES = 32 * 1024**2
 SLICES_PER_TASK = 8
 # Key sizes are estimated from this share of the rows. They steer the plan, not the result.
 _PROBED_SHARE = 0.01
+# A key that the probe meets less often than this is too small to matter, whatever its share.
+_MIN_PROBED_ROWS = 8
 _BYTES_PER_FIELD = 16
 
 
@@ -96,7 +98,8 @@ class Lookup:
         sizes = rows.sample(_PROBED_SHARE, seed=0).groupBy(self._key_hash().alias("_key_hash")).count()
         shares = sizes.withColumn("share", F.col("count") / sizes.agg(F.sum("count")).scalar())
         slices = F.ceil(F.col("share") * self._tasks * SLICES_PER_TASK).cast("int")
-        return shares.where(F.col("share") >= 1 / MAX_HOT_KEYS).select("_key_hash", slices.alias("_slices"))
+        is_hot = (F.col("share") >= 1 / MAX_HOT_KEYS) & (F.col("count") >= _MIN_PROBED_ROWS)
+        return shares.where(is_hot).select("_key_hash", slices.alias("_slices"))
 
     def _with_slices(self, rows: DataFrame, hot: DataFrame) -> DataFrame:
         """Add the ``_slices`` of each row's key, which is null unless it is hot."""

@@ -74,7 +74,8 @@ def train_boosted(products: DataFrame, seed: int = SEED) -> tuple[DataFrame, Boo
     """The products with a 60/20/20 split, and deep boosted trees on all 37 features."""
     products = fixed_layout(with_split(products, TRAIN_VALIDATION_TEST, seed))
     [scales] = fit_scales(products, FEATURES, [in_split("train")])
-    return products, fit_validated(products, "split", pick(scales, FEATURES), replace(DEEP_TREES, seed=seed))
+    training, validation = products.where(in_split("train")), products.where(in_split("validation"))
+    return products, fit_validated(training, validation, pick(scales, FEATURES), replace(DEEP_TREES, seed=seed))
 
 
 def boosted_scores(products: DataFrame, seed: int = SEED) -> DataFrame:

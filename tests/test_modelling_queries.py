@@ -37,7 +37,8 @@ def table(folder) -> pd.DataFrame:
 @pytest.fixture(scope="module")
 def result(spark, folder) -> Callable[[str], pd.DataFrame]:
     """A function giving a query's rows. The baseline model runs in its own test, which also reads its log."""
-    outcomes = run_queries(spark, [name for name in _MODELLING if name != "train_success_model"], folder)
+    slowest_first = sorted(_MODELLING, key=lambda name: name not in ("boosted_learning_curves", "seed_robustness"))
+    outcomes = run_queries(spark, [name for name in slowest_first if name != "train_success_model"], folder)
     return lambda name: outcomes[name].result().to_pandas()
 
 

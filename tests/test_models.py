@@ -115,8 +115,9 @@ def boosted(spark):
 
 
 def test_without_validation_rows_every_allowed_tree_is_grown(spark):
-    products = fixed_layout(to_spark(spark, made_up_products(100).assign(split="train")))
-    assert fit_validated(products, "split", [Scale("signal")], Boosting(depth=1, max_trees=50)).trees.getNumTrees == 50
+    products = fixed_layout(to_spark(spark, made_up_products(100)))
+    model = fit_validated(products, products.limit(0), [Scale("signal")], Boosting(depth=1, max_trees=50))
+    assert model.trees.getNumTrees == 50
 
 
 def test_boosting_goes_on_while_it_gains_and_returns_to_its_best_length(spark):
@@ -127,8 +128,9 @@ def test_boosting_goes_on_while_it_gains_and_returns_to_its_best_length(spark):
 
     def fit(labels, settings: Boosting):
         products = fixed_layout(spark.createDataFrame(table.assign(success_label=labels.astype(int))))
-        model = fit_validated(products, "split", list(map(Scale, names)), settings)
-        return model.trees.getNumTrees, model.score(products.where("split = 'test'")).toPandas()
+        training, validation, test = (products.where(products.split == part) for part in table["split"].unique())
+        model = fit_validated(training, validation, list(map(Scale, names)), settings)
+        return model.trees.getNumTrees, model.score(test).toPandas()
 
     trees, scored = fit(table[names].sum(axis=1) > 4, Boosting(depth=1, learning_rate=0.2, max_trees=60, patience=20))
     assert trees == 60 and plain_models.roc_auc(scored["success_label"], scored["score"]) > 0.99

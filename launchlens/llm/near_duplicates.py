@@ -35,7 +35,8 @@ from launchlens.runtime import checkpoint
 
 # A slice holds about this many texts. A text counts once for each started multiple of this many words.
 SLICE_TEXTS, WORDS_PER_TEXT = 500, 1000
-_PIVOTS_PER_NODE = 2
+# Only the pivot is copied to each slice of its followers, so those slices can be thin.
+_PIVOTS_PER_NODE, _FOLLOWERS_PER_SLICE = 2, 32
 # Each distinct word of a slice of text is hashed once, so large slices pay.
 _HASHED_BYTES = 4 * 1024**2
 
@@ -163,7 +164,8 @@ def _linked_texts(docs: DataFrame, settings: SketchSettings, slice_texts: int) -
     texts = _distinct_texts(docs, settings)
     members = _bucket_members(texts, settings)
     words = _member_words(docs, texts, members)
-    components = connected_components(_verified_links(_around_pivots(members), words, settings, slice_texts))
+    pivot_links = _verified_links(_around_pivots(members), words, settings, min(slice_texts, _FOLLOWERS_PER_SLICE))
+    components = connected_components(pivot_links)
     members = checkpoint(_with_component(members, components))
     unsettled = _unsettled_buckets(_thinned(members, words, settings, slice_texts))
     components = connected_components(components.union(_verified_links(unsettled, words, settings, slice_texts)))

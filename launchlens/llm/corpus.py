@@ -1,4 +1,4 @@
-"""What the corpus operators share: how rows are told apart, dropped, sampled and batched.
+"""What the corpus operators share: how rows are told apart, dropped and sampled.
 
 A table of documents has a ``doc_id`` and a ``text``. Operators select the columns they need before they add
 their own, so further columns may have any name.

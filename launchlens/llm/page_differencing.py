@@ -25,7 +25,7 @@ from launchlens.llm.batches import Rows, map_rows
 from launchlens.llm.corpus import whole_text
 from launchlens.llm.html_lines import FURNITURE, HEADING, HEADLINE, LINKS, TEXT, Line, read_page
 
-# A neighbour with the same title that shares this much of a page is a copy, and says nothing about the template.
+# Pages with the same title are copies if this much of both is shared. A copy says nothing about the template.
 COPY_SHARE = 0.7
 # The body is the first container with this share of the heaviest one's text, as comments may outweigh it.
 BODY_SHARE_AFTER_HEADLINE, BODY_SHARE_WITHOUT_HEADLINE = 0.2, 0.5
@@ -121,7 +121,7 @@ def _difference(page: _Page, neighbours: Sequence[_Page | None]) -> tuple[int |
         shared = shared_lines(page.lines, other.lines)
         shared_chars = sum(len(page.lines[place].text) for place in shared)
         copy_share = COPY_SHARE if page.title and page.title == other.title else 1
-        if shared_chars < copy_share * sum(len(line.text) for line in page.lines):
+        if shared_chars < copy_share * max(sum(len(line.text) for line in one.lines) for one in (page, other)):
             return other.page_id, shared
     return None, set()
 

@@ -101,9 +101,13 @@ def test_what_changes_from_page_to_page_around_the_article_goes_too(spark):
 def test_a_quotation_that_two_articles_share_stays(spark):
     bodies = [[article(n)[0], "Both quote this.", *article(n)[1:]] for n in range(2)]
     rows = [(n, f"http://a.example/{n}", bare_page("a", body)) for n, body in enumerate(bodies)]
-    assert {n: row.text.split("\n") for n, row in by_id(extract_articles(pages(spark, rows))).items()} == dict(
-        enumerate(bodies)
-    )
+    found = by_id(extract_articles(pages(spark, rows)))
+    assert [found[n].text.split("\n") for n in range(2)] == bodies
+
+
+def test_a_page_of_nothing_but_template_has_no_article(spark):
+    rows = [(0, "http://a.example/0", bare_page("a", [])), (1, "http://a.example/1", bare_page("a", article(1)))]
+    assert by_id(extract_articles(pages(spark, rows)))[0].text == ""
 
 
 def test_odd_rows(spark):

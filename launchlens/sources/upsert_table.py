@@ -142,7 +142,8 @@ class UpsertTable:
             self._write(folded, f"{newest.last:08}-since-{oldest.first:08}")
 
     def _bucket(self) -> Column:
-        return F.pmod(F.hash(*self.bucket_by), F.lit(BUCKETS))
+        keys = (F.col(key).cast(self.schema[key].dataType) for key in self.bucket_by)
+        return F.pmod(F.hash(*keys), F.lit(BUCKETS))
 
     def _versioned(self, folders: Sequence[_Folder], buckets: Sequence[int] | None = None) -> DataFrame:
         parts = (self._load([folder.name], buckets).withColumn(VERSION, F.lit(folder.last)) for folder in folders)

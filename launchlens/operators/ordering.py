@@ -4,14 +4,19 @@ A plain window or ``percentile`` would bring a whole group, or all its distinct
 Here the order is cut into ranges, each range is summed on its own, and only the ranges' totals meet.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from launchlens.functions.numeric import as_column, named
+from launchlens.operators.joins import Lookup
 from launchlens.runtime import checkpoint
 
+# The offsets have about a row per range and one per group. They are broadcast if measured to be no larger than this.
+MAX_OFFSET_BYTES = 32 * 1024**2
+
 
 def _window_totals(partition: Sequence[str], order: Sequence, weights: Sequence[str]) -> dict[str, Column]:
     ordered = Window.partitionBy(*partition).orderBy(*order)
@@ -23,19 +28,39 @@ def _window_totals(partition: Sequence[str], order: Sequence, weights: Sequence[
     }
 
 
+def _accumulate(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+    last_group, carried = None, 0
+    for groups, weights in batches:
+        earlier = weights.shift(fill_value=0).where(groups == groups.shift(fill_value=0), 0)
+        earlier.iloc[0] = carried if groups.iloc[0] == last_group else 0
+        before = earlier.groupby(groups, sort=False).cumsum()
+        last_group, carried = groups.iloc[-1], before.iloc[-1] + weights.iloc[-1]
+        yield before
+
+
+def _sum_before_in_range(ranged: DataFrame, weight: str, by: Sequence[str]) -> Column:
+    """The sum over the group's earlier rows in a sorted partition.
+
+    A window would shuffle and sort the rows again. This streams through them, and sends Python two numbers of each.
+    """
+    [total] = ranged.agg(F.sum(weight)).schema
+    # A null leaves the hash unchanged, so its place is hashed as well.
+    group = F.xxhash64("_group", *map(F.isnull, by))
+    # Declared nondeterministic, the sum is never moved past a filter.
+    running_sum = F.pandas_udf(_accumulate, total.dataType).asNondeterministic()
+    return running_sum(group, F.coalesce(weight, F.lit(0)).cast(total.dataType))
+
+
 def running_totals(
     frame: DataFrame, order: Sequence[Column | str], weights: Sequence[str], by: Sequence[str] = ()
 ) -> DataFrame:
     """Add ``<weight>_before``, the sum over the group's earlier rows, and ``<weight>_total``.
 
-    ``order`` must tell the rows of a group apart.
+    ``order`` must tell the rows of a group apart. The rows are shuffled once, into ranges of that order.
     """
     # Range bounds come from a sample, so the ranges are stored before they are read twice.
-    ranged = checkpoint(
-        frame.repartitionByRange(*by, *order).withColumns(
-            {"_group": F.struct(F.lit(0), *by), "_range": F.spark_partition_id()}
-        )
-    )
+    in_order = frame.repartitionByRange(*by, *order).sortWithinPartitions(*by, *order)
+    ranged = checkpoint(in_order.withColumns({"_group": F.struct(F.lit(0), *by), "_range": F.spark_partition_id()}))
     if ranged.rdd.getNumPartitions() == 1:
         # Adaptive execution found the rows few enough for one range, which needs no offsets.
         totals = _window_totals(["_group"], order, weights)
@@ -48,11 +73,12 @@ def running_totals(
         .agg(*(F.sum(weight).alias(weight) for weight in weights))
         .select(*keys, F.struct(*named(**across)).alias("_offsets"))
     )
-    within = _window_totals(keys, order, weights)
+    within = {f"{weight}_before": _sum_before_in_range(ranged, weight, by) for weight in weights}
     totals = {name: F.col("_offsets")[name] for name in across}
-    for weight in weights:
-        totals[f"{weight}_before"] += within[f"{weight}_before"]
-    return ranged.join(offsets, keys).select(*frame.columns, *named(**totals))
+    for name in within:
+        totals[name] += F.col(name)
+    joined = Lookup(offsets, keys, MAX_OFFSET_BYTES).join(ranged.withColumns(within))
+    return joined.select(*frame.columns, *named(**totals))
 
 
 def with_position(

@@ -101,6 +101,21 @@ def test_positions_run_through_each_group_in_order(spark, either_route):
         assert [row.place for row in in_order] == list(range(1, len(in_order) + 1))
 
 
+def test_running_totals_carry_over_batches_and_ranges_but_not_over_groups(spark, either_route):
+    groups = [(None, None), (None, "a"), ("a", None), ("a", "a")]
+    rows = [(*group, n, n % 7 or None, 2**53 + n, n / 4) for group in groups for n in range(50)]
+    rows[0] = (*rows[0][:-1], 1e300)
+    frame = spark.createDataFrame(rows, "one string, other string, n int, gappy int, huge long, real double")
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "6"}):
+        totals = ordering.running_totals(frame, ["n"], ["gappy", "huge", "real"], ["one", "other"])
+        found = totals.where("n % 3 = 0").collect()
+    assert len(found) == 4 * 17
+    for row in found:
+        for place, weight in enumerate(["gappy", "huge", "real"], 3):
+            weights = [own[place] or 0 for own in rows if own[:2] == row[:2]]
+            assert (row[f"{weight}_before"], row[f"{weight}_total"]) == (sum(weights[: row.n]), sum(weights))
+
+
 def test_histogram_of_equal_values_spans_half_a_unit_each_way(spark):
     segments = {"all": (F.lit(True), 4), "none": (F.col("x") > 7, 3)}
     bins = summaries.histograms(spark.range(3).selectExpr("7L AS x"), "x", segments).orderBy("bin").collect()

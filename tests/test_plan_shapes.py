@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from launchlens.jobs import curate
-from launchlens.operators import feed
+from launchlens.operators import feed, ordering
 from launchlens.operators.joins import Lookup
 from launchlens.plans import inputs, launch_features, review_profile, sentiment, variants
 from launchlens.runtime import session_settings
@@ -77,6 +77,12 @@ def test_a_read_for_a_few_keys_asks_every_file_for_their_buckets_only(spark, nod
         assert buckets == sorted(buckets)
 
 
+def test_running_totals_leave_the_rows_in_their_ranges(spark, nodes):
+    with session_settings(spark, LARGE_DATA_ROUTES):
+        totals = ordering.running_totals(spark.range(1_000).selectExpr("id", "id % 5 AS n"), ["id"], ["n"])
+        assert nodes(totals, "BroadcastHashJoin") and not nodes(totals, "(?:Exchange|Sort)")
+
+
 def test_scoring_is_one_pass_without_a_shuffle(spark, folder, nodes):
     scored = sentiment.review_sentiment_full_rules(spark, folder)
     assert len(nodes(scored, "ArrowEvalPython")) == 1 and not nodes(scored, "Exchange")

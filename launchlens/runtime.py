@@ -63,10 +63,10 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def stored(frame: DataFrame, purpose: str) -> DataFrame:
-    """Like ``checkpoint``, but as compressed Parquet, for wide rows of which later steps read a few columns."""
+def stored(frame: DataFrame, purpose: str, partition_by: str | None = None) -> DataFrame:
+    """Like ``checkpoint``, but as compressed Parquet, so that later steps can read a few columns or one partition."""
     path = work_folder(frame.sparkSession, purpose)
-    frame.write.parquet(path, compression="zstd")
+    frame.write.parquet(path, partitionBy=partition_by, compression="zstd")
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 

@@ -14,8 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from launchlens.functions.numeric import named
-from launchlens.llm.corpus import row_key, whole_text, without_rows
-from launchlens.runtime import checkpoint
+from launchlens.llm.corpus import row_key, whole_text
+from launchlens.runtime import checkpoint, stored
 
 WORD = r"[^\x20\x09-\x0D]+"
 # Too short to judge, or mostly repetition. Such documents go whatever the rules say.
@@ -162,6 +162,15 @@ def fit_label_model(voted: DataFrame) -> LabelModel:
     return model
 
 
+def _with_votes(counts: DataFrame, rules: Mapping[str, Rule]) -> DataFrame:
+    return counts.withColumns({"votes": votes(rules), "base_failed": F.expr(BASE_FAILURE)})
+
+
+def _with_decisions(voted: DataFrame, threshold: float) -> DataFrame:
+    quality = fit_label_model(voted).posterior(F.col("votes"))
+    return voted.withColumns({"quality": quality, "kept": ~F.col("base_failed") & (quality >= threshold)})
+
+
 def judge_quality(docs: DataFrame, rules: Mapping[str, Rule] = RULES, threshold: float = 0.5) -> DataFrame:
     """Per row: ``doc_id``, ``row_key``, the counts, ``votes``, the posterior ``quality``, ``base_failed`` and ``kept``.
 
@@ -170,11 +179,15 @@ def judge_quality(docs: DataFrame, rules: Mapping[str, Rule] = RULES, threshold:
     threshold keeps the document. An empty table gives no rows, and other columns are ignored.
     """
     counts = checkpoint(text_counts(docs.select("doc_id", row_key(), whole_text().alias("text"))))
-    voted = counts.withColumn("votes", votes(rules))
-    quality, failed = fit_label_model(voted).posterior(F.col("votes")), F.expr(BASE_FAILURE)
-    return voted.withColumns({"quality": quality, "base_failed": failed, "kept": ~failed & (quality >= threshold)})
+    return _with_decisions(_with_votes(counts, rules), threshold)
 
 
 def drop_low_quality(docs: DataFrame, rules: Mapping[str, Rule] = RULES, threshold: float = 0.5) -> DataFrame:
-    """The rows that ``judge_quality`` keeps, with all their columns."""
-    return without_rows(docs, judge_quality(docs, rules, threshold).where("NOT kept"))
+    """The rows that ``judge_quality`` keeps, with all their columns.
+
+    Each row is stored beside its votes. The model reads the votes alone, and its decision is then a filter on that
+    table, so no text is shuffled or counted twice.
+    """
+    voted = _with_votes(text_counts(docs.select(F.struct("*").alias("row"), whole_text().alias("text"))), rules)
+    ballots = stored(voted.selectExpr("votes", "base_failed", "if(base_failed, NULL, row) AS row"), "votes")
+    return _with_decisions(ballots, threshold).where("kept").select("row.*")

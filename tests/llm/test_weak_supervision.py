@@ -80,6 +80,14 @@ def test_counting_needs_neither_python_nor_a_shuffle(spark, capsys):
     assert not re.search("Python|Arrow|Exchange", plan) and "ReadSchema: struct<text:string>" in plan
 
 
+def test_dropping_is_a_filter_that_joins_nothing(spark, either_route, capsys):
+    docs = queries.load(spark, data_folder("sf0.001"), "documents")
+    kept = drop_low_quality(docs)
+    kept.explain()
+    assert not re.search("Python|Arrow|Exchange|Join", capsys.readouterr().out)
+    assert_same_rows(kept, docs.join(judge_quality(docs).where("kept"), "doc_id", "semi"))
+
+
 def test_the_query_agrees_with_the_labels_wherever_the_rules_decide(spark):
     folder = data_folder("sf0.01")
     found = {row.doc_id: row for row in queries.quality_votes(spark, folder).collect()}

@@ -1,22 +1,32 @@
 """Between Arrow batches and plain rows or texts inside a task, a few at a time."""
 
 from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager
 from itertools import batched
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from launchlens.runtime import session_settings
+
 Batches = Iterator[pa.RecordBatch]
 Rows = Iterator[tuple]
 
 # Arrays derived from this much text still fit a core's cache.
 SLICE_BYTES = 512 * 1024
+# A batch on its way to Python lies in both processes, outside the heap that Spark manages.
+BATCH_BYTES = 2 * 1024**2
 _ROWS_AT_A_TIME = 256
 
 
+def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """Jobs that run inside this block end each Arrow batch with the row that fills ``BATCH_BYTES``."""
+    return session_settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": str(BATCH_BYTES)})
+
+
 def text_slices(texts: pa.Array, most_bytes: int = SLICE_BYTES) -> Iterator[pa.Array]:
     """The texts in order, with null as empty, in runs of about ``most_bytes``. No text is cut."""
     texts = texts.fill_null("")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from launchlens.functions.numeric import named
-from launchlens.llm.batches import Batches, Rows, row_batches
+from launchlens.llm.batches import Batches, Rows, row_batches, small_batches
 from launchlens.llm.corpus import whole_text
 from launchlens.llm.token_ids import ID_BYTES, TextEncoder, pack_ids, token_sizes
 from launchlens.runtime import stored
@@ -148,7 +148,8 @@ def pack_documents(
     if capacity < 1:
         raise ValueError("A sequence must hold at least one token.")
     tokenizer_file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)
-    return place_pieces(cut_pieces(docs, tokenizer_file, capacity, end_id), capacity)
+    with small_batches(docs.sparkSession):
+        return place_pieces(cut_pieces(docs, tokenizer_file, capacity, end_id), capacity)
 
 
 def assemble_sequences(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, pad_id: int = END_OF_DOCUMENT) -> DataFrame:

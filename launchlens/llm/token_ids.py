@@ -14,11 +14,11 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from launchlens.llm.batches import text_slices, utf8
+from launchlens.llm.batches import BATCH_BYTES, text_slices, utf8
 
 ID_BYTES = 4
-# Each distinct word of this much text is encoded once. More would save time and cost memory.
-_BYTES_PER_VOCABULARY = 12 * 1024**2
+# An encoder remembers this many bytes of words and their ids, and then starts afresh.
+REMEMBERED_BYTES = 16 * 1024**2
 # The tokenizer is fastest on strings of about this many words, and its bulky results are unpacked this many at a time.
 _WORDS_PER_STRING, _STRINGS_PER_CALL = 100, 100
 # Bytes that can't begin white space. Beyond ASCII, white space begins with C2, E1, E2 or E3.
@@ -69,32 +69,42 @@ def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 class TextEncoder:
     """Encodes texts exactly as the tokenizer does, without special tokens. ``sizes`` are its ``token_sizes``."""
 
-    def __init__(self, definition: str, sizes: np.ndarray | None):
-        self._sizes, self._tokenizer = sizes, Tokenizer.from_str(definition)
+    def __init__(self, definition: str, sizes: np.ndarray | None, remembered_bytes: int = REMEMBERED_BYTES):
+        self._sizes, self._tokenizer, self._remembered_bytes = sizes, Tokenizer.from_str(definition), remembered_bytes
+        self._known_words = self._known_ids = pa.array([], pa.binary())
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
 
     def encode(self, texts: pa.Array) -> Iterator[bytes]:
         """The ids of each text. Null has none."""
-        for some in text_slices(texts, _BYTES_PER_VOCABULARY):
+        for some in text_slices(texts, 2 * BATCH_BYTES):
             if self._sizes is None or not pc.sum(pc.binary_length(some)).as_py():
                 yield from (self._ids([text]).tobytes() for text in utf8(some))
             else:
                 yield from self._word_by_word(some)
 
-    def _word_by_word(self, texts: pa.Array) -> Iterator[bytes]:
-        slices, first_words = zip(*map(_words, text_slices(texts)))
-        coded = pa.chunked_array(slices).dictionary_encode().chunks
-        codes = np.split(np.concatenate([part.indices for part in coded]), np.cumsum(list(map(len, slices))))
-        opening = np.concatenate([own[firsts[firsts < len(own)]] for own, firsts in zip(codes, first_words)])
-        encoded = self._encode_words(coded[0].dictionary, opening)
-        for own, firsts in zip(codes, first_words):
-            ids, offsets = _contents(encoded.take(own))
-            yield from _cut(ids, offsets[firsts]).to_pylist()
-
-    def _encode_words(self, words: pa.Array, opening: np.ndarray) -> pa.Array:
-        """Encode words many to a string. Those ``opening`` a text may lack their space, so they open a string too."""
+    def _word_by_word(self, texts: pa.Array) -> list[bytes]:
+        words, first_words = _words(texts)
+        coded = words.dictionary_encode()
+        ids, offsets = _contents(self._recall_words(coded.dictionary).take(coded.indices))
+        return _cut(ids, offsets[first_words]).to_pylist()
+
+    def _recall_words(self, words: pa.Array) -> pa.Array:
+        """The ids of these distinct words. Only those that aren't remembered go to the tokenizer."""
+        if self._known_words.nbytes + self._known_ids.nbytes > self._remembered_bytes:
+            self._known_words = self._known_ids = pa.array([], pa.binary())
+        places = np.array(pc.index_in(words, self._known_words).fill_null(-1))
+        if len(new_words := words.filter(places < 0)):
+            places[places < 0] = len(self._known_words) + np.arange(len(new_words))
+            self._known_words = pa.concat_arrays([self._known_words, new_words])
+            self._known_ids = pa.concat_arrays([self._known_ids, self._encode_words(new_words)])
+        return self._known_ids.take(places)
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """Encode words many to a string. The first of a text may lack its space, and then opens a string too."""
         data, offsets = _contents(words)
+        first, second = (np.frombuffer(data, np.uint8).take(offsets[:-1] + step, mode="clip") for step in (0, 1))
+        opening = np.flatnonzero((first != ord(" ")) | ~_BEGINS_WORD[second] | (np.diff(offsets) < 2))
         starts = np.union1d(opening, [*range(0, len(words), _WORDS_PER_STRING), len(words)])
         ids = self._ids(_cut(data, offsets[starts]).to_pylist())
         ends = np.cumsum(self._sizes[ids], dtype=np.int32)

@@ -43,6 +43,12 @@ def test_encoding_word_by_word_changes_no_id(encoder, true_ids, texts):
     assert list(encoder.encode(pa.array(["cut off", *texts])[1:])) == [pack_ids(true_ids(text)) for text in texts]
 
 
+def test_an_encoder_that_keeps_forgetting_its_words_gives_the_same_ids(true_ids):
+    forgetful = TextEncoder(definition(), token_sizes(definition()), remembered_bytes=2_000)
+    for text in (prose(40, number % 7) for number in range(30)):
+        assert list(forgetful.encode(pa.array([text, text]))) == [pack_ids(true_ids(text))] * 2
+
+
 def test_other_kinds_of_tokenizer_get_whole_texts():
     other = definition("word_bpe_49k.json")
     assert token_sizes(other) is None and token_sizes(definition()) is not None

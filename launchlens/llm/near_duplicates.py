@@ -31,7 +31,7 @@ from launchlens.llm.order_sketches import (
     word_hashes,
 )
 from launchlens.operators.joins import Lookup
-from launchlens.runtime import checkpoint
+from launchlens.runtime import checkpoint, stored
 
 # A slice holds about this many texts. A text counts once for each started multiple of this many words.
 SLICE_TEXTS, WORDS_PER_TEXT = 500, 1000
@@ -69,17 +69,29 @@ def _bucket_members(texts: DataFrame, settings: SketchSettings) -> DataFrame:
     return checkpoint(counted.where(F.col("agreeing") >= settings.min_agreeing).drop("agreeing"))
 
 
-def _member_words(docs: DataFrame, texts: DataFrame, members: DataFrame) -> DataFrame:
-    """The hashed ``words`` of each ``node`` that has to be compared."""
-
+def _hashed_words(text: Column) -> Column:
     def hash_all(some_texts: pa.Array) -> pa.Array:
         hashed = (words for some in text_slices(some_texts, _HASHED_BYTES) for words in word_hashes(some))
         return pa.array([words.tobytes() for words in hashed], pa.binary())
 
+    return F.arrow_udf(hash_all, "binary")(text).alias("words")
+
+
+def _member_words(docs: DataFrame, texts: DataFrame, members: DataFrame) -> DataFrame:
+    """The hashed ``words`` of each ``node`` that has to be compared."""
     wanted = texts.select("node", "first.row_key").join(members.select("node").distinct(), "node")
     rows = Lookup(wanted, "row_key").join(docs.select(row_key(), whole_text().alias("text")))
-    words = F.arrow_udf(hash_all, "binary")("text").alias("words")
-    return checkpoint(rows.select("node", words).dropDuplicates(["node"]))
+    return checkpoint(rows.select("node", _hashed_words(F.col("text"))).dropDuplicates(["node"]))
+
+
+def _first_rows(docs: DataFrame, texts: DataFrame, members: DataFrame) -> DataFrame:
+    """The first ``row`` of each ``node``. Those that are ``contested``, as members of a bucket, are stored apart."""
+    contested = members.select("node", F.lit(True).alias("contested")).distinct()
+    firsts = texts.select("node", "first.row_key").join(contested, "node", "left").fillna({"contested": False})
+    # Spark drops all but the first of a repeated row ahead of the shuffle, which the join then reuses.
+    copy = F.row_number().over(Window.partitionBy("row_key").orderBy("row_key"))
+    rows = keyed_rows(docs).withColumn("copy", copy).where("copy = 1").join(firsts, "row_key")
+    return stored(rows.select("node", "row", "contested"), "distinct-texts", partition_by="contested")
 
 
 def _around_pivots(members: DataFrame) -> DataFrame:
@@ -159,17 +171,13 @@ def _with_component(nodes: DataFrame, components: DataFrame) -> DataFrame:
     return nodes.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
 
 
-def _linked_texts(docs: DataFrame, settings: SketchSettings, slice_texts: int) -> DataFrame:
-    """Each distinct text's ``content`` digest, ``first`` row and ``component``."""
-    texts = _distinct_texts(docs, settings)
-    members = _bucket_members(texts, settings)
-    words = _member_words(docs, texts, members)
+def _components(members: DataFrame, words: DataFrame, settings: SketchSettings, slice_texts: int) -> DataFrame:
+    """The ``component`` of each ``node`` that is linked to a smaller one."""
     pivot_links = _verified_links(_around_pivots(members), words, settings, min(slice_texts, _FOLLOWERS_PER_SLICE))
     components = connected_components(pivot_links)
     members = checkpoint(_with_component(members, components))
     unsettled = _unsettled_buckets(_thinned(members, words, settings, slice_texts))
-    components = connected_components(components.union(_verified_links(unsettled, words, settings, slice_texts)))
-    return _with_component(texts.select("node", "content", "first"), components)
+    return connected_components(components.union(_verified_links(unsettled, words, settings, slice_texts)))
 
 
 def near_duplicate_classes(
@@ -182,7 +190,10 @@ def near_duplicate_classes(
     result. A null id ranks last, so ``class_id`` is null only if no member has an id. An empty table gives no rows,
     and other columns are ignored. ``slice_texts`` bounds a task's memory and doesn't change the result.
     """
-    texts = checkpoint(_linked_texts(docs, settings, slice_texts))
+    texts = _distinct_texts(docs, settings)
+    members = _bucket_members(texts, settings)
+    components = _components(members, _member_words(docs, texts, members), settings, slice_texts)
+    texts = checkpoint(_with_component(texts.select("node", "content", "first"), components))
     classes = texts.groupBy("component").agg(F.min("first.doc_id").alias("class_id"))
     by_content = Lookup(classes, "component").join(texts.select("content", "component")).drop("component")
     rows = checkpoint(docs.select("doc_id", _content()))
@@ -192,9 +203,15 @@ def near_duplicate_classes(
 def drop_near_duplicates(
     docs: DataFrame, settings: SketchSettings = SketchSettings(), slice_texts: int = SLICE_TEXTS
 ) -> DataFrame:
-    """One row of each of the ``near_duplicate_classes``, the one with the smallest id, with all its columns."""
-    texts = _linked_texts(docs, settings, slice_texts)
-    leaders = texts.groupBy("component").agg(F.min("first")["row_key"].alias("row_key"))
-    # Spark drops all but the first of a repeated row ahead of the shuffle, which the join then reuses.
-    copy = F.row_number().over(Window.partitionBy("row_key").orderBy("row_key"))
-    return keyed_rows(docs).withColumn("copy", copy).where("copy = 1").join(leaders, "row_key").select("row.*")
+    """One row of each of the ``near_duplicate_classes``, the one with the smallest id, with all its columns.
+
+    The rows are shuffled once, which removes the exact copies. Only those that may be near copies move again.
+    """
+    texts = _distinct_texts(docs, settings)
+    members = _bucket_members(texts, settings)
+    rows = _first_rows(docs, texts, members)
+    contested = rows.where("contested")
+    words = checkpoint(contested.select("node", _hashed_words(whole_text("row.text"))))
+    linked = _with_component(texts.select("node", "first"), _components(members, words, settings, slice_texts))
+    leaders = linked.groupBy("component").agg(F.min_by("node", "first").alias("node"))
+    return rows.where("NOT contested").unionByName(contested.join(leaders, "node", "semi")).select("row.*")

@@ -1,18 +1,47 @@
 """Longest common subsequences of two arrays of hashes, in memory linear in their length."""
 
+from bisect import bisect_left
+
 import numpy as np
 
 _FIRST_BAND, _BAND_GROWTH = 64, 8
+# What it costs to visit one matching cell, and to start on a row, in cells of a row that is filled at once.
+_MATCH_COST, _ROW_COST = 50, 600
 
 
-def _lengths(left: np.ndarray, right: np.ndarray, behind: int, ahead: int) -> np.ndarray:
-    """The longest common subsequence of ``left`` with each prefix of ``right``, within a band around the diagonal."""
+def _fill_band(left: np.ndarray, right: np.ndarray, behind: int, ahead: int) -> np.ndarray:
     row = np.zeros(len(right) + 1, np.int32)
     for place, item in enumerate(left[: len(right) + behind]):
         low, high = max(place - behind, 0), min(place + ahead + 1, len(right))
         band = row[low + 1 : high + 1]
         np.maximum.accumulate(np.maximum(band, row[low:high] + (right[low:high] == item)), out=band)
-    return row
+    return np.maximum.accumulate(row)
+
+
+def _matches_in_band(left: np.ndarray, right: np.ndarray, behind: int, ahead: int) -> tuple[np.ndarray, ...]:
+    """The places of ``right`` sorted by item, and where in that list the matches of each left item begin and end."""
+    codes = np.unique(np.concatenate([left, right]), return_inverse=True)[1] * len(right)
+    cells, rows = np.sort(codes[len(left) :] + np.arange(len(right))), np.arange(len(left))
+    edges = (codes[: len(left)] + (rows + reach).clip(0, len(right)) for reach in (-behind, ahead + 1))
+    return cells % max(len(right), 1), *(np.searchsorted(cells, edge) for edge in edges)
+
+
+def _lengths(left: np.ndarray, right: np.ndarray, behind: int, ahead: int) -> np.ndarray:
+    """The longest common subsequence of ``left`` with each prefix of ``right``, within a band around the diagonal.
+
+    Lines and shingles seldom repeat, so few of the band's cells match, and only those are visited (Hunt and
+    Szymanski, 1977). Where many match, filling the whole band gives the same lengths sooner.
+    """
+    places, firsts, lasts = _matches_in_band(left, right, behind, ahead)
+    if (lasts - firsts).sum() * _MATCH_COST > len(left) * (min(behind + ahead, len(right)) + _ROW_COST):
+        return _fill_band(left, right, behind, ahead)
+    # For each length, the earliest place in ``right`` at which a common subsequence that long ends.
+    ends, places = [], places.tolist()
+    for first, last in zip(memoryview(firsts), memoryview(lasts)):
+        for place in reversed(places[first:last]):
+            length = bisect_left(ends, place)
+            ends[length : length + 1] = [place]
+    return np.searchsorted(ends, np.arange(len(right) + 1))
 
 
 def _equal_ends(left: np.ndarray, right: np.ndarray) -> tuple[int, int]:
@@ -56,7 +85,7 @@ def aligns(left: np.ndarray, right: np.ndarray, matches: int) -> bool:
     if matches <= 0 or min(behind, ahead) < 0:
         return matches <= 0
     band = _FIRST_BAND
-    while _lengths(left, right, min(band, behind), min(band, ahead)).max() < matches:
+    while _lengths(left, right, min(band, behind), min(band, ahead))[-1] < matches:
         if band >= max(behind, ahead):
             return False
         band *= _BAND_GROWTH

@@ -4,6 +4,7 @@ import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from launchlens.llm import alignment
 from launchlens.llm.alignment import aligns, common_positions
 
 SEQUENCES = st.lists(st.integers(0, 4), max_size=25)
@@ -38,3 +39,25 @@ def test_the_band_decides_exactly_at_the_longest_common_subsequence(left, right)
 def test_an_alignment_far_from_the_diagonal_is_found_by_widening_the_band():
     items = np.arange(3000)
     assert aligns(items, np.roll(items, 700), 2300) and not aligns(items, np.roll(items, 700), 2301)
+
+
+@given(SEQUENCES, SEQUENCES, st.integers(0, 30), st.integers(0, 30))
+@settings(deadline=None, database=None, max_examples=500)
+def test_visiting_the_matches_gives_the_same_lengths_as_filling_the_band(left, right, behind, ahead):
+    band = np.array(left), np.array(right), behind, ahead
+    assert alignment._lengths(*band).tolist() == alignment._fill_band(*band).tolist()
+
+
+def test_sequences_of_two_symbols_align_exactly():
+    left, right = np.random.default_rng(0).integers(2, size=(2, 400))
+    longest = plain_lcs(left.tolist(), right.tolist())
+    assert len(common_positions(left, right)) == longest
+    assert aligns(left, right, longest) and not aligns(left, right, longest + 1)
+
+
+def test_a_long_text_with_a_moved_passage_is_aligned_without_filling_its_band(monkeypatch):
+    monkeypatch.delattr(alignment, "_fill_band")
+    items = np.arange(300_000)
+    moved = np.roll(items, 20_000)
+    assert aligns(items, moved, 280_000) and not aligns(items, moved, 280_001)
+    assert common_positions(items, moved) == list(range(280_000))

@@ -4,6 +4,7 @@ import html
 import re
 import zlib
 from collections import Counter
+from collections.abc import Iterable
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -19,6 +20,8 @@ FURNITURE_TAGS = set("nav menu header footer aside form dialog".split())
 BLOCK_TAGS = PROSE_TAGS | FURNITURE_TAGS
 BLOCK_TAGS |= set("body main article section div center address details summary fieldset hgroup caption td th".split())
 UNREAD_TAGS = set("noscript template svg canvas iframe object audio video button select".split())
+# Inline elements whose names can mark them as furniture.
+LABELLED_TAGS = {"a", "span", "ins", "small"}
 # The open elements that a start tag ends, besides a paragraph.
 IMPLIED_ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}}
 IMPLIED_ENDS["tr"] = {"tr", "td", "th"}
@@ -38,11 +41,15 @@ LINK_SHARE = 0.7
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*"[^"]*"|=\s*'[^']*'|=)*+"""
 _MARKUP = re.compile(
     rf"<(?:(script|style|title|textarea)(?=[\s/>]){_ATTRIBUTES}>(.*?)(?:</\1\s*>|\Z)"
-    rf"|(/?)([a-z][^\s/>]*)({_ATTRIBUTES})>?|!--.*?(?:-->|\Z)|[!?/][^>]*>?)",
+    rf"|(/?)([a-z][^\s/>]*)({_ATTRIBUTES})>?|!--(?:-?>|.*?(?:--!?>|\Z))|[!?/][^>]*>?)",
     re.IGNORECASE | re.DOTALL | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _NAME_PART = re.compile(r"[A-Z]?[a-z][a-z0-9]*|[A-Z0-9]+[a-z0-9]*")
+# Further classes may tell what an element lies beside or is about, as in "post has-sidebar tag-social-media".
+_DESCRIPTIVE_CLASS = re.compile(r"\s(?:has|with|without|no|tag|category)-\S*")
+# Python refuses to read a number of thousands of digits. Eight digits already lie beyond Unicode.
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -81,12 +88,22 @@ class _Open(NamedTuple):
     unread: bool
 
 
+def _decoded(source: str) -> str:
+    return html.unescape(_LONG_REFERENCE.sub(r"&#\1", source)) if "&" in source else source
+
+
+def _is_block(tag: str) -> bool:
+    """A custom element counts as a block if it is named like furniture, as "cookie-banner" is."""
+    return tag in BLOCK_TAGS or ("-" in tag and not FURNITURE_NAMES.isdisjoint(tag.split("-")))
+
+
 def _names_and_hiding(source: str) -> tuple[tuple[str, ...], bool]:
-    """The words of an element's class, id and role, and whether it is hidden."""
+    """The words of an element's class, id, role and one-word label, and whether it is hidden."""
     if not source:
         return (), False
     attributes = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(source)}
-    labels = " ".join([attributes.get(name, "") for name in ("class", "id", "role")])
+    classes, own_id, role, label = (attributes.get(name, "").strip() for name in ("class", "id", "role", "aria-label"))
+    labels = " ".join([_DESCRIPTIVE_CLASS.sub("", classes), own_id, role, label if label.isalpha() else ""])
     hidden = "hidden" in attributes or bool(_HIDDEN_STYLE.search(attributes.get("style", "")))
     return tuple(map(str.lower, _NAME_PART.findall(labels))), hidden
 
@@ -108,13 +125,13 @@ class _Reader:
             elif tag:
                 self._start_tag(tag.lower(), attributes)
             elif raw_tag and raw_tag.lower() == "title":
-                self.title = self.title or " ".join(html.unescape(raw_text).split())
+                self.title = self.title or " ".join(_decoded(raw_text).split())
         self._add_text(source[position:])
         self._end_line()
 
     def _add_text(self, source: str) -> None:
         if source and not self._open[-1].unread:
-            self._parts.append(html.unescape(source))
+            self._parts.append(_decoded(source))
             if self._open[-1].linked:
                 self._linked_chars += len(self._parts[-1].strip())
 
@@ -125,14 +142,15 @@ class _Reader:
             self._parts, self._linked_chars = [], 0
 
     def _start_tag(self, tag: str, attributes: str) -> None:
-        if tag in VOID_TAGS or (tag in UNREAD_TAGS and attributes.endswith("/")):
+        if tag in VOID_TAGS or ((tag in UNREAD_TAGS or "-" in tag) and attributes.endswith("/")):
             if tag in ("br", "hr"):
                 self._end_line()
             return
         # The body's classes describe the whole page.
         names, hidden = _names_and_hiding("" if tag == "body" else attributes)
-        if tag in BLOCK_TAGS:
+        if _is_block(tag):
             self._end_line()
+            names += () if tag in BLOCK_TAGS else tuple(tag.split("-"))
             while (parent := self._open[-1].block).tag == "p" or parent.tag in IMPLIED_ENDS.get(tag, ()):
                 self._end_tag(parent.tag)
             block = _Block(tag, parent, names, len(self.blocks), holds_headline=tag == "h1", holds_main=tag == "main")
@@ -140,18 +158,20 @@ class _Reader:
             self.blocks.append(block)
         else:
             block = self._open[-1].block
-            hidden = hidden or tag in UNREAD_TAGS or (tag in ("a", "span") and not FURNITURE_NAMES.isdisjoint(names))
+            # In highlighted code, a name such as "comment" is one of syntax.
+            labelled = tag in LABELLED_TAGS and not FURNITURE_NAMES.isdisjoint(names) and not self._open_tags["pre"]
+            hidden = hidden or tag in UNREAD_TAGS or labelled
         around = self._open[-1]
         linked = around.linked or (tag == "a" and "href" in attributes.lower())
         self._open.append(_Open(tag, block, linked, around.unread or hidden))
         self._open_tags[tag] += 1
 
     def _end_tag(self, tag: str) -> None:
-        if tag in BLOCK_TAGS:
+        if ends_block := _is_block(tag):
             self._end_line()
         remaining = self._open_tags[tag] - 1
         # An inline end tag doesn't reach out of the block that it stands in.
-        while self._open_tags[tag] > max(remaining, 0) and (tag in BLOCK_TAGS or self._open[-1].tag not in BLOCK_TAGS):
+        while self._open_tags[tag] > max(remaining, 0) and (ends_block or not _is_block(self._open[-1].tag)):
             self._open_tags[self._open.pop().tag] -= 1
 
 
@@ -175,8 +195,17 @@ def _container(block: _Block) -> int:
     return zlib.crc32(f"{block.tag} {identity}".encode(), block.parent.container)
 
 
+def _title_heading(texts: Iterable[tuple[str, _Block, bool]], title: str) -> tuple[str, _Block] | None:
+    """The longest heading that makes up much of the page's title."""
+    headings = ((text, block) for text, block, _ in texts if block.tag in HEADING_TAGS)
+    titled = [(text, block) for text, block in headings if 3 * len(text) >= len(title) and text in title]
+    return max(titled, key=lambda heading: len(heading[0]), default=None)
+
+
 def _describe_blocks(reader: _Reader) -> None:
     page, *blocks = reader.blocks
+    if not any(block.holds_headline for block in blocks) and (heading := _title_heading(reader.texts, reader.title)):
+        heading[1].holds_headline = True
     for text, block, mostly_links in reader.texts:
         block.chars += 0 if mostly_links else len(text)
     for block in reversed(blocks):
@@ -202,11 +231,10 @@ def _marked_article(reader: _Reader) -> _Block | None:
 
 
 def _headlines(reader: _Reader) -> set[str]:
-    """The longest heading that makes up much of the page's title, or else every top-level heading."""
-    shown = [(text, block.tag) for text, block, _ in reader.texts if not block.furniture]
-    headings = [(text, tag) for text, tag in shown if tag in HEADING_TAGS]
-    titled = [text for text, _ in headings if 3 * len(text) >= len(reader.title) and text in reader.title]
-    return {max(titled, key=len)} if titled else {text for text, tag in headings if tag == "h1"}
+    """The heading that gives the page its title, or else every top-level heading."""
+    shown = [(text, block, linked) for text, block, linked in reader.texts if not block.furniture]
+    heading = _title_heading(shown, reader.title)
+    return {heading[0]} if heading else {text for text, block, _ in shown if block.tag == "h1"}
 
 
 def read_page(source: str) -> tuple[str, list[Line]]:

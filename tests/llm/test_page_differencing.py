@@ -56,12 +56,26 @@ def by_id(frame) -> dict:
         ("<p>a<li><a href=x>no</a><li><a href=y>no</a></li><p>b<p><a href=z>link</a><p>c", ["a", "b", "link", "c"]),
         ("<p>cut off<script>no", ["cut off"]),
         ("</div></b><p>stray</i> ends</p><a href='", ["stray ends"]),
+        ("<!--><p>one<!---><p>two<!-- no --!><p>three", ["one", "two", "three"]),
+        ("<h1>Title</h1><article class='post tag-social-media has-comments'><p>body</article>", ["Title", "body"]),
+        ("<p>a</p><div class='category-menu'>no</div><p>b", ["a", "b"]),
+        ("<title>Tale</title><form><div class=with-sidebar><h2>Tale</h2><p>body<aside>no", ["Tale", "body"]),
+        ("<pre>x = 1 <span class=comment># one</span></pre><p>a <span class=comment>no</span>", ["x = 1 # one", "a"]),
+        ("<p>a</p><div aria-label=Advertisement>no</div><ins class=ad>no</ins><p aria-label='on ads'>b", ["a", "b"]),
+        ("<p>a <my-date>b</my-date></p><cookie-banner>no</cookie-banner><ad-slot/><p>c", ["a b", "c"]),
+        ("<sidebar-layout><h1>Title</h1><p>body</p><site-footer>no</site-footer></sidebar-layout>", ["Title", "body"]),
     ],
 )
 def test_a_page_alone_is_read_by_its_markup(source, expected):
     assert alone(source) == expected
 
 
+def test_character_references_of_any_length_are_read():
+    padded, huge = f"&#{'0' * 5000}65;", f"&#{'9' * 5000};"
+    title, [line] = read_page(f"<title>{padded}</title><p>{padded}{huge}")
+    assert (title, line.text) == ("A", "A\N{REPLACEMENT CHARACTER}")
+
+
 @given(st.lists(st.sampled_from("< > / = ' \" <!-- --> x &amp; p a h1 li div main article script svg form".split())))
 @settings(deadline=None, database=None, max_examples=300)
 def test_any_soup_gives_trimmed_lines(parts):

@@ -14,6 +14,13 @@ HOMOGLYPHS = {
 # Digits and signs, each with the letter that it is typed for.
 SUBSTITUTES = dict(zip("0134578@$!", "oieastbasi"))
 
+# Unicode's names for the styled Latin letters that normalisation leaves alone, such as small capitals.
+_STYLED_LETTER = re.compile(
+    r"(?:LATIN (?:LETTER SMALL CAPITAL|SMALL LETTER (?:DOTLESS|SCRIPT))"
+    r"|(?:NEGATIVE \w+|PARENTHESIZED) LATIN \w+ LETTER) ([A-Z])"
+)
+# Unicode's names for the marks that strike through, underline or frame a letter without making it another.
+_DECORATION = re.compile(r"COMBINING .*(?:OVERLAY|LOW LINE|OVERLINE|ENCLOSING|JOINER)|VARIATION SELECTOR")
 _AS_LETTERS = str.maketrans(SUBSTITUTES)
 _SIGNS = "".join(character for character in SUBSTITUTES if not character.isdigit())
 _STAND_INS = re.compile(f"[0-9{re.escape(_SIGNS)}]+")
@@ -22,12 +29,14 @@ _UNSEEN, _INVISIBLE, _SPACE = 0, 1, ord(" ")
 
 
 def _folded_code_point(character: str) -> int:
-    plain = unicodedata.normalize("NFKC", character)
+    name = unicodedata.name(character, "")
+    styled = _STYLED_LETTER.fullmatch(name)
+    plain = styled[1] if styled else unicodedata.normalize("NFKC", character)
     plain = plain if len(plain) == 1 else character
     lower = plain.lower()[0]
     folded = HOMOGLYPHS.get(plain) or HOMOGLYPHS.get(lower, lower)
     category = unicodedata.category(folded)
-    if category == "Cf":
+    if category == "Cf" or _DECORATION.match(name):
         return _INVISIBLE
     # A 1 is typed for both i and l, so the two letters are one here.
     return ord(folded.replace("l", "i")) if category[0] in "LMN" or folded in SUBSTITUTES else _SPACE

@@ -24,6 +24,8 @@ MODEL = ToxicityModel({"idiot": 1.0, "loser": 0.8, "trash": 0.5, "worthless*": 0
         ("Two,\t WORDS.", " two words "),
         ("ѕсum ΜΟRΟΝ ｓｃｕｍ 𝐬𝐜𝐮𝐦", " scum moron scum scum "),
         ("sc\N{ZERO WIDTH SPACE}u\N{SOFT HYPHEN}m", " scum "),
+        ("ɪᴅɪᴏᴛ ıdıot 🆂🅲🆄🅼 ⒮⒞⒰⒨", " idiot idiot scum scum "),
+        ("\N{COMBINING LONG STROKE OVERLAY}".join("scum ") + "\N{COMBINING LOW LINE}".join("scum "), " scum scum "),
         ("1d10t $tup!d tr@5h", " idiot stupid trash "),
         ("scum!!! scum$$$ 455 $5 a2b", " scum scum 455 5 a2b "),
         ("Ré re\N{COMBINING ACUTE ACCENT}", " ré ré "),

@@ -7,7 +7,7 @@ their own, so further columns may have any name.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from launchlens.operators.joins import Lookup
+from launchlens.llm.rare_keys import join_rare_keys
 from launchlens.runtime import checkpoint
 
 _DRAWS = 2**53
@@ -31,7 +31,7 @@ def keyed_rows(docs: DataFrame) -> DataFrame:
 
 def without_rows(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The documents whose ``row_key`` isn't among the unwanted, with their columns as they were."""
-    return Lookup(unwanted.select("row_key").distinct(), "row_key").join(keyed_rows(docs), "anti").select("row.*")
+    return join_rare_keys(keyed_rows(docs), unwanted.select("row_key").distinct(), "row_key", "anti").select("row.*")
 
 
 def bounded_sample(rows: DataFrame, size: int) -> DataFrame:

@@ -22,9 +22,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from launchlens.llm.batches import Rows, map_rows
+from launchlens.llm.rare_keys import join_rare_keys
 from launchlens.llm.seekable_zstd import SeekableReader, SeekableWriter
 from launchlens.llm.warc_records import Capture, Record, format_record, parse_record
-from launchlens.operators.joins import Lookup
 from launchlens.runtime import checkpoint
 from launchlens.sources import files
 
@@ -57,7 +57,7 @@ def _with_originals(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
     keyed = captures.withColumn("content", F.unhex(F.sha2("payload", 256)))
     groups = keyed.where(F.length("payload") >= min_revisit_bytes).groupBy("content")
     newest = groups.agg(F.count("*").alias("copies"), F.max(F.struct("page_id", "url")).alias("newest"))
-    joined = Lookup(newest.where("copies > 1").drop("copies"), "content").join(keyed, "left")
+    joined = join_rare_keys(keyed, newest.where("copies > 1").drop("copies"), "content", "left")
     return joined.selectExpr("page_id", "url", "payload", "if(newest.page_id <=> page_id, NULL, newest) AS original")
 
 

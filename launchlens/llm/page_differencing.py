@@ -5,45 +5,54 @@ aligned ones are the template's. What changes from page to page without being th
 teasers) can't be found that way, and is told by its markup and its place.
 
 Pages are parsed where they lie, and only their lines are shuffled, once, into ranges of URLs. A large site spans
-many ranges. The pages at the ends of a range are lent to the ranges beside it, so every page meets both neighbours.
+many ranges. Such a site is parsed once beforehand, to find the pages that can be partners in another range, and the
+hashes of their lines are lent to it. So every page meets its nearest neighbours that aren't copies, wherever they lie.
 """
 
+import struct
 from bisect import bisect_right
 from collections import Counter
-from collections.abc import Iterable, Sequence
-from itertools import chain
-from os.path import commonprefix
-from typing import NamedTuple
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from itertools import chain, groupby, pairwise
+from operator import attrgetter, itemgetter
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
 from launchlens.llm.alignment import common_positions
 from launchlens.llm.batches import Rows, map_rows
 from launchlens.llm.corpus import whole_text
 from launchlens.llm.html_lines import FURNITURE, HEADING, HEADLINE, LINKS, TEXT, Line, read_page
+from launchlens.llm.page_partners import Core, Edge, Mark, Page, borrowers, read_edge, with_partners
+from launchlens.runtime import checkpoint
 
-# Pages with the same title are copies if this much of both is shared. A copy says nothing about the template.
-COPY_SHARE = 0.7
 # The body is the first container with this share of the heaviest one's text, as comments may outweigh it.
 BODY_SHARE_AFTER_HEADLINE, BODY_SHARE_WITHOUT_HEADLINE = 0.2, 0.5
 
 _HOST_AND_PATH = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:(?=//))?(?://)?(?:[^/?#@]*@)?([^/?#]*)([^#]*)"
 _LINE = pa.struct({"text": pa.string(), "role": pa.int8(), "container": pa.int32(), "in_article": pa.bool_()})
+_MARK_FORMAT = "<QI"
+# A page has ``lines`` in its own range, and only their ``marks`` elsewhere.
 _PAGES = pa.schema(
     {
         "page_id": pa.int64(),
         "url": pa.string(),
         "host": pa.string(),
         "place": pa.string(),
+        "digest": pa.int64(),
         "title": pa.string(),
         "lines": pa.list_(_LINE),
+        "marks": pa.binary(),
         "range": pa.int32(),
-        "lent": pa.bool_(),
+        "side": pa.int8(),
     }
 )
+_CORE = pa.struct({"title": pa.string(), "marks": pa.binary(), "longest": pa.int64()})
+_EDGE = pa.struct({"host": pa.string(), "seekers": _CORE, "offered": _CORE, "closed": pa.bool_()})
+_EDGE_PAGES = _PAGES.append(pa.field("edge", _EDGE))
 ARTICLES = pa.schema(
     {
         "page_id": pa.int64(),
@@ -55,22 +64,11 @@ ARTICLES = pa.schema(
 )
 
 
-class _Page(NamedTuple):
-    page_id: int | None
-    url: str | None
-    host: str
-    place: str
-    title: str
-    lines: list[Line]
-    lent: bool
-
-
-def shared_lines(lines: Sequence[Line], others: Sequence[Line]) -> set[int]:
+def shared_lines(marks: Sequence[Mark], others: Sequence[Mark]) -> set[int]:
     """The positions of the lines that a longest common subsequence aligns with the other page's."""
-    common = {line.text for line in lines} & {line.text for line in others}
-    codes = {text: code for code, text in enumerate(common)}
-    places = [place for place, line in enumerate(lines) if line.text in common]
-    left, right = (np.array([codes[line.text] for line in page if line.text in common]) for page in (lines, others))
+    codes = {mark: code for code, mark in enumerate(set(marks) & set(others))}
+    places = [place for place, mark in enumerate(marks) if mark in codes]
+    left, right = (np.array([codes[mark] for mark in page if mark in codes]) for page in (marks, others))
     return {places[position] for position in common_positions(left, right)}
 
 
@@ -114,60 +112,115 @@ def article_lines(lines: Sequence[Line], shared: set[int]) -> list[str]:
     return [lines[place].text for place in sorted(kept) if lines[place].role != FURNITURE]
 
 
-def _difference(page: _Page, neighbours: Sequence[_Page | None]) -> tuple[int | None, set[int]]:
-    """The id of the nearest neighbour that isn't a copy of the page, and the lines shared with it."""
-    on_site = [other for other in neighbours if other and page.host and other.host == page.host]
-    for other in sorted(on_site, key=lambda other: -len(commonprefix([page.place, other.place]))):
-        shared = shared_lines(page.lines, other.lines)
-        shared_chars = sum(len(page.lines[place].text) for place in shared)
-        copy_share = COPY_SHARE if page.title and page.title == other.title else 1
-        if shared_chars < copy_share * max(sum(len(line.text) for line in one.lines) for one in (page, other)):
-            return other.page_id, shared
-    return None, set()
+def _marks(lines: Iterable[Line]) -> Iterator[Mark]:
+    return ((xxh3_64_intdigest(line.text.encode()), len(line.text)) for line in lines)
+
+
+def _packed(marks: Iterable[Mark]) -> bytes:
+    return b"".join(struct.pack(_MARK_FORMAT, *mark) for mark in marks)
+
+
+def _packed_edge(edge: Edge) -> tuple:
+    cores = ((title, _packed(marks.elements()), longest) for title, marks, longest in (edge.seekers, edge.offered))
+    return edge.host, *cores, edge.closed
+
+
+def _unpacked_edge(packed: tuple) -> Edge:
+    host, *both, closed = packed
+    cores = (Core(title, Counter(struct.iter_unpack(_MARK_FORMAT, marks)), longest) for title, marks, longest in both)
+    return Edge(host, *cores, closed)
+
+
+def _pages(rows: Rows) -> Iterator[Page]:
+    """Equal pages in a row share their content, so that a long run of them takes little memory."""
+    last = None
+    for page_id, url, host, place, digest, title, fields, packed, *_ in rows:
+        if (title, fields, packed) != last:
+            last = title, fields, packed
+            lines = None if fields is None else [Line(**line) for line in fields]
+            marks = tuple(struct.iter_unpack(_MARK_FORMAT, packed) if lines is None else _marks(lines))
+            core = Core(title, Counter(marks), sum(length for _, length in marks))
+        yield Page(page_id, url, host, place, digest, marks, core, lines)
 
 
-def _parsed(rows: Rows, firsts: Sequence[str], lasts: Sequence[str]) -> Rows:
-    for page_id, url, host, place, source in rows:
-        page = page_id, url, host, place, *read_page(source)
+def _parsed(rows: Rows, firsts: Sequence[str]) -> Rows:
+    for page_id, url, host, place, digest, source in rows:
+        yield page_id, url, host, place, digest, *read_page(source), None, bisect_right(firsts, place) - 1, None
+
+
+def _facing_borders(rows: Rows, firsts: Sequence[str], crossing: Mapping[tuple[int, int], str]) -> Rows:
+    """Each page's marks, once for each side on which its host goes on beyond its range."""
+    for page_id, _, host, place, digest, source in rows:
         home = bisect_right(firsts, place) - 1
-        yield *page, home, False
-        if place == firsts[home] and home > 0:
-            yield *page, home - 1, True
-        if place == lasts[home] and home + 1 < len(lasts):
-            yield *page, home + 1, True
+        if sides := [side for side in (-1, 1) if crossing.get((home, side)) == host]:
+            title, lines = read_page(source)
+            page = page_id, None, host, place, digest, title, None, _packed(_marks(lines))
+            yield from ((*page, home, side) for side in sides)
+
+
+def _edge_pages(rows: Rows) -> Rows:
+    """The pages that each edge offers. The first one carries the edge's description."""
+    for key, inwards in groupby(rows, itemgetter(-2, -1)):
+        edge, offered = read_edge(_pages(inwards))
+        for page in offered:
+            head = page.page_id, None, page.host, page.place, page.digest, page.core.title
+            yield *head, None, _packed(page.marks), *key, _packed_edge(edge) if page is offered[0] else None
+
+
+def _lent_pages(facing: DataFrame, ranges: int) -> DataFrame:
+    """The pages that can be partners in another range than their own, once for each such range."""
+    order = F.struct("place", "title", "digest")
+    from_the_border = "side", F.when(F.col("side") < 0, order), order.desc()
+    inwards = facing.repartitionById(ranges, "range").sortWithinPartitions("range", *from_the_border)
+    offered = checkpoint(map_rows(inwards, _edge_pages, _EDGE_PAGES))
+    described = offered.where("edge IS NOT NULL").select("range", "side", "edge").collect()
+    edges = {(home, side): _unpacked_edge(edge) for home, side, edge in described}
+    needing = facing.sparkSession.sparkContext.broadcast(borrowers(edges))
+
+    def lend(rows: Rows) -> Rows:
+        return ((*page, borrower, None) for *page, home, side in rows for borrower in needing.value[home, side])
+
+    return map_rows(offered.drop("edge"), lend, _PAGES)
 
 
 def _extracted(rows: Rows) -> Rows:
-    pages = (_Page(*head, [Line(**line) for line in lines], lent) for *head, lines, _, lent in rows)
-    before, page = None, next(pages, None)
-    while page:
-        after = next(pages, None)
-        if not page.lent:
-            partner_id, shared = _difference(page, (before, after))
-            yield page.page_id, page.url, "\n".join(article_lines(page.lines, shared)), partner_id, len(shared)
-        before, page = page, after
+    for host, pages in groupby(_pages(rows), attrgetter("host")):
+        for page, partner in with_partners(pages) if host else ((page, None) for page in pages):
+            shared = shared_lines(page.marks, partner.marks) if partner else set()
+            text = "\n".join(article_lines(page.lines, shared))
+            yield page.page_id, page.url, text, partner.page_id if partner else None, len(shared)
 
 
 def extract_articles(pages: DataFrame, ranges: int | None = None) -> DataFrame:
     """Per row of ``page_id``, ``url`` and ``html``: the article's ``text``, ``partner_id`` and ``n_shared_lines``.
 
-    The partner is the page before or after it on its host, in the order of path, query and id, that shares the longer
-    prefix; a tie goes to the one before. A page alone on its host, or with a null URL, has none and is judged by its
-    markup. Null or empty html gives an empty text, and a page of any length is read whole. Repeated rows and null ids
-    each get their result, and copies aren't each other's partners. An empty table gives no rows, and other columns
-    are ignored. The number of ``ranges``, by default that of the input's partitions, doesn't change the result.
+    A host's pages are put in the order of path, query and id. The partner is the nearest page before or the nearest
+    after that isn't a copy, whichever shares the longer prefix; a tie goes to the one before. A page whose host has
+    nothing but its copies, or with a null URL, has none and is judged by its markup. Null or empty html gives an empty
+    text, and a page of any length is read whole. Repeated rows and null ids each get their result. An empty table
+    gives no rows, and other columns are ignored. The number of ``ranges``, by default that of the input's partitions,
+    doesn't change the result.
     """
     context = pages.sparkSession.sparkContext
     host, path = (F.regexp_extract(F.coalesce("url", F.lit("")), _HOST_AND_PATH, part) for part in (1, 2))
     place = F.concat_ws("\t", F.lower(host), path, F.lpad(F.hex("page_id"), 16, "0"))
     typed = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), whole_text("html").alias("html"))
-    placed = typed.select("page_id", "url", F.lower(host).alias("host"), place.alias("place"), "html")
+    located = typed.select("page_id", "url", F.lower(host).alias("host"), place.alias("place"), "html")
+    placed = located.select("page_id", "url", "host", "place", F.xxhash64("html").alias("digest"), "html")
 
     ranges = ranges or max(typed.rdd.getNumPartitions(), context.defaultParallelism)
-    in_ranges = placed.select("place").repartitionByRange(ranges, "place").withColumn("range", F.spark_partition_id())
-    ends = sorted(in_ranges.groupBy("range").agg(F.min("place"), F.max("place")).drop("range").collect())
-    bounds = context.broadcast(([first for first, _ in ends], [last for _, last in ends]))
-
-    parsed = map_rows(placed, lambda rows: _parsed(rows, *bounds.value), _PAGES)
-    in_order = parsed.repartitionById(max(len(ends), 1), "range").sortWithinPartitions("place", "title")
+    in_ranges = placed.select("place", "host").repartitionByRange(ranges, "place")
+    by_range, end = in_ranges.withColumn("range", F.spark_partition_id()).groupBy("range"), F.struct("place", "host")
+    ends = sorted(by_range.agg(F.min(end), F.max(end)).drop("range").collect())
+    crossing = {}
+    for home, ((_, last), (first, _)) in enumerate(pairwise(ends)):
+        if last.host and last.host == first.host:
+            crossing[home, 1] = crossing[home + 1, -1] = last.host
+    firsts, borders = context.broadcast([first.place for first, _ in ends]), context.broadcast(crossing)
+
+    parsed = map_rows(placed, lambda rows: _parsed(rows, firsts.value), _PAGES)
+    if crossing:
+        facing = map_rows(placed, lambda rows: _facing_borders(rows, firsts.value, borders.value), _PAGES)
+        parsed = parsed.union(_lent_pages(facing, len(ends)))
+    in_order = parsed.repartitionById(max(len(ends), 1), "range").sortWithinPartitions("place", "title", "digest")
     return map_rows(in_order, _extracted, ARTICLES)

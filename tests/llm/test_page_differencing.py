@@ -1,7 +1,9 @@
 """Article extraction on made-up sites. Some of the markup is broken on purpose."""
 
 import html
+import random
 import re
+from os.path import commonprefix
 
 import pytest
 from hypothesis import given, settings
@@ -98,6 +100,41 @@ def test_the_partner_is_the_nearest_path_on_the_same_host(spark):
     assert [found[n].n_shared_lines for n in range(5)] == [4, 4, 4, 4, 0]
 
 
+@pytest.mark.parametrize("ranges", [1, 7])
+def test_a_long_run_of_copies_loses_its_unmarked_template(spark, ranges):
+    story = prose(400, "story").split("\n")
+    bodies = [story] * 30 + [article(1), article(2)] + [[*story, f"Update {n}"] for n in range(30)]
+    titles = ["Story"] * 30 + ["One", "Two"] + ["Story"] * 30
+    sources = [f"<title>{title}</title>{bare_page('a', body)}" for title, body in zip(titles, bodies)]
+    rows = [(n, f"http://site{n // 31}.example/{n:02}", source) for n, source in enumerate(sources)]
+    found = by_id(extract_articles(pages(spark, rows), ranges))
+    assert [found[n].text.split("\n") for n in range(62)] == bodies
+    assert [found[n].partner_id for n in range(62)] == [30] * 30 + [29, 32] + [31] * 30
+
+
+@pytest.mark.parametrize("ranges", [1, 5, 40])
+def test_partners_equal_those_from_comparing_all_pairs_where_copies_drift(spark, ranges):
+    chance, made, title, start = random.Random(0), [], "A", 100
+    for n in range(240):
+        title = chance.choice(["A", "A", "B", ""]) if chance.random() < 0.1 else title
+        start += chance.choices([0, 1, -1, 3, -3, 20], [12, 5, 5, 1, 1, 0.5])[0]
+        made.append((f"http://site{n // 80}.example/{n:03}", title, range(start, start + 10)))
+
+    def partner(n: int) -> int | None:
+        url, title, lines = made[n]
+        on_site = range(n // 80 * 80, n // 80 * 80 + 80)
+        unlike = [m for m in on_site if len({*lines} & {*made[m][2]}) < (7 if title and title == made[m][1] else 10)]
+        nearest = [m for m in unlike if m < n][-1:] + [m for m in unlike if m > n][:1]
+        return max(nearest, key=lambda m: len(commonprefix([url, made[m][0]])), default=None)
+
+    rows = [
+        (n, url, f"<title>{title}</title>{paragraphs([f'Line {line:04}' for line in lines])}")
+        for n, (url, title, lines) in enumerate(made)
+    ]
+    found = extract_articles(pages(spark, rows), ranges).select("page_id", "partner_id").collect()
+    assert sorted(found) == [(n, partner(n)) for n in range(240)]
+
+
 def test_what_changes_from_page_to_page_around_the_article_goes_too(spark):
     def page(n: int) -> str:
         advert, *remarks = (prose(30, (n, part)).replace("\n", " ") for part in range(4))

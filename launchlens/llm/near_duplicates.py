@@ -26,7 +26,7 @@ from launchlens.llm.order_sketches import (
     SketchSettings,
     kmers,
     occurrence_labelled,
-    sketch,
+    search_buckets,
     spanning_links,
     word_hashes,
 )
@@ -46,14 +46,18 @@ def _content() -> Column:
 
 
 def _distinct_texts(docs: DataFrame, settings: SketchSettings) -> DataFrame:
-    """Per distinct text: a ``node`` number, its ``content`` digest, its ``first`` row, ``weight`` and ``buckets``."""
+    """Per distinct text: a ``node`` number, its ``content`` digest, its ``first`` row, ``weight`` and ``buckets``.
+
+    It is compared with other texts if it shares the ``needed`` number of those buckets.
+    """
 
     def sketch_all(texts: pa.Array) -> pa.Array:
         hashed = (words for some in text_slices(texts, _HASHED_BYTES) for words in word_hashes(some))
-        sketches = [(-(-len(words) // WORDS_PER_TEXT), sketch(words, settings)) for words in hashed]
-        return pa.array(sketches, pa.struct({"weight": pa.int32(), "buckets": pa.list_(pa.int64())}))
+        sketches = [(-(-len(words) // WORDS_PER_TEXT), *search_buckets(words, settings)) for words in hashed]
+        fields = {"weight": pa.int32(), "buckets": pa.list_(pa.int64()), "needed": pa.int32()}
+        return pa.array(sketches, pa.struct(fields))
 
-    sketched = F.arrow_udf(sketch_all, "struct<weight: int, buckets: array<long>>")(whole_text())
+    sketched = F.arrow_udf(sketch_all, "struct<weight: int, buckets: array<long>, needed: int>")(whole_text())
     first = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", row_key())
     rows = docs.select(_content(), first.alias("first"), sketched.alias("sketch"))
     texts = rows.groupBy("content").agg(F.min("first").alias("first"), F.any_value("sketch").alias("sketch"))
@@ -62,11 +66,11 @@ def _distinct_texts(docs: DataFrame, settings: SketchSettings) -> DataFrame:
 
 def _bucket_members(texts: DataFrame, settings: SketchSettings) -> DataFrame:
     """The ``node`` and ``weight`` of each member of a shared ``bucket``, if it shares enough to have a near copy."""
-    entries = texts.select("node", "weight", F.explode("buckets").alias("bucket"))
+    entries = texts.select("node", "weight", "needed", F.explode("buckets").alias("bucket"))
     shared = entries.groupBy("bucket").count().where("count > 1").select("bucket")
     members = Lookup(shared, "bucket").join(entries, "semi")
     counted = members.withColumn("agreeing", F.count("*").over(Window.partitionBy("node")))
-    return checkpoint(counted.where(F.col("agreeing") >= settings.min_agreeing).drop("agreeing"))
+    return checkpoint(counted.where("agreeing >= needed").drop("agreeing", "needed"))
 
 
 def _hashed_words(text: Column) -> Column:

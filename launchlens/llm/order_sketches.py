@@ -8,6 +8,7 @@ both. That is their Jaccard similarity as long as shared passages come in the sa
 import string
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -24,13 +25,18 @@ _MAX_CELLS = 2**22
 
 @dataclass(frozen=True)
 class SketchSettings:
-    """With the defaults, a pair at the threshold agrees in 13 sketches on average and is missed once in 80,000."""
+    """With the defaults, long texts at the threshold agree in 13 sketches on average and are missed once in 80,000.
+
+    A sketch draws its k-mers without replacement, so short texts agree less often. For a text of up to
+    ``few_shingles``, one agreeing sketch therefore suffices, and no length is missed more than once in 60,000.
+    """
 
     shingle_words: int = 5
     threshold: float = 0.8
     sketches: int = 32
     kmers_per_sketch: int = 4
     min_agreeing: int = 3
+    few_shingles: int = 128
 
 
 def _mixed(values: np.ndarray) -> np.ndarray:
@@ -85,6 +91,18 @@ def sketch(words: np.ndarray, settings: SketchSettings) -> np.ndarray:
     return _in_sequence([orderings, *labelled[np.concatenate(smallest).T]]).view(np.int64)
 
 
+def search_buckets(words: np.ndarray, settings: SketchSettings) -> tuple[np.ndarray, int]:
+    """A text's buckets, and how many of them it must share with other texts to be compared.
+
+    The shortest texts agree too seldom even for one sketch, so they also get a bucket for every possible draw.
+    """
+    buckets, shingles = sketch(words, settings), len(words) - settings.shingle_words + 1
+    if settings.kmers_per_sketch <= shingles <= settings.kmers_per_sketch + 1:
+        draws = np.array(list(combinations(kmers(words, settings.shingle_words), settings.kmers_per_sketch)))
+        buckets = np.concatenate([buckets, np.unique(_in_sequence(draws.T)).view(np.int64)])
+    return buckets, 1 if shingles <= settings.few_shingles else settings.min_agreeing
+
+
 def _overlaps(sets: Sequence[np.ndarray], leading: int) -> np.ndarray:
     """How many elements each of the ``leading`` first sets shares with each other set."""
     owners = np.repeat(np.arange(len(sets)), [len(elements) for elements in sets])

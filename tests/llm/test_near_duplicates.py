@@ -89,6 +89,16 @@ def test_classes_equal_those_from_comparing_all_pairs(spark, slice_texts, settin
         assert dict(found.collect()) == expected
 
 
+def test_short_texts_at_the_threshold_are_all_linked(spark):
+    texts = []
+    for pair, (shorter, longer) in enumerate([(8, 9)] * 4000 + [(9, 10), (12, 14), (13, 13)] * 300):
+        text = [f"p{pair}w{n}" for n in range(longer + 1)]
+        texts += [" ".join(text[:shorter]), " ".join(text[1:] if shorter == longer else text[:longer])]
+    classes = near_duplicate_classes(documents(spark, enumerate(texts))).collect()
+    assert len(classes) == len(texts)
+    assert [doc_id for doc_id, class_id in classes if class_id != doc_id // 2 * 2] == []
+
+
 def test_texts_that_only_share_boilerplate_are_not_compared_with_each_other(spark, monkeypatch):
     texts = [" ".join([*words(100, "boilerplate"), *words(40, n)]) for n in range(300)]
     texts.append(texts[7] + " and more")

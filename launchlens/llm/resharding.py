@@ -12,7 +12,7 @@ from typing import NamedTuple
 from urllib.parse import unquote, urlsplit
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -72,29 +72,49 @@ def _deal_blocks(blocks: pa.Table, transfers: pa.Table) -> pa.Table:
     """Give one old shard's blocks, largest first, each to the transfer that still lacks the most."""
     surplus = [(-transfer["size"], transfer["target"]) for transfer in transfers.to_pylist()]
     heapq.heapify(surplus)
-    targets = [None] * blocks["blocks"][0].as_py()
-    for block in blocks.sort_by([("size", "descending"), ("block", "ascending")]).to_pylist():
+    blocks, targets = blocks.sort_by([("size", "descending"), ("start", "ascending")]), []
+    for size in blocks["size"].to_pylist():
         amount, target = surplus[0]
-        heapq.heapreplace(surplus, (amount + block["size"], target))
-        targets[block["block"]] = target
-    route = blocks.select(["shard", "rows", "blocks"])[:1]
-    return route.append_column("targets", pa.array([targets], pa.list_(pa.int32())))
+        heapq.heapreplace(surplus, (amount + size, target))
+        targets.append(target)
+    return blocks.select(["shard", "stretch", "start"]).append_column("target", pa.array(targets, pa.int32()))
 
 
-def _block() -> Column:
-    """A row's block. Blocks grow along the shard, so that there are small ones to round off each transfer with."""
-    return F.expr("int(blocks * sqrt(slot / rows))")
+def _shapes(sized: DataFrame, quotas: DataFrame) -> DataFrame:
+    """The ``rows`` and ``bytes`` of each giving shard, and the number of ``cuts`` to make along either."""
+    cuts = quotas.groupBy(F.col("source").alias("shard")).agg((F.count("*") * BLOCKS_PER_TRANSFER).alias("cuts"))
+    return sized.groupBy("shard").agg(F.count("*").alias("rows"), F.sum("value").alias("bytes")).join(cuts, "shard")
 
 
-def _routes(sized: DataFrame, transfers: Sequence[Transfer]) -> DataFrame:
-    """One row per old shard, with the new shard of each of its blocks in ``targets``."""
-    quotas = sized.sparkSession.createDataFrame(transfers, "source int, target int, size long")
-    cuts = quotas.groupBy(F.col("source").alias("shard")).agg((F.count("*") * BLOCKS_PER_TRANSFER).alias("blocks"))
-    shapes = sized.groupBy("shard").agg(F.count("*").alias("rows")).join(cuts, "shard")
-    in_blocks = Lookup(shapes, "shard").join(sized).groupBy("shard", "rows", "blocks", _block().alias("block"))
-    blocks = in_blocks.agg(F.sum("value").alias("size"))
+def _in_stretches(rows: DataFrame, shapes: Lookup) -> DataFrame:
+    """Add each row's ``stretch``. They grow along the shard, so that there are small ones to round off transfers."""
+    return shapes.join(rows).withColumn("stretch", F.expr("int(cuts * sqrt(slot / rows))"))
+
+
+def _blocks(sized: DataFrame) -> DataFrame:
+    """Cut the stretches again on the shard's running byte total, so that no block of several rows is heavy.
+
+    The total is run within each stretch and over the stretches' sums, so no task has to sort a whole shard.
+    """
+
+    def bytes_before(order: str, *within: str) -> Column:
+        return F.sum("value").over(Window.partitionBy(*within).orderBy(order)) - F.col("value")
+
+    sums = sized.groupBy("shard", "stretch").agg(F.sum("value").alias("value"))
+    offsets = sums.select("shard", "stretch", bytes_before("stretch", "shard").alias("offset"))
+    before = F.col("offset") + bytes_before("slot", "shard", "stretch")
+    running = sized.join(offsets, ["shard", "stretch"]).withColumn("before", before)
+    # A row goes by its middle, which parts a long one from the short ones on both sides.
+    part = F.expr("int(cuts * sqrt((before + value / 2) / bytes))").alias("part")
+    return running.groupBy("shard", "stretch", part).agg(F.min("slot").alias("start"), F.sum("value").alias("size"))
+
+
+def _routes(blocks: DataFrame, quotas: DataFrame) -> DataFrame:
+    """One row per stretch, with the ``start`` and the ``target`` shard of each of its ``blocks``, in order."""
     grouped = blocks.groupBy("shard").cogroup(quotas.groupBy("source"))
-    return grouped.applyInArrow(_deal_blocks, "shard int, rows long, blocks long, targets array<int>")
+    dealt = grouped.applyInArrow(_deal_blocks, "shard int, stretch int, start long, target int")
+    in_order = F.sort_array(F.collect_list(F.struct("start", "target")))
+    return dealt.groupBy("shard", "stretch").agg(in_order.alias("blocks"))
 
 
 def _rewrite(rows: DataFrame, routes: DataFrame, schema: StructType, folder: str) -> list[tuple[str, int, int]]:
@@ -102,7 +122,8 @@ def _rewrite(rows: DataFrame, routes: DataFrame, schema: StructType, folder: str
     label = "shard"
     while label in map(str.lower, schema.names):
         label = f"new_{label}"
-    routed = Lookup(routes, "shard").join(rows).withColumn("target", F.col("targets")[_block()])
+    target = F.expr("element_at(filter(blocks, block -> block.start <= slot), -1).target")
+    routed = Lookup(routes, ["shard", "stretch"]).join(rows).withColumn("target", target)
     in_order = routed.sortWithinPartitions("target", "shard", "slot")
     in_order.select("value.*", F.col("target").alias(label)).write.partitionBy(label).parquet(folder)
     written = _row_counts(rows.sparkSession.read.schema(schema).parquet(folder))
@@ -137,11 +158,14 @@ def reshard(
     transfers = plan_transfers(sizes, capacities, zones)
 
     giving = {transfer.source for transfer in transfers if transfer.source != transfer.target}
-    routes = _routes(sized, [transfer for transfer in transfers if transfer.source in giving])
+    given = [transfer for transfer in transfers if transfer.source in giving]
+    quotas = spark.createDataFrame(given, "source int, target int, size long")
+    shapes = Lookup(_shapes(sized, quotas), "shard")
+    routes = _routes(_blocks(_in_stretches(sized, shapes)), quotas)
     rows = _placed_rows(spark, schema, [file for file in old_files if file.shard in giving], F.struct("*"))
     listed = [file for file in old_files if file.shard not in giving]
     filled = Counter({shard: count for shard, _, count in totals if shard not in giving})
-    for path, shard, count in _rewrite(rows, routes, schema, f"{target}/data"):
+    for path, shard, count in _rewrite(_in_stretches(rows, shapes), routes, schema, f"{target}/data"):
         listed.append(ShardFile(path, shard, filled[shard]))
         filled[shard] += count
     rows.select("value.*").limit(0).write.parquet(f"{target}/columns")

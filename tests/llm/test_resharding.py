@@ -82,6 +82,17 @@ def test_only_giving_shards_are_rewritten_and_a_layout_can_be_resharded_again(sp
         reshard(spark, old, first, 3)
 
 
+@pytest.mark.parametrize("first_long", [0, 10_000, 19_940])
+def test_long_texts_that_lie_together_are_shared_out(spark, tmp_path, first_long):
+    old, new = str(tmp_path / "old"), str(tmp_path / "new")
+    rows = [(n, "x" * (20_000 if 0 <= n - first_long < 60 else 4)) for n in range(20_000)]
+    documents(spark, rows).coalesce(1).sortWithinPartitions("doc_id").write.parquet(old)
+    reshard(spark, old, new, 4)
+    placed = read_shards(spark, new)
+    assert shard_sizes(placed) == pytest.approx([sum(len(text) + 16 for _, text in rows) / 4] * 4, abs=20_016)
+    assert sorted(placed.select("doc_id", "text").collect()) == rows
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None), (None, ""), *[(2, "again")] * 30, (3, prose(100_000))]])
 def test_odd_rows_and_columns_survive(spark, tmp_path, rows):
     docs = with_clashing_columns(documents(spark, rows), "value", "path", "target", "_metadata", "Shard", "slot")

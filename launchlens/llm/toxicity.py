@@ -40,8 +40,8 @@ EXCEPTIONS = (
 STRETCH_WORDS = 500
 # Added to every length, so that a single match in a few words isn't overwhelming.
 SMOOTHING_WORDS = 50
-# Learning reads at most this many labelled documents, and keeps at most this many terms.
-MAX_EXAMPLES, MAX_TERMS = 20_000, 10_000
+# Learning reads at most this many labelled documents.
+MAX_EXAMPLES = 20_000
 
 _STEM_LENGTHS = range(4, 9)
 _USES_COUNTED_PER_TEXT, _EXAMPLES_COUNTED_TOGETHER = 4, 5000
@@ -158,7 +158,7 @@ def _term_uses(examples: Rows) -> Rows:
         yield from ((term, toxic[term], clean[term]) for term in toxic.keys() | clean.keys())
 
 
-def learn_lexicon(examples: DataFrame, exceptions: Sequence[str], max_terms: int) -> dict[str, float]:
+def learn_lexicon(examples: DataFrame, exceptions: Sequence[str]) -> dict[str, float]:
     """Weigh the words and stems that mark the toxic examples, leaving out those that only accompany better ones."""
     uses = map_rows(examples, _term_uses, _TERM_USES)
     uses = checkpoint(uses.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")))
@@ -170,7 +170,7 @@ def learn_lexicon(examples: DataFrame, exceptions: Sequence[str], max_terms: int
     support = toxic - 3 * clean - F.when(F.col("term").endswith("*"), 1 / F.length("term")).otherwise(0)
     weighed = uses.select("term", (toxic / (toxic + clean + _DOUBT_USES)).alias("weight"), support.alias("support"))
     likely = weighed.where((F.col("weight") >= _MIN_WEIGHT) & (F.col("support") > 0))
-    candidates = likely.orderBy(F.desc("support"), "term").limit(max_terms).collect()
+    candidates = likely.orderBy(F.desc("support"), "term").collect()
 
     by_support = ToxicityModel({row.term: row.support for row in candidates}, exceptions)
     leading = _matched(by_support, LexiconMatcher.leading_terms, pa.list_(pa.string()))
@@ -199,15 +199,14 @@ def fit_toxicity_model(
     labels: DataFrame,
     exceptions: Sequence[str] = EXCEPTIONS,
     max_examples: int = MAX_EXAMPLES,
-    max_terms: int = MAX_TERMS,
 ) -> ToxicityModel:
     """Learn a lexicon and its curve from a sample of the ``labels`` (``doc_id``, and ``label`` 1 for toxic).
 
     Null labels and labels without a document are left out. Unless both classes occur, the lexicon is empty and no
-    text is toxic.
+    text is toxic. The lexicon has as many terms as qualify in the sample.
     """
     examples = checkpoint(_without_near_copies(labelled_sample(docs, labels, max_examples)))
-    model = ToxicityModel(learn_lexicon(examples, exceptions, max_terms), exceptions)
+    model = ToxicityModel(learn_lexicon(examples, exceptions), exceptions)
     if not model.weights:
         return model
     densities, classes = zip(*sorted(score_toxicity(examples, model).select("density", "label").collect()))

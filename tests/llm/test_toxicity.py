@@ -1,5 +1,6 @@
 """Folding, matching and learning the lexicon. The insults are made up for the tests."""
 
+import itertools
 import random
 import zlib
 
@@ -82,6 +83,18 @@ def test_stems_are_learned_and_the_words_of_a_much_copied_text_are_not(spark):
     assert [row.score >= 0.7 for row in score_toxicity(unseen, model).collect()] == [True, False]
 
 
+def test_the_rarest_terms_of_a_large_toxic_vocabulary_are_learned(spark):
+    # Made-up insults: 12,000 strings of consonants, of which the last 2,000 are used less often.
+    insults = ["".join(letters) for letters in itertools.product("bcdfghjkmnp", repeat=4)][:12_000]
+    chance, groups = random.Random(0), list(itertools.batched(insults, 100))
+    drawn = [chance.sample(group * 4, 400) for n, group in enumerate(groups) for _ in range(4 if n < 100 else 3)]
+    docs = documents(spark, enumerate([*map(" ".join, drawn), *(prose(100, n) for n in range(100))]))
+    model = fit_toxicity_model(docs, docs.selectExpr("doc_id", f"doc_id < {len(drawn)} AS label"))
+    assert len(model.weights.keys() & set(insults)) == len(insults)
+    unseen = documents(spark, enumerate([" ".join(groups[-1] * 4), prose(100, "unseen")]))
+    assert [row.score >= 0.7 for row in score_toxicity(unseen, model).collect()] == [True, False]
+
+
 @pytest.mark.parametrize("labels", [[], [(1, 1)], [(1, 0), (2, None), (None, 1)]])
 def test_without_both_classes_nothing_is_toxic(spark, labels):
     docs = documents(spark, [(1, "idiot " * 9), (2, None)])

@@ -20,9 +20,10 @@ from tests.support import data_folder
 KEY = "".join(random.Random(1).choices(string.ascii_letters + string.digits, k=36))
 
 
-def plain_base(text: str) -> list[tuple[str, int, int]]:
+def plain_base(text: str, assign_group: int = 2) -> list[tuple[str, int, int]]:
     assign = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
-    found = [("assign", *m.span(2)) for m in re.finditer(assign, text, re.IGNORECASE | re.ASCII) if len(m[2]) >= 6]
+    matches = re.finditer(assign, text, re.IGNORECASE | re.ASCII)
+    found = [("assign", *m.span(assign_group)) for m in matches if len(m[2]) >= 6]
     found += [("access", *m.span()) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 20]
     found += [("hex", *m.span()) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 24]
     return sorted(found, key=lambda span: span[1])
@@ -120,6 +121,13 @@ def test_odd_rows_are_scanned_and_redacted(spark, tagger):
     assert [row.text for row in cleaned.collect()] == [None, "", *["token = [SECRET]"] * 2, f"{long} [SECRET]", "clean"]
 
 
+def test_an_assignment_is_reported_from_its_keyword_and_redacted_from_its_value(spark, tagger):
+    docs = documents(spark, [(1, "😀 db_Password = 'hunter22' token=short")])
+    [row] = scan_secrets(docs, tagger).collect()
+    assert [tuple(span) for span in row.spans if span.kind != TAGGED] == [("assign", 5, 25)]
+    assert redact_secrets(docs, tagger).first().text.startswith("😀 db_Password = '[SECRET]' token=")
+
+
 def test_a_tagger_can_be_fitted_without_documents(spark):
     empty = documents(spark, [])
     tagger = fit_secret_tagger(empty)
@@ -130,7 +138,7 @@ def test_the_query_reports_the_base_spans_and_leaves_prose_alone(spark):
     folder = data_folder("sf0.01")
     found = {row.doc_id: tuple(row)[1:] for row in queries.secret_findings(spark, folder).collect()}
     for row in table_rows(folder, "documents"):
-        spans = plain_base(row["text"])
+        spans = plain_base(row["text"], assign_group=0)
         listed = ",".join(":".join(map(str, span)) for span in spans)
         counts = [sum(span[0] == kind for span in spans) for kind in ("assign", "access", "hex")]
         assert found[row["doc_id"]] == (*counts, hashlib.sha256(listed.encode()).hexdigest(), listed)

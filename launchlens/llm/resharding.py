@@ -23,6 +23,9 @@ from launchlens.sources import files
 
 ROW_OVERHEAD_BYTES = 16
 BLOCKS_PER_TRANSFER = 64
+# Manifests and routes grow with the number of files and shards, not of rows: routes by under 10 KB a transfer.
+# Up to this size they are broadcast whatever the session's limit, since a shuffle would take every text along.
+MAX_PLAN_BYTES = 64 * 1024**2
 
 
 class ShardFile(NamedTuple):
@@ -64,7 +67,7 @@ def _placed_rows(spark: SparkSession, schema: StructType, listed: Sequence[Shard
     table = spark.read.schema(schema).parquet(*(files.literal_path(unquote(file.path)) for file in listed))
     origin = table.metadataColumn("_metadata")
     rows = table.select(origin["file_path"].alias("path"), origin["row_index"].alias("place"), value.alias("value"))
-    located = Lookup(_manifest(spark, listed), "path").join(rows)
+    located = Lookup(_manifest(spark, listed), "path", MAX_PLAN_BYTES).join(rows)
     return located.selectExpr("shard", "first_slot + place AS slot", "value")
 
 
@@ -123,7 +126,7 @@ def _rewrite(rows: DataFrame, routes: DataFrame, schema: StructType, folder: str
     while label in map(str.lower, schema.names):
         label = f"new_{label}"
     target = F.expr("element_at(filter(blocks, block -> block.start <= slot), -1).target")
-    routed = Lookup(routes, ["shard", "stretch"]).join(rows).withColumn("target", target)
+    routed = Lookup(routes, ["shard", "stretch"], MAX_PLAN_BYTES).join(rows).withColumn("target", target)
     in_order = routed.sortWithinPartitions("target", "shard", "slot")
     in_order.select("value.*", F.col("target").alias(label)).write.partitionBy(label).parquet(folder)
     written = _row_counts(rows.sparkSession.read.schema(schema).parquet(folder))
@@ -160,7 +163,7 @@ def reshard(
     giving = {transfer.source for transfer in transfers if transfer.source != transfer.target}
     given = [transfer for transfer in transfers if transfer.source in giving]
     quotas = spark.createDataFrame(given, "source int, target int, size long")
-    shapes = Lookup(_shapes(sized, quotas), "shard")
+    shapes = Lookup(_shapes(sized, quotas), "shard", MAX_PLAN_BYTES)
     routes = _routes(_blocks(_in_stretches(sized, shapes)), quotas)
     rows = _placed_rows(spark, schema, [file for file in old_files if file.shard in giving], F.struct("*"))
     listed = [file for file in old_files if file.shard not in giving]

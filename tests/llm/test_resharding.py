@@ -12,8 +12,9 @@ from pyspark.errors import AnalysisException
 from launchlens.llm import queries
 from launchlens.llm.resharding import document_size, read_shards, reshard
 from launchlens.llm.shard_transfers import Arc, cheapest_max_flow, plan_transfers
+from launchlens.runtime import session_settings
 from tests.llm.support import documents, prose, table_rows, with_clashing_columns
-from tests.support import assert_same_rows, data_folder
+from tests.support import LARGE_DATA_ROUTES, assert_same_rows, data_folder
 
 SIZES = st.lists(st.integers(0, 50), min_size=1, max_size=7)
 ARCS = st.builds(Arc, st.integers(0, 3), st.integers(0, 3), st.integers(0, 2), st.integers(0, 5))
@@ -82,6 +83,17 @@ def test_only_giving_shards_are_rewritten_and_a_layout_can_be_resharded_again(sp
         reshard(spark, old, first, 3)
 
 
+def test_texts_are_not_shuffled_however_low_the_broadcast_limit(spark, tmp_path):
+    old, new = str(tmp_path / "old"), str(tmp_path / "new")
+    documents(spark, [(n, "x" * (n % 100)) for n in range(2000)]).coalesce(1).write.parquet(old)
+    with session_settings(spark, LARGE_DATA_ROUTES):
+        reshard(spark, old, new, 4)
+        placed = read_shards(spark, new)
+        assert "Exchange hashpartitioning" not in placed._jdf.queryExecution().executedPlan().toString()
+    # After a shuffle, each of its tasks would have written a file to each shard.
+    assert len(placed.inputFiles()) == 4 and placed.count() == 2000
+
+
 @pytest.mark.parametrize("first_long", [0, 10_000, 19_940])
 def test_long_texts_that_lie_together_are_shared_out(spark, tmp_path, first_long):
     old, new = str(tmp_path / "old"), str(tmp_path / "new")

@@ -1,8 +1,10 @@
 """Boosted models don't repeat or queue their work, and come out the same for it. The products are made up."""
 
+from threading import Barrier
+
 import pytest
 
-from launchlens.models import boosting
+from launchlens.models import boosting, experiments
 from launchlens.models.boosting import Boosting
 from launchlens.models.preparation import Scale, fixed_layout, in_split
 from tests.test_models import made_up_products, to_spark
@@ -38,3 +40,17 @@ def test_a_model_is_grown_once_and_equals_that_of_growing_step_by_step(products,
     stepwise = boosting.fit_validated(*parts, SCALES, settings)
     assert grown[1] == 4
     assert at_once.score(products).collect() == stepwise.score(products).collect()
+
+
+def test_ten_trials_start_together_and_leave_their_trees_behind(products, monkeypatch):
+    model, together = boosting.fit_boosted(products, SCALES[:1], Boosting(depth=1, max_trees=1)), Barrier(10)
+
+    def fit(*_):
+        together.wait(timeout=60)
+        return model
+
+    monkeypatch.setattr(experiments, "fit_validated", fit)
+    monkeypatch.setattr(experiments, "ranking_summary", lambda scored, *_: scored)
+    trials = [experiments.Trial({"number": number}, ["signal"], Boosting(depth=1)) for number in range(10)]
+    scored = experiments.run_trials(products, trials, ["validation"])
+    assert scored.count() == 2000 and "UDF" not in scored._jdf.queryExecution().optimizedPlan().toString()

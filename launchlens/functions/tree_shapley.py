@@ -21,7 +21,7 @@ class Leaf(NamedTuple):
     fractions: np.ndarray
 
 
-def _shares(leaf: Leaf) -> np.ndarray:
+def _shares(leaf: Leaf, points: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """The leaf's contribution to each of its features, for every pattern of met conditions.
 
     With each other feature known with probability t, a feature's marginal effect is a polynomial in t.
@@ -29,7 +29,6 @@ def _shares(leaf: Leaf) -> np.ndarray:
     """
     count = len(leaf.features)
     met = (np.arange(2**count)[:, None] >> np.arange(count)) & 1
-    points, weights = np.polynomial.legendre.leggauss(count)
     known = (points[:, None, None] + 1) / 2
     passing = known * met + (1 - known) * leaf.fractions
     others_passing = passing.prod(axis=2, keepdims=True) / passing
@@ -38,7 +37,9 @@ def _shares(leaf: Leaf) -> np.ndarray:
 
 def tabulate(leaves: list[Leaf]) -> list[tuple]:
     """What ``contributions`` needs, as plain arrays. A tree that is a single leaf credits no feature."""
-    return [(leaf.features, leaf.lows, leaf.highs, _shares(leaf)) for leaf in leaves if len(leaf.features)]
+    leaves = [leaf for leaf in leaves if len(leaf.features)]
+    rules = {count: np.polynomial.legendre.leggauss(count) for count in {len(leaf.features) for leaf in leaves}}
+    return [(leaf.features, leaf.lows, leaf.highs, _shares(leaf, *rules[len(leaf.features)])) for leaf in leaves]
 
 
 def expected_value(leaves: list[Leaf]) -> float:
@@ -48,9 +49,14 @@ def expected_value(leaves: list[Leaf]) -> float:
 
 def contributions(rows: np.ndarray, tables: list[tuple]) -> np.ndarray:
     """The Shapley value of every feature for every row."""
-    values = np.zeros_like(rows)
+    # A leaf reads and credits a few features of all rows, so each feature's values are laid side by side.
+    columns = np.ascontiguousarray(rows.T)
+    values = np.zeros_like(columns)
     for features, lows, highs, shares in tables:
-        inputs = rows[:, features]
-        pattern = ((inputs > lows) & (inputs <= highs)) @ (1 << np.arange(len(features)))
-        values[:, features] += shares[pattern]
-    return values
+        pattern = np.zeros(len(rows), np.min_scalar_type(len(shares)))
+        for feature, low, high in zip(features[::-1], lows[::-1], highs[::-1]):
+            pattern += pattern + ((columns[feature] > low) & (columns[feature] <= high))
+        pattern = pattern.astype(np.intp)
+        for feature, by_pattern in zip(features, shares.T):
+            values[feature] += by_pattern.take(pattern)
+    return values.T

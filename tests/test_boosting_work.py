@@ -1,9 +1,12 @@
 """Boosted models don't repeat or queue their work, and come out the same for it. The products are made up."""
 
 from threading import Barrier
+from unittest.mock import Mock
 
+import numpy as np
 import pytest
 
+from launchlens.functions import tree_shapley
 from launchlens.models import boosting, experiments
 from launchlens.models.boosting import Boosting
 from launchlens.models.preparation import Scale, fixed_layout, in_split
@@ -54,3 +57,16 @@ def test_ten_trials_start_together_and_leave_their_trees_behind(products, monkey
     trials = [experiments.Trial({"number": number}, ["signal"], Boosting(depth=1)) for number in range(10)]
     scored = experiments.run_trials(products, trials, ["validation"])
     assert scored.count() == 2000 and "UDF" not in scored._jdf.queryExecution().optimizedPlan().toString()
+
+
+@pytest.mark.parametrize("depth", [1, 8, 9])
+def test_leaves_share_one_quadrature_rule_and_add_up_however_long_their_paths(monkeypatch, depth):
+    rule = Mock(wraps=np.polynomial.legendre.leggauss)
+    monkeypatch.setattr(np.polynomial.legendre, "leggauss", rule)
+    rows = np.random.default_rng(0).integers(8, size=(500, depth + 2)).astype(float)
+    path = np.zeros(depth), np.full(depth, 6.0), np.full(depth, 0.75)
+    leaves = [tree_shapley.Leaf(first + 1.0, first + np.arange(depth), *path) for first in range(3)]
+    values = tree_shapley.contributions(rows, tree_shapley.tabulate(leaves))
+    outputs = sum(leaf.value * ((rows > 0) & (rows <= 6))[:, leaf.features].all(axis=1) for leaf in leaves)
+    assert values.sum(axis=1) + tree_shapley.expected_value(leaves) == pytest.approx(outputs)
+    assert rule.call_count == 1

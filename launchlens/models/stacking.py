@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from launchlens.config import SEED
 from launchlens.models import feature_sets
-from launchlens.models.boosting import BoostedModel, Boosting, fit_boosted, fit_validated
+from launchlens.models.boosting import BoostedModel, Boosting, fit_with_holdout
 from launchlens.models.logistic import fit_logistic
 from launchlens.models.preparation import fit_scales, fixed_layout, in_split, pick
 from launchlens.operators.sampling import TRAIN_TEST, stratified_splits
@@ -51,7 +51,4 @@ def fit_stacked(products: DataFrame, seed: int = SEED) -> tuple[DataFrame, Boost
     [scales] = fit_scales(scored, STACKED_FEATURES, [in_split("train")])
     inputs, last_fold = pick(scales, STACKED_FEATURES), F.col("fold") == FOLDS - 1
     settings = replace(STACKED_TREES, seed=seed)
-    trial = fit_validated(scored.where(~last_fold), scored.where(last_fold), inputs, settings)
-    if trial.trees:
-        settings = replace(settings, max_trees=trial.trees.getNumTrees)
-    return scored, fit_boosted(scored.where(in_split("train")), inputs, settings)
+    return scored, fit_with_holdout(scored.where(in_split("train")), last_fold, inputs, settings)

@@ -1,5 +1,6 @@
 """Boosted models don't repeat or queue their work, and come out the same for it. The products are made up."""
 
+from dataclasses import replace
 from threading import Barrier
 from unittest.mock import Mock
 
@@ -7,9 +8,10 @@ import numpy as np
 import pytest
 
 from launchlens.functions import tree_shapley
-from launchlens.models import boosting, experiments
+from launchlens.models import boosting, experiments, stacking
 from launchlens.models.boosting import Boosting
 from launchlens.models.preparation import Scale, fixed_layout, in_split
+from launchlens.operators.launch_features import FEATURES
 from tests.test_models import made_up_products, to_spark
 
 SCALES = (Scale("signal"), Scale("gappy"), Scale("skewed"))
@@ -70,3 +72,29 @@ def test_leaves_share_one_quadrature_rule_and_add_up_however_long_their_paths(mo
     outputs = sum(leaf.value * ((rows > 0) & (rows <= 6))[:, leaf.features].all(axis=1) for leaf in leaves)
     assert values.sum(axis=1) + tree_shapley.expected_value(leaves) == pytest.approx(outputs)
     assert rule.call_count == 1
+
+
+@pytest.mark.parametrize("useful_growth", [0, 10])
+def test_the_model_of_all_rows_has_the_validated_length_whatever_the_guess(products, monkeypatch, useful_growth):
+    monkeypatch.setattr(boosting, "_USEFUL_GROWTH", useful_growth)
+    settings = Boosting(depth=1, learning_rate=0.4, max_trees=40, feature_share=0.6, patience=2)
+    held_out = in_split("validation")
+    trial = boosting.fit_validated(products.where(~held_out), products.where(held_out), SCALES, settings)
+    expected = boosting.fit_boosted(products, SCALES, replace(settings, max_trees=trial.trees.getNumTrees))
+    model = boosting.fit_with_holdout(products, held_out, SCALES, settings)
+    assert 4 < model.trees.getNumTrees < 40
+    assert model.score(products).collect() == expected.score(products).collect()
+
+
+def test_the_stacked_trees_do_not_wait_for_their_trial(spark, monkeypatch):
+    together, fit = Barrier(2), boosting.fit_boosted
+
+    def side_by_side(*arguments):
+        together.wait(timeout=60)
+        return fit(*arguments)
+
+    monkeypatch.setattr(boosting, "fit_boosted", side_by_side)
+    monkeypatch.setattr(stacking, "STACKED_TREES", Boosting(depth=1, max_trees=3))
+    table = made_up_products(200)
+    table = table[["parent_asin", "success_label"]].assign(**dict.fromkeys(FEATURES, table["signal"]))
+    assert stacking.fit_stacked(spark.createDataFrame(table))[1].trees

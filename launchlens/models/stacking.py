@@ -10,7 +10,7 @@ from launchlens.config import SEED
 from launchlens.models import feature_sets
 from launchlens.models.boosting import BoostedModel, Boosting, fit_with_holdout
 from launchlens.models.logistic import fit_logistic
-from launchlens.models.preparation import fit_scales, fixed_layout, in_split, pick
+from launchlens.models.preparation import boosting_partitions, fit_scales, fixed_layout, in_split, pick
 from launchlens.operators.sampling import TRAIN_TEST, stratified_splits
 from launchlens.runtime import checkpoint, concurrently
 
@@ -47,7 +47,7 @@ def fit_stacked(products: DataFrame, seed: int = SEED) -> tuple[DataFrame, Boost
 
     Their number is the one that does best on the last fold when grown on the others, so test labels play no part.
     """
-    scored = fixed_layout(with_text_scores(products, seed))
+    scored = fixed_layout(with_text_scores(products, seed), boosting_partitions)
     [scales] = fit_scales(scored, STACKED_FEATURES, [in_split("train")])
     inputs, last_fold = pick(scales, STACKED_FEATURES), F.col("fold") == FOLDS - 1
     settings = replace(STACKED_TREES, seed=seed)

@@ -11,15 +11,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from launchlens.config import LABEL, PRODUCT, SEED
-from launchlens.functions import tree_shapley
+from launchlens.functions import tree_shapley, tree_walks
 from launchlens.functions.numeric import named
 from launchlens.functions.tree_shapley import Leaf
 from launchlens.models.boosting import BoostedModel
+from launchlens.models.tree_nodes import broadcast_trees, read_nodes
 from launchlens.operators.evaluation import areas_under_curves
 from launchlens.operators.ordering import running_totals, with_position
 from launchlens.operators.sampling import with_shuffled_values
 from launchlens.operators.summaries import label_rows
-from launchlens.runtime import checkpoint, work_folder
+from launchlens.runtime import checkpoint
 
 # Executors then need numpy and pyarrow, but not this package.
 cloudpickle.register_pickle_by_value(tree_shapley)
@@ -28,12 +29,8 @@ DEPENDENCE_BINS = 10
 
 
 def leaves_by_tree(spark: SparkSession, trees: GBTClassificationModel) -> list[list[Leaf]]:
-    """Each tree's leaves from left to right, valued in log-odds. Python sees a tree's nodes only in the saved model."""
-    folder = work_folder(spark, "trees")
-    trees.save(folder)
-    # The number of nodes is set by the number of trees and their depth, not by the data.
-    nodes = {(tree, node.id): node for tree, node in spark.read.parquet(f"{folder}/data").collect()}
-    weights = trees.treeWeights
+    """Each tree's leaves from left to right, valued in log-odds."""
+    nodes, weights = read_nodes(spark, trees), trees.treeWeights
 
     def descend(tree: int, node_id: int, path: dict[int, tuple[float, float, float]]) -> Iterator[Leaf]:
         node = nodes[tree, node_id]
@@ -108,6 +105,23 @@ def contribution_dependence(contributions: DataFrame, bins: int = DEPENDENCE_BIN
     )
 
 
+def _trial_scores(model: BoostedModel, pairs: DataFrame) -> DataFrame:
+    """Each product's score for its ``own`` inputs, as trial -1, and with each numbered feature from ``other``."""
+    width = len(model.scales)
+    if model.trees is None:
+        return model.score(pairs.select(LABEL, F.explode(F.sequence(F.lit(-1), F.lit(width - 1))).alias("trial")))
+    trees = broadcast_trees(pairs.sparkSession, model.trees)
+
+    @F.arrow_udf("array<double>")
+    def log_odds(own: pa.Array, other: pa.Array) -> pa.Array:
+        rows = (inputs.flatten().to_numpy().reshape(-1, width) for inputs in (own, other))
+        sums = tree_walks.swapped_sums(*rows, trees.value)
+        return pa.ListArray.from_arrays(np.arange(len(own) + 1, dtype=np.int32) * (width + 1), sums.ravel())
+
+    trials = pairs.select(LABEL, F.posexplode(log_odds("own", "other")).alias("place", "log_odds"))
+    return trials.select(LABEL, *named(trial="place - 1", score="1 / (1 + exp(-log_odds))"))
+
+
 def permutation_importance(model: BoostedModel, products: DataFrame, seed: int = SEED) -> DataFrame:
     """Rank the features by the average precision lost when each alone is shuffled among the products.
 
@@ -115,10 +129,7 @@ def permutation_importance(model: BoostedModel, products: DataFrame, seed: int =
     """
     features = [scale.feature for scale in model.scales]
     inputs = products.select(PRODUCT, LABEL, model.inputs().alias("own"))
-    trials = with_shuffled_values(inputs, "own", "other", seed).withColumn(
-        "trial", F.explode(F.sequence(F.lit(-1), F.lit(len(features) - 1)))
-    )
-    scored = model.score(trials, F.expr("transform(own, (value, place) -> if(place = trial, other[place], value))"))
+    scored = _trial_scores(model, with_shuffled_values(inputs, "own", "other", seed))
     rankings = label_rows(products.sparkSession, trial=range(-1, len(features)))
     areas = checkpoint(areas_under_curves(scored, rankings))
 

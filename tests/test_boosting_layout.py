@@ -2,6 +2,7 @@
 
 import pytest
 
+from launchlens.jobs import training
 from launchlens.models import boosting, experiments, preparation, stacking
 from launchlens.models.boosting import Boosting
 from launchlens.operators.launch_features import FEATURES
@@ -9,6 +10,7 @@ from tests.test_models import made_up_products
 
 STUDIES = {
     "stacked": stacking.fit_stacked,
+    "deep": training.train_boosted,
     "trials": lambda products: experiments.run_trials(products, [experiments.Trial({}, FEATURES, Boosting(depth=1))]),
 }
 

@@ -3,6 +3,7 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import replace
 from functools import partial, reduce
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -10,15 +11,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from launchlens.config import LABEL, PRODUCT, SEED
+from launchlens.functions import tree_walks
 from launchlens.functions.numeric import named
 from launchlens.models import feature_sets
-from launchlens.models.attribution import leaves_by_tree
 from launchlens.models.boosting import BoostedModel, Boosting, fit_boosted
 from launchlens.models.experiments import ROBUSTNESS_MODELS, TOP_K_METRICS, TOP_KS
 from launchlens.models.logistic import fit_logistic
-from launchlens.models.preparation import Scale, fit_scales, fixed_layout, in_split, pick
-from launchlens.operators.evaluation import areas_under_curves, ranking_summary
+from launchlens.models.preparation import Scale, boosting_partitions, fit_scales, fixed_layout, in_split, pick
+from launchlens.models.tree_nodes import broadcast_trees
+from launchlens.operators.evaluation import ranking_summary
 from launchlens.operators.sampling import TRAIN_VALIDATION_TEST, with_split
+from launchlens.operators.score_lists import areas_by_place
 from launchlens.operators.summaries import label_rows
 from launchlens.runtime import checkpoint, concurrently, report
 
@@ -30,17 +33,15 @@ _COLUMNS = (
 
 def with_staged_log_odds(model: BoostedModel, products: DataFrame) -> DataFrame:
     """Add ``stages``: the log-odds under the first tree, the first two, and so on. Each tree is walked once."""
-    leaves = leaves_by_tree(products.sparkSession, model.trees)
-    values = np.array([leaf.value for tree in leaves for leaf in tree])
-    first_leaves = np.cumsum([0, *map(len, leaves[:-1])])
+    trees, width = broadcast_trees(products.sparkSession, model.trees), len(model.scales)
 
     @F.arrow_udf("array<double>")
-    def running_sums(reached: pa.Array) -> pa.Array:
-        places = reached.flatten().to_numpy().astype(int).reshape(-1, len(first_leaves)) + first_leaves
-        offsets = np.arange(len(reached) + 1, dtype=np.int32) * len(first_leaves)
-        return pa.ListArray.from_arrays(offsets, values[places].cumsum(axis=1).ravel())
+    def running_sums(inputs: pa.Array) -> pa.Array:
+        values = tree_walks.leaf_values(inputs.flatten().to_numpy().reshape(-1, width), trees.value)
+        offsets = np.arange(len(inputs) + 1, dtype=np.int32) * len(trees.value)
+        return pa.ListArray.from_arrays(offsets, np.array(list(accumulate(values))).T.ravel())
 
-    return model.with_leaves(products).withColumn("stages", running_sums("leaves")).drop("leaves")
+    return products.withColumn("stages", running_sums(model.inputs()))
 
 
 def _stages(products: DataFrame, scales: Sequence[Scale], seed: int, name: str, boosting: Boosting | None) -> DataFrame:
@@ -61,12 +62,14 @@ def learning_curves(
     The logistic model has one row, with 0 trees. There are none unless training and validation hold both classes.
     """
     spark, features = products.sparkSession, feature_sets.NO_HELPFUL
-    products = fixed_layout(with_split(products.select(PRODUCT, LABEL, *features), TRAIN_VALIDATION_TEST, seed))
+    products = with_split(products.select(PRODUCT, LABEL, *features), TRAIN_VALIDATION_TEST, seed)
+    products = fixed_layout(products, boosting_partitions)
     if products.where(~in_split("test")).select("split", LABEL).distinct().count() < 4:
         return spark.createDataFrame([], _COLUMNS)
     [scales] = fit_scales(products, features, [in_split("train")])
     fits = [partial(_stages, products, pick(scales, features), seed, *model) for model in models.items()]
-    staged = reduce(DataFrame.union, concurrently(spark, fits))
+    by_model = dict(zip(models, concurrently(spark, fits)))
+    staged = reduce(DataFrame.union, by_model.values())
 
     finished = staged.where(in_split("test")).withColumn("score", F.element_at("stages", -1))
     summary = ranking_summary(finished, label_rows(spark, model=models), TOP_KS)
@@ -82,8 +85,13 @@ def learning_curves(
         figures = named(**{f"{prefix}_products": "count(*)", f"{prefix}_log_loss": loss})
         return by_length(split).groupBy("model", "trees").agg(*figures)
 
+    def validation_areas(name: str) -> DataFrame:
+        areas = areas_by_place(by_model[name].where(in_split("validation")), "stages")
+        labels = named(model=F.lit(name), trees=F.col("place") + (1 if models[name] else 0))
+        return checkpoint(areas.select(*labels, "pr_auc", "roc_auc"))
+
     curves = checkpoint(losses("train", "train").join(losses("validation", "val"), ["model", "trees"]))
-    areas = areas_under_curves(by_length("validation"), curves.select("model", "trees"))
+    areas = reduce(DataFrame.union, concurrently(spark, [partial(validation_areas, name) for name in models]))
     sizes_and_losses = ["train_products", "val_products", "train_log_loss", "val_log_loss"]
     return curves.join(areas, ["model", "trees"]).select(
         "model", "trees", *sizes_and_losses, *named(val_pr_auc="pr_auc", val_roc_auc="roc_auc")

@@ -3,7 +3,7 @@
 import pytest
 
 from launchlens.jobs import training
-from launchlens.models import boosting, experiments, preparation, stacking
+from launchlens.models import boosting, experiments, learning_curves, preparation, stacking
 from launchlens.models.boosting import Boosting
 from launchlens.operators.launch_features import FEATURES
 from tests.test_models import made_up_products
@@ -11,6 +11,7 @@ from tests.test_models import made_up_products
 STUDIES = {
     "stacked": stacking.fit_stacked,
     "deep": training.train_boosted,
+    "curves": lambda products: learning_curves.learning_curves(products, {"stumps": Boosting(depth=1)}),
     "trials": lambda products: experiments.run_trials(products, [experiments.Trial({}, FEATURES, Boosting(depth=1))]),
 }
 
